@@ -1,0 +1,55 @@
+"""A keyed table that a stream can update at the cost of its changes."""
+
+import uuid
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from tidebook.operators.ranking import greatest_per_key
+from tidebook.sources.folders import finished_writes
+
+_WHOLE, _CHANGES = "whole", "changes"
+
+
+@dataclass(frozen=True)
+class UpsertTable:
+    """A Parquet table under `folder` with one row per `key`: the one with the greatest `precedence`.
+
+    Parquet cannot be changed in place, and rewriting the table for every batch would cost more with every row
+    ever seen. So a batch adds only its own rows, readers keep the greatest per key, and after `fold_after`
+    batches the table is written whole again. Writing a batch twice changes nothing, which makes retries safe.
+    """
+
+    spark: SparkSession
+    folder: str
+    schema: str
+    key: Sequence[str]
+    precedence: Sequence[str]
+    fold_after: int = 24
+
+    def upsert(self, rows: DataFrame) -> None:
+        """Insert the rows with a new key and let the others replace stored rows that they take precedence over."""
+        rows, kind = rows.select(StructType.fromDDL(self.schema).names), _CHANGES
+        parts = self._parts()
+        if len(parts) >= self.fold_after:
+            rows, kind = greatest_per_key(self._scan(parts).unionByName(rows), self.key, self.precedence), _WHOLE
+        number = int(parts[-1].partition("-")[0]) + 1 if parts else 1
+        rows.write.parquet(f"{self.folder}/{number:010d}-{uuid.uuid4().hex[:8]}-{kind}")
+
+    def read(self) -> DataFrame:
+        """The current row of every key."""
+        return greatest_per_key(self._scan(self._parts()), self.key, self.precedence)
+
+    def is_stored(self) -> bool:
+        """Whether anything was written yet."""
+        return bool(self._parts())
+
+    def _parts(self) -> list[str]:
+        """The last whole copy, if there is one, and the changes since."""
+        names = finished_writes(self.spark, self.folder)
+        return names[max((place for place, name in enumerate(names) if name.endswith(_WHOLE)), default=0) :]
+
+    def _scan(self, parts: Sequence[str]) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(*[f"{self.folder}/{name}" for name in parts])
