@@ -1,6 +1,7 @@
 """Staging: give the raw text its types and leave out the figures that say nothing.
 
 The rules are SQL expressions, so that the DataFrame functions, the streams and the catalog views share them.
+Every job runs them on every raw row, so they are written to be cheap.
 """
 
 from dataclasses import dataclass
@@ -10,34 +11,38 @@ from pyspark.sql import functions as F
 
 from tidebook.schema import ESTIMATED, NOT_SIGNIFICANT, OFFICIAL, SERIES_KEY
 
-# A cast alone would also accept texts such as 'NaN', '0x1p3' and '5d'.
+# Spark copies a plain expression into every filter that uses it. As a generator of one row, the amount is parsed
+# once, and only for the rows that pass the caller's filters on flow, year or codes.
+_AMOUNT = "explode(array(try_cast(value AS DOUBLE))) AS amount"
+YEAR = "try_cast(period AS BIGINT)"
+
+# A cast also accepts texts such as '0x1p3', '5d' or a tab after the digits. The patterns rule those out, but are
+# slow, so the usual texts get by without them: a value from a digit to a digit, and a year of four digits.
 _DECIMAL_NUMBER = r"\A *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+\z"
 _WHOLE_NUMBER = r"\A *+[+-]?+[0-9]++ *+\z"
-
-AMOUNT = "try_cast(value AS DOUBLE)"
-YEAR = "try_cast(period AS BIGINT)"
+_USUAL_VALUE = "value >= '1' AND right(value, 1) >= '0' AND right(value, 1) <= '9'"
+_USUAL_PERIOD = f"octet_length(period) = 4 AND {YEAR} >= 1000"
 
 # What a raw row must satisfy, in the order of checking, under the name of the outcome if it does not.
 _REQUIREMENTS = {
     "null_status": "status IS NOT NULL",
     "not_significant": f"status != '{NOT_SIGNIFICANT}'",
     "null_value": "value IS NOT NULL",
-    "unreadable_value": f"value RLIKE r'{_DECIMAL_NUMBER}' AND abs({AMOUNT}) < double('Infinity')",
-    "not_positive": f"{AMOUNT} > 0",
-    "unreadable_period": f"period IS NULL OR (period RLIKE r'{_WHOLE_NUMBER}' AND {YEAR} IS NOT NULL)",
+    "unreadable_value": f"abs(amount) < double('Infinity') AND ({_USUAL_VALUE} OR value RLIKE r'{_DECIMAL_NUMBER}')",
+    "not_positive": "amount > 0",
+    "unreadable_period": f"period IS NULL OR {_USUAL_PERIOD} OR period RLIKE r'{_WHOLE_NUMBER}' AND {YEAR} IS NOT NULL",
 }
 
 KEPT = "kept"
 UNREADABLE = ("unreadable_value", "unreadable_period")
 
-IS_KEPT = " AND ".join(f"({rule})" for rule in _REQUIREMENTS.values())
-OUTCOME = "CASE {} ELSE '{}' END".format(
-    " ".join(f"WHEN NOT ({rule}) THEN '{outcome}'" for outcome, rule in _REQUIREMENTS.items()), KEPT
-)
-IS_UNREADABLE = f"{OUTCOME} IN {UNREADABLE}"
+_REASONS = " ".join(f"WHEN ({rule}) IS NOT TRUE THEN '{outcome}'" for outcome, rule in _REQUIREMENTS.items())
+OUTCOME = f"CASE {_REASONS} ELSE '{KEPT}' END"
 
+_IS_KEPT = " AND ".join(f"({rule})" for rule in _REQUIREMENTS.values())
+_IS_UNREADABLE = f"{OUTCOME} IN {UNREADABLE}"
 _FAILURE = f"raise_error('Unreadable number in ' || to_json(struct({', '.join(SERIES_KEY)}, period, value)))"
-_IS_KEPT_OR_FAILS = f"CASE WHEN {IS_KEPT} THEN true WHEN {IS_UNREADABLE} THEN {_FAILURE} ELSE false END"
+_IS_KEPT_OR_FAILS = f"CASE WHEN {_IS_KEPT} THEN true WHEN {_IS_UNREADABLE} THEN {_FAILURE} ELSE false END"
 
 
 @dataclass(frozen=True)
@@ -54,16 +59,16 @@ class StagingModel:
 
     @property
     def columns(self) -> tuple[str, ...]:
-        """The select list of the view."""
+        """The select list of the view, over raw rows with their `amount`."""
         return (*SERIES_KEY, f"{YEAR} AS trade_year", "status AS data_quality_flag", *self.measures)
 
     def rows(self, raw: DataFrame, *carried: str, strict: bool = False) -> DataFrame:
         """Stage raw figures, batch or streaming. The `carried` columns are passed on unchanged."""
-        return raw.where(_IS_KEPT_OR_FAILS if strict else IS_KEPT).selectExpr(*self.columns, *carried)
+        return with_amount(raw).where(_condition(strict)).selectExpr(*self.columns, *carried)
 
     def query(self, raw_table: str, strict: bool = False) -> str:
         """The same as a statement on a catalog table."""
-        return f"SELECT {', '.join(self.columns)} FROM {raw_table} WHERE {_IS_KEPT_OR_FAILS if strict else IS_KEPT}"
+        return f"SELECT {', '.join(self.columns)} FROM {_with_amount(raw_table)} WHERE {_condition(strict)}"
 
 
 VALUES = StagingModel(
@@ -71,8 +76,8 @@ VALUES = StagingModel(
     source="raw_trade_value",
     dataset="value",
     measures=(
-        f"{AMOUNT} AS value_usd_thousands",
-        f"{AMOUNT} * 1000 AS value_usd",
+        "amount AS value_usd_thousands",
+        "1000 * amount AS value_usd",
         f"decode(status, '{OFFICIAL}', 'Official', '{ESTIMATED}', 'Estimated', 'Other') AS data_quality_label",
     ),
 )
@@ -80,16 +85,29 @@ QUANTITIES = StagingModel(
     name="stg_trade_quantity",
     source="raw_trade_quantity",
     dataset="quantity",
-    measures=(f"{AMOUNT} AS quantity_tonnes",),
+    measures=("amount AS quantity_tonnes",),
 )
 MODELS = (VALUES, QUANTITIES)
 
 
+def with_amount(raw: DataFrame) -> DataFrame:
+    """Add `amount`, the value as far as a cast can read it. `OUTCOME` and the models' columns refer to it."""
+    return raw.selectExpr("*", _AMOUNT)
+
+
 def with_outcome(raw: DataFrame) -> DataFrame:
     """Add `outcome`: 'kept', or the first reason for which staging leaves the row out."""
-    return raw.withColumn("outcome", F.expr(OUTCOME))
+    return with_amount(raw).withColumn("outcome", F.expr(OUTCOME)).drop("amount")
 
 
 def unreadable_query(raw_table: str) -> str:
     """A statement for the rows that staging sets aside because of an unreadable number, with their outcome."""
-    return f"SELECT *, {OUTCOME} AS outcome FROM {raw_table} WHERE {IS_UNREADABLE}"
+    return f"SELECT * EXCEPT (amount), {OUTCOME} AS outcome FROM {_with_amount(raw_table)} WHERE {_IS_UNREADABLE}"
+
+
+def _with_amount(raw_table: str) -> str:
+    return f"(SELECT *, {_AMOUNT} FROM {raw_table})"
+
+
+def _condition(strict: bool) -> str:
+    return _IS_KEPT_OR_FAILS if strict else _IS_KEPT

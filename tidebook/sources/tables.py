@@ -108,7 +108,6 @@ class Table:
         if self.spark.catalog.tableExists(self.full_name):
             if _column_types(self.spark.table(self.full_name).schema) == _column_types(schema):
                 self.spark.sql(f"ALTER TABLE {self.full_name} SET LOCATION {location}")
-                self.spark.catalog.refreshTable(self.full_name)
                 return
             self.spark.sql(f"DROP TABLE {self.full_name}")
         self._create(schema, location)

@@ -69,7 +69,7 @@ def _sorted_out(records: DataFrame) -> DataFrame:
     )
     is_kept = F.col("outcome") == staging.KEPT
     return (
-        records.select("*", "row.*")
+        staging.with_amount(records.select("*", "row.*"))
         .withColumn("outcome", F.explode(F.array(outcome)))
         .where(F.col("outcome").isin(staging.KEPT, *staging.UNREADABLE, TOO_LONG, REFUSED_FILE))
         .select(
