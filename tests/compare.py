@@ -1,5 +1,7 @@
 """Compare results as bags of rows, allowing for the order in which floating-point numbers were added."""
 
+from collections import Counter
+
 import duckdb
 import numpy as np
 import pyarrow as pa
@@ -10,6 +12,11 @@ from tidebook import plain_sql
 from tidebook.sources.snapshot import SCHEMAS
 
 
+def bag(rows: DataFrame) -> Counter:
+    """How often each row occurs."""
+    return Counter(map(tuple, rows.collect()))
+
+
 def run_sql(folder: str, sql_text: str) -> pa.Table:
     """Run a statement with DuckDB on a snapshot folder."""
     with duckdb.connect() as connection:

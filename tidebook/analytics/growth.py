@@ -32,7 +32,8 @@ def growth_sources(trade: DataFrame, start_year: int, end_year: int) -> DataFram
         "new_usd": F.when(old_usd.isNull(), usd),
         "dropped_usd": F.when(usd.isNull(), old_usd),
     }
-    return per_commodity.groupBy("country_name").agg(*[or_zero(F.sum(part)).alias(name) for name, part in parts.items()])
+    totals = [or_zero(F.sum(part)).alias(name) for name, part in parts.items()]
+    return per_commodity.groupBy("country_name").agg(*totals)
 
 
 def trends(trade: DataFrame, fewest_years: int) -> DataFrame:

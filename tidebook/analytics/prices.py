@@ -20,6 +20,7 @@ _QUANTILE_ACCURACY = 1000
 
 _PRICE_SERIES = ["commodity_name", "isscaap_group", "trade_flow_label"]
 _UNIT_PRICE = "unit_price_usd_per_tonne"
+_LEVELS = "trade_year bigint, country_un_code string, export_value_usd double, price_level double"
 
 
 def _with_steps(price_trends: DataFrame) -> DataFrame:
@@ -154,8 +155,5 @@ def price_levels(trade: DataFrame, iterations: int) -> DataFrame:
         )
 
     cells = export_prices(trade, "trade_year", *LINE_KEY)
-    return (
-        country_pairs(cells, "trade_year", ["usd", "tonnes"], coefficients, ["coefficient"])
-        .groupBy("trade_year")
-        .applyInPandas(iterate, "trade_year bigint, country_un_code string, export_value_usd double, price_level double")
-    )
+    pairs = country_pairs(cells, "trade_year", ["usd", "tonnes"], coefficients, ["coefficient"])
+    return pairs.groupBy("trade_year").applyInPandas(iterate, _LEVELS)

@@ -10,7 +10,8 @@ WITH marked AS (
 ), lengths AS (
     SELECT country_un_code, spell_years,
            (SELECT count(*) FROM spells AS other
-            WHERE other.country_un_code = spells.country_un_code AND other.spell_years >= spells.spell_years) AS at_risk,
+            WHERE other.country_un_code = spells.country_un_code
+              AND other.spell_years >= spells.spell_years) AS at_risk,
            count(*) FILTER (has_ended) AS ended
     FROM spells
     GROUP BY country_un_code, spell_years

@@ -24,8 +24,8 @@ def advantages(trade: DataFrame) -> DataFrame:
     countries = countries.withColumn("world_usd", F.sum("country_usd").over(Window.partitionBy("trade_year")))
     commodity_usd = F.sum(usd).over(Window.partitionBy("trade_year", "commodity_fao_code"))
     country_share, world_share = usd / F.col("country_usd"), F.col("commodity_usd") / F.col("world_usd")
-    totalled = join_summary(cells.withColumn("commodity_usd", commodity_usd), countries, ["trade_year", "country_un_code"])
-    return totalled.select(
+    totalled = cells.withColumn("commodity_usd", commodity_usd)
+    return join_summary(totalled, countries, ["trade_year", "country_un_code"]).select(
         *cells.columns,
         country_share.alias("country_share"),
         world_share.alias("world_share"),
@@ -62,7 +62,8 @@ def complexity(trade: DataFrame, year: int, iterations: int) -> DataFrame:
     Each starts with its number of links as its score, and an iteration gives it the mean score of its partners.
     """
     node = ["node_kind", "code"]
-    specialities = advantages(trade.where(F.col("trade_year") == year)).where(F.col("advantage") >= 1 - _SHARE_TOLERANCE)
+    specialities = advantages(trade.where(F.col("trade_year") == year))
+    specialities = specialities.where(F.col("advantage") >= 1 - _SHARE_TOLERANCE)
     country, commodity = (F.lit("country"), "country_un_code"), (F.lit("commodity"), "commodity_fao_code")
     both_ways = F.stack(F.lit(2), *country, *commodity, *commodity, *country).alias(*node, "partner_kind", "partner")
     links = materialize(specialities.select(both_ways))
@@ -83,8 +84,8 @@ def families(commodities: DataFrame) -> DataFrame:
     Names compare without case and surrounding spaces. Each code is linked only to the first code of each of its
     names, so a name that a million codes share gives a million links.
     """
-    named = commodities.where(present("fao_code")).select("fao_code", F.lower(F.trim("commodity_name_en")).alias("name"))
-    named = materialize(named.distinct())
+    name = F.lower(F.trim("commodity_name_en")).alias("name")
+    named = materialize(commodities.where(present("fao_code")).select("fao_code", name).distinct())
     linking = named.where(F.col("name") != "")
     first_codes = linking.groupBy("name").agg(F.min("fao_code").alias("first_code"))
     roots = connected_components(join_summary(linking, first_codes, ["name"]).select("fao_code", "first_code"))

@@ -7,17 +7,17 @@ from operator import and_
 from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
-from tidebook.schema import EXPORT, FLOW_LABELS
+from tidebook.schema import EXPORT, FLOW_LABELS, TRUSTED_FLAGS
 
 
 def all_of(conditions: Iterable[Column]) -> Column:
     """True where every condition holds."""
-    return reduce(and_, conditions, F.lit(True))
+    return reduce(and_, conditions)
 
 
 def present(*columns: str) -> Column:
     """True where none of the columns is null."""
-    return all_of(F.col(name).isNotNull() for name in columns)
+    return all_of(map(F.isnotnull, columns))
 
 
 def flow_is(*codes: str) -> Column:
@@ -35,6 +35,11 @@ def is_known_flow() -> Column:
     return flow_is(*FLOW_LABELS)
 
 
+def is_trusted() -> Column:
+    """True for official and estimated figures."""
+    return F.col("data_quality_flag").isin(*TRUSTED_FLAGS)
+
+
 def names_product(word: str, column: str = "commodity_name") -> Column:
     """True where the commodity's name contains the word in any case, even inside another word."""
     return F.lower(column).contains(word.lower())
@@ -42,13 +47,13 @@ def names_product(word: str, column: str = "commodity_name") -> Column:
 
 def flow_label() -> Column:
     """The readable name of the flow; an unknown code stands for itself."""
-    code = F.col("trade_flow_code")
-    return F.coalesce(*[F.when(code == known, label) for known, label in FLOW_LABELS.items()], code)
+    known = " ".join(f"WHEN '{code}' THEN '{label}'" for code, label in FLOW_LABELS.items())
+    return F.expr(f"CASE trade_flow_code {known} ELSE trade_flow_code END")
 
 
 def decade() -> Column:
     """The first year of the row's decade."""
-    return F.col("trade_year") - F.pmod("trade_year", F.lit(10))
+    return F.try_subtract("trade_year", F.pmod("trade_year", F.lit(10)))
 
 
 def largest_first(amount: str) -> Column:

@@ -1,5 +1,6 @@
 """Cluster the countries' yearly export profiles into segments of similar exporters, with k-means."""
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -9,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidebook.analytics.exports import export_values
-from tidebook.functions.columns import or_zero, sum_where
+from tidebook.functions.columns import or_zero
 from tidebook.session import report_frame, run_concurrently
 from tidebook.sources.folders import materialize
 
@@ -50,17 +51,23 @@ def segment(trade: DataFrame, count: int, seed: int) -> Segmentation:
 
     profiles = materialize(_profiles(cells, groups))
     centres, means = _with_every_segment_used(profiles, _best_centres(profiles, count, seed), count)
-    distance = F.sqrt(_squared_distance(_as_literal(means)[F.col("segment")]))
-    members = _assigned(profiles, centres).select(*_PROFILE_KEY, "export_value_usd", "segment", distance.alias("distance"))
+    distance = F.sqrt(_squared_distance(_as_literal(means)[F.col("segment")])).alias("distance")
+    members = _assigned(profiles, centres).select(*_PROFILE_KEY, "export_value_usd", "segment", distance)
     shares = [(number, *share) for number, mean in enumerate(means) for share in zip(groups, mean, strict=True)]
     return Segmentation(members, report_frame(spark, shares, _MEANS))
 
 
 def _profiles(cells: DataFrame, groups: Sequence[str]) -> DataFrame:
-    total = F.sum("export_value_usd")
-    shares = [or_zero(sum_where(F.col("isscaap_group") == group, "export_value_usd")) / total for group in groups]
-    rounded = F.transform(F.array(shares), lambda share: F.round(share, _SHARE_DECIMALS))
-    return cells.groupBy(_PROFILE_KEY).agg(total.alias("export_value_usd"), rounded.alias("shares"))
+    """Each profile's total and its `shares` in the order of `groups`."""
+    profiles = cells.groupBy(_PROFILE_KEY).agg(
+        F.map_from_entries(F.collect_list(F.struct("isscaap_group", "export_value_usd"))).alias("usd"),
+        F.sum("export_value_usd").alias("export_value_usd"),
+    )
+
+    def share(group: Column) -> Column:
+        return F.round(or_zero(F.col("usd")[group]) / F.col("export_value_usd"), _SHARE_DECIMALS)
+
+    return profiles.withColumn("shares", F.transform(F.lit(list(groups)), share)).drop("usd")
 
 
 def _best_centres(profiles: DataFrame, count: int, seed: int) -> Centres:
@@ -96,7 +103,7 @@ def _assigned(profiles: DataFrame, centres: Centres) -> DataFrame:
 
 
 def _as_literal(centres: Centres) -> Column:
-    return F.lit([list(centre) for centre in centres])
+    return F.from_json(F.lit(json.dumps(centres)), "array<array<double>>")
 
 
 def _squared_distance(centre: Column) -> Column:

@@ -28,7 +28,8 @@ def predict_groups(commodities: DataFrame) -> DataFrame:
     best = F.min(F.struct((-F.round("votes", 12)).alias("doubt"), "label"))["label"]
     predictions = _votes(uses).groupBy("entry_id").agg(best.alias("predicted_group"))
     disagrees = F.coalesce(F.col("predicted_group") != F.col("isscaap_group"), F.lit(False))
-    return entries.join(predictions, "entry_id", "left").select(*_ENTRY, "predicted_group", disagrees.alias("disagrees"))
+    predicted = entries.join(predictions, "entry_id", "left")
+    return predicted.select(*_ENTRY, "predicted_group", disagrees.alias("disagrees"))
 
 
 def accuracy(predictions: DataFrame) -> DataFrame:

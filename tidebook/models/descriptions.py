@@ -1,4 +1,10 @@
-"""What the marts' columns mean, for the catalog and for whoever writes SQL on them."""
+"""Where the marts come from and what their columns mean, for whoever writes SQL on them."""
+
+BUILT_FROM = {
+    "mart_trade_combined": ("stg_trade_value", "stg_trade_quantity", "ref_country", "ref_commodity"),
+    "mart_top_exporters": ("mart_trade_combined",),
+    "mart_price_trends": ("mart_trade_combined",),
+}
 
 COLUMNS = {
     "trade_flow_code": "Direction of trade: E export, I import, R re-export",

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tidebook import schema
 from tidebook.functions.columns import decade, flow_label, is_export, present, sum_where, weighted_price
 from tidebook.models import staging
+from tidebook.operators.skew import left_join
 from tidebook.sources.raw import RawTables
 
 PRICE_TRENDS_KEY = ["trade_year", "commodity_name", "isscaap_group", "trade_flow_label"]
@@ -51,8 +52,7 @@ def continents(ref_country: DataFrame) -> DataFrame:
 
 def with_quantity(values: DataFrame, quantities: DataFrame) -> DataFrame:
     """Give each staged value the tonnes of every staged quantity with its key, and the unit price that follows."""
-    tonnes = quantities.select(*schema.TRADE_KEY, "quantity_tonnes").hint("merge")
-    matched = values.join(tonnes, schema.TRADE_KEY, "left")
+    matched = left_join(values, quantities.select(*schema.TRADE_KEY, "quantity_tonnes"), schema.TRADE_KEY, merge=True)
     return matched.withColumn("unit_price_usd_per_tonne", F.try_divide("value_usd", "quantity_tonnes"))
 
 
@@ -63,7 +63,7 @@ def with_country(figures: DataFrame, ref_country: DataFrame) -> DataFrame:
 
 def with_commodity(figures: DataFrame, ref_commodity: DataFrame) -> DataFrame:
     """Add `commodity_name` and `isscaap_group`, null for a code that is not listed."""
-    return figures.join(commodity_names(ref_commodity), "commodity_fao_code", "left")
+    return left_join(figures, commodity_names(ref_commodity), ["commodity_fao_code"])
 
 
 def combine(values: DataFrame, quantities: DataFrame, ref_country: DataFrame, ref_commodity: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidebook.functions.columns import flow_label, present
+from tidebook.functions.columns import flow_label, is_trusted, present
 from tidebook.models import marts, staging
 from tidebook.operators.combine import stack
 from tidebook.operators.skew import join_summary
@@ -19,6 +19,15 @@ from tidebook.sources.raw import RawTables
 
 NAMES = ("country_name", "country_iso3", "commodity_name", "isscaap_group")
 
+_ADDITIVE = ("row_count", "value_usd", "quantity_tonnes")
+_SIDES = (
+    "count(value_usd) AS value_rows",
+    "sum(value_usd) AS usd",
+    "greatest(count(quantity_tonnes), 1) AS matches",
+    "sum(quantity_tonnes) AS tonnes",
+    "sum(1 / quantity_tonnes) AS per_tonne",
+)
+
 
 def trade_totals(raw: RawTables, *names: str) -> DataFrame:
     """A stand-in for `marts.trusted(combined)` with one row per trade key and the wanted `NAMES`.
@@ -42,26 +51,15 @@ def unstored_marts(raw: RawTables) -> dict[str, DataFrame]:
 
 
 def _matched_totals(raw: RawTables) -> DataFrame:
-    values = staging.VALUES.rows(raw.value).where(F.col("data_quality_flag").isin(*TRUSTED_FLAGS))
+    values = staging.VALUES.rows(raw.value).where(is_trusted())
     quantities = staging.QUANTITIES.rows(raw.quantity).where(present(*TRADE_KEY))
-    sides = (
-        stack([values.select(*TRADE_KEY, "value_usd"), quantities.select(*TRADE_KEY, "quantity_tonnes")])
-        .groupBy(TRADE_KEY)
-        .agg(
-            F.count("value_usd").alias("values"),
-            F.sum("value_usd").alias("usd"),
-            F.greatest(F.count("quantity_tonnes"), F.lit(1)).alias("matches"),
-            F.sum("quantity_tonnes").alias("tonnes"),
-            F.sum(1 / F.col("quantity_tonnes")).alias("per_tonne"),
-        )
-    )
-    row_count = F.col("values") * F.col("matches")
-    return sides.where(F.col("values") > 0).select(
+    sides = stack([values, quantities]).groupBy(TRADE_KEY).agg(*map(F.expr, _SIDES))
+    return sides.where("value_rows > 0").selectExpr(
         *TRADE_KEY,
-        row_count.alias("row_count"),
-        (F.col("usd") * F.col("matches")).alias("value_usd"),
-        (F.col("tonnes") * F.col("values")).alias("quantity_tonnes"),
-        F.try_divide(F.col("usd") * F.col("per_tonne"), row_count).alias("unit_price_usd_per_tonne"),
+        "value_rows * matches AS row_count",
+        "usd * matches AS value_usd",
+        "tonnes * value_rows AS quantity_tonnes",
+        "try_divide(usd * per_tonne, value_rows * matches) AS unit_price_usd_per_tonne",
     )
 
 
@@ -69,9 +67,9 @@ def _look_up(totals: DataFrame, lookup: DataFrame, names: Collection[str]) -> Da
     """Join a lookup whose first column is the code. Entries alike in the wanted names become one factor."""
     code = lookup.columns[0]
     wanted = [name for name in lookup.columns if name in names]
-    entries = lookup.groupBy(code, *wanted).agg(F.count("*").alias("copies"))
+    entries = lookup.groupBy(code, *wanted).count()
     if not wanted:
-        entries = entries.where(F.col("copies") > 1)
-    copies = F.coalesce("copies", F.lit(1))
-    scaled = {name: F.col(name) * copies for name in ("row_count", "value_usd", "quantity_tonnes")}
-    return join_summary(totals, entries, [code], "left").withColumns(scaled).drop("copies")
+        entries = entries.where("count > 1")
+    scaled = [f"{name} * coalesce(count, 1) AS {name}" for name in _ADDITIVE]
+    others = [name for name in totals.columns if name not in _ADDITIVE]
+    return join_summary(totals, entries, [code], "left").selectExpr(*others, *wanted, *scaled)

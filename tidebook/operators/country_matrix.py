@@ -55,10 +55,11 @@ def country_pairs(
 
     cells = materialize(cells.select(period, "country_un_code", "commodity_fao_code", *inputs))
     slices = cells.groupBy(period).agg(F.ceil(F.count("*") / cells_per_slice).alias("slices"))
-    sliced = join_summary(cells, slices, [period]).withColumn("slice", F.pmod(F.xxhash64("commodity_fao_code"), "slices"))
     columns = [f"{period} bigint", "country_a string", "country_b string", *[f"{name} double" for name in outputs]]
     return (
-        sliced.groupBy(period, "slice")
+        join_summary(cells, slices, [period])
+        .withColumn("slice", F.pmod(F.xxhash64("commodity_fao_code"), "slices"))
+        .groupBy(period, "slice")
         .applyInPandas(reduce_slice, ", ".join(columns))
         .groupBy(period, "country_a", "country_b")
         .agg(*[F.sum(name).alias(name) for name in outputs])

@@ -22,25 +22,23 @@ def stratified_sample(rows: DataFrame, strata: Sequence[str], size: int, seed: i
     columns = rows.columns
     distinct = rows.groupBy(columns).agg(F.count("*").alias("copies")).withColumn("stratum", F.struct(*strata))
     sizes = distinct.groupBy("stratum").agg(F.sum("copies").alias("stratum_rows"))
-    candidates = distinct.select(
-        "*",
-        F.xxhash64(F.lit(seed), *columns, *[F.isnull(name) for name in columns]).alias("row_hash"),
-        F.explode(F.sequence(F.lit(1), F.least("copies", F.lit(size)))).alias("copy_no"),
-    ).withColumn("waiting_time", _waiting_time(F.col("row_hash"), F.col("copies"), F.col("copy_no")))
-    drawn = top_per_group(candidates, strata, ["waiting_time", *columns], size).join(sizes, "stratum")
+    row_hash = F.xxhash64(F.lit(seed), *columns, *[F.isnull(name) for name in columns])
+    order = ["waiting_time", *columns]
+
+    # A row can have a copy drawn only if its earliest copy is among the earliest of all distinct rows.
+    earliest = top_per_group(distinct.withColumn("waiting_time", _gap(row_hash, F.lit(1))), strata, order, size)
+    waiting_time = F.aggregate(F.sequence(F.lit(1), "copy_no"), F.lit(0.0), lambda time, no: time + _gap(row_hash, no))
+    copies = earliest.withColumn("copy_no", F.explode(F.sequence(F.lit(1), F.least("copies", F.lit(size)))))
+    drawn = top_per_group(copies.withColumn("waiting_time", waiting_time), strata, order, size).join(sizes, "stratum")
     weight = F.col("stratum_rows") / F.least("stratum_rows", F.lit(size))
     return drawn.select(*columns, "stratum_rows", weight.alias("sample_weight"))
 
 
-def _waiting_time(row_hash: Column, copies: Column, copy_no: Column) -> Column:
-    """The `copy_no`-th smallest of `copies` independent exponential times.
+def _gap(row_hash: Column, copy_no: Column) -> Column:
+    """How long after the one before it the `copy_no`-th earliest of a row's copies comes.
 
-    The gaps between such times are exponential themselves, at a rate of the copies still waiting (Renyi, 1953).
-    Thus the earliest times of a row are exact without drawing one for each of a billion copies.
+    The gaps between independent exponential times are exponential themselves, at a rate of the copies still
+    waiting (Renyi, 1953). Thus a row's earliest times are exact without drawing one for each of a billion copies.
     """
-
-    def add_gap(time: Column, step: Column) -> Column:
-        uniform = (F.shiftrightunsigned(F.xxhash64(row_hash, step), 64 - _UNIFORM_BITS) + 0.5) / 2.0**_UNIFORM_BITS
-        return time - F.log(uniform) / (copies - step + 1)
-
-    return F.aggregate(F.sequence(F.lit(1), copy_no), F.lit(0.0), add_gap)
+    bits = F.shiftrightunsigned(F.xxhash64(row_hash, copy_no.cast("bigint")), 64 - _UNIFORM_BITS)
+    return -F.log((bits + 0.5) / 2.0**_UNIFORM_BITS) / (F.col("copies") - copy_no + 1)

@@ -10,15 +10,41 @@ from tidebook.sources.folders import materialize
 # Groups with more rows than this are spread over several tasks.
 HOT_GROUP_ROWS = 500_000
 
+# An input that is stored in this many bytes per row of one hot group is little work for a single task.
+_STORED_BYTES_PER_ROW = 32
+# How often a group of just that size shows up in the probe that looks for hot groups.
+_SIGHTINGS = 100
+
 
 def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows to an aggregate with one row per key, in a way that lets Spark split a hot key.
 
     Adaptive execution splits a skewed join only if both sides come straight from a shuffle, and an aggregate
-    that is already partitioned by the join key does not. Rebalancing the aggregate restores that. If it turns
-    out small, Spark still broadcasts it.
+    that is already partitioned by the join key does not. Rebalancing restores that, for a summary that may be
+    too large for Spark to broadcast.
+    """
+    if _estimated_bytes(summary) > summary.sparkSession._jconf.autoBroadcastJoinThreshold():
+        summary = summary.hint("rebalance")
+    return rows.join(summary, list(keys), how)
+
+
+def left_join(
+    rows: DataFrame, matches: DataFrame, keys: Sequence[str], merge: bool = False, hot_rows: int = HOT_GROUP_ROWS
+) -> DataFrame:
+    """A left join that stays parallel whichever side has a hot key.
+
+    Adaptive execution splits only the left side of such a join. So the matches of a hot key are salted here, and
+    the rows with that key are repeated for each salt in use. `merge` is for two fact tables: neither is broadcast.
     """
-    return rows.join(summary.hint("rebalance"), list(keys), how)
+    join = _merge_join if merge else DataFrame.join
+    ordinary, hot = split_hot_groups(matches, keys, hot_rows)
+    if hot is None:
+        return join(rows, matches, list(keys), "left")
+    # Storing the salts fixes them, so a repeated task cannot deal the rows out differently.
+    salted = materialize(hot.withColumn("salt", F.floor(F.monotonically_increasing_id() / hot_rows)))
+    repeated = rows.join(materialize(salted.select(*keys, "salt").distinct()), list(keys), "left")
+    sides = (side.fillna({"salt": 0}) for side in (repeated, ordinary.unionByName(salted, allowMissingColumns=True)))
+    return join(*sides, [*keys, "salt"], "left").drop("salt")
 
 
 def split_hot_groups(
@@ -26,9 +52,25 @@ def split_hot_groups(
 ) -> tuple[DataFrame, DataFrame | None]:
     """Separate the groups that one task can handle from those that it cannot; None if there are no such groups.
 
-    The keys must not be null. Finding the hot groups takes one pass over the key columns.
+    Every row is in exactly one of the two, with its whole group. Only the choice between them rests on an
+    estimate of the group's size, which takes a scan of the key columns and hardly any shuffle.
     """
-    hot_keys = materialize(rows.groupBy(*keys).count().where(F.col("count") > hot_rows).select(*keys))
+    if _estimated_bytes(rows) <= hot_rows * _STORED_BYTES_PER_ROW:
+        return rows, None
+    share = min(1.0, _SIGHTINGS / hot_rows)
+    sightings = rows.select(*keys).dropna().sample(share, seed=0).groupBy(*keys).count()
+    hot_keys = materialize(sightings.where(F.col("count") > hot_rows * share).select(*keys))
     if hot_keys.isEmpty():
         return rows, None
     return rows.join(hot_keys, list(keys), "left_anti"), rows.join(hot_keys, list(keys), "left_semi")
+
+
+def _merge_join(left: DataFrame, right: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """A sort-merge join that sorts by a hash of the keys first, so that most comparisons never look at the text."""
+    left, right = (side.withColumn("key_hash", F.hash(*keys)) for side in (left, right))
+    return left.join(right.hint("merge"), ["key_hash", *keys], how).drop("key_hash")
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    """Spark's estimate, which it derives from the sizes of the files without running a job."""
+    return rows._jdf.queryExecution().analyzed().stats().sizeInBytes()

@@ -11,12 +11,13 @@ from tidebook.sources.warehouse import Warehouse
 
 
 def inventory(warehouse: Warehouse, *layers: str) -> DataFrame:
-    """One row per table or view of the layers ('raw', 'staging', 'marts'): its kind, rows, years, dollars and tonnes."""
+    """One row per object of the layers ('raw', 'staging', 'marts'): its kind, rows, years, dollars and tonnes."""
     objects = {
         "raw": (warehouse.raw_database, schema.RAW_TABLES),
         "staging": (warehouse.staging_database, [model.name for model in staging.MODELS]),
         "marts": (warehouse.marts_database, schema.MARTS),
     }
+    warehouse.attach()
     return stack(_measure(warehouse, layer, objects[layer][0], name) for layer in layers for name in objects[layer][1])
 
 

@@ -1,12 +1,13 @@
 """The load: replace the raw tables with the CSV files of a release."""
 
 import logging
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tidebook.session import run_concurrently
+from tidebook.session import report_frame, run_concurrently
 from tidebook.sources import csv_files, folders
 from tidebook.sources.layouts import EXTRACTS, Extract
 from tidebook.sources.warehouse import Warehouse
@@ -32,6 +33,19 @@ class LoadReport:
     rows_loaded: int
 
 
+def summary(spark: SparkSession, reports: Iterable[LoadReport]) -> DataFrame:
+    """One row per loaded table."""
+    return report_frame(
+        spark,
+        [
+            (r.table_name, r.files_loaded, len(r.refused_files), r.records_skipped, r.rows_before, r.rows_loaded)
+            for r in reports
+        ],
+        "table_name string, files_loaded bigint, files_refused bigint, records_skipped bigint, "
+        "rows_before bigint, rows_loaded bigint",
+    )
+
+
 def extract_path(spark: SparkSession, release: str, extract: Extract) -> str:
     """Where one part of a release lies."""
     candidates = [f"{release}/{extract.name}", f"{release}/{extract.file_name}"]

@@ -9,9 +9,7 @@ from tidebook.models import staging
 from tidebook.plans import backfill, build, load, refresh
 from tidebook.plans.inventory import inventory
 from tidebook.schema import RAW_TABLES
-from tidebook.session import report_frame
-from tidebook.sources import csv_files, layouts
-from tidebook.sources.folders import temporary_folder
+from tidebook.sources import layouts
 from tidebook.sources.snapshot import Snapshot
 from tidebook.sources.warehouse import Warehouse
 
@@ -56,16 +54,7 @@ def load_raw_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Load the whole release over the last load, and account for files, records and rows per table."""
     snapshot = Snapshot(spark, folder)
     with snapshot.release(*layouts.EXTRACTS) as release:
-        reports = load.load_release(snapshot.sandbox(*RAW_TABLES), release)
-    return report_frame(
-        spark,
-        [
-            (r.table_name, r.files_loaded, len(r.refused_files), r.records_skipped, r.rows_before, r.rows_loaded)
-            for r in reports
-        ],
-        "table_name string, files_loaded bigint, files_refused bigint, records_skipped bigint, "
-        "rows_before bigint, rows_loaded bigint",
-    )
+        return load.summary(spark, load.load_release(snapshot.sandbox(*RAW_TABLES), release))
 
 
 def first_load_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -86,15 +75,6 @@ def staged_after_reload(spark: SparkSession, folder: str) -> DataFrame:
     return _totals_by_year_and_flow(warehouse.staging_view(staging.VALUES.name))
 
 
-def reloaded_export(spark: SparkSession, folder: str) -> DataFrame:
-    """Export the loaded values in the publisher's CSV format and load them again, as a receiving team would."""
-    warehouse = Warehouse.sandbox(spark)
-    with temporary_folder(spark, "export") as export:
-        csv_files.write_figures(Snapshot(spark, folder).table("raw_trade_value"), f"{export}/{layouts.VALUE.name}")
-        load.load_extract(warehouse, export, layouts.VALUE)
-    return warehouse.raw("raw_trade_value").read()
-
-
 def build_models(spark: SparkSession, folder: str) -> DataFrame:
     """Build both staging views and the three marts from the last load, and measure each of them."""
     warehouse = Snapshot(spark, folder).sandbox(*RAW_TABLES)

@@ -5,9 +5,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidebook.functions.columns import is_export, or_zero, present, sum_where
+from tidebook.functions.columns import is_export, is_trusted, or_zero, present, sum_where
 from tidebook.operators.combine import stack
-from tidebook.schema import ESTIMATED, EXPORT, FLOW_LABELS, OFFICIAL, SERIES_KEY, TRADE_KEY, TRUSTED_FLAGS
+from tidebook.schema import ESTIMATED, EXPORT, FLOW_LABELS, OFFICIAL, SERIES_KEY, TRADE_KEY
 
 
 def _sides_per_key(values: DataFrame, quantities: DataFrame) -> DataFrame:
@@ -88,7 +88,7 @@ def lookup_problems(values: DataFrame, ref_country: DataFrame, ref_commodity: Da
 def flag_mix(values: DataFrame) -> DataFrame:
     """Per reporter and year: how many figures, and what share of the dollars, are official, estimated or neither."""
     flag = F.col("data_quality_flag")
-    is_estimated, is_other = flag == ESTIMATED, ~flag.isin(*TRUSTED_FLAGS)
+    is_estimated, is_other = flag == ESTIMATED, ~is_trusted()
     return values.groupBy("country_un_code", "trade_year").agg(
         F.count_if(flag == OFFICIAL).alias("official_rows"),
         F.count_if(is_estimated).alias("estimated_rows"),
@@ -126,7 +126,8 @@ def differences(old: DataFrame, new: DataFrame) -> DataFrame:
     )
     totals = ["old_rows", "new_rows", "old_value_usd", "new_value_usd"]
     per_key = per_figure.groupBy(TRADE_KEY).agg(
-        F.bool_or(F.col("old_rows") != F.col("new_rows")).alias("differs"), *[F.sum(name).alias(name) for name in totals]
+        F.bool_or(F.col("old_rows") != F.col("new_rows")).alias("differs"),
+        *[F.sum(name).alias(name) for name in totals],
     )
     kind = F.when(F.col("old_rows") == 0, "added").when(F.col("new_rows") == 0, "removed").otherwise("changed")
     return per_key.where("differs").select(*TRADE_KEY, kind.alias("difference"), *totals)
@@ -134,13 +135,13 @@ def differences(old: DataFrame, new: DataFrame) -> DataFrame:
 
 def reconciliation(values: DataFrame, marts: Mapping[str, DataFrame]) -> DataFrame:
     """Each year's export dollars in staging and in the three marts, to show where repeats add and filters remove."""
-    usd, is_trusted = F.col("value_usd"), F.col("data_quality_flag").isin(*TRUSTED_FLAGS)
+    usd = F.col("value_usd")
     combined = marts["mart_trade_combined"].where(is_export())
     priced = marts["mart_price_trends"].where(F.col("trade_flow_label") == FLOW_LABELS[EXPORT])
     layers = stack(
         [
             values.where(is_export()).select("trade_year", usd.alias("staged_usd")),
-            combined.select("trade_year", usd.alias("combined_usd"), F.when(is_trusted, usd).alias("trusted_usd")),
+            combined.select("trade_year", usd.alias("combined_usd"), F.when(is_trusted(), usd).alias("trusted_usd")),
             marts["mart_top_exporters"].select("trade_year", F.col("total_export_value_usd").alias("exporters_usd")),
             priced.select("trade_year", F.col("global_total_value_usd").alias("priced_usd")),
         ]

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tidebook.models import staging
 from tidebook.models.totals import unstored_marts
 from tidebook.plans.load import read_extract
-from tidebook.quality import figures, intake, rules
+from tidebook.quality import dictionary, figures, intake, rules
 from tidebook.schema import RAW_TABLES
 from tidebook.sources import layouts
 from tidebook.sources.folders import materialize
@@ -32,6 +32,11 @@ def dq_failing_rows(spark: SparkSession, folder: str) -> DataFrame:
     return Warehouse.sandbox(spark).mart("failing_rows").replace(rows).read()
 
 
+def mart_dictionary(spark: SparkSession, folder: str) -> DataFrame:
+    """Document every mart column: its type, meaning, lineage and tests, and how many rows leave it empty."""
+    return dictionary.data_dictionary(unstored_marts(Snapshot(spark, folder).raw_tables()))
+
+
 def ingest_file_report(spark: SparkSession, folder: str) -> DataFrame:
     """Show per file of the release what a load would skip, pad or refuse, and quarantine the over-long records."""
     snapshot = Snapshot(spark, folder)

@@ -101,7 +101,8 @@ def run_tests(models: Mapping[str, DataFrame], tests: Sequence[QualityTest] = MA
             for number, test in enumerate(tests)
             if test.model == model
         ]
-        return models[model].agg(F.array(counts).alias("counts")).select(F.inline("counts"))
+        broken = models[model].where(_breaks_any([test for test in tests if test.model == model]))
+        return broken.agg(F.array(counts).alias("counts")).select(F.inline("counts"))
 
     counted = dict(stack(map(count_failures, _tested_models(tests))).collect()) if tests else {}
     report = QualityReport({test: counted[number] for number, test in enumerate(tests)})
@@ -122,6 +123,11 @@ def _tested_models(tests: Sequence[QualityTest]) -> list[str]:
     return list(dict.fromkeys(test.model for test in tests))
 
 
+def _breaks_any(tests: Sequence[QualityTest]) -> Column:
+    """As a filter this reaches the scan, where Parquet's statistics rule out most of a sound table unread."""
+    return reduce(or_, (test.broken() for test in tests))
+
+
 def _failing_rows_of(model: str, rows: DataFrame, tests: Sequence[QualityTest]) -> DataFrame:
     def shown(name: str | None, kind: str) -> Column:
         return F.col(name) if name in rows.columns else F.lit(None).cast(kind)
@@ -130,7 +136,7 @@ def _failing_rows_of(model: str, rows: DataFrame, tests: Sequence[QualityTest])
         F.when(test.broken(), F.struct(F.lit(test.column).alias("column_name"), F.lit(test.name).alias("test_name")))
         for test in tests
     ]
-    return rows.where(reduce(or_, (test.broken() for test in tests))).select(
+    return rows.where(_breaks_any(tests)).select(
         F.lit(model).alias("model"),
         F.inline(F.array_compact(F.array(verdicts))),
         *[shown(name, kind).alias(name) for name, kind in _TRACE_COLUMNS.items()],

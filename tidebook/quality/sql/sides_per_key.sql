@@ -1,8 +1,10 @@
 WITH valued AS (
-    SELECT trade_flow_code, country_un_code, commodity_fao_code, trade_year, count(*) AS n, sum(value_usd) AS total
+    SELECT trade_flow_code, country_un_code, commodity_fao_code, trade_year,
+           count(*) AS n, sum(value_usd) AS total
     FROM stg_trade_value GROUP BY ALL
 ), weighed AS (
-    SELECT trade_flow_code, country_un_code, commodity_fao_code, trade_year, count(*) AS n, sum(quantity_tonnes) AS total
+    SELECT trade_flow_code, country_un_code, commodity_fao_code, trade_year,
+           count(*) AS n, sum(quantity_tonnes) AS total
     FROM stg_trade_quantity GROUP BY ALL
 )
 SELECT trade_flow_code, country_un_code, commodity_fao_code, trade_year,

@@ -3,11 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidebook.functions.columns import is_export, present
+from tidebook.functions.columns import is_export, is_trusted, present
 from tidebook.models import staging
 from tidebook.operators.ranking import greatest_per_key
 from tidebook.operators.skew import join_summary
-from tidebook.schema import RAW_FIGURES, RAW_KEY, TRUSTED_FLAGS
+from tidebook.schema import RAW_FIGURES, RAW_KEY
 
 SET, WITHDRAW = "set", "withdraw"
 
@@ -48,4 +48,4 @@ def touched_years(revisions: DataFrame) -> list[int]:
 
 def trusted_exports(raw: DataFrame, *carried: str) -> DataFrame:
     """Stage raw values or revisions of them, and keep the official and estimated exports."""
-    return staging.VALUES.rows(raw, *carried).where(is_export() & F.col("data_quality_flag").isin(*TRUSTED_FLAGS))
+    return staging.VALUES.rows(raw, *carried).where(is_export() & is_trusted())

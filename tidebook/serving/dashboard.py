@@ -43,7 +43,8 @@ def cube(trade: DataFrame, ref_country: DataFrame) -> DataFrame:
 
 def decade_totals(trade: DataFrame) -> DataFrame:
     """World dollars, tonnes and mart rows per flow and decade."""
-    return trade.where(is_known_flow()).groupBy("trade_flow_label", decade().alias("decade")).agg(
+    per_decade = trade.where(is_known_flow()).groupBy("trade_flow_label", decade().alias("decade"))
+    return per_decade.agg(
         F.sum("value_usd").alias("total_value_usd"),
         F.sum("quantity_tonnes").alias("total_tonnes"),
         F.sum("row_count").alias("row_count"),
@@ -81,7 +82,8 @@ def breadth_by_span(summaries: DataFrame) -> DataFrame:
 
 def breadth_between(summaries: DataFrame, first_year: int, last_year: int) -> DataFrame:
     """The same estimates for any span of years."""
-    return summaries.where(F.col("trade_year").between(first_year, last_year)).groupBy("trade_flow_code").agg(*_breadth())
+    span = summaries.where(F.col("trade_year").between(first_year, last_year))
+    return span.groupBy("trade_flow_code").agg(*_breadth())
 
 
 def preview_sample(rows: DataFrame, size: int, seed: int) -> DataFrame:

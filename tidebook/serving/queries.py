@@ -91,7 +91,8 @@ def share_of_total(
     first_year: int = 2000,
 ) -> DataFrame:
     """What share of a product's world export value since a year do some countries hold together?"""
-    return questions.share_of_total(trade(spark, folder, "country_name", product=product), product, countries, first_year)
+    of_product = trade(spark, folder, "country_name", product=product)
+    return questions.share_of_total(of_product, product, countries, first_year)
 
 
 def price_change(
@@ -164,7 +165,8 @@ def answer_plain_question(spark: SparkSession, folder: str, asked: Sequence[str]
     return report_frame(
         spark,
         [line for lines in run_concurrently(spark, lines_for, asked) for line in lines],
-        "question string, sql_text string, row_no int, subject string, trade_year bigint, amount double, message string",
+        "question string, sql_text string, row_no int, subject string, trade_year bigint, "
+        "amount double, message string",
     )
 
 

@@ -17,6 +17,13 @@ Result = TypeVar("Result")
 CONCURRENT_JOBS = 4
 
 RECOMMENDED_SETTINGS = {
+    # Noting the Python line behind every column expression takes longer than planning a small query.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A mart has a folder per year, which is too few to be worth a Spark job for listing them.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
+    # A refresh compiles some hundred classes, and the next statement needs many of them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # The joins rely on adaptive execution to split the partition of a hot key.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",

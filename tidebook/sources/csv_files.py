@@ -18,14 +18,16 @@ from pyspark.sql import functions as F
 from tidebook.functions import csv_text
 from tidebook.operators.skew import join_summary
 from tidebook.sources import large_csv
-from tidebook.sources.layouts import FIGURE_HEADERS, Layout
+from tidebook.sources.layouts import Layout
 
 # Files up to this size are cut up by the task that reads them, without any shuffle. Larger ones are split.
 WHOLE_FILE_BYTES = 32 * 1024 * 1024
 
 
-def read_records(spark: SparkSession, path: str, layout: Layout, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
-    """The records of one CSV file or of all in a folder. Files of zero bytes give no row."""
+def read_records(
+    spark: SparkSession, path: str | list[str], layout: Layout, whole_file_bytes: int = WHOLE_FILE_BYTES
+) -> DataFrame:
+    """The records of the named CSV files or of all in a folder. Files of zero bytes give no row."""
     is_large = F.col("_metadata.file_size") > whole_file_bytes
     records = parse_files(file_texts(spark.read.text(path, wholetext=True).where(~is_large)), layout)
     lines = spark.read.text(path, lineSep="\n").where(is_large)
@@ -62,12 +64,6 @@ def loadable_rows(records: DataFrame) -> DataFrame:
     return records.where(is_loadable()).select("row.*")
 
 
-def write_figures(figures: DataFrame, folder: str) -> None:
-    """Write raw figures to a new folder as CSV files under the publisher's headers, fit to be loaded again."""
-    renamed = figures.select([F.col(column).alias(header) for column, header in FIGURE_HEADERS.items()])
-    renamed.write.csv(folder, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
-
-
 def _parse_large_files(records: DataFrame, layout: Layout) -> DataFrame:
     first = records.groupBy("file").agg(F.min(F.struct("place", "record")).alias("first"))
     headers = _with_header_facts(first, F.col("first.record"), layout)

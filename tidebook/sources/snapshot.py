@@ -41,6 +41,10 @@ class Snapshot:
         """A table's rows under its declared schema."""
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
+    def feed(self, name: str) -> str:
+        """A table as the source of a stream. That must be a folder or a pattern, and a table may be a single file."""
+        return f"{self.folder}/{{{name}}}.parquet"
+
     def raw_tables(self) -> RawTables:
         """The last load."""
         return RawTables.read(self.table)

@@ -109,6 +109,8 @@ class Table:
             if _column_types(self.spark.table(self.full_name).schema) == _column_types(schema):
                 self.spark.sql(f"ALTER TABLE {self.full_name} SET LOCATION {location}")
                 return
+            if self.spark.catalog.getTable(self.full_name).tableType != "EXTERNAL":
+                raise ValueError(f"{self.full_name} has other columns, and dropping it would delete its files.")
             self.spark.sql(f"DROP TABLE {self.full_name}")
         self._create(schema, location)
 

@@ -13,6 +13,8 @@ from tidebook.sources import folders
 from tidebook.sources.raw import RawTables
 from tidebook.sources.tables import Table
 
+DEFAULT_DATABASES = ("trade_raw", "trade_staging", "trade_marts")
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -29,9 +31,9 @@ class Warehouse:
         cls,
         spark: SparkSession,
         root: str,
-        raw_database: str = "trade_raw",
-        staging_database: str = "trade_staging",
-        marts_database: str = "trade_marts",
+        raw_database: str = DEFAULT_DATABASES[0],
+        staging_database: str = DEFAULT_DATABASES[1],
+        marts_database: str = DEFAULT_DATABASES[2],
     ) -> "Warehouse":
         """Open the warehouse under `root`, creating the databases that are absent."""
         warehouse = cls(spark, folders.qualified(spark, root), raw_database, staging_database, marts_database)
@@ -59,6 +61,11 @@ class Warehouse:
         """The names of the raw, staging and marts databases."""
         return self.raw_database, self.staging_database, self.marts_database
 
+    def attach(self) -> None:
+        """Make the stored raw tables and marts known to a catalog that lacks them, so that SQL can name them."""
+        for table in (*map(self.raw, schema.RAW_TABLES), *map(self.mart, schema.MARTS)):
+            table.attach()
+
     def raw(self, name: str) -> Table:
         """A table of the raw database. The four that the load fills have an all-text schema."""
         return self._table(self.raw_database, name, schema.RAW_TABLES.get(name), by_year=False)

@@ -1,7 +1,5 @@
 """Keep the latest revision of every figure, and the export totals that follow from them."""
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -12,16 +10,13 @@ from tidebook.operators.combine import stack
 from tidebook.operators.skew import join_summary
 from tidebook.revisions import rules
 from tidebook.schema import RAW_KEY
-from tidebook.sources.folders import finished_writes
-from tidebook.streaming.job import RevisionJob
+from tidebook.streaming.job import LoadedValuesJob, RevisionJob
 from tidebook.streaming.upserts import UpsertTable
 
-_CODES = "trade_flow_code string, country_un_code string, commodity_fao_code string, period string"
 _LATEST = (
-    f"dataset string, {_CODES}, revision_id bigint, change_kind string, status string, value string, "
-    "issued_at timestamp"
+    "dataset string, trade_flow_code string, country_un_code string, commodity_fao_code string, period string, "
+    "revision_id bigint, change_kind string, status string, value string, issued_at timestamp"
 )
-_LOADED = f"{_CODES}, value_usd double, trade_year bigint"
 _TOTALS = "country_un_code string, trade_year bigint, row_count bigint, export_value_usd double, batch_id bigint"
 _GROUP = ["country_un_code", "trade_year"]
 _BEFORE_FIRST_BATCH = -1
@@ -47,29 +42,22 @@ class LatestFigures(RevisionJob):
         )
 
 
-class ExportTotals(RevisionJob):
+class ExportTotals(LoadedValuesJob):
     """Each reporter's yearly total of trusted exports, while revisions replace and withdraw loaded figures.
 
     A batch adds up again only the reporters and years that it touches, from the loaded rows of those years and
     the winning revisions. Nothing is ever subtracted, so neither a retry nor rounding can make a total drift.
     """
 
-    def start_from(self, raw_values: DataFrame) -> None:
-        """Store the loaded exports and their totals. Call it before the first start; later calls change nothing."""
-        if not finished_writes(self.spark, f"{self.folder}/loaded"):
-            loaded = rules.trusted_exports(raw_values, "period").select(*RAW_KEY, "value_usd", "trade_year")
-            writer = loaded.hint("rebalance", "trade_year").write.partitionBy("trade_year")
-            writer.parquet(f"{self.folder}/loaded/{uuid.uuid4().hex[:8]}")
-        if not self._totals().is_stored():
-            self._store_totals(self._loaded(), _BEFORE_FIRST_BATCH)
-
     def read(self) -> DataFrame:
         return self._totals().read().where(F.col("row_count") > 0).drop("batch_id")
 
     def _writer(self) -> DataStreamWriter:
+        exports = rules.trusted_exports(self.raw_values, "period").select(*RAW_KEY, "trade_year", "value_usd")
+        # In year order, Parquet's statistics let a batch skip the years that it does not touch.
+        loaded = self._stored_once(exports.sortWithinPartitions("trade_year"))
         if not self._totals().is_stored():
-            raise RuntimeError("The totals have nothing to start from; call start_from first.")
-        loaded = self._loaded()
+            self._store_totals(loaded, _BEFORE_FIRST_BATCH)
         revisions = rules.usable(self._revisions(), staging.VALUES).where(is_export())
         return revisions.writeStream.foreachBatch(lambda batch, batch_id: self._update(loaded, batch, batch_id))
 
@@ -81,11 +69,12 @@ class ExportTotals(RevisionJob):
         def dated(revisions: DataFrame) -> DataFrame:
             return revisions.withColumn("trade_year", F.expr(staging.YEAR)).where(in_touched_year)
 
-        touched, in_force = dated(batch).select(_GROUP).distinct(), dated(latest.read())
-        unrevised = join_summary(loaded.where(in_touched_year), in_force.select(RAW_KEY), RAW_KEY, "left_anti")
-        current = stack([unrevised, rules.trusted_exports(in_force.where(rules.is_set()))])
+        touched = dated(batch).select(_GROUP).distinct()
+        in_force = join_summary(dated(latest.read()), touched, _GROUP, "left_semi")
+        before = join_summary(loaded.where(in_touched_year), touched, _GROUP, "left_semi")
+        unrevised = join_summary(before, in_force.select(RAW_KEY), RAW_KEY, "left_anti")
         # The touched groups are stacked on too, so that one that lost its last row is stored with a count of 0.
-        self._store_totals(stack([join_summary(current, touched, _GROUP, "left_semi"), touched]), batch_id)
+        self._store_totals(stack([unrevised, rules.trusted_exports(in_force.where(rules.is_set())), touched]), batch_id)
 
     def _store_totals(self, exports: DataFrame, batch_id: int) -> None:
         totals = exports.groupBy(_GROUP).agg(
@@ -95,7 +84,3 @@ class ExportTotals(RevisionJob):
 
     def _totals(self) -> UpsertTable:
         return UpsertTable(self.spark, f"{self.folder}/totals", _TOTALS, _GROUP, ["batch_id"])
-
-    def _loaded(self) -> DataFrame:
-        folder = f"{self.folder}/loaded"
-        return self.spark.read.schema(_LOADED).parquet(f"{folder}/{finished_writes(self.spark, folder)[0]}")

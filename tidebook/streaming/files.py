@@ -4,7 +4,7 @@ import logging
 import re
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
@@ -20,6 +20,7 @@ log = logging.getLogger(__name__)
 REFUSED_FILE, TOO_LONG = "refused_file", "too_long"
 
 _LISTING = "path string, modificationTime timestamp, length bigint, content binary"
+_PATTERN_CHARACTER = re.compile(r"[\\*?{}\[\]]")
 
 
 class ValueFiles(StreamJob):
@@ -47,11 +48,18 @@ class ValueFiles(StreamJob):
         prefix = f"{batch_id:010d}-"
         if any(name.startswith(prefix) for name in self._batches()):
             return
-        paths = [re.sub(r"[\\*?{}\[\]]", r"\\\g<0>", path) for (path,) in arrivals.collect()]
-        if paths:
-            rows = _sorted_out(csv_files.read_records(self.spark, paths, layouts.FIGURES))
-            rows.write.partitionBy("part").parquet(f"{self.folder}/table/{prefix}{uuid.uuid4().hex[:8]}")
-            log.info("batch %d: read %d files", batch_id, len(paths))
+        # Spark lists a batch's files several times over if one of their names looks like a pattern.
+        paths = sorted({_PATTERN_CHARACTER.sub(r"\\\g<0>", path) for (path,) in arrivals.collect()})
+        if not paths:
+            return
+        seen = Observation()
+        rows = _sorted_out(csv_files.read_records(self.spark, paths, layouts.FIGURES)).observe(
+            seen, F.collect_list(F.when(F.col("outcome") == REFUSED_FILE, F.col("file"))).alias("refused_files")
+        )
+        rows.write.partitionBy("part").parquet(f"{self.folder}/table/{prefix}{uuid.uuid4().hex[:8]}")
+        log.info("batch %d: read %d files", batch_id, len(paths))
+        for name in seen.get["refused_files"]:
+            log.warning("batch %d: refused %s, which has no usable header", batch_id, name)
 
     def _batches(self) -> list[str]:
         return folders.finished_writes(self.spark, f"{self.folder}/table")

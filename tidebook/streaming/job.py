@@ -1,5 +1,6 @@
 """What all streaming jobs share: one folder for their checkpoint and tables, and one way to be run."""
 
+import uuid
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tidebook.schema import REVISIONS
 from tidebook.session import scoped_settings
+from tidebook.sources.folders import finished_writes
 
 FILES_PER_BATCH = 10_000
 
@@ -43,9 +45,10 @@ class StreamJob(ABC):
         with scoped_settings(self.spark, unset):
             return writer.start()
 
-    def catch_up(self) -> None:
-        """Work off what has arrived, and return when that is done."""
+    def catch_up(self) -> DataFrame:
+        """Work off what has arrived, and return the table when that is done."""
         self.start().awaitTermination()
+        return self.read()
 
     @abstractmethod
     def read(self) -> DataFrame:
@@ -62,3 +65,25 @@ class RevisionJob(StreamJob):
     def _revisions(self) -> DataFrame:
         reader = self.spark.readStream.schema(REVISIONS).option("maxFilesPerTrigger", self.files_per_batch)
         return reader.option("maxFileAge", NEVER_TOO_OLD).parquet(self.source)
+
+
+class LoadedValuesJob(RevisionJob):
+    """A job that sets revisions against the loaded `raw_values`, as they were when it first started."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        source: str,
+        folder: str,
+        raw_values: DataFrame,
+        files_per_batch: int = FILES_PER_BATCH,
+    ):
+        super().__init__(spark, source, folder, files_per_batch)
+        self.raw_values = raw_values
+
+    def _stored_once(self, loaded: DataFrame) -> DataFrame:
+        """Store what the job needs of the load at its first start, and read that same copy at every later one."""
+        folder = f"{self.folder}/loaded"
+        if not finished_writes(self.spark, folder):
+            loaded.write.parquet(f"{folder}/{uuid.uuid4().hex[:8]}")
+        return self.spark.read.schema(loaded.schema).parquet(f"{folder}/{finished_writes(self.spark, folder)[0]}")

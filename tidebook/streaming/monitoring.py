@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -11,8 +11,7 @@ from tidebook.functions.dates import utc_week_start
 from tidebook.models import staging
 from tidebook.revisions import rules
 from tidebook.schema import TRADE_KEY
-from tidebook.sources import folders
-from tidebook.streaming.job import FILES_PER_BATCH, RevisionJob
+from tidebook.streaming.job import LoadedValuesJob, RevisionJob
 from tidebook.streaming.upserts import UpsertTable
 
 LATE_AFTER = timedelta(hours=24)
@@ -93,36 +92,27 @@ class UnitPrices(_AppendingJob):
 
         # Joining on slots of time too spreads a much-revised key, and compares a revision only with its neighbours.
         value_time, quantity_time = F.col("value_time"), F.col("quantity_time")
-        slots = F.array(*[F.floor((value_time + offset) / (2 * reach)) for offset in (-reach, reach)])
-        values = side(staging.VALUES, "value_usd").withColumn("slot", F.explode(slots))
-        quantities = side(staging.QUANTITIES, "quantity_tonnes").withColumn("slot", F.floor(quantity_time / (2 * reach)))
+        slot = F.floor(quantity_time / (2 * reach))
+        slots_in_reach = F.array(*[F.floor((value_time + offset) / (2 * reach)) for offset in (-reach, reach)])
+        values = side(staging.VALUES, "value_usd").withColumn("slot", F.explode(slots_in_reach))
+        quantities = side(staging.QUANTITIES, "quantity_tonnes").withColumn("slot", slot)
         pairs = values.join(quantities, [*TRADE_KEY, "slot"]).where(F.abs(value_time - quantity_time) <= reach)
         price = (F.col("value_usd") / F.col("quantity_tonnes")).alias("unit_price_usd_per_tonne")
         return self._append(pairs.select("value_revision_id", "quantity_revision_id", *TRADE_KEY, price))
 
 
-class RevisionAlerts(_AppendingJob):
+class RevisionAlerts(_AppendingJob, LoadedValuesJob):
     """One alert for each revision that at least doubles or halves the greatest loaded value of its key."""
 
     schema = f"revision_id bigint, {_KEY}, loaded_value_usd double, revised_value_usd double, value_ratio double"
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        source: str,
-        folder: str,
-        raw_values: DataFrame,
-        files_per_batch: int = FILES_PER_BATCH,
-    ):
-        super().__init__(spark, source, folder, files_per_batch)
-        loaded = staging.VALUES.rows(raw_values).where(present(*TRADE_KEY))
-        self._loaded = folders.materialize(loaded.groupBy(TRADE_KEY).agg(F.max("value_usd").alias("loaded_value_usd")))
-
     def _writer(self) -> DataStreamWriter:
+        per_key = staging.VALUES.rows(self.raw_values).where(present(*TRADE_KEY)).groupBy(TRADE_KEY)
+        greatest = self._stored_once(per_key.agg(F.max("value_usd").alias("loaded_value_usd")))
         loaded, revised = F.col("loaded_value_usd"), F.col("value_usd")
         alerts = (
             _new_figures(self._revisions(), staging.VALUES)
-            .join(self._loaded, TRADE_KEY)
+            .join(greatest.hint("merge"), TRADE_KEY)
             .where((revised >= loaded * ALERT_FACTOR) | (revised * ALERT_FACTOR <= loaded))
             .select(
                 "revision_id",

@@ -1,71 +1,52 @@
-"""The streaming jobs on a snapshot folder.
+"""The streaming jobs on a snapshot folder. Each works off all that has arrived and returns its table.
 
-The snapshot's files or revisions are delivered to a watched folder in two instalments. The job stops after the
-first and resumes from its checkpoint for the second, as it does when it is scheduled instead of left running.
+`state` is the folder for a job's checkpoint and tables. Called with the same one again, a job resumes where it
+stopped; without one it starts afresh in scratch space.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tidebook.sources import archive, layouts
 from tidebook.sources.folders import scratch_folder
 from tidebook.sources.snapshot import Snapshot
 from tidebook.streaming.figures import ExportTotals, LatestFigures
 from tidebook.streaming.files import ValueFiles
-from tidebook.streaming.job import RevisionJob
 from tidebook.streaming.monitoring import RevisionAlerts, UnitPrices, WeeklyRevisions
 
 
-def _instalments(rows: DataFrame, arrival: str) -> list[DataFrame]:
-    """All rows, as about the earlier half and the later half by a column that is never null."""
-    order = F.col(arrival).cast("bigint")
-    middle = rows.agg(F.percentile_approx(order, 0.5)).first()[0]
-    return [rows.where(order <= F.lit(middle)), rows.where(order > F.lit(middle))]
+def _feed_and_state(spark: SparkSession, folder: str, state: str | None) -> tuple[str, str]:
+    return Snapshot(spark, folder).feed("trade_revisions"), state or scratch_folder(spark, "stream")
 
 
-def _folders(spark: SparkSession) -> tuple[str, str]:
-    return scratch_folder(spark, "arrivals"), scratch_folder(spark, "stream")
-
-
-def _replay_revisions(job: RevisionJob, folder: str) -> DataFrame:
-    for instalment in _instalments(Snapshot(job.spark, folder).table("trade_revisions"), "received_at"):
-        instalment.write.mode("append").parquet(job.source)
-        job.catch_up()
-    return job.read()
-
-
-def stream_file_ingest(spark: SparkSession, folder: str) -> DataFrame:
+def stream_file_ingest(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
     """Load and stage the release's value files as they land, each exactly once."""
-    job = ValueFiles(spark, *_folders(spark))
-    for instalment in _instalments(Snapshot(spark, folder).files(layouts.VALUE), "file_id"):
-        archive.unpack(instalment, job.source)
-        job.catch_up()
-    return job.read()
+    state = state or scratch_folder(spark, "stream")
+    archive.unpack(Snapshot(spark, folder).files(layouts.VALUE), f"{state}/arrivals")
+    return ValueFiles(spark, f"{state}/arrivals", state).catch_up()
 
 
-def stream_latest_figures(spark: SparkSession, folder: str) -> DataFrame:
+def stream_latest_figures(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
     """Keep a table of the latest revision of every figure current."""
-    return _replay_revisions(LatestFigures(spark, *_folders(spark)), folder)
+    return LatestFigures(spark, *_feed_and_state(spark, folder, state)).catch_up()
 
 
-def stream_export_totals(spark: SparkSession, folder: str) -> DataFrame:
+def stream_export_totals(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
     """Keep each reporter's yearly export total current while revisions replace and withdraw its figures."""
-    job = ExportTotals(spark, *_folders(spark))
-    job.start_from(Snapshot(spark, folder).table("raw_trade_value"))
-    return _replay_revisions(job, folder)
+    loaded = Snapshot(spark, folder).table("raw_trade_value")
+    return ExportTotals(spark, *_feed_and_state(spark, folder, state), loaded).catch_up()
 
 
-def stream_weekly_revisions(spark: SparkSession, folder: str) -> DataFrame:
+def stream_weekly_revisions(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
     """Count per week and reporter how many revisions were issued, withdrawn or late."""
-    return _replay_revisions(WeeklyRevisions(spark, *_folders(spark)), folder)
+    return WeeklyRevisions(spark, *_feed_and_state(spark, folder, state)).catch_up()
 
 
-def stream_unit_prices(spark: SparkSession, folder: str) -> DataFrame:
+def stream_unit_prices(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
     """Pair value and quantity revisions issued together, for a figure's new unit price as soon as both arrive."""
-    return _replay_revisions(UnitPrices(spark, *_folders(spark)), folder)
+    return UnitPrices(spark, *_feed_and_state(spark, folder, state)).catch_up()
 
 
-def stream_revision_alerts(spark: SparkSession, folder: str) -> DataFrame:
+def stream_revision_alerts(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
     """Raise an alert for each revision that doubles or halves a loaded trade value."""
     loaded = Snapshot(spark, folder).table("raw_trade_value")
-    return _replay_revisions(RevisionAlerts(spark, *_folders(spark), loaded), folder)
+    return RevisionAlerts(spark, *_feed_and_state(spark, folder, state), loaded).catch_up()
