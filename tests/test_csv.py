@@ -118,6 +118,14 @@ def test_a_large_file_is_shared_among_tasks(spark, tmp_path):
     assert max(per_task.values()) < 400
 
 
+def test_files_that_are_not_named_are_not_opened(spark, tmp_path):
+    # The last file only claims to be compressed, so opening it would fail.
+    texts = {"it's 100%.csv": "a,b,c\n1,2,3", "large.csv": "a,b,c" + "\n4,5,6" * 9, "broken.gz": "a,b,c"}
+    folder, named = write_files(tmp_path, texts), list(texts)[:2]
+    records = csv_files.read_records(spark, folder, layouts.COMMODITIES, whole_file_bytes=20, only=named)
+    assert bag(csv_files.loadable_rows(records)) == {("1", "2", "3"): 1, ("4", "5", "6"): 9}
+
+
 def test_archived_files_are_unpacked_unchanged_under_safe_names(spark, tmp_path):
     files = [(1, "../up.csv", "\ufeffa\r\nb"), (2, "../up.csv", ""), (3, "_hidden.gz", "é")]
     archive.unpack(frame(spark, schema.FILE_ARCHIVE, files), str(tmp_path / "a folder"))

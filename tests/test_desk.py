@@ -55,6 +55,14 @@ def keywords(snapshot):
         "SELECT 'x; DROP TABLE t --', '${spark.master}' FROM mart_trade_combined; -- done",
         "WITH other AS (SELECT * FROM mart_trade_combined) SELECT trade_year, trade_year FROM other",
         "SELECT (SELECT max(value_usd) FROM mart_trade_combined) FROM `mart_trade_combined`",
+        "SELECT rank() OVER w, lag(value_usd) OVER w FROM mart_trade_combined WINDOW w AS (ORDER BY trade_year)",
+        "SELECT /*+ REPARTITION(2) */ m.* FROM mart_trade_combined m LEFT JOIN VALUES (2010) t(y) ON y = trade_year",
+        "SELECT n, transform(array(1.5), x -> x + n) FROM mart_trade_combined, LATERAL explode(array(trade_year)) t(n)",
+        "WITH RECURSIVE up(n) AS (SELECT 1 UNION ALL SELECT n + 1 FROM up WHERE n < 7) SELECT * FROM up",
+        "SELECT trade_flow_code, trade_year, median(value_usd) FROM mart_trade_combined GROUP BY ROLLUP (1, 2) "
+        "UNION ALL SELECT 'none', 0, 0",
+        "SELECT make_date(trade_year, 1, 1) + INTERVAL 1 DAY, map('a', struct(1)) FROM mart_trade_combined m "
+        "WHERE EXISTS (SELECT 1 FROM mart_trade_combined other WHERE other.trade_year = m.trade_year)",
     ],
 )
 def test_one_query_on_the_offered_tables_is_answered(desk, sql_text):
@@ -78,6 +86,7 @@ def test_one_query_on_the_offered_tables_is_answered(desk, sql_text):
         "SELECT java_method('java.lang.System', 'getProperty', 'user.home')",
         "SELECT (SELECT try_reflect('java.lang.System', 'getProperty', 'user.home'))",
         "SELECT TRANSFORM(trade_year) USING 'cat' FROM mart_trade_combined",
+        "SELECT make_date(10000, 1, 1)",
         "SELECT harbour FROM mart_trade_combined",
         "SELECT value_usd / 0 FROM mart_trade_combined",
     ],

@@ -92,6 +92,16 @@ def test_each_file_is_loaded_once_across_a_crash_and_the_rest_is_set_aside(spark
     }
 
 
+def test_a_query_picks_up_the_files_that_were_added_to_a_snapshots_feed(spark, tmp_path, state):
+    feed = tmp_path / "trade_revisions.parquet"
+    feed.mkdir()
+    for number in (1, 2):
+        change = revision(number, "value", "E 001 F1 2020 A 1", issued=number)
+        pq.write_table(arrow(schema.REVISIONS, [change]), feed / f"part-{number}.parquet")
+        latest = queries.stream_latest_figures(spark, str(tmp_path), str(state))
+        assert bag(latest.select("revision_id")) == {(number,): 1}
+
+
 def test_a_query_called_again_with_its_state_repeats_nothing(spark, awkward, state):
     first = bag(queries.stream_file_ingest(spark, awkward, str(state)))
     assert bag(queries.stream_file_ingest(spark, awkward, str(state))) == first

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from tests.compare import bag
 from tests.made_up import frame
 from tidebook.sources import folders
-from tidebook.streaming.upserts import UpsertTable
+from tidebook.streaming.sinks import UpsertTable
 
 COLUMNS = "trade_year bigint, note string"
 OLD = {(2019, "old"): 1, (2020, "old"): 1, (2021, "old"): 1, (None, "old"): 1}

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tidebook.analytics import growth, markets, prices, structure
-from tidebook.models.queries import trade, trusted_rows, world_prices
+from tidebook.models.queries import exports, trade, trusted_rows, world_prices
 from tidebook.sources import layouts
 from tidebook.sources.csv_files import loadable_rows
 from tidebook.sources.snapshot import Snapshot
@@ -11,12 +11,12 @@ from tidebook.sources.snapshot import Snapshot
 
 def market_leaders_by_decade(spark: SparkSession, folder: str, count: int = 5) -> DataFrame:
     """List the largest exporting countries of each commodity in each decade."""
-    return markets.leaders_by_decade(trade(spark, folder, "country_name", "commodity_name"), count)
+    return markets.leaders_by_decade(exports(spark, folder, "country_name", "commodity_name"), count)
 
 
 def exporter_rankings(spark: SparkSession, folder: str) -> DataFrame:
     """Rank the exporting countries of each year, with their world share and their place the year before."""
-    return markets.yearly_rankings(trade(spark, folder, "country_name"))
+    return markets.yearly_rankings(exports(spark, folder, "country_name"))
 
 
 def trade_balance(spark: SparkSession, folder: str) -> DataFrame:
@@ -31,27 +31,27 @@ def world_flow_gap(spark: SparkSession, folder: str) -> DataFrame:
 
 def market_concentration(spark: SparkSession, folder: str) -> DataFrame:
     """Measure how far each commodity's yearly exports are concentrated in a few countries."""
-    return markets.concentration(trade(spark, folder, "country_name", "commodity_name"))
+    return markets.concentration(exports(spark, folder, "country_name", "commodity_name"))
 
 
 def commodity_pareto(spark: SparkSession, folder: str, core_share: float = 0.8) -> DataFrame:
     """Order all commodities by export value and mark the few that make up most of it."""
-    return markets.pareto(trade(spark, folder), core_share)
+    return markets.pareto(exports(spark, folder), core_share)
 
 
 def comparative_advantage(spark: SparkSession, folder: str) -> DataFrame:
     """Show what each country specialises in, year by year."""
-    return structure.advantages(trade(spark, folder))
+    return structure.advantages(exports(spark, folder))
 
 
 def export_rivals(spark: SparkSession, folder: str) -> DataFrame:
     """Find which countries compete, by the overlap of their commodity mixes in each decade."""
-    return structure.rivals(trade(spark, folder))
+    return structure.rivals(exports(spark, folder))
 
 
 def export_complexity(spark: SparkSession, folder: str, year: int = 2022, iterations: int = 10) -> DataFrame:
     """Score how diversified each exporter is and how commonplace each commodity, each judged by the other."""
-    return structure.complexity(trade(spark, folder), year, iterations)
+    return structure.complexity(exports(spark, folder), year, iterations)
 
 
 def commodity_families(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,17 +63,17 @@ def commodity_families(spark: SparkSession, folder: str) -> DataFrame:
 
 def export_growth_sources(spark: SparkSession, folder: str, start_year: int = 2010, end_year: int = 2022) -> DataFrame:
     """Split each country's export growth between two years into price, volume, new and dropped commodities."""
-    return growth.growth_sources(trade(spark, folder, "country_name"), start_year, end_year)
+    return growth.growth_sources(exports(spark, folder, "country_name"), start_year, end_year)
 
 
 def export_trends(spark: SparkSession, folder: str, fewest_years: int = 5) -> DataFrame:
     """Fit a long-run growth rate to the exports of every country and commodity."""
-    return growth.trends(trade(spark, folder), fewest_years)
+    return growth.trends(exports(spark, folder), fewest_years)
 
 
 def export_survival(spark: SparkSession, folder: str) -> DataFrame:
     """Estimate how long each country's new export lines last before they lapse."""
-    return growth.survival(trade(spark, folder))
+    return growth.survival(exports(spark, folder))
 
 
 def price_volatility(spark: SparkSession, folder: str) -> DataFrame:
@@ -93,12 +93,12 @@ def long_run_prices(spark: SparkSession, folder: str) -> DataFrame:
 
 def chained_price_index(spark: SparkSession, folder: str) -> DataFrame:
     """Give each species group an export price index that changes in the product mix do not distort."""
-    return prices.chained_index(trade(spark, folder, "isscaap_group"))
+    return prices.chained_index(exports(spark, folder, "isscaap_group"))
 
 
 def country_price_levels(spark: SparkSession, folder: str, iterations: int = 20) -> DataFrame:
     """Separate how dear a country's exports are from what it happens to sell."""
-    return prices.price_levels(trade(spark, folder), iterations)
+    return prices.price_levels(exports(spark, folder), iterations)
 
 
 def approx_price_quantiles(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,6 +15,14 @@ def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(and_, conditions)
 
 
+def computed_once(expression: Column) -> Column:
+    """The expression as a generator of one row, for one that is costly and filtered on later.
+
+    Spark copies a plain expression into every filter that uses it. It never moves a filter below a generator.
+    """
+    return F.explode(F.array(expression))
+
+
 def present(*columns: str) -> Column:
     """True where none of the columns is null."""
     return all_of(map(F.isnotnull, columns))

@@ -8,6 +8,8 @@ regular expressions instead. All their repeats are possessive: matching needs no
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tidebook.functions.sql_text import identifier, literal
+
 # Texts that stand for a missing value, quoted or not.
 NULL_TOKENS = (
     "",
@@ -66,9 +68,10 @@ def unquote(field: Column) -> Column:
     return F.when(field.startswith('"') & field.endswith('"'), inner).otherwise(field)
 
 
-def null_if_missing(text: Column) -> Column:
-    """Null in place of a null token."""
-    return F.when(~text.isin(*NULL_TOKENS), text)
+def null_if_missing(column: str) -> Column:
+    """The column, with null in place of a null token."""
+    name = identifier(column)
+    return F.expr(f"CASE WHEN {name} NOT IN ({', '.join(map(literal, NULL_TOKENS))}) THEN {name} END AS {name}")
 
 
 def ends_in_quotes(line: Column, starts_in_quotes: bool = False) -> Column:

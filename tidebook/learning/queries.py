@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tidebook.analytics.exports import LINE_KEY, export_values
 from tidebook.functions.columns import present
 from tidebook.learning import forecast, opportunities, segments, species, tonnes
-from tidebook.models.queries import trade, trusted_rows
+from tidebook.models.queries import exports, trusted_rows
 from tidebook.revisions.rules import trusted_exports
 from tidebook.schema import TRADE_KEY
 from tidebook.sources.folders import materialize
@@ -30,7 +30,7 @@ def _store_with_accuracy(
 
 def export_forecast(spark: SparkSession, folder: str, last_year: int = 2020, horizon: int = 3) -> DataFrame:
     """Forecast every export line from the years up to `last_year`, and test the forecasts on the years after."""
-    series = materialize(export_values(trade(spark, folder), *LINE_KEY, "trade_year"))
+    series = materialize(export_values(exports(spark, folder), *LINE_KEY, "trade_year"))
     forecasts = forecast.predict(series, forecast.fit(series, last_year, horizon))
     stored = _store_with_accuracy(Warehouse.sandbox(spark), "export_forecast", forecasts, forecast.accuracy)
     return stored.select(*LINE_KEY, "trade_year", "actual_usd", "forecast_usd")
@@ -48,7 +48,7 @@ def tonnes_estimator(spark: SparkSession, folder: str, last_year: int = 2020) ->
 
 def exporter_segments(spark: SparkSession, folder: str, count: int = 6, seed: int = 1) -> DataFrame:
     """Cluster the countries' yearly export profiles by species group, and store each segment's mean profile."""
-    segmentation = segments.segment(trade(spark, folder, "isscaap_group"), count, seed)
+    segmentation = segments.segment(exports(spark, folder, "isscaap_group"), count, seed)
     Warehouse.sandbox(spark).mart("segment_profiles").replace(segmentation.means)
     return segmentation.members
 

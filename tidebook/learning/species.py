@@ -52,7 +52,7 @@ def _votes(uses: DataFrame) -> DataFrame:
     support = F.col("count") - F.array_contains(own_labels, F.col("label")).cast("int")
     purity = support / (F.col("total") - F.size(own_labels) + 1)
     return (
-        join_summary(uses.join(own, ["fao_code", "word"], "left"), model, ["word"])
+        join_summary(join_summary(uses, own, ["fao_code", "word"], "left"), model, ["word"])
         .select("entry_id", "own_labels", "total", F.inline("labels"))
         .where(support > 0)
         .groupBy("entry_id", "label")

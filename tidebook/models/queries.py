@@ -7,18 +7,25 @@ from tidebook.models import marts, staging
 from tidebook.models.totals import NAMES, trade_totals
 from tidebook.operators.ordering import write_in_order
 from tidebook.plans.build import publish_staging
-from tidebook.schema import TRADE_KEY
+from tidebook.schema import EXPORT, TRADE_KEY
 from tidebook.sources.folders import scratch_folder
 from tidebook.sources.snapshot import Snapshot
 from tidebook.sources.warehouse import Warehouse
 
 
-def trade(spark: SparkSession, folder: str, *names: str, product: str | None = None) -> DataFrame:
-    """The snapshot's trusted trade added up per key, with the wanted names; with `product`, only that product's."""
+def trade(
+    spark: SparkSession, folder: str, *names: str, product: str | None = None, flow: str | None = None
+) -> DataFrame:
+    """The snapshot's trusted trade added up per key, with the wanted names; if given, of one product or flow."""
     raw = Snapshot(spark, folder).raw_tables()
     if product is None:
-        return trade_totals(raw, *names)
-    return trade_totals(raw.of_product(product), "commodity_name", *names)
+        return trade_totals(raw, *names, flow=flow)
+    return trade_totals(raw.of_product(product), "commodity_name", *names, flow=flow)
+
+
+def exports(spark: SparkSession, folder: str, *names: str, product: str | None = None) -> DataFrame:
+    """The exports among that trade."""
+    return trade(spark, folder, *names, product=product, flow=EXPORT)
 
 
 def trusted_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,7 +62,7 @@ def mart_trade_combined(spark: SparkSession, folder: str) -> DataFrame:
 
 def mart_top_exporters(spark: SparkSession, folder: str) -> DataFrame:
     """Build and store the exporters mart: value, tonnes and mean unit price by country, commodity and year."""
-    rows = marts.top_exporters(trade(spark, folder, *NAMES))
+    rows = marts.top_exporters(exports(spark, folder, *NAMES))
     return Warehouse.sandbox(spark).mart("mart_top_exporters").replace(rows).read()
 
 

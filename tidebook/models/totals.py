@@ -10,7 +10,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidebook.functions.columns import flow_label, is_trusted, present
+from tidebook.functions.columns import flow_is, flow_label, is_trusted, present
 from tidebook.models import marts, staging
 from tidebook.operators.combine import stack
 from tidebook.operators.skew import join_summary
@@ -29,15 +29,16 @@ _SIDES = (
 )
 
 
-def trade_totals(raw: RawTables, *names: str) -> DataFrame:
+def trade_totals(raw: RawTables, *names: str, flow: str | None = None) -> DataFrame:
     """A stand-in for `marts.trusted(combined)` with one row per trade key and the wanted `NAMES`.
 
     `value_usd` and `quantity_tonnes` are the sums over the `row_count` mart rows that a row stands for, and
-    `unit_price_usd_per_tonne` is their mean.
+    `unit_price_usd_per_tonne` is their mean. With `flow`, only that flow is taken and the rows are partitioned by
+    the rest of the key, so that a later step per country, commodity and year needs no shuffle of its own.
     """
     if unknown := set(names) - set(NAMES):
         raise ValueError(f"The lookups have no {sorted(unknown)}.")
-    totals = _matched_totals(raw)
+    totals = _matched_totals(raw, flow)
     totals = _look_up(totals, marts.country_names(raw.country), names)
     totals = _look_up(totals, marts.commodity_names(raw.commodity), names)
     return totals.withColumn("trade_flow_label", flow_label())
@@ -50,10 +51,13 @@ def unstored_marts(raw: RawTables) -> dict[str, DataFrame]:
     return {"mart_trade_combined": marts.trade_combined(raw), **summaries}
 
 
-def _matched_totals(raw: RawTables) -> DataFrame:
+def _matched_totals(raw: RawTables, flow: str | None) -> DataFrame:
     values = staging.VALUES.rows(raw.value).where(is_trusted())
     quantities = staging.QUANTITIES.rows(raw.quantity).where(present(*TRADE_KEY))
-    sides = stack([values, quantities]).groupBy(TRADE_KEY).agg(*map(F.expr, _SIDES))
+    figures = stack([values, quantities])
+    if flow is not None:
+        figures = figures.where(flow_is(flow)).withColumn("trade_flow_code", F.lit(flow))
+    sides = figures.groupBy(TRADE_KEY).agg(*map(F.expr, _SIDES))
     return sides.where("value_rows > 0").selectExpr(
         *TRADE_KEY,
         "value_rows * matches AS row_count",

@@ -11,7 +11,7 @@ from tidebook.sources.folders import materialize
 HOT_GROUP_ROWS = 500_000
 
 # An input that is stored in this many bytes per row of one hot group is little work for a single task.
-_STORED_BYTES_PER_ROW = 32
+_STORED_BYTES_PER_ROW = 8
 # How often a group of just that size shows up in the probe that looks for hot groups.
 _SIGHTINGS = 100
 

@@ -73,7 +73,7 @@ class SqlDesk:
         try:
             query = self._checked_query(sql_text or "")
             return Answer(limit, query.schema, query.limit(limit).collect())
-        except (RefusedStatement, PySparkException, Py4JJavaError) as error:
+        except (ValueError, OverflowError, PySparkException, Py4JJavaError) as error:
             reason = error.java_exception.toString() if isinstance(error, Py4JJavaError) else str(error)
             return Answer(limit, message=reason.strip().partition("\n")[0])
 

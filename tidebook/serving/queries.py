@@ -6,7 +6,7 @@ from itertools import batched
 from pyspark.sql import DataFrame, SparkSession
 
 from tidebook.models import marts
-from tidebook.models.queries import trade, trusted_rows
+from tidebook.models.queries import exports, trade, trusted_rows
 from tidebook.serving import dashboard, questions
 from tidebook.serving.charts import bar_chart
 from tidebook.serving.desk import Answer, SqlDesk
@@ -33,7 +33,7 @@ def top_exporters(
     spark: SparkSession, folder: str, product: str = "shrimp", year: int = 2022, count: int = 5
 ) -> DataFrame:
     """Which countries exported most of a product by value in a year?"""
-    return questions.top_exporters(trade(spark, folder, "country_name", product=product), product, year, count)
+    return questions.top_exporters(exports(spark, folder, "country_name", product=product), product, year, count)
 
 
 def price_by_year(spark: SparkSession, folder: str, product: str = "salmon", first_year: int = 2000) -> DataFrame:
@@ -48,7 +48,7 @@ def continent_imports(spark: SparkSession, folder: str, year: int = 2020) -> Dat
 
 def top_commodities(spark: SparkSession, folder: str, year: int = 2023, count: int = 10) -> DataFrame:
     """Which commodities had the greatest export value in a year?"""
-    return questions.top_commodities(trade(spark, folder, "commodity_name"), year, count)
+    return questions.top_commodities(exports(spark, folder, "commodity_name"), year, count)
 
 
 def export_increase(
@@ -60,13 +60,13 @@ def export_increase(
     count: int = 100,
 ) -> DataFrame:
     """Which countries increased their exports of a product most between two years?"""
-    of_product = trade(spark, folder, "country_name", product=product)
+    of_product = exports(spark, folder, "country_name", product=product)
     return questions.export_increase(of_product, product, start_year, end_year, count)
 
 
 def top_commodity_by_volume(spark: SparkSession, folder: str, country: str | None = None) -> DataFrame:
     """What is a country's top exported commodity by volume? Answered for every country unless one is given."""
-    return questions.top_commodity_by_volume(trade(spark, folder, "country_name", "commodity_name"), country)
+    return questions.top_commodity_by_volume(exports(spark, folder, "country_name", "commodity_name"), country)
 
 
 def compare_countries(
@@ -79,7 +79,7 @@ def compare_countries(
     last_year: int = 2023,
 ) -> DataFrame:
     """How do two countries' exports of a product compare year by year?"""
-    of_product = trade(spark, folder, "country_name", product=product)
+    of_product = exports(spark, folder, "country_name", product=product)
     return questions.compare_countries(of_product, product, first_country, second_country, first_year, last_year)
 
 
@@ -91,7 +91,7 @@ def share_of_total(
     first_year: int = 2000,
 ) -> DataFrame:
     """What share of a product's world export value since a year do some countries hold together?"""
-    of_product = trade(spark, folder, "country_name", product=product)
+    of_product = exports(spark, folder, "country_name", product=product)
     return questions.share_of_total(of_product, product, countries, first_year)
 
 
@@ -104,7 +104,7 @@ def price_change(
 
 def growth_multiple(spark: SparkSession, folder: str, start_year: int = 1990, end_year: int = 2023) -> DataFrame:
     """How many times over did each country's export value grow between two years?"""
-    return questions.growth_multiple(trade(spark, folder, "country_name"), start_year, end_year)
+    return questions.growth_multiple(exports(spark, folder, "country_name"), start_year, end_year)
 
 
 def _desk(snapshot: Snapshot, *lookups: str) -> SqlDesk:

@@ -12,10 +12,14 @@ and its report alike:
     row            a struct of the layout's raw columns
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidebook.functions import csv_text
+from tidebook.functions.columns import computed_once
+from tidebook.functions.sql_text import literal
 from tidebook.operators.skew import join_summary
 from tidebook.sources import large_csv
 from tidebook.sources.layouts import Layout
@@ -25,20 +29,30 @@ WHOLE_FILE_BYTES = 32 * 1024 * 1024
 
 
 def read_records(
-    spark: SparkSession, path: str | list[str], layout: Layout, whole_file_bytes: int = WHOLE_FILE_BYTES
+    spark: SparkSession,
+    path: str,
+    layout: Layout,
+    whole_file_bytes: int = WHOLE_FILE_BYTES,
+    only: Collection[str] = (),
 ) -> DataFrame:
-    """The records of the named CSV files or of all in a folder. Files of zero bytes give no row."""
+    """The records of one CSV file, or of a folder's files: all, or `only` those named. Empty files give no row."""
+
+    def scan(**options: str | bool) -> DataFrame:
+        texts = spark.read.text(path, **options).withColumn("file", file_name())
+        return texts.where(f"file IN ({', '.join(map(literal, only))})") if only else texts
+
+    # Spark applies conditions on a file's name and size to the listing, so each scan opens only its own files.
     is_large = F.col("_metadata.file_size") > whole_file_bytes
-    records = parse_files(file_texts(spark.read.text(path, wholetext=True).where(~is_large)), layout)
-    lines = spark.read.text(path, lineSep="\n").where(is_large)
+    whole = scan(wholetext=True).where(~is_large).withColumnRenamed("value", "content")
+    records, lines = parse_files(whole, layout), scan(lineSep="\n").where(is_large)
     if lines.isEmpty():
         return records
     return records.unionByName(_parse_large_files(large_csv.records(lines), layout))
 
 
-def file_texts(scan: DataFrame) -> DataFrame:
-    """`file` and `content` of a batch or streaming scan that reads each file as one text."""
-    return scan.select(large_csv.file_name().alias("file"), F.col("value").alias("content"))
+def file_name() -> Column:
+    """The name of the scanned file as a folder listing shows it; Spark reports it percent-encoded."""
+    return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
 
 
 def parse_files(files: DataFrame, layout: Layout) -> DataFrame:
@@ -61,7 +75,7 @@ def is_loadable() -> Column:
 
 def loadable_rows(records: DataFrame) -> DataFrame:
     """The raw columns of the records that a load keeps."""
-    return records.where(is_loadable()).select("row.*")
+    return records.where(is_loadable()).select(computed_once(F.col("row")).alias("row")).select("row.*")
 
 
 def _parse_large_files(records: DataFrame, layout: Layout) -> DataFrame:
@@ -83,8 +97,7 @@ def _with_header_facts(files: DataFrame, header_record: Column, layout: Layout)
 
 def _with_fields(records: DataFrame) -> DataFrame:
     columns = records.schema["positions"].dataType.names
-    # A generator of one row keeps later filters from being pushed below it and cutting each record again.
-    cut = records.withColumn("fields", F.explode(F.array(csv_text.fields(F.col("record")))))
+    cut = records.withColumn("fields", computed_once(csv_text.fields(F.col("record"))))
     texts = cut.withColumns({name: csv_text.unquote(F.get("fields", F.col("positions")[name])) for name in columns})
     return texts.select(
         "file",
@@ -93,5 +106,5 @@ def _with_fields(records: DataFrame) -> DataFrame:
         "is_header",
         "record",
         F.coalesce(F.array_size("fields"), F.lit(0)).alias("record_fields"),
-        F.struct([csv_text.null_if_missing(F.col(name)).alias(name) for name in columns]).alias("row"),
+        F.struct([csv_text.null_if_missing(name) for name in columns]).alias("row"),
     )

@@ -41,8 +41,14 @@ def empty_files(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def write_marked(rows: DataFrame, folder: str, partition_by: str | None = None) -> None:
+    """Write Parquet files to a new folder and mark it when they are complete, whatever the cluster's default is."""
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    writer.parquet(folder, partitionBy=partition_by)
+
+
 def finished_writes(spark: SparkSession, folder: str) -> list[str]:
-    """Names of the subfolders that Spark wrote to the end, in name order."""
+    """Names of the subfolders that `write_marked` wrote to the end, in name order."""
     files, markers = _locate(spark, f"{folder}/*/_SUCCESS")
     return sorted(marker.getPath().getParent().getName() for marker in files.globStatus(markers) or ())
 

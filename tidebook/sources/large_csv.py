@@ -14,16 +14,11 @@ from tidebook.sources.folders import materialize
 _BLOCK = ["file", "block"]
 
 
-def file_name() -> Column:
-    """The name of the scanned file as a folder listing shows it; Spark reports it percent-encoded."""
-    return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-
-
 def records(scan: DataFrame) -> DataFrame:
-    """Turn a scan of text lines into `file`, `place` (which sorts in file order) and `record`."""
+    """Turn a scan of text lines with their `file` into `file`, `place` (which sorts in file order) and `record`."""
     block = F.col("_metadata.file_block_start")
     lines = scan.select(
-        file_name().alias("file"),
+        "file",
         block.alias("block"),
         F.struct(block.alias("block"), F.monotonically_increasing_id().alias("line")).alias("place"),
         F.col("value").alias("text"),

@@ -71,8 +71,7 @@ class Table:
         rows = self._laid_out(rows)
         number = int((self.version() or "0").partition("-")[0]) + 1
         location = f"{self.folder}/{number:08d}-{uuid.uuid4().hex[:8]}" + (f"-{label}" if label else "")
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(location, partitionBy=YEAR if self.by_year else None)
+        folders.write_marked(rows, location, YEAR if self.by_year else None)
         self.point_at(location, rows.schema)
         return self
 

@@ -1,72 +1,64 @@
 """Load and stage value files as they land in a folder."""
 
 import logging
-import re
-import uuid
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
 
+from tidebook.functions.columns import computed_once
 from tidebook.models import staging
 from tidebook.schema import STAGED_VALUE
 from tidebook.session import report_frame
 from tidebook.sources import csv_files, folders, layouts
 from tidebook.streaming.job import NEVER_TOO_OLD, StreamJob
+from tidebook.streaming.sinks import AppendTable
 
 log = logging.getLogger(__name__)
 
 REFUSED_FILE, TOO_LONG = "refused_file", "too_long"
 
 _LISTING = "path string, modificationTime timestamp, length bigint, content binary"
-_PATTERN_CHARACTER = re.compile(r"[\\*?{}\[\]]")
+_SET_ASIDE = "outcome string, file string, record string"
 
 
 class ValueFiles(StreamJob):
     """The staged rows of every CSV file that lands in the source folder, each file exactly once.
 
-    The stream only tells which files are new. They are read as in a batch load, so a very large one is split too.
+    The stream only names the new files, `files_per_batch` at most. They are read as in a batch load, so a very
+    large one is split too.
     """
 
     def read(self) -> DataFrame:
-        return self._stored("staged", STAGED_VALUE)
+        return self._table().read().where(F.col("outcome") == staging.KEPT).select(STAGED_VALUE.names)
 
     def set_aside(self) -> DataFrame:
         """`outcome`, `file` and `record` of refused files, over-long records and records with unreadable numbers."""
-        columns = "outcome string, file string, record string"
+        stored = self._table().read().where(F.col("outcome") != staging.KEPT).drop(*STAGED_VALUE.names)
         empty = [(REFUSED_FILE, name, None) for name in folders.empty_files(self.spark, self.source)]
-        return self._stored("set_aside", columns).unionByName(report_frame(self.spark, empty, columns))
+        return stored.unionByName(report_frame(self.spark, empty, _SET_ASIDE))
 
     def _writer(self) -> DataStreamWriter:
         listing = self.spark.readStream.format("binaryFile").schema(_LISTING)
         arrivals = listing.options(maxFilesPerTrigger=self.files_per_batch, maxFileAge=NEVER_TOO_OLD).load(self.source)
-        return arrivals.select("path").writeStream.foreachBatch(self._append)
+        return arrivals.select(csv_files.file_name()).writeStream.foreachBatch(self._append)
 
     def _append(self, arrivals: DataFrame, batch_id: int) -> None:
-        """Write staged and set-aside rows in one go. A batch that is offered again after a stop is passed over."""
-        prefix = f"{batch_id:010d}-"
-        if any(name.startswith(prefix) for name in self._batches()):
-            return
-        # Spark lists a batch's files several times over if one of their names looks like a pattern.
-        paths = sorted({_PATTERN_CHARACTER.sub(r"\\\g<0>", path) for (path,) in arrivals.collect()})
-        if not paths:
+        """Write staged and set-aside rows in one go, so that they cannot fall out of step."""
+        names = {name for (name,) in arrivals.collect()}
+        if not names or self._table().has_batch(batch_id):
             return
         seen = Observation()
-        rows = _sorted_out(csv_files.read_records(self.spark, paths, layouts.FIGURES)).observe(
+        rows = _sorted_out(csv_files.read_records(self.spark, self.source, layouts.FIGURES, only=names)).observe(
             seen, F.collect_list(F.when(F.col("outcome") == REFUSED_FILE, F.col("file"))).alias("refused_files")
         )
-        rows.write.partitionBy("part").parquet(f"{self.folder}/table/{prefix}{uuid.uuid4().hex[:8]}")
-        log.info("batch %d: read %d files", batch_id, len(paths))
+        self._table().append(rows, batch_id)
+        log.info("batch %d: read %d files", batch_id, len(names))
         for name in seen.get["refused_files"]:
             log.warning("batch %d: refused %s, which has no usable header", batch_id, name)
 
-    def _batches(self) -> list[str]:
-        return folders.finished_writes(self.spark, f"{self.folder}/table")
-
-    def _stored(self, part: str, schema: StructType | str) -> DataFrame:
-        paths = (f"{self.folder}/table/{name}/part={part}" for name in self._batches())
-        return self.spark.read.schema(schema).parquet(*[path for path in paths if folders.exists(self.spark, path)])
+    def _table(self) -> AppendTable:
+        return AppendTable(self.spark, f"{self.folder}/records", f"{STAGED_VALUE.toDDL()}, {_SET_ASIDE}")
 
 
 def _sorted_out(records: DataFrame) -> DataFrame:
@@ -75,14 +67,10 @@ def _sorted_out(records: DataFrame) -> DataFrame:
         .when(F.col("accepted") & csv_files.is_too_long(), TOO_LONG)
         .when(~F.col("accepted") & F.col("is_header"), REFUSED_FILE)
     )
-    is_kept = F.col("outcome") == staging.KEPT
+    trace = [F.when(F.col("outcome") != staging.KEPT, F.col(name)).alias(name) for name in ("file", "record")]
     return (
         staging.with_amount(records.select("*", "row.*"))
-        .withColumn("outcome", F.explode(F.array(outcome)))
+        .withColumn("outcome", computed_once(outcome))
         .where(F.col("outcome").isin(staging.KEPT, *staging.UNREADABLE, TOO_LONG, REFUSED_FILE))
-        .select(
-            *map(F.expr, staging.VALUES.columns),
-            *[F.when(~is_kept, F.col(name)).alias(name) for name in ("outcome", "file", "record")],
-            F.when(is_kept, "staged").otherwise("set_aside").alias("part"),
-        )
+        .select(*map(F.expr, staging.VALUES.columns), "outcome", *trace)
     )

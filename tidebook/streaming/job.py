@@ -1,6 +1,5 @@
 """What all streaming jobs share: one folder for their checkpoint and tables, and one way to be run."""
 
-import uuid
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +7,6 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tidebook.schema import REVISIONS
 from tidebook.session import scoped_settings
-from tidebook.sources.folders import finished_writes
 
 FILES_PER_BATCH = 10_000
 
@@ -68,7 +66,7 @@ class RevisionJob(StreamJob):
 
 
 class LoadedValuesJob(RevisionJob):
-    """A job that sets revisions against the loaded `raw_values`, as they were when it first started."""
+    """A job that sets revisions against the loaded `raw_values`."""
 
     def __init__(
         self,
@@ -80,10 +78,3 @@ class LoadedValuesJob(RevisionJob):
     ):
         super().__init__(spark, source, folder, files_per_batch)
         self.raw_values = raw_values
-
-    def _stored_once(self, loaded: DataFrame) -> DataFrame:
-        """Store what the job needs of the load at its first start, and read that same copy at every later one."""
-        folder = f"{self.folder}/loaded"
-        if not finished_writes(self.spark, folder):
-            loaded.write.parquet(f"{folder}/{uuid.uuid4().hex[:8]}")
-        return self.spark.read.schema(loaded.schema).parquet(f"{folder}/{finished_writes(self.spark, folder)[0]}")

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tidebook.functions.columns import present
 from tidebook.functions.dates import utc_week_start
 from tidebook.models import staging
+from tidebook.operators.skew import join_summary
 from tidebook.revisions import rules
 from tidebook.schema import TRADE_KEY
 from tidebook.streaming.job import LoadedValuesJob, RevisionJob
-from tidebook.streaming.upserts import UpsertTable
+from tidebook.streaming.sinks import AppendTable, UpsertTable
 
 LATE_AFTER = timedelta(hours=24)
 PAIRED_WITHIN = timedelta(hours=1)
@@ -24,6 +24,8 @@ _WEEKS = (
     "late_revisions bigint, last_received_at timestamp"
 )
 _KEY = "trade_flow_code string, country_un_code string, commodity_fao_code string, trade_year bigint"
+_PAIRS = f"value_revision_id bigint, quantity_revision_id bigint, {_KEY}, unit_price_usd_per_tonne double"
+_ALERTS = f"revision_id bigint, {_KEY}, loaded_value_usd double, revised_value_usd double, value_ratio double"
 
 
 def _microseconds(span: timedelta) -> int:
@@ -62,22 +64,11 @@ class WeeklyRevisions(RevisionJob):
         return UpsertTable(self.spark, f"{self.folder}/weeks", _WEEKS, _WEEK_KEY, ["revisions"])
 
 
-class _AppendingJob(RevisionJob):
-    """A job whose rows are final. Spark's file sink appends each batch exactly once."""
-
-    schema: str
-
-    def read(self) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(f"{self.folder}/table")
-
-    def _append(self, rows: DataFrame) -> DataStreamWriter:
-        return rows.writeStream.format("parquet").option("path", f"{self.folder}/table")
-
-
-class UnitPrices(_AppendingJob):
+class UnitPrices(RevisionJob):
     """The unit price of every value revision and quantity revision of one key issued within an hour of each other."""
 
-    schema = f"value_revision_id bigint, quantity_revision_id bigint, {_KEY}, unit_price_usd_per_tonne double"
+    def read(self) -> DataFrame:
+        return self.spark.read.schema(_PAIRS).parquet(f"{self.folder}/pairs")
 
     def _writer(self) -> DataStreamWriter:
         revisions, reach = self._revisions(), _microseconds(PAIRED_WITHIN)
@@ -98,28 +89,38 @@ class UnitPrices(_AppendingJob):
         quantities = side(staging.QUANTITIES, "quantity_tonnes").withColumn("slot", slot)
         pairs = values.join(quantities, [*TRADE_KEY, "slot"]).where(F.abs(value_time - quantity_time) <= reach)
         price = (F.col("value_usd") / F.col("quantity_tonnes")).alias("unit_price_usd_per_tonne")
-        return self._append(pairs.select("value_revision_id", "quantity_revision_id", *TRADE_KEY, price))
+        priced = pairs.select("value_revision_id", "quantity_revision_id", *TRADE_KEY, price)
+        return priced.writeStream.format("parquet").option("path", f"{self.folder}/pairs")
+
 
+class RevisionAlerts(LoadedValuesJob):
+    """One alert for each revision that at least doubles or halves the greatest loaded value of its key.
 
-class RevisionAlerts(_AppendingJob, LoadedValuesJob):
-    """One alert for each revision that at least doubles or halves the greatest loaded value of its key."""
+    Each batch is joined as a batch query: only the loaded rows of its keys are shuffled, and a much-revised key
+    can be split. The stored alerts themselves tell which deliveries are repeats, so the job needs no state.
+    """
 
-    schema = f"revision_id bigint, {_KEY}, loaded_value_usd double, revised_value_usd double, value_ratio double"
+    def read(self) -> DataFrame:
+        return self._table().read()
 
     def _writer(self) -> DataStreamWriter:
-        per_key = staging.VALUES.rows(self.raw_values).where(present(*TRADE_KEY)).groupBy(TRADE_KEY)
-        greatest = self._stored_once(per_key.agg(F.max("value_usd").alias("loaded_value_usd")))
-        loaded, revised = F.col("loaded_value_usd"), F.col("value_usd")
+        return _new_figures(self._revisions(), staging.VALUES).writeStream.foreachBatch(self._append)
+
+    def _append(self, batch: DataFrame, batch_id: int) -> None:
+        table = self._table()
+        if table.has_batch(batch_id):
+            return
+        revised_keys = batch.select(TRADE_KEY).distinct()
+        concerned = join_summary(staging.VALUES.rows(self.raw_values), revised_keys, TRADE_KEY, "left_semi")
+        greatest = concerned.groupBy(TRADE_KEY).agg(F.max("value_usd").alias("loaded_value_usd"))
+        loaded, revised = F.col("loaded_value_usd"), F.col("revised_value_usd")
         alerts = (
-            _new_figures(self._revisions(), staging.VALUES)
-            .join(greatest.hint("merge"), TRADE_KEY)
+            join_summary(batch.withColumnRenamed("value_usd", "revised_value_usd"), greatest, TRADE_KEY)
             .where((revised >= loaded * ALERT_FACTOR) | (revised * ALERT_FACTOR <= loaded))
-            .select(
-                "revision_id",
-                *TRADE_KEY,
-                loaded,
-                revised.alias("revised_value_usd"),
-                (revised / loaded).alias("value_ratio"),
-            )
+            .select("revision_id", *TRADE_KEY, loaded, revised, (revised / loaded).alias("value_ratio"))
+            .distinct()
         )
-        return self._append(alerts.dropDuplicates(["revision_id"]))
+        table.append(alerts.join(table.read(), "revision_id", "left_anti"), batch_id)
+
+    def _table(self) -> AppendTable:
+        return AppendTable(self.spark, f"{self.folder}/alerts", _ALERTS)

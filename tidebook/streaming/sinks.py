@@ -1,4 +1,7 @@
-"""A keyed table that a stream can update at the cost of its changes."""
+"""Parquet tables that a stream can change at the cost of one batch, and that a repeated batch does not harm.
+
+Each write goes to a new subfolder, which counts only once Spark has marked it as complete.
+"""
 
 import uuid
 from collections.abc import Sequence
@@ -8,11 +11,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tidebook.operators.ranking import greatest_per_key
-from tidebook.sources.folders import finished_writes
+from tidebook.sources.folders import finished_writes, write_marked
 
 _WHOLE, _CHANGES = "whole", "changes"
 
 
+@dataclass(frozen=True)
+class AppendTable:
+    """A Parquet table under `folder` that takes the rows of each batch once."""
+
+    spark: SparkSession
+    folder: str
+    schema: str
+
+    def has_batch(self, batch_id: int) -> bool:
+        """Whether the batch is stored. After a stop, Spark offers the last batch again."""
+        return any(name.startswith(f"{batch_id:010d}-") for name in finished_writes(self.spark, self.folder))
+
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Store a batch that is not stored yet."""
+        rows = rows.select(StructType.fromDDL(self.schema).names)
+        write_marked(rows, f"{self.folder}/{batch_id:010d}-{uuid.uuid4().hex[:8]}")
+
+    def read(self) -> DataFrame:
+        """The rows of all stored batches."""
+        return _scan(self.spark, self.folder, self.schema, finished_writes(self.spark, self.folder))
+
+
 @dataclass(frozen=True)
 class UpsertTable:
     """A Parquet table under `folder` with one row per `key`: the one with the greatest `precedence`.
@@ -34,13 +59,14 @@ class UpsertTable:
         rows, kind = rows.select(StructType.fromDDL(self.schema).names), _CHANGES
         parts = self._parts()
         if len(parts) >= self.fold_after:
-            rows, kind = greatest_per_key(self._scan(parts).unionByName(rows), self.key, self.precedence), _WHOLE
+            stored = _scan(self.spark, self.folder, self.schema, parts)
+            rows, kind = greatest_per_key(stored.unionByName(rows), self.key, self.precedence), _WHOLE
         number = int(parts[-1].partition("-")[0]) + 1 if parts else 1
-        rows.write.parquet(f"{self.folder}/{number:010d}-{uuid.uuid4().hex[:8]}-{kind}")
+        write_marked(rows, f"{self.folder}/{number:010d}-{uuid.uuid4().hex[:8]}-{kind}")
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        return greatest_per_key(self._scan(self._parts()), self.key, self.precedence)
+        return greatest_per_key(_scan(self.spark, self.folder, self.schema, self._parts()), self.key, self.precedence)
 
     def is_stored(self) -> bool:
         """Whether anything was written yet."""
@@ -51,5 +77,6 @@ class UpsertTable:
         names = finished_writes(self.spark, self.folder)
         return names[max((place for place, name in enumerate(names) if name.endswith(_WHOLE)), default=0) :]
 
-    def _scan(self, parts: Sequence[str]) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*[f"{self.folder}/{name}" for name in parts])
+
+def _scan(spark: SparkSession, folder: str, schema: str, parts: Sequence[str]) -> DataFrame:
+    return spark.read.schema(schema).parquet(*[f"{folder}/{name}" for name in parts])
