@@ -100,7 +100,8 @@ _ODD_FIGURE_FILES = [
     HEADER,
     "PERIOD,VALUE\n2020,1\n2020,1,1\n",
     figure_file(*_ODD_FIGURES[::3]),
-    f'\ufeff\r\n{HEADER},VALUE\r\nE,901,"Z,1","two\nlines",2021,A,"5",6\r\nE,901\r\n{HEADER}\r\nE,,Z1,NA,2021,A,8,,\r\n',
+    f'\ufeff\r\n{HEADER},VALUE\r\nE,901,"Z,1","two\nlines",2021,A,"5",6\r\n'
+    f"E,901\r\n{HEADER}\r\nE,,Z1,NA,2021,A,8,,\r\n",
 ]
 _ODD_FILES = {
     "value_files": _ODD_FIGURE_FILES,

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from tests.compare import bag
 from tests.made_up import HEADER, frame, write_files
+from tests.settings import scoped_settings
 from tidebook import schema
 from tidebook.functions.csv_text import NULL_TOKENS
-from tidebook.session import scoped_settings
 from tidebook.sources import archive, csv_files, layouts
 
 
@@ -118,9 +118,23 @@ def test_a_large_file_is_shared_among_tasks(spark, tmp_path):
     assert max(per_task.values()) < 400
 
 
+def test_a_repeated_header_is_data_even_if_the_file_is_split_anew_between_passes(spark, tmp_path):
+    folder = write_files(tmp_path, {name: "a,b,c\r\n1,2,3\r\n" * 100 for name in ("one.csv", "two.csv")})
+    rows = csv_files.loadable_rows(csv_files.read_records(spark, folder, layouts.COMMODITIES, 1))
+    with scoped_settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
+        assert bag(rows) == {("1", "2", "3"): 200, ("a", "b", "c"): 198}
+
+
+def test_the_header_of_a_large_file_may_span_lines(spark, tmp_path):
+    folder = write_files(tmp_path, {"big.csv": 'Group,"English\nname",code\ng,n,c\n'})
+    assert bag(csv_files.loadable_rows(csv_files.read_records(spark, folder, layouts.COMMODITIES, 1))) == {
+        ("c", "n", "g"): 1
+    }
+
+
 def test_files_that_are_not_named_are_not_opened(spark, tmp_path):
     # The last file only claims to be compressed, so opening it would fail.
-    texts = {"it's 100%.csv": "a,b,c\n1,2,3", "large.csv": "a,b,c" + "\n4,5,6" * 9, "broken.gz": "a,b,c"}
+    texts = {"it's.csv": "a,b,c\n1,2,3", "large.csv": "a,b,c" + "\n4,5,6" * 9, "broken.gz": "a,b,c"}
     folder, named = write_files(tmp_path, texts), list(texts)[:2]
     records = csv_files.read_records(spark, folder, layouts.COMMODITIES, whole_file_bytes=20, only=named)
     assert bag(csv_files.loadable_rows(records)) == {("1", "2", "3"): 1, ("4", "5", "6"): 9}

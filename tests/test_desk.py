@@ -152,6 +152,7 @@ def test_answers_have_the_size_that_another_engine_finds(spark, awkward):
         ("In 2022, which country exported the most shrimps?", [("Brevia", 40_000)]),
         ("Top 5 countries by shrimp export value in 2010", [("Aldora", 10_000), ("Brevia", 5000)]),
         ("How has the price per tonne of shrimp changed since 2005?", [(2010, 5000), (2022, 15_000)]),
+        ("What was the value of frozen shrimp exports before 2022?", [(15_000,)]),
         ("Which continent imported the most in 2020?", [("South", 3000)]),
         ("Which country had the biggest increase in shrimp exports from 2010 to 2022?", [("Brevia", 35_000)]),
         ("What is Aldora's top export commodity by volume?", [("Salmon, fresh", 9)]),
@@ -163,7 +164,9 @@ def test_questions_are_answered_from_their_keywords(desk, keywords, question, ex
     assert [tuple(row) for row in answer.rows] == expected, sql_text
 
 
-@pytest.mark.parametrize("question", ["Will it rain?", "Which country exported the most bicycles?"])
+@pytest.mark.parametrize(
+    "question", ["Will it rain?", "Who exported the most bicycles?", "Who exported alms?", "Who did not export shrimp?"]
+)
 def test_an_unclear_question_is_not_guessed_at(desk, keywords, question):
     sql_text, answer = ask(desk, question, keywords)
     assert (sql_text, answer.answered) == (None, False)

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from tests.compare import bag
 from tests.made_up import frame
+from tests.settings import scoped_settings
 from tidebook.operators import components, country_matrix, ordering, ranking, sampling, skew
 from tidebook.operators.median import with_group_median
-from tidebook.session import scoped_settings
 
 
 @pytest.fixture

@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.made_up import write_snapshot
+from tests.settings import scoped_settings
 from tidebook.analytics import queries as analytics
+from tidebook.analytics.exports import LINE_KEY, export_values
 from tidebook.models import marts
 from tidebook.models import queries as models
 from tidebook.operators.skew import join_summary
@@ -15,7 +17,6 @@ from tidebook.quality import queries as quality
 from tidebook.revisions import queries as revisions
 from tidebook.serving import queries as serving
 from tidebook.serving import questions
-from tidebook.session import scoped_settings
 from tidebook.sources.snapshot import Snapshot
 
 
@@ -49,6 +50,11 @@ def test_a_questions_flow_reaches_both_raw_scans(spark, awkward, plan_of):
     assert "TakeOrderedAndProject" in plan
 
 
+def test_export_lines_need_no_shuffle_beyond_the_one_that_matches_the_figures(spark, awkward, plan_of):
+    plan = plan_of(export_values(models.exports(spark, awkward), *LINE_KEY, "trade_year"))
+    assert len(re.findall(r"Exchange hashpartitioning\([^)]*trade_year", plan)) == 1
+
+
 def test_a_question_on_the_stored_mart_reads_only_its_year(spark, tmp_path, plan_of):
     stored = models.mart_trade_combined(spark, write_snapshot(tmp_path, ["E 001 F1 2020 A 1"]))
     plan = plan_of(questions.top_commodities(marts.trusted(stored), 2020, 10))

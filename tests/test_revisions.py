@@ -4,11 +4,11 @@ from datetime import date
 
 from tests.compare import assert_same_rows, bag, stated
 from tests.made_up import figure, figures, frame, revision, write_snapshot
+from tests.settings import scoped_settings
 from tidebook import schema
 from tidebook.models.totals import unstored_marts
 from tidebook.plans.build import build_all
 from tidebook.revisions import history, merge
-from tidebook.session import scoped_settings
 from tidebook.sources.snapshot import Snapshot
 
 

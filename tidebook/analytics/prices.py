@@ -154,6 +154,6 @@ def price_levels(trade: DataFrame, iterations: int) -> DataFrame:
             {"trade_year": year, "country_un_code": countries, "export_value_usd": usd, "price_level": levels}
         )
 
-    cells = export_prices(trade, "trade_year", *LINE_KEY)
+    cells = materialize(export_prices(trade, "trade_year", *LINE_KEY).drop("price"))
     pairs = country_pairs(cells, "trade_year", ["usd", "tonnes"], coefficients, ["coefficient"])
     return pairs.groupBy("trade_year").applyInPandas(iterate, _LEVELS)

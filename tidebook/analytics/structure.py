@@ -45,11 +45,10 @@ def rivals(trade: DataFrame) -> DataFrame:
             overlap[country, later] = np.minimum(its_commodities[:, later], its_commodities[:, [country]]).sum(axis=0)
         return [shared, overlap]
 
-    cells = export_values(trade.withColumn("decade", decade()), "decade", *LINE_KEY)
-    totals = cells.groupBy("decade", "country_un_code").agg(F.sum("export_value_usd").alias("country_usd"))
-    shares = join_summary(cells, totals, ["decade", "country_un_code"]).withColumn(
-        "share", F.col("export_value_usd") / F.col("country_usd")
-    )
+    cells = materialize(export_values(trade.withColumn("decade", decade()), "decade", *LINE_KEY))
+    exporter, usd = ["decade", "country_un_code"], F.col("export_value_usd")
+    totals = materialize(cells.groupBy(exporter).agg(F.sum(usd).alias("country_usd")))
+    shares = cells.join(totals, exporter).withColumn("share", usd / F.col("country_usd"))
     pairs = country_pairs(shares, "decade", ["share"], compare, ["shared_commodities", "overlap"])
     return pairs.withColumns(
         {"shared_commodities": F.col("shared_commodities").cast("bigint"), "overlap": F.least("overlap", F.lit(1.0))}

@@ -4,33 +4,37 @@ The rules are SQL expressions, so that the DataFrame functions, the streams and
 Every job runs them on every raw row, so they are written to be cheap.
 """
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidebook.schema import ESTIMATED, NOT_SIGNIFICANT, OFFICIAL, SERIES_KEY
+from tidebook.schema import ESTIMATED, NOT_SIGNIFICANT, OFFICIAL, RAW_FIGURES, SERIES_KEY
 
-# Spark copies a plain expression into every filter that uses it. As a generator of one row, the amount is parsed
-# once, and only for the rows that pass the caller's filters on flow, year or codes.
-_AMOUNT = "explode(array(try_cast(value AS DOUBLE))) AS amount"
 YEAR = "try_cast(period AS BIGINT)"
 
 # A cast also accepts texts such as '0x1p3', '5d' or a tab after the digits. The patterns rule those out, but are
 # slow, so the usual texts get by without them: a value from a digit to a digit, and a year of four digits.
 _DECIMAL_NUMBER = r"\A *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+\z"
 _WHOLE_NUMBER = r"\A *+[+-]?+[0-9]++ *+\z"
-_USUAL_VALUE = "value >= '1' AND right(value, 1) >= '0' AND right(value, 1) <= '9'"
+_USUAL_VALUE = "value >= '1' AND contains('0123456789', substring(value, -1))"
 _USUAL_PERIOD = f"octet_length(period) = 4 AND {YEAR} >= 1000"
+_AMOUNT = f"CASE WHEN {_USUAL_VALUE} OR value RLIKE r'{_DECIMAL_NUMBER}' THEN try_cast(value AS DOUBLE) END"
+_IS_YEAR = f"{_USUAL_PERIOD} OR period RLIKE r'{_WHOLE_NUMBER}' AND {YEAR} IS NOT NULL"
+
+# Spark copies a plain expression into every filter that uses it. In a generator of one row, the numbers are read
+# once, and only for the rows that pass the caller's filters on flow, year or codes.
+_NUMBERS = f"inline(array(struct({_AMOUNT} AS amount, {_IS_YEAR} AS is_year)))"
 
 # What a raw row must satisfy, in the order of checking, under the name of the outcome if it does not.
 _REQUIREMENTS = {
     "null_status": "status IS NOT NULL",
     "not_significant": f"status != '{NOT_SIGNIFICANT}'",
     "null_value": "value IS NOT NULL",
-    "unreadable_value": f"abs(amount) < double('Infinity') AND ({_USUAL_VALUE} OR value RLIKE r'{_DECIMAL_NUMBER}')",
+    "unreadable_value": "abs(amount) < double('Infinity')",
     "not_positive": "amount > 0",
-    "unreadable_period": f"period IS NULL OR {_USUAL_PERIOD} OR period RLIKE r'{_WHOLE_NUMBER}' AND {YEAR} IS NOT NULL",
+    "unreadable_period": "period IS NULL OR is_year",
 }
 
 KEPT = "kept"
@@ -64,11 +68,11 @@ class StagingModel:
 
     def rows(self, raw: DataFrame, *carried: str, strict: bool = False) -> DataFrame:
         """Stage raw figures, batch or streaming. The `carried` columns are passed on unchanged."""
-        return with_amount(raw).where(_condition(strict)).selectExpr(*self.columns, *carried)
+        return with_numbers(raw).where(_condition(strict)).selectExpr(*self.columns, *carried)
 
     def query(self, raw_table: str, strict: bool = False) -> str:
         """The same as a statement on a catalog table."""
-        return f"SELECT {', '.join(self.columns)} FROM {_with_amount(raw_table)} WHERE {_condition(strict)}"
+        return _statement(self.columns, raw_table, _condition(strict))
 
 
 VALUES = StagingModel(
@@ -90,23 +94,23 @@ QUANTITIES = StagingModel(
 MODELS = (VALUES, QUANTITIES)
 
 
-def with_amount(raw: DataFrame) -> DataFrame:
-    """Add `amount`, the value as far as a cast can read it. `OUTCOME` and the models' columns refer to it."""
-    return raw.selectExpr("*", _AMOUNT)
+def with_numbers(raw: DataFrame) -> DataFrame:
+    """Add `amount`, the value if it is a decimal number, and `is_year`. `OUTCOME` and the models refer to them."""
+    return raw.selectExpr("*", _NUMBERS)
 
 
 def with_outcome(raw: DataFrame) -> DataFrame:
     """Add `outcome`: 'kept', or the first reason for which staging leaves the row out."""
-    return with_amount(raw).withColumn("outcome", F.expr(OUTCOME)).drop("amount")
+    return with_numbers(raw).select(*raw.columns, F.expr(OUTCOME).alias("outcome"))
 
 
 def unreadable_query(raw_table: str) -> str:
     """A statement for the rows that staging sets aside because of an unreadable number, with their outcome."""
-    return f"SELECT * EXCEPT (amount), {OUTCOME} AS outcome FROM {_with_amount(raw_table)} WHERE {_IS_UNREADABLE}"
+    return _statement([*RAW_FIGURES.names, f"{OUTCOME} AS outcome"], raw_table, _IS_UNREADABLE)
 
 
-def _with_amount(raw_table: str) -> str:
-    return f"(SELECT *, {_AMOUNT} FROM {raw_table})"
+def _statement(columns: Iterable[str], raw_table: str, condition: str) -> str:
+    return f"SELECT {', '.join(columns)} FROM (SELECT *, {_NUMBERS} FROM {raw_table}) WHERE {condition}"
 
 
 def _condition(strict: bool) -> str:

@@ -14,11 +14,12 @@ from tidebook.functions.columns import flow_is, flow_label, is_trusted, present
 from tidebook.models import marts, staging
 from tidebook.operators.combine import stack
 from tidebook.operators.skew import join_summary
-from tidebook.schema import TRADE_KEY, TRUSTED_FLAGS
+from tidebook.schema import TRADE_KEY
 from tidebook.sources.raw import RawTables
 
 NAMES = ("country_name", "country_iso3", "commodity_name", "isscaap_group")
 
+_KEY_WITHIN_FLOW = ["country_un_code", "commodity_fao_code", "trade_year"]
 _ADDITIVE = ("row_count", "value_usd", "quantity_tonnes")
 _SIDES = (
     "count(value_usd) AS value_rows",
@@ -54,10 +55,11 @@ def unstored_marts(raw: RawTables) -> dict[str, DataFrame]:
 def _matched_totals(raw: RawTables, flow: str | None) -> DataFrame:
     values = staging.VALUES.rows(raw.value).where(is_trusted())
     quantities = staging.QUANTITIES.rows(raw.quantity).where(present(*TRADE_KEY))
-    figures = stack([values, quantities])
-    if flow is not None:
-        figures = figures.where(flow_is(flow)).withColumn("trade_flow_code", F.lit(flow))
-    sides = figures.groupBy(TRADE_KEY).agg(*map(F.expr, _SIDES))
+    figures, sums = stack([values, quantities]), [F.expr(text) for text in _SIDES]
+    if flow is None:
+        sides = figures.groupBy(TRADE_KEY).agg(*sums)
+    else:
+        sides = figures.where(flow_is(flow)).groupBy(_KEY_WITHIN_FLOW).agg(F.lit(flow).alias("trade_flow_code"), *sums)
     return sides.where("value_rows > 0").selectExpr(
         *TRADE_KEY,
         "value_rows * matches AS row_count",

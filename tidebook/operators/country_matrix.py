@@ -14,9 +14,6 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidebook.operators.skew import join_summary
-from tidebook.sources.folders import materialize
-
 # The code below travels with its tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -35,7 +32,8 @@ def country_pairs(
     """Sum a comparison of two countries over all commodities of each period.
 
     Args:
-        cells: One row per `period`, `country_un_code` and `commodity_fao_code`, none of them null.
+        cells: One row per `period`, `country_un_code` and `commodity_fao_code`, none of them null. They are
+            counted first, so pass stored rows.
         period: A column of whole numbers.
         inputs: The columns to lay out as matrices, with 0 for absent cells and countries in code order.
         reduce_block: Takes those matrices for some commodities and returns a square matrix per output.
@@ -53,12 +51,12 @@ def country_pairs(
         pairs = {period: part[period].iloc[0], "country_a": countries[a], "country_b": countries[b]}
         return pd.DataFrame(pairs | dict(zip(outputs, sums[:, a, b], strict=True)))
 
-    cells = materialize(cells.select(period, "country_un_code", "commodity_fao_code", *inputs))
-    slices = cells.groupBy(period).agg(F.ceil(F.count("*") / cells_per_slice).alias("slices"))
+    most_cells = cells.groupBy(period).count().agg(F.max("count")).first()[0] or 0
+    slices = most_cells // cells_per_slice + 1
     columns = [f"{period} bigint", "country_a string", "country_b string", *[f"{name} double" for name in outputs]]
     return (
-        join_summary(cells, slices, [period])
-        .withColumn("slice", F.pmod(F.xxhash64("commodity_fao_code"), "slices"))
+        cells.select(period, "country_un_code", "commodity_fao_code", *inputs)
+        .withColumn("slice", F.pmod(F.xxhash64("commodity_fao_code"), F.lit(slices)))
         .groupBy(period, "slice")
         .applyInPandas(reduce_slice, ", ".join(columns))
         .groupBy(period, "country_a", "country_b")

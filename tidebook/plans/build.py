@@ -1,9 +1,11 @@
 """The model run: publish the staging views and store the marts, in the order in which they need each other."""
 
 import logging
-from collections.abc import Collection
+from collections.abc import Callable, Collection
+from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tidebook.functions.sql_text import identifier
 from tidebook.models import marts, staging
@@ -35,17 +37,16 @@ def build_combined(warehouse: Warehouse, strict: bool = False, label: str = "")
     """Publish both staging views and replace the wide mart, unless it is already stored under `label`."""
     for model in staging.MODELS:
         publish_staging(warehouse, model, strict)
-    values, quantities = (warehouse.staging_view(model.name) for model in staging.MODELS)
-    lookups = warehouse.raw("ref_country").read(), warehouse.raw("ref_commodity").read()
-    _store(warehouse, "mart_trade_combined", marts.combine(values, quantities, *lookups), label)
+    _store(warehouse, "mart_trade_combined", partial(_combined, warehouse), label)
 
 
 def build_summaries(warehouse: Warehouse, label: str = "") -> None:
     """Replace both summary marts from the stored wide mart, so that its joins run only once."""
-    trade = marts.trusted(warehouse.mart("mart_trade_combined").read())
-    run_concurrently(
-        warehouse.spark, lambda name: _store(warehouse, name, marts.SUMMARIES[name](trade), label), marts.SUMMARIES
-    )
+
+    def build(name: str) -> None:
+        _store(warehouse, name, partial(_summary, warehouse, name), label)
+
+    run_concurrently(warehouse.spark, build, marts.SUMMARIES)
 
 
 def build_all(warehouse: Warehouse, strict: bool = False) -> None:
@@ -56,20 +57,28 @@ def build_all(warehouse: Warehouse, strict: bool = False) -> None:
 
 def rebuild_years(warehouse: Warehouse, years: Collection[int]) -> None:
     """Rebuild some years of all three marts from the stored raw tables; no mart row depends on another year."""
-    combined = warehouse.mart("mart_trade_combined")
-    combined.replace_years(marts.trade_combined(warehouse.raw_tables()), years)
-    trade = marts.trusted(combined.read())
-    run_concurrently(
-        warehouse.spark,
-        lambda name: warehouse.mart(name).replace_years(marts.SUMMARIES[name](trade), years),
-        marts.SUMMARIES,
-    )
+
+    def rebuild(name: str) -> None:
+        warehouse.mart(name).replace_years(_summary(warehouse, name), years)
+
+    raw = warehouse.raw_tables().where(F.expr(staging.YEAR).isin(list(years)))
+    warehouse.mart("mart_trade_combined").replace_years(marts.trade_combined(raw), years)
+    run_concurrently(warehouse.spark, rebuild, marts.SUMMARIES)
+
+
+def _combined(warehouse: Warehouse) -> DataFrame:
+    values, quantities = (warehouse.staging_view(model.name) for model in staging.MODELS)
+    return marts.combine(values, quantities, warehouse.raw("ref_country").read(), warehouse.raw("ref_commodity").read())
+
+
+def _summary(warehouse: Warehouse, name: str) -> DataFrame:
+    return marts.SUMMARIES[name](marts.trusted(warehouse.mart("mart_trade_combined").read()))
 
 
-def _store(warehouse: Warehouse, name: str, rows: DataFrame, label: str) -> None:
+def _store(warehouse: Warehouse, name: str, rows: Callable[[], DataFrame], label: str) -> None:
     table = warehouse.mart(name)
     if table.resume(label):
         log.info("%s: kept from an earlier attempt", name)
     else:
-        table.replace(rows, label)
+        table.replace(rows(), label)
         log.info("%s: replaced", name)

@@ -7,6 +7,7 @@ from tidebook import schema
 from tidebook.functions.sql_text import identifier
 from tidebook.models import marts, staging
 from tidebook.operators.combine import stack
+from tidebook.session import default_settings
 from tidebook.sources.warehouse import Warehouse
 
 
@@ -18,7 +19,13 @@ def inventory(warehouse: Warehouse, *layers: str) -> DataFrame:
         "marts": (warehouse.marts_database, schema.MARTS),
     }
     warehouse.attach()
-    return stack(_measure(warehouse, layer, objects[layer][0], name) for layer in layers for name in objects[layer][1])
+    with default_settings(warehouse.spark):
+        return stack(
+            _measure(warehouse, layer, database, name)
+            for layer, (database, names) in objects.items()
+            if layer in layers
+            for name in names
+        )
 
 
 def _measure(warehouse: Warehouse, layer: str, database: str, name: str) -> DataFrame:

@@ -38,6 +38,9 @@ _CHANGE = r"\b(increase|rise|growth|grew|decrease|fall|decline)"
 _SMALLEST_FIRST = r"\b(least|lowest|smallest|decrease|fall|decline)"
 _OVER_TIME = r"\b(changed?|trend|compare|over time|(by|per|each) year)\b"
 _YEAR = r"\b(?:19|20)\d\d\b"
+_OPEN_SPANS = {r"\b(since|from) \d": ">=", r"\bafter \d": ">", r"\buntil \d": "<=", r"\bbefore \d": "<"}
+# These words occur in commodities' names too, but in a question they ask for more than keywords can express.
+_NEGATION = r"\b(no|not|never|without|except|excluding|other)\b"
 _PLAIN_WORDS = frozenset(
     "a all and are between biggest by did do does each every fish for from global greatest had has have highest how "
     "in is its largest many me most much of over per s seafood select show since the to tonne top total until was "
@@ -98,6 +101,8 @@ class KeywordTranslator:
         measure, subject = _asked_for(_MEASURES, text), _asked_for(_SUBJECTS, text)
         if measure is None:
             raise UnclearQuestion("Ask for the value, volume or price of exports, imports or re-exports.")
+        if negation := re.search(_NEGATION, text):
+            raise UnclearQuestion(f"Ask without {negation[0]!r}: name what should count, or write the SQL.")
         years = sorted(int(year) for year in re.findall(_YEAR, text))
         conditions = [f"data_quality_flag IN {schema.TRUSTED_FLAGS}", *_year_conditions(text, years)]
         if flow := _asked_for(_FLOWS, text):
@@ -122,12 +127,13 @@ class KeywordTranslator:
         return text, sorted(found)
 
     def _products(self, text: str) -> list[str]:
-        """The words that are left, without a plural ending. Each must occur in some commodity's name."""
-        keywords = [*_FLOWS, *_MEASURES, *_SUBJECTS, _CHANGE, _SMALLEST_FIRST, _OVER_TIME]
+        """The words that are left, without a plural ending. Each must begin a word of some commodity's name."""
+        keywords = [*_FLOWS, *_MEASURES, *_SUBJECTS, *_OPEN_SPANS, _CHANGE, _SMALLEST_FIRST, _OVER_TIME]
         rest = re.sub(rf"(?:{'|'.join(keywords)})\w*", " ", text)
         words = sorted({word.removesuffix("s") for word in set(re.findall(r"[^\W\d]+", rest)) - _PLAIN_WORDS})
         if words:
-            occurs = self.ref_commodity.select([F.bool_or(F.lower("commodity_name_en").contains(w)) for w in words])
+            name = F.lower("commodity_name_en")
+            occurs = self.ref_commodity.select([F.bool_or(name.rlike(rf"(?<!\p{{L}}){word}")) for word in words])
             if unknown := [word for word, found in zip(words, occurs.first(), strict=True) if not found]:
                 raise UnclearQuestion(f"No country or commodity is called {', '.join(map(repr, unknown))}.")
         return words
@@ -140,7 +146,7 @@ def _asked_for(meanings: Mapping[str, str], text: str) -> str | None:
 def _year_conditions(text: str, years: list[int]) -> list[str]:
     if len(years) > 1:
         return [f"trade_year BETWEEN {years[0]} AND {years[-1]}"]
-    comparison = _asked_for({r"\b(since|from) \d": ">=", r"\buntil \d": "<="}, text) or "="
+    comparison = _asked_for(_OPEN_SPANS, text) or "="
     return [f"trade_year {comparison} {year}" for year in years]
 
 

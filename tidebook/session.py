@@ -16,42 +16,50 @@ Result = TypeVar("Result")
 
 CONCURRENT_JOBS = 4
 
-RECOMMENDED_SETTINGS = {
-    # Noting the Python line behind every column expression takes longer than planning a small query.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
+# What the jobs ask of a session that leaves these open. None of them changes a result.
+JOB_SETTINGS = {
+    # Split the partition of a hot join key, even if that takes another shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Parsing a file costs far more than opening it. By default, one task would get all the largest small files.
+    "spark.sql.files.openCostInBytes": "64k",
     # A mart has a folder per year, which is too few to be worth a Spark job for listing them.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
+}
+
+_START_SETTINGS = {
+    # Noting the Python line behind every column expression takes longer than planning a small query.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A refresh compiles some hundred classes, and the next statement needs many of them again.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # The joins rely on adaptive execution to split the partition of a hot key.
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session with the recommended settings; `settings` adds to them or overrides them."""
+    """Start a session that suits the jobs; `settings` adds to its settings or overrides them."""
     builder = SparkSession.builder.appName("tidebook")
-    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**_START_SETTINGS, **(settings or {})}).getOrCreate()
+    _fill_in(spark, JOB_SETTINGS)
+    return spark
 
 
 @contextmanager
-def scoped_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings for the length of a block, then put the earlier ones back."""
-    earlier = {key: spark.conf.get(key, None) for key in settings}
+def default_settings(spark: SparkSession, settings: Mapping[str, str] = JOB_SETTINGS) -> Iterator[None]:
+    """For the length of a block, apply those of the SQL settings that the session leaves open."""
+    filled = _fill_in(spark, settings)
     try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
         yield
     finally:
-        for key, value in earlier.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+        for key in filled:
+            spark.conf.unset(key)
+
+
+def _fill_in(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    return unset
 
 
 def run_concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
@@ -59,7 +67,7 @@ def run_concurrently(spark: SparkSession, job: Callable[[Item], Result], items:
 
     Results come in the order of the items. Each job keeps the caller's job group and scheduler pool.
     """
-    with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
+    with default_settings(spark), ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
         pending = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
         return [result.result() for result in pending]
 

@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from tidebook.functions import csv_text
 from tidebook.functions.columns import computed_once
 from tidebook.functions.sql_text import literal
-from tidebook.operators.skew import join_summary
 from tidebook.sources import large_csv
 from tidebook.sources.layouts import Layout
 
@@ -35,24 +34,19 @@ def read_records(
     whole_file_bytes: int = WHOLE_FILE_BYTES,
     only: Collection[str] = (),
 ) -> DataFrame:
-    """The records of one CSV file, or of a folder's files: all, or `only` those named. Empty files give no row."""
+    """The records of one CSV file or of a folder's files. Files of zero bytes give no row.
 
-    def scan(**options: str | bool) -> DataFrame:
-        texts = spark.read.text(path, **options).withColumn("file", file_name())
-        return texts.where(f"file IN ({', '.join(map(literal, only))})") if only else texts
-
-    # Spark applies conditions on a file's name and size to the listing, so each scan opens only its own files.
+    `only` chooses some of the files, by their names as a scan's `_metadata.file_name` gives them. Spark applies
+    conditions on a file's name and size to the listing, so it never opens the others.
+    """
+    is_chosen = F.expr(f"_metadata.file_name IN ({', '.join(map(literal, only))})" if only else "true")
     is_large = F.col("_metadata.file_size") > whole_file_bytes
-    whole = scan(wholetext=True).where(~is_large).withColumnRenamed("value", "content")
-    records, lines = parse_files(whole, layout), scan(lineSep="\n").where(is_large)
+    whole = spark.read.text(path, wholetext=True).where(is_chosen & ~is_large)
+    records = parse_files(whole.select(_decoded("_metadata.file_name"), "value").toDF("file", "content"), layout)
+    lines = spark.read.text(path, lineSep="\n").where(is_chosen & is_large)
     if lines.isEmpty():
         return records
-    return records.unionByName(_parse_large_files(large_csv.records(lines), layout))
-
-
-def file_name() -> Column:
-    """The name of the scanned file as a folder listing shows it; Spark reports it percent-encoded."""
-    return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+    return records.unionByName(_parse_large_files(lines, layout))
 
 
 def parse_files(files: DataFrame, layout: Layout) -> DataFrame:
@@ -78,12 +72,15 @@ def loadable_rows(records: DataFrame) -> DataFrame:
     return records.where(is_loadable()).select(computed_once(F.col("row")).alias("row")).select("row.*")
 
 
-def _parse_large_files(records: DataFrame, layout: Layout) -> DataFrame:
-    first = records.groupBy("file").agg(F.min(F.struct("place", "record")).alias("first"))
-    headers = _with_header_facts(first, F.col("first.record"), layout)
-    headers = headers.withColumn("header_place", F.col("first.place")).drop("first")
-    described = join_summary(records, headers, ["file"])
-    return _with_fields(described.withColumn("is_header", F.col("place") == F.col("header_place")))
+def _decoded(file_name: str) -> Column:
+    """A file's name as a folder listing shows it; a scan reports it percent-encoded."""
+    return F.url_decode(F.replace(F.col(file_name), F.lit("+"), F.lit("%2B")))
+
+
+def _parse_large_files(lines: DataFrame, layout: Layout) -> DataFrame:
+    records, headers = large_csv.records_and_headers(lines)
+    facts = _with_header_facts(headers, F.col("header"), layout).withColumn("decoded_name", _decoded("file"))
+    return _with_fields(records.join(facts, "file").withColumn("file", F.col("decoded_name")))
 
 
 def _with_header_facts(files: DataFrame, header_record: Column, layout: Layout) -> DataFrame:

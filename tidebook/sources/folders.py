@@ -8,6 +8,8 @@ from contextlib import contextmanager
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
+from tidebook.session import default_settings
+
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """Hadoop's file system and path objects for a path."""
@@ -44,7 +46,8 @@ def empty_files(spark: SparkSession, folder: str) -> list[str]:
 def write_marked(rows: DataFrame, folder: str, partition_by: str | None = None) -> None:
     """Write Parquet files to a new folder and mark it when they are complete, whatever the cluster's default is."""
     writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-    writer.parquet(folder, partitionBy=partition_by)
+    with default_settings(rows.sparkSession):
+        writer.parquet(folder, partitionBy=partition_by)
 
 
 def finished_writes(spark: SparkSession, folder: str) -> list[str]:
@@ -91,5 +94,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "rows")
-    rows.write.mode("append").parquet(folder)
+    with default_settings(spark):
+        rows.write.mode("append").parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)

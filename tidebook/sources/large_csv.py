@@ -14,19 +14,55 @@ from tidebook.sources.folders import materialize
 _BLOCK = ["file", "block"]
 
 
-def records(scan: DataFrame) -> DataFrame:
-    """Turn a scan of text lines with their `file` into `file`, `place` (which sorts in file order) and `record`."""
+def records_and_headers(scan: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """From a scan of text lines: `file`, `record` and `is_header` of every record, and each `file`'s `header`.
+
+    A first pass finds the headers and tells whether any line ends inside quotes. If none does, each line is a
+    record and goes on without a shuffle. A file whose whole first block is blank counts as having no header.
+    """
     block = F.col("_metadata.file_block_start")
     lines = scan.select(
-        "file",
+        F.col("_metadata.file_name").alias("file"),
         block.alias("block"),
         F.struct(block.alias("block"), F.monotonically_increasing_id().alias("line")).alias("place"),
         F.col("value").alias("text"),
     )
-    if not scan.where(F.col("value").contains('"') & ends_in_quotes(F.col("value"))).isEmpty():
+    headers = _headers(lines)
+    if not headers.where("has_open_quotes").isEmpty():
         lines = _join_quoted_lines(_with_quote_state(lines))
-    filled = lines.where(F.btrim("text", F.lit(" \t\r")) != "")
-    return filled.select("file", "place", F.rtrim("text", F.lit("\r")).alias("record"))
+        if not headers.where(ends_in_quotes(F.col("header"))).isEmpty():
+            headers = _headers(lines)
+    headers = headers.select("file", "header")
+    records = lines.where(_is_filled()).select(*_BLOCK, _without_line_end().alias("record"))
+    return _with_header_marked(records.join(headers, "file")), headers
+
+
+def _is_filled() -> Column:
+    """True unless the line is blank. The comparison settles nearly all lines by their first character."""
+    return (F.col("text") >= "!") | F.col("text").rlike(r"[^ \t\r]")
+
+
+def _without_line_end() -> Column:
+    text = F.col("text")
+    return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+
+
+def _headers(lines: DataFrame) -> DataFrame:
+    in_first_block, is_open = F.col("block") == 0, F.col("text").contains('"') & ends_in_quotes(F.col("text"))
+    candidate = F.when(in_first_block & _is_filled(), F.struct("place", _without_line_end().alias("record")))
+    facts = F.min(candidate)["record"].alias("header"), F.bool_or(is_open).alias("has_open_quotes")
+    return materialize(lines.where(in_first_block | is_open).groupBy("file").agg(*facts))
+
+
+def _with_header_marked(records: DataFrame) -> DataFrame:
+    """Mark one of the records that have the header's text; the others are data.
+
+    The header is not recognised by its `place`, since two scans split a file differently if executors come or go.
+    """
+    has_header_text = F.col("record").eqNullSafe(F.col("header"))
+    is_first = (F.col("block") == 0) & (F.row_number().over(Window.partitionBy(_BLOCK).orderBy("record")) == 1)
+    others = records.where(~has_header_text).select("file", "record", F.lit(False).alias("is_header"))
+    return others.union(records.where(has_header_text).select("file", "record", is_first))
 
 
 def _so_far(partition: list[str], order: str) -> WindowSpec:
@@ -78,7 +114,7 @@ def _join_quoted_lines(lines: DataFrame) -> DataFrame:
     within_blocks = materialize(_join_parts(lines.where(is_part), _BLOCK))
     across_blocks = _join_parts(within_blocks.where(is_part), ["file"])
     whole = lines.where(~is_part).unionByName(within_blocks.where(~is_part))
-    return whole.drop("block").unionByName(across_blocks)
+    return whole.unionByName(across_blocks.withColumn("block", F.col("place.block")))
 
 
 def _join_parts(parts: DataFrame, partition: list[str]) -> DataFrame:

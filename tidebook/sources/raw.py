@@ -3,7 +3,7 @@
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidebook.functions.columns import names_product
@@ -23,6 +23,10 @@ class RawTables:
         """Fetch the four tables by name."""
         return cls(table("raw_trade_value"), table("raw_trade_quantity"), table("ref_commodity"), table("ref_country"))
 
+    def where(self, condition: Column) -> "RawTables":
+        """Only the values and quantities that meet a condition on their key."""
+        return replace(self, value=self.value.where(condition), quantity=self.quantity.where(condition))
+
     def of_product(self, word: str) -> "RawTables":
         """Only the figures of commodities named with the word.
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidebook.functions.sql_text import identifier, literal
+from tidebook.session import default_settings
 from tidebook.sources import folders
 
 YEAR = "trade_year"
@@ -63,7 +64,7 @@ class Table:
     def read(self) -> DataFrame:
         """The table's current rows, with the columns in their declared order."""
         self.attach()
-        rows = self.spark.table(self.full_name)
+        rows = self._stored_rows()
         return rows.select(self.schema.names) if self.schema else rows
 
     def replace(self, rows: DataFrame, label: str = "") -> "Table":
@@ -96,16 +97,15 @@ class Table:
         written = Observation()
         chosen = self._laid_out(rows.where(F.col(YEAR).isin(*years))).select(*others, YEAR)
         chosen.observe(written, F.collect_set(YEAR).alias("years")).write.insertInto(self.full_name, overwrite=True)
-        no_rows = f"SELECT {', '.join(['NULL'] * len(others))} WHERE false"
-        for year in set(years) - set(written.get["years"]):
-            self.spark.sql(f"INSERT OVERWRITE {self.full_name} PARTITION ({YEAR} = {int(year)}) {no_rows}")
+        if without_rows := set(years) - set(written.get["years"]):
+            self._empty_years(without_rows)
 
     def point_at(self, location: str, schema: StructType | None = None) -> None:
         """Make the Parquet data at `location` the table's content, without copying or ever changing it."""
         schema = (self.schema or schema or self.spark.read.parquet(location).schema).toNullable()
         location = literal(folders.qualified(self.spark, location))
         if self.spark.catalog.tableExists(self.full_name):
-            if _column_types(self.spark.table(self.full_name).schema) == _column_types(schema):
+            if _column_types(self._stored_rows().schema) == _column_types(schema):
                 self.spark.sql(f"ALTER TABLE {self.full_name} SET LOCATION {location}")
                 return
             if self.spark.catalog.getTable(self.full_name).tableType != "EXTERNAL":
@@ -113,6 +113,15 @@ class Table:
             self.spark.sql(f"DROP TABLE {self.full_name}")
         self._create(schema, location)
 
+    def _stored_rows(self) -> DataFrame:
+        with default_settings(self.spark):
+            return self.spark.table(self.full_name)
+
+    def _empty_years(self, years: Collection[int]) -> None:
+        no_rows = f"SELECT {', '.join('NULL' for name in self.schema.names if name != YEAR)} WHERE false"
+        for (year,) in self.read().where(F.col(YEAR).isin(*years)).select(YEAR).distinct().collect():
+            self.spark.sql(f"INSERT OVERWRITE {self.full_name} PARTITION ({YEAR} = {year}) {no_rows}")
+
     def _create(self, schema: StructType, location: str) -> None:
         session, layout = self.spark, ""
         if self.by_year:

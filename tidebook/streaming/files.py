@@ -41,7 +41,7 @@ class ValueFiles(StreamJob):
     def _writer(self) -> DataStreamWriter:
         listing = self.spark.readStream.format("binaryFile").schema(_LISTING)
         arrivals = listing.options(maxFilesPerTrigger=self.files_per_batch, maxFileAge=NEVER_TOO_OLD).load(self.source)
-        return arrivals.select(csv_files.file_name()).writeStream.foreachBatch(self._append)
+        return arrivals.select("_metadata.file_name").writeStream.foreachBatch(self._append)
 
     def _append(self, arrivals: DataFrame, batch_id: int) -> None:
         """Write staged and set-aside rows in one go, so that they cannot fall out of step."""
@@ -69,7 +69,7 @@ def _sorted_out(records: DataFrame) -> DataFrame:
     )
     trace = [F.when(F.col("outcome") != staging.KEPT, F.col(name)).alias(name) for name in ("file", "record")]
     return (
-        staging.with_amount(records.select("*", "row.*"))
+        staging.with_numbers(records.select("*", "row.*"))
         .withColumn("outcome", computed_once(outcome))
         .where(F.col("outcome").isin(staging.KEPT, *staging.UNREADABLE, TOO_LONG, REFUSED_FILE))
         .select(*map(F.expr, staging.VALUES.columns), "outcome", *trace)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tidebook.schema import REVISIONS
-from tidebook.session import scoped_settings
+from tidebook.session import JOB_SETTINGS, default_settings
 
 FILES_PER_BATCH = 10_000
 
@@ -39,8 +39,7 @@ class StreamJob(ABC):
         """Look for input every `interval`, such as '1 minute'; without one, work off what has arrived and end."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self._writer().option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**trigger)
-        unset = {key: value for key, value in _STATE_SETTINGS.items() if self.spark.conf.get(key, None) is None}
-        with scoped_settings(self.spark, unset):
+        with default_settings(self.spark, JOB_SETTINGS | _STATE_SETTINGS):
             return writer.start()
 
     def catch_up(self) -> DataFrame:
