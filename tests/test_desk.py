@@ -10,7 +10,8 @@ from tidebook.models import marts
 from tidebook.serving import queries
 from tidebook.serving.charts import BarChart, bar_chart
 from tidebook.serving.desk import SqlDesk, applied_limit
-from tidebook.serving.plain_language import KeywordTranslator, ModelTranslator, ask
+from tidebook.serving.keywords import KeywordTranslator
+from tidebook.serving.plain_language import ModelTranslator, ask
 from tidebook.sources.snapshot import Snapshot
 
 FIGURES = {
@@ -153,6 +154,12 @@ def test_answers_have_the_size_that_another_engine_finds(spark, awkward):
         ("Top 5 countries by shrimp export value in 2010", [("Aldora", 10_000), ("Brevia", 5000)]),
         ("How has the price per tonne of shrimp changed since 2005?", [(2010, 5000), (2022, 15_000)]),
         ("What was the value of frozen shrimp exports before 2022?", [(15_000,)]),
+        ("Who exported the most shrimp products in 2010?", [("Aldora", 10_000)]),
+        ("Which two countries exported the least in 2022?", [("Aldora", 27_000), ("Brevia", 40_000)]),
+        ("How many countries exported shrimp in 2010?", [(2,)]),
+        ("What share of shrimp exports does Brevia hold?", [(0.6,)]),
+        ("By what percentage did the price of shrimp change between 2010 and 2022?", [(200,)]),
+        ("How many times over did Brevia's export value grow between 2010 and 2022?", [(8,)]),
         ("Which continent imported the most in 2020?", [("South", 3000)]),
         ("Which country had the biggest increase in shrimp exports from 2010 to 2022?", [("Brevia", 35_000)]),
         ("What is Aldora's top export commodity by volume?", [("Salmon, fresh", 9)]),
@@ -165,7 +172,19 @@ def test_questions_are_answered_from_their_keywords(desk, keywords, question, ex
 
 
 @pytest.mark.parametrize(
-    "question", ["Will it rain?", "Who exported the most bicycles?", "Who exported alms?", "Who did not export shrimp?"]
+    "question",
+    [
+        "Will it rain?",
+        "Who exported the most bicycles?",
+        "Who exported the most salm?",
+        "Who exported the most salmon and shrimp?",
+        "Who did not export shrimp?",
+        "What were the exports and imports of Aldora?",
+        "Who exported the most in the 2010s?",
+        "Which country had the biggest increase in exports?",
+        "What is the top export commodity of each country?",
+        "What is the share of each exporter?",
+    ],
 )
 def test_an_unclear_question_is_not_guessed_at(desk, keywords, question):
     sql_text, answer = ask(desk, question, keywords)

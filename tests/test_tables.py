@@ -1,6 +1,7 @@
 """Stored tables change in one step, and scratch space lies where the session says."""
 
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -79,6 +80,12 @@ def test_scratch_space_lies_in_the_checkpoint_folder(spark):
     assert path.parent.samefile(root)
 
 
+def test_a_cluster_without_a_shared_folder_gets_no_local_one():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        folders.scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "trial")
+
+
 def test_an_upsert_table_keeps_the_greatest_row_per_key_across_folds(spark, tmp_path):
     columns = "name string, version int"
     table = UpsertTable(spark, str(tmp_path), columns, ["name"], ["version"], fold_after=2)

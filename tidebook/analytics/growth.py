@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidebook.analytics.exports import LINE_KEY, export_values
-from tidebook.functions.columns import is_export, or_zero, present, sum_where
+from tidebook.functions.columns import is_export, or_zero, present, sum_where, year_by_year
 from tidebook.sources.folders import materialize
 
 
@@ -81,7 +81,7 @@ def survival(trade: DataFrame) -> DataFrame:
 def _spell_counts(trade: DataFrame) -> DataFrame:
     """How many spells each country has with each first and last year. Along a spell, year minus rank is constant."""
     years = trade.where(is_export() & present(*LINE_KEY, "trade_year")).select(*LINE_KEY, "trade_year").distinct()
-    rank = F.row_number().over(Window.partitionBy(LINE_KEY).orderBy("trade_year"))
+    rank = F.row_number().over(year_by_year(*LINE_KEY))
     return (
         years.withColumn("spell", F.col("trade_year") - (rank - 1))
         .groupBy(*LINE_KEY, "spell")

@@ -13,6 +13,7 @@ from tidebook.functions.columns import (
     present,
     sum_where,
     year_before,
+    year_by_year,
 )
 from tidebook.operators.ordering import with_running_totals
 from tidebook.schema import EXPORT, IMPORT, REEXPORT
@@ -38,7 +39,7 @@ def leaders_by_decade(trade: DataFrame, count: int) -> DataFrame:
 
 def yearly_rankings(trade: DataFrame) -> DataFrame:
     """Every exporter's place and world share in each year, and its place in the year before."""
-    previous_place = year_before("place", Window.partitionBy("country_name").orderBy("trade_year"))
+    previous_place = year_before("place", year_by_year("country_name"))
     ranked = _ranked_exporters(trade, "trade_year").withColumnRenamed("share", "world_share")
     return ranked.withColumn("previous_place", previous_place)
 

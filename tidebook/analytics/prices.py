@@ -2,11 +2,11 @@
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidebook.analytics.exports import LINE_KEY, export_prices
-from tidebook.functions.columns import is_known_flow, present, weighted_price, year_before
+from tidebook.functions.columns import is_known_flow, present, weighted_price, year_before, year_by_year
 from tidebook.operators.country_matrix import country_pairs
 from tidebook.operators.median import with_group_median
 from tidebook.operators.skew import join_summary
@@ -25,7 +25,7 @@ _LEVELS = "trade_year bigint, country_un_code string, export_value_usd double, p
 
 def _with_steps(price_trends: DataFrame) -> DataFrame:
     """Add `price` and `step`, its ratio to the price of the calendar year before."""
-    years = Window.partitionBy(_PRICE_SERIES).orderBy("trade_year")
+    years = year_by_year(*_PRICE_SERIES)
     dated = price_trends.where(present("trade_year")).withColumnRenamed("global_avg_price_usd_per_tonne", "price")
     return dated.withColumn("step", F.try_divide("price", year_before("price", years)))
 
@@ -48,7 +48,7 @@ def volatility(price_trends: DataFrame) -> DataFrame:
 
 def year_on_year(price_trends: DataFrame) -> DataFrame:
     """Each world price against the year before, the weighted price of five years and the highest price so far."""
-    years = Window.partitionBy(_PRICE_SERIES).orderBy("trade_year")
+    years = year_by_year(*_PRICE_SERIES)
     five_years = years.rangeBetween(-4, 0)
     five_year_price = F.sum("global_total_value_usd").over(five_years) / F.sum("global_total_tonnes").over(five_years)
     return _with_steps(price_trends).select(
@@ -99,7 +99,7 @@ def tonnes_at_last_price(rows: DataFrame) -> DataFrame:
     # All rows of a key have tonnes or none has, so a year without a price is one that needs an estimate.
     years = keyed.groupBy(TRADE_KEY).agg(weighted_price().alias("price"))
     known = F.when(present("price"), F.struct(F.col("trade_year").alias("price_year"), "price"))
-    latest = F.last(known, ignorenulls=True).over(Window.partitionBy(SERIES_KEY).orderBy("trade_year"))
+    latest = F.last(known, ignorenulls=True).over(year_by_year(*SERIES_KEY))
     carried = years.withColumn("latest", latest).where(F.col("price").isNull())
     return join_summary(keyed.where(F.col("quantity_tonnes").isNull()), carried, TRADE_KEY).select(
         *TRADE_KEY,
@@ -115,7 +115,7 @@ def chained_index(trade: DataFrame) -> DataFrame:
 
     Each link compares only the commodities sold in both years, so a change in the mix does not move it.
     """
-    years = Window.partitionBy("isscaap_group", "commodity_fao_code").orderBy("trade_year")
+    years = year_by_year("isscaap_group", "commodity_fao_code")
     paired = export_prices(trade, "isscaap_group", "commodity_fao_code", "trade_year").withColumns(
         {"old_price": year_before("price", years), "old_tonnes": year_before("tonnes", years)}
     )
@@ -127,7 +127,7 @@ def chained_index(trade: DataFrame) -> DataFrame:
     links = paired.groupBy("isscaap_group", "trade_year").agg(
         F.count("old_price").alias("matched_commodities"), F.sqrt(laspeyres * paasche).alias("price_link")
     )
-    so_far = Window.partitionBy("isscaap_group").orderBy("trade_year")
+    so_far = year_by_year("isscaap_group")
     return links.withColumn("price_index", 100 * F.product(F.coalesce("price_link", F.lit(1.0))).over(so_far))
 
 

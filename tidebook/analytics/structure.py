@@ -22,7 +22,7 @@ def advantages(trade: DataFrame) -> DataFrame:
     cells = export_values(trade, "trade_year", *LINE_KEY)
     countries = cells.groupBy("trade_year", "country_un_code").agg(F.sum(usd).alias("country_usd"))
     countries = countries.withColumn("world_usd", F.sum("country_usd").over(Window.partitionBy("trade_year")))
-    commodity_usd = F.sum(usd).over(Window.partitionBy("trade_year", "commodity_fao_code"))
+    commodity_usd = F.sum(usd).over(Window.partitionBy("commodity_fao_code", "trade_year"))
     country_share, world_share = usd / F.col("country_usd"), F.col("commodity_usd") / F.col("world_usd")
     totalled = cells.withColumn("commodity_usd", commodity_usd)
     return join_summary(totalled, countries, ["trade_year", "country_un_code"]).select(

@@ -17,7 +17,8 @@ from tidebook.quality.rules import QualityReport, run_tests
 from tidebook.revisions.merge import update_marts
 from tidebook.schema import MARTS, REVISIONS
 from tidebook.serving.desk import MOST_ROWS, Answer, SqlDesk
-from tidebook.serving.plain_language import KeywordTranslator, ask
+from tidebook.serving.keywords import KeywordTranslator
+from tidebook.serving.plain_language import ask
 from tidebook.session import build_session
 from tidebook.sources.warehouse import DEFAULT_DATABASES, Warehouse
 from tidebook.streaming.figures import ExportTotals, LatestFigures

@@ -4,7 +4,7 @@ from collections.abc import Iterable
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, WindowSpec
+from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tidebook.schema import EXPORT, FLOW_LABELS, TRUSTED_FLAGS
@@ -84,10 +84,15 @@ def weighted_price() -> Column:
     return F.try_divide(F.sum("value_usd"), F.sum("quantity_tonnes"))
 
 
-def year_before(column: str, series: WindowSpec) -> Column:
-    """The column in the calendar year just before, null if the series skips that year.
+def year_by_year(*series: str) -> WindowSpec:
+    """A window along each series in year order, for rows that are already added up per year.
 
-    `series` is ordered by `trade_year` and has one row per year.
+    Spark sorts fastest if the first column tells most rows apart, so the commodity goes first.
     """
+    return Window.partitionBy(sorted(series, key=lambda name: not name.startswith("commodity"))).orderBy("trade_year")
+
+
+def year_before(column: str, series: WindowSpec) -> Column:
+    """The column in the calendar year just before in a `year_by_year` window, null if the series skips that year."""
     adjacent = F.lag("trade_year").over(series) + 1 == F.col("trade_year")
     return F.when(adjacent, F.lag(column).over(series))

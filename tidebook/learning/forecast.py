@@ -9,11 +9,11 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidebook.analytics.exports import LINE_KEY
-from tidebook.functions.columns import or_zero, present
+from tidebook.functions.columns import or_zero, present, year_by_year
 from tidebook.learning.scale import from_log, log_error
 
 FEWEST_YEARS = 5
@@ -36,7 +36,7 @@ class ForecastModel:
 
 def fit(series: DataFrame, last_year: int, horizon: int) -> ForecastModel:
     """Learn from the yearly `export_value_usd` of all lines up to `last_year`. One pass sums the normal equations."""
-    years = Window.partitionBy(LINE_KEY).orderBy("trade_year")
+    years = year_by_year(*LINE_KEY)
     described, features = _with_features(series, last_year)
     steps = range(1, horizon + 1)
     later = F.array([F.max("log_usd").over(years.rangeBetween(ahead, ahead)) - F.col("log_usd") for ahead in steps])
@@ -46,7 +46,7 @@ def fit(series: DataFrame, last_year: int, horizon: int) -> ForecastModel:
         .select(*features, F.posexplode("changes").alias("step", "change"))
         .where(present("change"))
     )
-    equations = F.array([F.array([F.sum(F.col(a) * F.col(b)) for b in (*features, "change")]) for a in features])
+    equations = F.array([F.array([F.expr(f"sum({a} * {b})") for b in (*features, "change")]) for a in features])
     coefficients = {ahead: [0.0] * len(features) for ahead in steps}
     for step, sums in examples.groupBy("step").agg(equations).collect():
         sums = np.array(sums)
@@ -89,7 +89,7 @@ def accuracy(forecasts: DataFrame) -> DataFrame:
 
 def _with_features(series: DataFrame, last_year: int) -> tuple[DataFrame, list[str]]:
     """Describe each year up to `last_year` by that year and the ones before it. Also return the features' names."""
-    past = Window.partitionBy(LINE_KEY).orderBy("trade_year").rowsBetween(Window.unboundedPreceding, 0)
+    past = year_by_year(*LINE_KEY).rowsBetween(Window.unboundedPreceding, 0)
     log_usd, time = F.col("log_usd"), F.col("trade_year").cast("double") - last_year
     features = {"constant": F.lit(1.0)}
     for number, decay in enumerate(_DECAYS):

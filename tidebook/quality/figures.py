@@ -2,10 +2,10 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidebook.functions.columns import is_export, is_trusted, or_zero, present, sum_where
+from tidebook.functions.columns import is_export, is_trusted, or_zero, present, sum_where, year_by_year
 from tidebook.operators.combine import stack
 from tidebook.schema import ESTIMATED, EXPORT, FLOW_LABELS, OFFICIAL, SERIES_KEY, TRADE_KEY
 
@@ -102,7 +102,7 @@ def flag_mix(values: DataFrame) -> DataFrame:
 def gaps(values: DataFrame) -> DataFrame:
     """Every run of years that is missing between two years of a series."""
     years = values.where(present(*TRADE_KEY)).select(TRADE_KEY).distinct()
-    gap_start = F.lag("trade_year").over(Window.partitionBy(SERIES_KEY).orderBy("trade_year")) + 1
+    gap_start = F.lag("trade_year").over(year_by_year(*SERIES_KEY)) + 1
     return (
         years.withColumn("gap_start", gap_start)
         .where(F.col("gap_start") < F.col("trade_year"))

@@ -43,17 +43,21 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
 
     Each table is read once. Texts are counted before they are shuffled, so a very common one is a single row.
     """
-    column_key = ["table_name", "column_name"]
+    column_key = ["table_no", "column_no"]
     cells = stack(
-        rows.unpivot([], rows.columns, "column_name", "text").withColumn("table_name", F.lit(name))
-        for name, rows in tables.items()
+        rows.select(F.lit(table_no), F.posexplode(F.array(rows.columns))).toDF(*column_key, "text")
+        for table_no, rows in enumerate(tables.values())
     )
     counted = cells.groupBy(*column_key, "text").agg(F.count("*").alias("occurrences"))
-    # The columns of an empty table are reported too.
+    # These rows give the numbers their names, and see to it that the columns of an empty table are reported too.
     every_column = report_frame(
         cells.sparkSession,
-        [(name, column, 0) for name, rows in tables.items() for column in rows.columns],
-        "table_name string, column_name string, occurrences bigint",
+        [
+            (table_no, column_no, table, column, 0)
+            for table_no, table in enumerate(tables)
+            for column_no, column in enumerate(tables[table].columns)
+        ],
+        "table_no int, column_no int, table_name string, column_name string, occurrences bigint",
     )
     text = F.col("text")
     commonest = F.min(F.when(text.isNotNull(), F.struct((-F.col("occurrences")).alias("rarity"), text)))
@@ -61,6 +65,8 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
         stack([counted, every_column])
         .groupBy(column_key)
         .agg(
+            F.max("table_name").alias("table_name"),
+            F.max("column_name").alias("column_name"),
             F.sum("occurrences").alias("row_count"),
             _occurrences(text.isNull()).alias("null_count"),
             F.count(text).alias("distinct_count"),
@@ -69,6 +75,7 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
             commonest["text"].alias("top_value"),
             F.coalesce(-commonest["rarity"], F.lit(0)).alias("top_count"),
         )
+        .drop(*column_key)
     )
 
 

@@ -1,56 +1,20 @@
 """Answer a question in plain language by turning it into SQL for the desk.
 
 A translator is any function from a question to a statement. `ModelTranslator` hands the question to a language
-model of the caller's choice; `KeywordTranslator` needs none and covers rankings, time series, comparisons and
-changes between two years. Either way the statement passes the desk's checks, so no translator has to be trusted.
+model of the caller's choice; `keywords.KeywordTranslator` needs none. Either way the statement passes the desk's
+checks, so no translator has to be trusted.
 """
 
 import re
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
 from tidebook import schema
-from tidebook.functions.sql_text import literal
 from tidebook.models.descriptions import COLUMNS
 from tidebook.serving.desk import DEFAULT_ROWS, MOST_ROWS, Answer, SqlDesk
 
 Translator = Callable[[str], str]
 
-# Each table maps a pattern in the lower-cased question to what it asks for. The first that fits counts.
-_FLOWS = {r"\bre-?export": schema.REEXPORT, r"\bexport": schema.EXPORT, r"\bimport": schema.IMPORT}
-_PRICE = "try_divide(sum(value_usd){only}, sum(quantity_tonnes){only})"
-_MEASURES = {
-    r"\bprices?\b": _PRICE,
-    r"\b(volumes?|tonnes|weight|quantity)\b": "sum(quantity_tonnes){only}",
-    r"\b(values?|trade|(re-?)?export|import)": "sum(value_usd){only}",
-}
-_SUBJECTS = {
-    r"\bcontinents?\b": "continent",
-    r"\bspecies groups?\b": "isscaap_group",
-    r"\b(commodity|commodities|products?)\b": "commodity_name",
-    r"\b(country|countries|exporters?|importers?|compare)\b": "country_name",
-}
-_SEVERAL = r"\b(continents|groups|commodities|products|countries|exporters|importers|compare|each|per|every)\b"
-_CHANGE = r"\b(increase|rise|growth|grew|decrease|fall|decline)"
-_SMALLEST_FIRST = r"\b(least|lowest|smallest|decrease|fall|decline)"
-_OVER_TIME = r"\b(changed?|trend|compare|over time|(by|per|each) year)\b"
-_YEAR = r"\b(?:19|20)\d\d\b"
-_OPEN_SPANS = {r"\b(since|from) \d": ">=", r"\bafter \d": ">", r"\buntil \d": "<=", r"\bbefore \d": "<"}
-# These words occur in commodities' names too, but in a question they ask for more than keywords can express.
-_NEGATION = r"\b(no|not|never|without|except|excluding|other)\b"
-_PLAIN_WORDS = frozenset(
-    "a all and are between biggest by did do does each every fish for from global greatest had has have highest how "
-    "in is its largest many me most much of over per s seafood select show since the to tonne top total until was "
-    "were what which who whose with world year years".split()
-)
-_WITH_CONTINENTS = (
-    "mart_trade_combined JOIN (SELECT un_code, min(continent_group) AS continent FROM ref_country GROUP BY un_code) "
-    "ON country_un_code = un_code"
-)
-
 
 class UnclearQuestion(ValueError):
     """The translator cannot tell what is asked."""
@@ -83,89 +47,3 @@ class ModelTranslator:
         reply = self.complete("\n".join(instructions), question)
         fenced = re.search(r"```(?:sql)?(.*?)```", reply, re.DOTALL | re.IGNORECASE)
         return (fenced[1] if fenced else reply).strip()
-
-
-@dataclass(frozen=True)
-class KeywordTranslator:
-    """Translates by keywords, and finds the question's countries and products in the two lookups.
-
-    A word that it can place nowhere makes it give up, rather than answer another question than the one asked.
-    Questions on continents need `ref_country` on the desk.
-    """
-
-    ref_country: DataFrame
-    ref_commodity: DataFrame
-
-    def __call__(self, question: str) -> str:
-        text, countries = self._without_countries(question.lower())
-        measure, subject = _asked_for(_MEASURES, text), _asked_for(_SUBJECTS, text)
-        if measure is None:
-            raise UnclearQuestion("Ask for the value, volume or price of exports, imports or re-exports.")
-        if negation := re.search(_NEGATION, text):
-            raise UnclearQuestion(f"Ask without {negation[0]!r}: name what should count, or write the SQL.")
-        years = sorted(int(year) for year in re.findall(_YEAR, text))
-        conditions = [f"data_quality_flag IN {schema.TRUSTED_FLAGS}", *_year_conditions(text, years)]
-        if flow := _asked_for(_FLOWS, text):
-            conditions.append(f"trade_flow_code = '{flow}'")
-        if countries:
-            conditions.append(f"country_name IN ({', '.join(map(literal, countries))})")
-        if subject:
-            conditions.append(f"{subject} IS NOT NULL")
-        if measure == _PRICE:
-            conditions.append("quantity_tonnes IS NOT NULL")
-        conditions += [f"contains(lower(commodity_name), {literal(word)})" for word in self._products(text)]
-        return _statement(text, measure, subject, years, conditions)
-
-    def _without_countries(self, text: str) -> tuple[str, list[str]]:
-        """Take out the listed country names, longer ones first as they may contain shorter ones."""
-        mentioned = self.ref_country.where(F.lit(text).contains(F.lower("name_en")) & (F.trim("name_en") != ""))
-        names = sorted((name for (name,) in mentioned.select("name_en").distinct().collect()), key=len, reverse=True)
-        found = []
-        for name in names:
-            text, mentions = re.subn(rf"(?<!\w){re.escape(name.lower())}(?!\w)", " ", text)
-            found += [name] * bool(mentions)
-        return text, sorted(found)
-
-    def _products(self, text: str) -> list[str]:
-        """The words that are left, without a plural ending. Each must begin a word of some commodity's name."""
-        keywords = [*_FLOWS, *_MEASURES, *_SUBJECTS, *_OPEN_SPANS, _CHANGE, _SMALLEST_FIRST, _OVER_TIME]
-        rest = re.sub(rf"(?:{'|'.join(keywords)})\w*", " ", text)
-        words = sorted({word.removesuffix("s") for word in set(re.findall(r"[^\W\d]+", rest)) - _PLAIN_WORDS})
-        if words:
-            name = F.lower("commodity_name_en")
-            occurs = self.ref_commodity.select([F.bool_or(name.rlike(rf"(?<!\p{{L}}){word}")) for word in words])
-            if unknown := [word for word, found in zip(words, occurs.first(), strict=True) if not found]:
-                raise UnclearQuestion(f"No country or commodity is called {', '.join(map(repr, unknown))}.")
-        return words
-
-
-def _asked_for(meanings: Mapping[str, str], text: str) -> str | None:
-    return next((meaning for pattern, meaning in meanings.items() if re.search(pattern, text)), None)
-
-
-def _year_conditions(text: str, years: list[int]) -> list[str]:
-    if len(years) > 1:
-        return [f"trade_year BETWEEN {years[0]} AND {years[-1]}"]
-    comparison = _asked_for(_OPEN_SPANS, text) or "="
-    return [f"trade_year {comparison} {year}" for year in years]
-
-
-def _statement(text: str, measure: str, subject: str | None, years: list[int], conditions: list[str]) -> str:
-    groups, amount = [subject] if subject else [], measure.format(only="")
-    is_change = len(years) > 1 and re.search(_CHANGE, text)
-    if is_change:
-        start, end = (measure.format(only=f" FILTER (WHERE trade_year = {year})") for year in (years[0], years[-1]))
-        amount = f"{end} - {start}"
-    if not is_change and re.search(f"{_OVER_TIME}|{_CHANGE}", text):
-        groups = order = ["trade_year", *groups]
-        limit = MOST_ROWS
-    else:
-        order = ["amount" if re.search(_SMALLEST_FIRST, text) else "amount DESC", *groups]
-        count = re.search(r"\b\d{1,3}\b", text)
-        limit = int(count[0]) if count else DEFAULT_ROWS if re.search(_SEVERAL, text) else 1
-    return (
-        f"SELECT {', '.join([*groups, f'{amount} AS amount'])} "
-        f"FROM {_WITH_CONTINENTS if subject == 'continent' else 'mart_trade_combined'} "
-        f"WHERE {' AND '.join(conditions)} GROUP BY ALL HAVING amount IS NOT NULL "
-        f"ORDER BY {', '.join(order)} LIMIT {limit}"
-    )

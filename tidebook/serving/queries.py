@@ -10,7 +10,8 @@ from tidebook.models.queries import exports, trade, trusted_rows
 from tidebook.serving import dashboard, questions
 from tidebook.serving.charts import bar_chart
 from tidebook.serving.desk import Answer, SqlDesk
-from tidebook.serving.plain_language import KeywordTranslator, ask
+from tidebook.serving.keywords import KeywordTranslator
+from tidebook.serving.plain_language import ask
 from tidebook.session import report_frame, run_concurrently
 from tidebook.sources.snapshot import Snapshot
 from tidebook.sources.warehouse import Warehouse
@@ -24,6 +25,9 @@ EXAMPLE_QUESTIONS = (
     "Which countries had the largest rise in tuna exports from 2010 to 2022?",
     "Of which commodity did Ombrakia export the most tonnes?",
     "Compare the salmon exports of Kelvarra and Tusmenia between 2010 and 2023",
+    "What share of the world's salmon exports since 2000 do Kelvarra and Tusmenia have?",
+    "By how many percent did the shrimp price rise from 2010 to 2022?",
+    "By what factor did the exports of Ombrakia grow from 1990 to 2023?",
 )
 
 _REQUESTS_IN_MEMORY = 256
