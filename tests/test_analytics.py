@@ -8,11 +8,13 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tests.compare import bag, stated
+from tests.compare import assert_same_rows, bag, stated
 from tests.made_up import frame
 from tidebook import schema
 from tidebook.analytics import queries, structure
+from tidebook.analytics.price_levels import price_levels
 from tidebook.models.queries import trade
+from tidebook.operators.country_matrix import Tiling
 from tidebook.serving import dashboard
 from tidebook.serving import queries as serving
 
@@ -44,6 +46,13 @@ def test_price_levels_equal_twenty_plain_iterations(spark, awkward, exports):
     assert {row[:2]: row[2:] for row in queries.country_price_levels(spark, awkward).collect()} == expected
 
 
+@pytest.mark.parametrize("tiling", [Tiling(slices=3, bands=1), Tiling(slices=2, bands=3)], ids=["slices", "bands"])
+def test_comparisons_of_countries_do_not_depend_on_the_tiling(spark, awkward, tiling):
+    totals = trade(spark, awkward)
+    assert_same_rows(structure.rivals(totals, tiling), stated(awkward, "export_rivals"))
+    assert_same_rows(price_levels(totals, 3, tiling), price_levels(totals, 3))
+
+
 def test_complexity_equals_ten_plain_reflections(spark, awkward, exports):
     cells, totals = Counter(), Counter()
     for country, commodity, usd in exports[exports.trade_year == 2022][[COUNTRY, COMMODITY, "value_usd"]].values:

@@ -11,6 +11,7 @@ from tests.made_up import frame
 from tidebook import schema
 from tidebook.analytics.exports import LINE_KEY
 from tidebook.learning import forecast, opportunities, queries, segments, species, tonnes
+from tidebook.operators.country_matrix import Tiling
 
 LINES = "country_un_code string, commodity_fao_code string"
 SERIES = f"{LINES}, trade_year bigint, export_value_usd double"
@@ -105,7 +106,7 @@ def test_no_label_of_a_code_reaches_its_own_prediction(spark):
     assert bag(alone.select("predicted_group", "disagrees")) == {(None, False): 2}
 
 
-def test_recommendations_recover_held_back_lines_however_the_work_is_sliced(spark):
+def test_recommendations_recover_held_back_lines_however_the_work_is_tiled(spark):
     chance, lines, held_back = random.Random(6), [], set()
     for country in range(30):
         sold = [(f"c{country}", f"family {country % 3}, item {item}") for item in chance.sample(range(12), 10)]
@@ -117,4 +118,16 @@ def test_recommendations_recover_held_back_lines_however_the_work_is_sliced(spar
     pairs = set(zip(*recommended.select(LINE_KEY).to_pydict().values()))
     assert pairs.isdisjoint(lines)
     assert held_back <= pairs
-    assert_same_rows(opportunities.recommend(known, count=3, cells_per_slice=40), recommended)
+    assert_same_rows(opportunities.recommend(known, count=3, tiling=Tiling(slices=20, bands=4)), recommended)
+
+
+def test_recommendations_are_the_best_by_their_definition(spark, awkward):
+    exports = stated(awkward, "trusted_exports").to_pandas()
+    sold = pd.crosstab(exports.country_un_code, exports.commodity_fao_code).clip(upper=1)
+    unit = sold.div(np.sqrt(sold.sum(axis=1)), axis=0)
+    likeness = (unit @ unit.T) ** 4 * (1 - np.eye(len(sold)))
+    scores = (likeness @ sold).div(likeness.sum(axis=1), axis=0).where(sold == 0).stack()
+
+    found = queries.export_opportunities(spark, awkward, count=2).toPandas().set_index(LINE_KEY).score
+    np.testing.assert_allclose(found, scores[found.index], atol=1e-8)
+    np.testing.assert_allclose(sorted(found), sorted(scores[scores > 0].groupby(level=0).nlargest(2)), atol=1e-8)

@@ -84,13 +84,12 @@ def test_components_of_a_long_chain_a_hub_and_a_ring(spark):
     assert bag(roots) == Counter(expected.items())
 
 
-def test_country_pairs_add_up_over_slices(spark):
+def test_country_pairs_add_up_over_tiles(spark):
     usd = np.random.default_rng(4).integers(0, 3, size=(30, 4))
     cells = [(1, f"c{country}", f"p{product}", float(n)) for (product, country), n in np.ndenumerate(usd) if n]
     columns = "period bigint, country_un_code string, commodity_fao_code string, usd double"
-    pairs = country_matrix.country_pairs(
-        frame(spark, columns, cells), "period", ["usd"], lambda block: [block.T @ block], ["product"], cells_per_slice=9
-    )
+    rows, tiling = frame(spark, columns, cells), country_matrix.Tiling(slices=9, bands=3)
+    pairs = country_matrix.country_pairs(rows, "period", ["usd"], lambda band, m: [m[:, band].T @ m], ["dot"], tiling)
     assert set(bag(pairs)) == {(1, f"c{a}", f"c{b}", n) for (a, b), n in np.ndenumerate(usd.T @ usd)}
 
 

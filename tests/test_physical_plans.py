@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tests.compare import assert_same_rows, stated
 from tests.made_up import write_snapshot
 from tests.settings import scoped_settings
 from tidebook.analytics import queries as analytics
@@ -15,8 +16,8 @@ from tidebook.models import queries as models
 from tidebook.operators.skew import join_summary
 from tidebook.quality import queries as quality
 from tidebook.revisions import queries as revisions
+from tidebook.serving import dashboard, questions
 from tidebook.serving import queries as serving
-from tidebook.serving import questions
 from tidebook.sources.snapshot import Snapshot
 
 
@@ -41,7 +42,9 @@ def test_the_wide_mart_shuffles_each_fact_table_once_and_reads_only_what_it_need
 def test_nothing_is_broadcast_beyond_the_sessions_limit(spark, awkward, plan_of):
     with scoped_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}):
         assert "Broadcast" not in plan_of(marts.trade_combined(Snapshot(spark, awkward).raw_tables()))
-        assert "Broadcast" not in plan_of(serving.top_exporters(spark, awkward))
+        answer = serving.top_exporters(spark, awkward)
+        assert not re.search("Broadcast|LeftSemi", plan_of(answer))
+        assert_same_rows(answer, stated(awkward, "top_exporters"))
 
 
 def test_a_questions_flow_reaches_both_raw_scans(spark, awkward, plan_of):
@@ -69,7 +72,7 @@ def test_a_question_on_the_stored_mart_reads_only_its_year(spark, tmp_path, plan
         analytics.price_year_on_year,
         quality.raw_column_profile,
         revisions.exports_as_known,
-        serving.stratified_preview_sample,
+        lambda spark, folder: dashboard.preview_sample(models.trusted_rows(spark, folder), size=100, seed=1),
     ],
 )
 def test_reports_need_no_python_no_cross_join_and_no_single_task(spark, awkward, plan_of, query):

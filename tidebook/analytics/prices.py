@@ -1,13 +1,10 @@
-"""How prices move and differ: volatility, indices, price levels and implausible figures."""
+"""How prices move and differ: volatility, indices, quantiles and implausible figures."""
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidebook.analytics.exports import LINE_KEY, export_prices
+from tidebook.analytics.exports import export_prices
 from tidebook.functions.columns import is_known_flow, present, weighted_price, year_before, year_by_year
-from tidebook.operators.country_matrix import country_pairs
 from tidebook.operators.median import with_group_median
 from tidebook.operators.skew import join_summary
 from tidebook.schema import SERIES_KEY, TRADE_KEY
@@ -20,7 +17,6 @@ _QUANTILE_ACCURACY = 1000
 
 _PRICE_SERIES = ["commodity_name", "isscaap_group", "trade_flow_label"]
 _UNIT_PRICE = "unit_price_usd_per_tonne"
-_LEVELS = "trade_year bigint, country_un_code string, export_value_usd double, price_level double"
 
 
 def _with_steps(price_trends: DataFrame) -> DataFrame:
@@ -95,7 +91,7 @@ def outliers(rows: DataFrame, factor: float, fewest_peers: int) -> DataFrame:
 
 def tonnes_at_last_price(rows: DataFrame) -> DataFrame:
     """For each figure without tonnes: the price of its series in the latest earlier year, and the weight at it."""
-    keyed = rows.where(present(*TRADE_KEY)).select(*TRADE_KEY, "value_usd", "quantity_tonnes")
+    keyed = materialize(rows.where(present(*TRADE_KEY)).select(*TRADE_KEY, "value_usd", "quantity_tonnes"))
     # All rows of a key have tonnes or none has, so a year without a price is one that needs an estimate.
     years = keyed.groupBy(TRADE_KEY).agg(weighted_price().alias("price"))
     known = F.when(present("price"), F.struct(F.col("trade_year").alias("price_year"), "price"))
@@ -129,31 +125,3 @@ def chained_index(trade: DataFrame) -> DataFrame:
     )
     so_far = year_by_year("isscaap_group")
     return links.withColumn("price_index", 100 * F.product(F.coalesce("price_link", F.lit(1.0))).over(so_far))
-
-
-def price_levels(trade: DataFrame, iterations: int) -> DataFrame:
-    """How dear each country's exports are in each year, whatever it sells (the Geary-Khamis method).
-
-    An iteration sets world prices from the countries' values deflated by their levels, and then each level to the
-    country's value over its tonnes at world prices. That is linear in the inverse levels. So one pass over the
-    data sums the coefficients, and the iterations run on a year's country-by-country matrix alone.
-    """
-
-    def coefficients(usd: np.ndarray, tonnes: np.ndarray) -> list[np.ndarray]:
-        return [(tonnes / tonnes.sum(axis=1, keepdims=True)).T @ usd]
-
-    def iterate(pairs: pd.DataFrame) -> pd.DataFrame:
-        seller, countries = pd.factorize(pairs["country_b"])
-        matrix = np.zeros((len(countries), len(countries)))
-        matrix[countries.get_indexer(pairs["country_a"]), seller] = pairs["coefficient"]
-        usd, levels = matrix.sum(axis=0), np.ones(len(countries))
-        for _ in range(iterations):
-            levels = usd / (matrix @ (1 / levels))
-        year = pairs["trade_year"].iloc[0]
-        return pd.DataFrame(
-            {"trade_year": year, "country_un_code": countries, "export_value_usd": usd, "price_level": levels}
-        )
-
-    cells = materialize(export_prices(trade, "trade_year", *LINE_KEY).drop("price"))
-    pairs = country_pairs(cells, "trade_year", ["usd", "tonnes"], coefficients, ["coefficient"])
-    return pairs.groupBy("trade_year").applyInPandas(iterate, _LEVELS)

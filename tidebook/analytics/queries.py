@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tidebook.analytics import growth, markets, prices, structure
+from tidebook.analytics.price_levels import price_levels
 from tidebook.models.queries import exports, trade, trusted_rows, world_prices
 from tidebook.sources import layouts
 from tidebook.sources.csv_files import loadable_rows
@@ -98,7 +99,7 @@ def chained_price_index(spark: SparkSession, folder: str) -> DataFrame:
 
 def country_price_levels(spark: SparkSession, folder: str, iterations: int = 20) -> DataFrame:
     """Separate how dear a country's exports are from what it happens to sell."""
-    return prices.price_levels(exports(spark, folder), iterations)
+    return price_levels(exports(spark, folder), iterations)
 
 
 def approx_price_quantiles(spark: SparkSession, folder: str) -> DataFrame:

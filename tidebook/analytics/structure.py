@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tidebook.analytics.exports import LINE_KEY, export_values
 from tidebook.functions.columns import decade, present
 from tidebook.operators.components import connected_components
-from tidebook.operators.country_matrix import country_pairs
+from tidebook.operators.country_matrix import Tiling, country_pairs
 from tidebook.operators.skew import join_summary
 from tidebook.sources.folders import materialize
 
@@ -33,23 +33,23 @@ def advantages(trade: DataFrame) -> DataFrame:
     )
 
 
-def rivals(trade: DataFrame) -> DataFrame:
+def rivals(trade: DataFrame, tiling: Tiling | None = None) -> DataFrame:
     """The Finger-Kreinin overlap of two exporters' commodity mixes per decade, for all that share a commodity."""
 
-    def compare(shares: np.ndarray) -> list[np.ndarray]:
-        sold = shares > 0
-        shared, overlap = np.zeros((2, shares.shape[1], shares.shape[1]))
-        for country in range(shares.shape[1]):
-            its_commodities, later = shares[sold[:, country]], slice(country + 1, None)
-            shared[country, later] = np.count_nonzero(its_commodities[:, later], axis=0)
-            overlap[country, later] = np.minimum(its_commodities[:, later], its_commodities[:, [country]]).sum(axis=0)
+    def compare(band: np.ndarray, shares: np.ndarray) -> list[np.ndarray]:
+        shared, overlap = np.zeros((2, len(band), shares.shape[1]))
+        for row, country in enumerate(band):
+            its_commodities, later = shares[shares[:, country] > 0], slice(country + 1, None)
+            shared[row, later] = np.count_nonzero(its_commodities[:, later], axis=0)
+            overlap[row, later] = np.minimum(its_commodities[:, later], its_commodities[:, [country]]).sum(axis=0)
         return [shared, overlap]
 
     cells = materialize(export_values(trade.withColumn("decade", decade()), "decade", *LINE_KEY))
     exporter, usd = ["decade", "country_un_code"], F.col("export_value_usd")
     totals = materialize(cells.groupBy(exporter).agg(F.sum(usd).alias("country_usd")))
     shares = cells.join(totals, exporter).withColumn("share", usd / F.col("country_usd"))
-    pairs = country_pairs(shares, "decade", ["share"], compare, ["shared_commodities", "overlap"])
+    tiling = tiling or Tiling.fitting(cells, "decade")
+    pairs = country_pairs(shares, "decade", ["share"], compare, ["shared_commodities", "overlap"], tiling)
     return pairs.withColumns(
         {"shared_commodities": F.col("shared_commodities").cast("bigint"), "overlap": F.least("overlap", F.lit(1.0))}
     )

@@ -6,11 +6,11 @@ other countries that export it, each weighted by how alike it is.
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidebook.analytics.exports import LINE_KEY
-from tidebook.operators.country_matrix import CELLS_PER_SLICE, country_pairs, matrix_blocks
+from tidebook.operators.country_matrix import TILE, Tiling, country_pairs, matrix_blocks
 from tidebook.operators.ranking import top_per_group
 from tidebook.sources.folders import materialize
 
@@ -20,43 +20,50 @@ _SCORE_DECIMALS = 9
 _CANDIDATES = "country_un_code string, commodity_fao_code string, score double, exporter_count bigint"
 
 
-def recommend(lines: DataFrame, count: int, cells_per_slice: int = CELLS_PER_SLICE) -> DataFrame:
+def recommend(lines: DataFrame, count: int, tiling: Tiling | None = None) -> DataFrame:
     """Each country's `count` best new commodities with `score` (0 to 1), `exporter_count` and `place`.
 
     `lines` holds the pairs of country and commodity that were exported. Every commodity is scored for every
-    country, but inside tasks: each gets a slice of the commodities with a copy of the countries' overlaps, and
+    country, but inside tasks: each gets a slice of the commodities with the weights for a band of countries, and
     passes on only its best, among which are the best overall.
     """
 
-    def best_of_slice(cells: pd.DataFrame, overlaps: pd.DataFrame) -> pd.DataFrame:
-        row, countries = pd.factorize(overlaps["country_a"], sort=True)
-        shared = np.zeros((len(countries), len(countries)))
-        shared[row, countries.get_indexer(overlaps["country_b"])] = overlaps["shared"]
-        norms = np.sqrt(shared.diagonal())
-        likeness = (shared / np.outer(norms, norms)) ** _SHARPNESS
-        np.fill_diagonal(likeness, 0)
-        weights = likeness / np.maximum(likeness.sum(axis=0), np.finfo(float).tiny)
+    def best_of_tile(cells: pd.DataFrame, peers: pd.DataFrame) -> pd.DataFrame:
+        if cells.empty or peers.empty:
+            return pd.DataFrame()
+        column, advised = pd.factorize(peers["country"])
+        countries = pd.Index(sorted({*cells["country_un_code"].unique(), *peers["peer"].unique(), *advised}))
+        weights = np.zeros((len(countries), len(advised)))
+        weights[countries.get_indexer(peers["peer"]), column] = peers["weight"]
 
         found = []
         for commodities, (sold,) in matrix_blocks(cells, countries, ["sold"]):
-            scores = np.where(sold, 0, sold @ weights).round(_SCORE_DECIMALS)
+            scores = np.where(sold[:, countries.get_indexer(advised)], 0, sold @ weights).round(_SCORE_DECIMALS)
             leading = np.argsort(-scores, axis=0, kind="stable")[:count]
             rank, country = np.nonzero(np.take_along_axis(scores, leading, axis=0))
             commodity = leading[rank, country]
             candidates = {
-                "country_un_code": countries[country],
+                "country_un_code": advised[country],
                 "commodity_fao_code": commodities[commodity],
                 "score": scores[commodity, country],
                 "exporter_count": np.count_nonzero(sold, axis=1)[commodity],
             }
             found.append(pd.DataFrame(candidates))
-        return pd.concat(found) if found else pd.DataFrame()
+        return pd.concat(found)
 
     cells = materialize(lines.select(LINE_KEY).distinct()).withColumns({"sold": F.lit(1.0), "period": F.lit(0)})
-    slices = cells.count() // cells_per_slice + 1
-    overlaps = country_pairs(cells, "period", ["sold"], lambda sold: [sold.T @ sold], ["shared"], cells_per_slice)
-    sliced_cells = cells.withColumn("slice", F.pmod(F.hash("commodity_fao_code"), F.lit(slices)))
-    copied_overlaps = overlaps.withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(slices - 1))))
-    together = sliced_cells.groupBy("slice").cogroup(copied_overlaps.groupBy("slice"))
-    candidates = together.applyInPandas(best_of_slice, _CANDIDATES)
+    tiling = tiling or Tiling.fitting(cells, "period")
+    peers = tiling.by_country(_peers(cells, tiling), "country").groupBy(TILE)
+    candidates = tiling.by_commodity(cells).groupBy(TILE).cogroup(peers).applyInPandas(best_of_tile, _CANDIDATES)
     return top_per_group(candidates, ["country_un_code"], [F.desc("score"), "commodity_fao_code"], count)
+
+
+def _peers(cells: DataFrame, tiling: Tiling) -> DataFrame:
+    """For each `country`, every `peer` that shares a commodity with it, with a `weight`; the weights add up to 1."""
+    lengths = materialize(cells.groupBy("country_un_code").agg(F.sqrt(F.count("*")).alias("length")))
+    normed = cells.join(lengths, "country_un_code").withColumn("unit", 1 / F.col("length"))
+    cosines = country_pairs(normed, "period", ["unit"], lambda band, unit: [unit[:, band].T @ unit], ["cosine"], tiling)
+    likeness = F.pow("cosine", _SHARPNESS)
+    weight = likeness / F.sum(likeness).over(Window.partitionBy("country_a"))
+    others = cosines.where(F.col("country_a") != F.col("country_b"))
+    return others.select("country_a", "country_b", weight).toDF("country", "peer", "weight")

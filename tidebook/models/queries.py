@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidebook.functions.columns import names_product
 from tidebook.models import marts, staging
-from tidebook.models.totals import NAMES, trade_totals
+from tidebook.models.totals import NAMES, narrowed_to_product, trade_totals
 from tidebook.operators.ordering import write_in_order
 from tidebook.plans.build import publish_staging
 from tidebook.schema import EXPORT, TRADE_KEY
@@ -20,7 +21,8 @@ def trade(
     raw = Snapshot(spark, folder).raw_tables()
     if product is None:
         return trade_totals(raw, *names, flow=flow)
-    return trade_totals(raw.of_product(product), "commodity_name", *names, flow=flow)
+    totals = trade_totals(narrowed_to_product(raw, product), "commodity_name", *names, flow=flow)
+    return totals.where(names_product(product))
 
 
 def exports(spark: SparkSession, folder: str, *names: str, product: str | None = None) -> DataFrame:

@@ -6,15 +6,17 @@ grouped together in one shuffle, after the tasks have folded repeats, so a hot k
 """
 
 from collections.abc import Collection
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidebook.functions.columns import flow_is, flow_label, is_trusted, present
+from tidebook.functions.columns import flow_is, flow_label, is_trusted, names_product, present
 from tidebook.models import marts, staging
 from tidebook.operators.combine import stack
-from tidebook.operators.skew import join_summary
+from tidebook.operators.skew import is_broadcast, join_summary
 from tidebook.schema import TRADE_KEY
+from tidebook.sources.folders import materialize
 from tidebook.sources.raw import RawTables
 
 NAMES = ("country_name", "country_iso3", "commodity_name", "isscaap_group")
@@ -45,6 +47,22 @@ def trade_totals(raw: RawTables, *names: str, flow: str | None = None) -> DataFr
     return totals.withColumn("trade_flow_label", flow_label())
 
 
+def narrowed_to_product(raw: RawTables, word: str) -> RawTables:
+    """Raw tables that give the same answers on commodities named with the word, from fewer figures.
+
+    The optimizer cannot move a filter on names below the match of values and quantities, so the other products are
+    left out here. That pays only while it needs no shuffle; with too many codes to broadcast, all figures stay.
+    """
+    named = raw.commodity.where(names_product(word, "commodity_name_en"))
+    codes = named.select(F.col("fao_code").alias("commodity_fao_code"))
+    if not is_broadcast(codes):
+        codes = materialize(codes.distinct())
+        if not is_broadcast(codes):
+            return raw
+    value, quantity = (side.join(codes, "commodity_fao_code", "left_semi") for side in (raw.value, raw.quantity))
+    return replace(raw, value=value, quantity=quantity)
+
+
 def unstored_marts(raw: RawTables) -> dict[str, DataFrame]:
     """The three marts by name, as queries on the raw tables."""
     trade = trade_totals(raw, *NAMES)

@@ -1,24 +1,51 @@
 """Compare every country with every other over all commodities, without a row per commodity and pair.
 
-Commodities grow with the data, whereas reporting countries are a code list of a few hundred. So the commodities
-are dealt into slices of bounded size. A task lays its slice out as a commodity-by-country matrix and reduces it
-to one country-by-country matrix, and Spark adds those up. A commodity is one row there, however common it is.
+The commodities are dealt into slices of bounded size. A task lays its slice out as a commodity-by-country matrix
+and reduces it to one country-by-country matrix, and Spark adds those up. A commodity is one row there, however
+common it is. Countries are a code list of a few hundred; should there be thousands, each task takes a band of them.
 """
 
 import sys
 from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The code below travels with its tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-CELLS_PER_SLICE = 500_000
-_NUMBERS_PER_BLOCK = 2_000_000
+TILE = ["slice", "band"]
+
+_CELLS_PER_SLICE = 500_000
+_NUMBERS_PER_MATRIX = 2_000_000
+
+
+@dataclass(frozen=True)
+class Tiling:
+    """Into how many `slices` the commodities are dealt, and into how many `bands` the countries."""
+
+    slices: int
+    bands: int
+
+    @classmethod
+    def fitting(cls, cells: DataFrame, period: str) -> "Tiling":
+        """Count the cells and choose tiles whose rows and matrices fit in a task's memory."""
+        sizes = cells.groupBy(period).agg(F.count("*").alias("cells"), F.count_distinct("country_un_code").alias("n"))
+        most_cells, most_countries = (size or 0 for size in sizes.agg(F.max("cells"), F.max("n")).first())
+        return cls(most_cells // _CELLS_PER_SLICE + 1, most_countries**2 // _NUMBERS_PER_MATRIX + 1)
+
+    def by_commodity(self, cells: DataFrame) -> DataFrame:
+        """Give each cell to all tiles of its commodity's slice."""
+        sliced = cells.withColumn("slice", _one_of(self.slices, "commodity_fao_code"))
+        return sliced.withColumn("band", _all(self.bands))
+
+    def by_country(self, rows: DataFrame, country: str) -> DataFrame:
+        """Give each row to all tiles of its country's band."""
+        return rows.withColumn("band", _one_of(self.bands, country)).withColumn("slice", _all(self.slices))
 
 
 def country_pairs(
@@ -27,38 +54,37 @@ def country_pairs(
     inputs: Sequence[str],
     reduce_block: Callable[..., Sequence[np.ndarray]],
     outputs: Sequence[str],
-    cells_per_slice: int = CELLS_PER_SLICE,
+    tiling: Tiling,
 ) -> DataFrame:
     """Sum a comparison of two countries over all commodities of each period.
 
     Args:
-        cells: One row per `period`, `country_un_code` and `commodity_fao_code`, none of them null. They are
-            counted first, so pass stored rows.
+        cells: One row per `period`, `country_un_code` and `commodity_fao_code`, none of them null.
         period: A column of whole numbers.
         inputs: The columns to lay out as matrices, with 0 for absent cells and countries in code order.
-        reduce_block: Takes those matrices for some commodities and returns a square matrix per output.
+        reduce_block: Takes the positions of a band's countries and those matrices for some commodities. Returns a
+            matrix per output, with a row for each country of the band and a column for every country.
         outputs: Names for the sums. A pair has a row where the first of them is not 0.
-        cells_per_slice: About how many cells one task works on at a time.
+        tiling: How the work is shared among tasks. It does not change the result.
 
     Returns:
         `period`, `country_a`, `country_b` and the outputs.
     """
+    bands = tiling.bands
 
-    def reduce_slice(part: pd.DataFrame) -> pd.DataFrame:
-        countries = pd.Index(sorted(part["country_un_code"].unique()))
-        sums = sum(np.stack(reduce_block(*matrices)) for _, matrices in matrix_blocks(part, countries, inputs))
+    def reduce_tile(tile: pd.DataFrame) -> pd.DataFrame:
+        countries = pd.Index(sorted(tile["country_un_code"].unique()))
+        band = np.arange(tile["band"].iloc[0], len(countries), bands)
+        sums = sum(np.stack(reduce_block(band, *matrices)) for _, matrices in matrix_blocks(tile, countries, inputs))
         a, b = np.nonzero(sums[0])
-        pairs = {period: part[period].iloc[0], "country_a": countries[a], "country_b": countries[b]}
+        pairs = {period: tile[period].iloc[0], "country_a": countries[band[a]], "country_b": countries[b]}
         return pd.DataFrame(pairs | dict(zip(outputs, sums[:, a, b], strict=True)))
 
-    most_cells = cells.groupBy(period).count().agg(F.max("count")).first()[0] or 0
-    slices = most_cells // cells_per_slice + 1
     columns = [f"{period} bigint", "country_a string", "country_b string", *[f"{name} double" for name in outputs]]
     return (
-        cells.select(period, "country_un_code", "commodity_fao_code", *inputs)
-        .withColumn("slice", F.pmod(F.xxhash64("commodity_fao_code"), F.lit(slices)))
-        .groupBy(period, "slice")
-        .applyInPandas(reduce_slice, ", ".join(columns))
+        tiling.by_commodity(cells.select(period, "country_un_code", "commodity_fao_code", *inputs))
+        .groupBy(period, *TILE)
+        .applyInPandas(reduce_tile, ", ".join(columns))
         .groupBy(period, "country_a", "country_b")
         .agg(*[F.sum(name).alias(name) for name in outputs])
     )
@@ -71,10 +97,18 @@ def matrix_blocks(
     row, commodities = pd.factorize(cells["commodity_fao_code"], sort=True)
     column = countries.get_indexer(cells["country_un_code"])
     numbers = cells[list(columns)].to_numpy(float).T
-    height = max(1, _NUMBERS_PER_BLOCK // len(countries))
+    height = max(1, _NUMBERS_PER_MATRIX // len(countries))
     for first in range(0, len(commodities), height):
         block = commodities[first : first + height]
         inside = (first <= row) & (row < first + height)
         matrices = np.zeros((len(columns), len(block), len(countries)))
         matrices[:, row[inside] - first, column[inside]] = numbers[:, inside]
         yield block, matrices
+
+
+def _one_of(parts: int, code: str) -> Column:
+    return F.pmod(F.hash(code), F.lit(parts))
+
+
+def _all(parts: int) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))

@@ -16,6 +16,11 @@ _STORED_BYTES_PER_ROW = 8
 _SIGHTINGS = 100
 
 
+def is_broadcast(rows: DataFrame) -> bool:
+    """Whether the rows are below the size up to which the session broadcasts a side of a join."""
+    return _estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows to an aggregate with one row per key, in a way that lets Spark split a hot key.
 
@@ -23,9 +28,7 @@ def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how:
     that is already partitioned by the join key does not. Rebalancing restores that, for a summary that may be
     too large for Spark to broadcast.
     """
-    if _estimated_bytes(summary) > summary.sparkSession._jconf.autoBroadcastJoinThreshold():
-        summary = summary.hint("rebalance")
-    return rows.join(summary, list(keys), how)
+    return rows.join(summary if is_broadcast(summary) else summary.hint("rebalance"), list(keys), how)
 
 
 def left_join(

@@ -192,5 +192,6 @@ def approx_trade_breadth(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stratified_preview_sample(spark: SparkSession, folder: str, size: int = 100, seed: int = 1) -> DataFrame:
-    """Draw a small weighted sample of the wide mart that covers every flow and year, for trying out questions."""
-    return dashboard.preview_sample(trusted_rows(spark, folder), size, seed)
+    """Store a small weighted sample of the wide mart that covers every flow and year, for trying out questions."""
+    preview = dashboard.preview_sample(trusted_rows(spark, folder), size, seed)
+    return Warehouse.sandbox(spark).mart("preview").replace(preview).read()

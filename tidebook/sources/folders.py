@@ -50,9 +50,9 @@ def write_marked(rows: DataFrame, folder: str, partition_by: str | None = None)
         writer.parquet(folder, partitionBy=partition_by)
 
 
-def finished_writes(spark: SparkSession, folder: str) -> list[str]:
+def finished_writes(spark: SparkSession, folder: str, prefix: str = "") -> list[str]:
     """Names of the subfolders that `write_marked` wrote to the end, in name order."""
-    files, markers = _locate(spark, f"{folder}/*/_SUCCESS")
+    files, markers = _locate(spark, f"{folder}/{prefix}*/_SUCCESS")
     return sorted(marker.getPath().getParent().getName() for marker in files.globStatus(markers) or ())
 
 

@@ -4,9 +4,6 @@ from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-from tidebook.functions.columns import names_product
 
 
 @dataclass(frozen=True)
@@ -26,17 +23,3 @@ class RawTables:
     def where(self, condition: Column) -> "RawTables":
         """Only the values and quantities that meet a condition on their key."""
         return replace(self, value=self.value.where(condition), quantity=self.quantity.where(condition))
-
-    def of_product(self, word: str) -> "RawTables":
-        """Only the figures of commodities named with the word.
-
-        The optimizer cannot move a filter on names below the match of values and quantities. A question on one
-        product starts here, so that the other products never reach that shuffle.
-        """
-        named = self.commodity.where(names_product(word, "commodity_name_en"))
-        codes = named.select(F.col("fao_code").alias("commodity_fao_code"))
-        return replace(
-            self,
-            value=self.value.join(codes, "commodity_fao_code", "left_semi"),
-            quantity=self.quantity.join(codes, "commodity_fao_code", "left_semi"),
-        )

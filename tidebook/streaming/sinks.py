@@ -26,7 +26,7 @@ class AppendTable:
 
     def has_batch(self, batch_id: int) -> bool:
         """Whether the batch is stored. After a stop, Spark offers the last batch again."""
-        return any(name.startswith(f"{batch_id:010d}-") for name in finished_writes(self.spark, self.folder))
+        return bool(finished_writes(self.spark, self.folder, prefix=f"{batch_id:010d}-"))
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Store a batch that is not stored yet."""
