@@ -31,6 +31,8 @@ def test_refresh_ask_and_revise(run, tmp_path):
     status, output = run("sql", "SELECT * FROM mart_top_exporters ORDER BY total_export_value_usd DESC", "--limit", "1")
     assert (status, "Brevia" in output, "Aldora" in output) == (0, True, False)
     assert run("sql", "DROP TABLE mart_top_exporters")[0] == 1
+    assert run("report", "trade_balance") == (0, "trade_balance: 2 rows\n")
+    assert "13000" in run("sql", "SELECT sum(balance_usd) FROM trade_balance")[1]
     assert "Value in US dollars" in run("docs")[1]
 
 

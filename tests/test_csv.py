@@ -132,6 +132,11 @@ def test_the_header_of_a_large_file_may_span_lines(spark, tmp_path):
     }
 
 
+def test_a_large_blank_file_is_reported_as_refused(spark, tmp_path):
+    records = csv_files.read_records(spark, write_files(tmp_path, {"blank.csv": " \r\n" * 9}), layouts.COUNTRIES, 1)
+    assert bag(records.select("file", "is_header", "accepted", "header_fields")) == {("blank.csv", True, False, 0): 1}
+
+
 def test_files_that_are_not_named_are_not_opened(spark, tmp_path):
     # The last file only claims to be compressed, so opening it would fail.
     texts = {"it's.csv": "a,b,c\n1,2,3", "large.csv": "a,b,c" + "\n4,5,6" * 9, "broken.gz": "a,b,c"}

@@ -65,6 +65,13 @@ def test_later_weights_do_not_affect_an_estimate_and_unseen_codes_get_the_world_
     assert [row.estimated_tonnes for row in estimates.collect()] == pytest.approx([10, 10])
 
 
+def test_a_much_repeated_key_does_not_tilt_the_estimates_of_other_commodities(spark):
+    steady = [("E", "001", f"F{n}", year, 100.0, 2.0) for n in range(20) for year in range(1980, 2021)]
+    model = tonnes.fit(frame(spark, FIGURES, steady + [("E", "002", "F0", 1980, 5000.0, 2.0)] * 400), 2020)
+    (later,) = tonnes.estimate(frame(spark, FIGURES, [("E", "001", "F1", 2023, 500.0, None)]), model).collect()
+    assert later.estimated_tonnes == pytest.approx(10, rel=0.05)
+
+
 def test_segments_are_tight_and_their_distances_are_to_the_true_means(spark, medium):
     key = ["country_un_code", "trade_year"]
     exports = stated(medium, "trusted_exports").to_pandas().dropna(subset=key).astype({"trade_year": int})

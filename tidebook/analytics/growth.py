@@ -7,6 +7,8 @@ from tidebook.analytics.exports import LINE_KEY, export_values
 from tidebook.functions.columns import is_export, or_zero, present, sum_where, year_by_year
 from tidebook.sources.folders import materialize
 
+FEWEST_YEARS = 5
+
 
 def growth_sources(trade: DataFrame, start_year: int, end_year: int) -> DataFrame:
     """Split each country's export growth into price, volume, new commodities and dropped commodities."""
@@ -36,7 +38,7 @@ def growth_sources(trade: DataFrame, start_year: int, end_year: int) -> DataFram
     return per_commodity.groupBy("country_name").agg(*totals)
 
 
-def trends(trade: DataFrame, fewest_years: int) -> DataFrame:
+def trends(trade: DataFrame, fewest_years: int = FEWEST_YEARS) -> DataFrame:
     """The least-squares growth rate of every export line with enough years, and its fitted value in the last."""
     log_usd, year = F.log("export_value_usd"), F.col("trade_year")
     slope = F.regr_slope(log_usd, year)

@@ -18,6 +18,9 @@ from tidebook.functions.columns import (
 from tidebook.operators.ordering import with_running_totals
 from tidebook.schema import EXPORT, IMPORT, REEXPORT
 
+LEADERS = 5
+CORE_SHARE = 0.8
+
 
 def _ranked_exporters(trade: DataFrame, *market: str) -> DataFrame:
     """Each named country's export value in each market, with its `share` of the market and its `place` there."""
@@ -30,7 +33,7 @@ def _ranked_exporters(trade: DataFrame, *market: str) -> DataFrame:
     )
 
 
-def leaders_by_decade(trade: DataFrame, count: int) -> DataFrame:
+def leaders_by_decade(trade: DataFrame, count: int = LEADERS) -> DataFrame:
     """The `count` largest exporters of each commodity in each decade, with their share among all exporters."""
     market = ["commodity_name", "decade"]
     leaders = _ranked_exporters(trade.withColumn("decade", decade()), *market).where(F.col("place") <= count)
@@ -90,7 +93,7 @@ def flow_gaps(trade: DataFrame) -> DataFrame:
     )
 
 
-def pareto(trade: DataFrame, core_share: float) -> DataFrame:
+def pareto(trade: DataFrame, core_share: float = CORE_SHARE) -> DataFrame:
     """All commodities by falling export value, marking the first ones that together make up `core_share` of it."""
     running = with_running_totals(
         export_values(trade, "commodity_fao_code"),

@@ -13,11 +13,13 @@ from tidebook.analytics.exports import LINE_KEY, export_prices
 from tidebook.operators.country_matrix import Tiling, country_pairs
 from tidebook.sources.folders import materialize
 
+ITERATIONS = 20
+
 _EXPORTER = ["trade_year", "country_un_code"]
 _LEVELS = "trade_year bigint, country_un_code string, export_value_usd double, price_level double"
 
 
-def price_levels(trade: DataFrame, iterations: int, tiling: Tiling | None = None) -> DataFrame:
+def price_levels(trade: DataFrame, iterations: int = ITERATIONS, tiling: Tiling | None = None) -> DataFrame:
     """Each country's `export_value_usd` and `price_level` per year."""
     cells = materialize(export_prices(trade, "trade_year", *LINE_KEY).drop("price"))
     tiling = tiling or Tiling.fitting(cells, "trade_year")

@@ -10,6 +10,9 @@ from tidebook.operators.skew import join_summary
 from tidebook.schema import SERIES_KEY, TRADE_KEY
 from tidebook.sources.folders import materialize
 
+OUTLIER_FACTOR = 10.0
+FEWEST_PEERS = 5
+
 # A volatility below this is the noise of floating-point arithmetic on a constant step.
 _NO_VOLATILITY = 1e-9
 # A quantile's rank is off by at most one row in this many.
@@ -77,7 +80,7 @@ def quantiles(rows: DataFrame) -> DataFrame:
     )
 
 
-def outliers(rows: DataFrame, factor: float, fewest_peers: int) -> DataFrame:
+def outliers(rows: DataFrame, factor: float = OUTLIER_FACTOR, fewest_peers: int = FEWEST_PEERS) -> DataFrame:
     """Figures whose unit price is over `factor` times above or below the exact median of their commodity and year."""
     peers = ["commodity_fao_code", "trade_year"]
     priced = materialize(rows.where(present(*peers, "quantity_tonnes")).select(*TRADE_KEY, _UNIT_PRICE))

@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tidebook.analytics import growth, markets, prices, structure
-from tidebook.analytics.price_levels import price_levels
+from tidebook.analytics.price_levels import ITERATIONS, price_levels
 from tidebook.models.queries import exports, trade, trusted_rows, world_prices
 from tidebook.sources import layouts
 from tidebook.sources.csv_files import loadable_rows
 from tidebook.sources.snapshot import Snapshot
 
 
-def market_leaders_by_decade(spark: SparkSession, folder: str, count: int = 5) -> DataFrame:
+def market_leaders_by_decade(spark: SparkSession, folder: str, count: int = markets.LEADERS) -> DataFrame:
     """List the largest exporting countries of each commodity in each decade."""
     return markets.leaders_by_decade(exports(spark, folder, "country_name", "commodity_name"), count)
 
@@ -35,7 +35,7 @@ def market_concentration(spark: SparkSession, folder: str) -> DataFrame:
     return markets.concentration(exports(spark, folder, "country_name", "commodity_name"))
 
 
-def commodity_pareto(spark: SparkSession, folder: str, core_share: float = 0.8) -> DataFrame:
+def commodity_pareto(spark: SparkSession, folder: str, core_share: float = markets.CORE_SHARE) -> DataFrame:
     """Order all commodities by export value and mark the few that make up most of it."""
     return markets.pareto(exports(spark, folder), core_share)
 
@@ -67,7 +67,7 @@ def export_growth_sources(spark: SparkSession, folder: str, start_year: int = 20
     return growth.growth_sources(exports(spark, folder, "country_name"), start_year, end_year)
 
 
-def export_trends(spark: SparkSession, folder: str, fewest_years: int = 5) -> DataFrame:
+def export_trends(spark: SparkSession, folder: str, fewest_years: int = growth.FEWEST_YEARS) -> DataFrame:
     """Fit a long-run growth rate to the exports of every country and commodity."""
     return growth.trends(exports(spark, folder), fewest_years)
 
@@ -97,7 +97,7 @@ def chained_price_index(spark: SparkSession, folder: str) -> DataFrame:
     return prices.chained_index(exports(spark, folder, "isscaap_group"))
 
 
-def country_price_levels(spark: SparkSession, folder: str, iterations: int = 20) -> DataFrame:
+def country_price_levels(spark: SparkSession, folder: str, iterations: int = ITERATIONS) -> DataFrame:
     """Separate how dear a country's exports are from what it happens to sell."""
     return price_levels(exports(spark, folder), iterations)
 
@@ -107,7 +107,9 @@ def approx_price_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return prices.quantiles(trusted_rows(spark, folder))
 
 
-def unit_price_outliers(spark: SparkSession, folder: str, factor: float = 10.0, fewest_peers: int = 5) -> DataFrame:
+def unit_price_outliers(
+    spark: SparkSession, folder: str, factor: float = prices.OUTLIER_FACTOR, fewest_peers: int = prices.FEWEST_PEERS
+) -> DataFrame:
     """Find figures whose unit price is implausible for their commodity and year, usually through a slip in units."""
     return prices.outliers(trusted_rows(spark, folder), factor, fewest_peers)
 

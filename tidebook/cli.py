@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 
 from tidebook.plans import backfill, build, load, refresh
 from tidebook.plans.inventory import inventory
+from tidebook.plans.reports import REPORTS, store_reports
 from tidebook.quality.dictionary import data_dictionary
 from tidebook.quality.rules import QualityReport, run_tests
 from tidebook.revisions.merge import update_marts
@@ -69,6 +70,7 @@ def _parser() -> argparse.ArgumentParser:
     add("build", _build, strict)
     add("test", _test)
     add("docs", _docs)
+    add("report", _report).add_argument("names", nargs="+", choices=REPORTS, metavar="name", help=", ".join(REPORTS))
     add("backfill", _backfill, release).add_argument(
         "--years", type=int, nargs=2, required=True, metavar=("FIRST", "LAST"), help="both included"
     )
@@ -114,6 +116,13 @@ def _docs(warehouse: Warehouse, _: argparse.Namespace) -> bool:
     return _show(data_dictionary(warehouse.marts()))
 
 
+def _report(warehouse: Warehouse, options: argparse.Namespace) -> bool:
+    """Store quality reports, dashboard tables or analyses beside the marts."""
+    for table in store_reports(warehouse, options.names):
+        print(f"{table.name}: {table.read().count()} rows")
+    return True
+
+
 def _backfill(warehouse: Warehouse, options: argparse.Namespace) -> bool:
     """Reload some years of the value history from a release."""
     history = backfill.backfill(warehouse, options.release, *options.years)
@@ -128,7 +137,7 @@ def _revise(warehouse: Warehouse, options: argparse.Namespace) -> bool:
 
 
 def _sql(warehouse: Warehouse, options: argparse.Namespace) -> bool:
-    """Run one read-only query on the marts."""
+    """Run one read-only query on the marts and the stored reports."""
     return _show_answer(_desk(warehouse).run(options.statement, options.limit))
 
 
@@ -152,7 +161,8 @@ def _stream(warehouse: Warehouse, options: argparse.Namespace) -> bool:
 
 
 def _desk(warehouse: Warehouse) -> SqlDesk:
-    return SqlDesk(*map(warehouse.mart, MARTS), warehouse.raw("ref_country"))
+    reports = [table for table in map(warehouse.mart, REPORTS) if table.attach()]
+    return SqlDesk(*map(warehouse.mart, MARTS), *reports, warehouse.raw("ref_country"))
 
 
 def _show(report: DataFrame) -> bool:

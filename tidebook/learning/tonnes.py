@@ -32,20 +32,18 @@ def is_training_row(last_year: int) -> Column:
 
 def fit(figures: DataFrame, last_year: int) -> DataFrame:
     """Learn the model, as rows of `term`, codes and `effect`, from the training rows among the figures."""
-    log_price, time = F.log("value_usd") - F.log("quantity_tonnes"), _years_since(last_year)
+    log_price, residual, time = F.col("log_price"), F.col("residual"), _years_since(last_year)
     training = figures.where(is_training_row(last_year))
-    drift = or_zero(F.regr_slope(log_price, time))
-    world = training.agg(
-        or_zero(F.avg(log_price) - drift * F.avg(time)).alias("level"),
-        drift.alias("drift"),
-        or_zero(F.percentile_approx(log_price, 0.5)).alias("median"),
-        F.lit(float(last_year)).alias("last_year"),
-    ).first()
-
-    residual = F.col("residual")
-    detrended = training.withColumn("residual", log_price - world.level - world.drift * time)
-    long_run = materialize(detrended.groupBy(_EFFECT_KEYS["commodity"]).agg(_shrunk(residual).alias("long_run")))
-    left = detrended.join(long_run, _EFFECT_KEYS["commodity"]).withColumn("residual", residual - F.col("long_run"))
+    training = training.withColumn("log_price", F.log("value_usd") - F.log("quantity_tonnes"))
+
+    # Each commodity and year counts once towards the drift, so that a much-repeated key cannot tilt it.
+    markets = materialize(training.groupBy("commodity_fao_code", "trade_year").agg(F.avg(log_price).alias("log_price")))
+    slope = or_zero(F.regr_slope(log_price, time))
+    level, drift = markets.agg(or_zero(F.avg(log_price) - slope * F.avg(time)), slope).first()
+    detrended = log_price - level - drift * time
+
+    long_run = materialize(markets.groupBy(_EFFECT_KEYS["commodity"]).agg(_shrunk(detrended).alias("long_run")))
+    left = training.join(long_run, _EFFECT_KEYS["commodity"]).withColumn("residual", detrended - F.col("long_run"))
     reporters = materialize(
         left.groupBy(_EFFECT_KEYS["reporter"]).agg(_shrunk(clipped(residual, _LARGEST_RESIDUAL)).alias("effect"))
     )
@@ -55,9 +53,11 @@ def fit(figures: DataFrame, last_year: int) -> DataFrame:
         .groupBy(_EFFECT_KEYS["commodity"])
         .agg((F.max("long_run") + lately).alias("effect"))
     )
+    world = {"level": level, "drift": drift, "last_year": float(last_year)}
     return stack(
         [
-            report_frame(figures.sparkSession, world.asDict().items(), "term string, effect double"),
+            report_frame(figures.sparkSession, world.items(), "term string, effect double"),
+            training.agg(F.lit("median").alias("term"), or_zero(F.percentile_approx(log_price, 0.5)).alias("effect")),
             reporters.withColumn("term", F.lit("reporter")),
             commodities.withColumn("term", F.lit("commodity")),
         ]

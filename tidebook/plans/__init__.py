@@ -1 +1 @@
-"""The batch jobs: load a release, build the models, run both as the weekly refresh, or reload some years."""
+"""The batch jobs: the load, the model run, the weekly refresh that does both, the backfill and the report run."""

@@ -54,7 +54,8 @@ def applied_limit(row_limit: int | None) -> int:
 class SqlDesk:
     """Offers stored tables under their bare names in a session of its own, apart from the caller's views.
 
-    Spark's parser and analyzer judge each statement, so comments and string literals cannot fool the checks.
+    Spark's parser and analyzer examine each statement, so comments and string literals cannot fool the checks.
+    A desk reads the files that its tables had when it was made; make a new one after a job has changed them.
     """
 
     def __init__(self, *tables: Table):

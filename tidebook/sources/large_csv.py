@@ -18,7 +18,7 @@ def records_and_headers(scan: DataFrame) -> tuple[DataFrame, DataFrame]:
     """From a scan of text lines: `file`, `record` and `is_header` of every record, and each `file`'s `header`.
 
     A first pass finds the headers and tells whether any line ends inside quotes. If none does, each line is a
-    record and goes on without a shuffle. A file whose whole first block is blank counts as having no header.
+    record and goes on without a shuffle. A file whose whole first block is blank gets a null header.
     """
     block = F.col("_metadata.file_block_start")
     lines = scan.select(
@@ -34,7 +34,8 @@ def records_and_headers(scan: DataFrame) -> tuple[DataFrame, DataFrame]:
             headers = _headers(lines)
     headers = headers.select("file", "header")
     records = lines.where(_is_filled()).select(*_BLOCK, _without_line_end().alias("record"))
-    return _with_header_marked(records.join(headers, "file")), headers
+    missing_headers = headers.where(F.isnull("header")).withColumn("is_header", F.lit(True))
+    return _with_header_marked(records.join(headers, "file")).union(missing_headers), headers
 
 
 def _is_filled() -> Column:

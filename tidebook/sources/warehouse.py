@@ -50,7 +50,8 @@ class Warehouse:
 
         @atexit.register
         def drop_databases() -> None:
-            if SparkSession.getActiveSession() is not None:
+            active = SparkSession.getActiveSession()
+            if active is not None and active.sparkContext is spark.sparkContext:
                 for database in databases:
                     spark.sql(f"DROP DATABASE IF EXISTS {database} CASCADE")
 
