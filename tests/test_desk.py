@@ -100,6 +100,12 @@ def test_anything_else_gets_a_message_and_changes_nothing(desk, stored, snapshot
     assert len(desk.run("SELECT trade_year FROM mart_trade_combined").rows) == len(FIGURES)
 
 
+def test_a_runaway_statement_is_cancelled_and_the_next_one_is_answered(stored):
+    timed = SqlDesk(stored.mart("mart_trade_combined"), seconds_per_statement=5)
+    assert "cancelled" in timed.run("SELECT max(xxhash64(id)) FROM range(1000000000000)").message
+    assert timed.run("SELECT 1").answered
+
+
 def test_the_cap_has_a_default_and_a_ceiling():
     assert [applied_limit(asked) for asked in (None, -1, 0, 1, 500, 501)] == [100, 100, 100, 1, 500, 500]
 

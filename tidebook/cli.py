@@ -61,9 +61,10 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(run=run)
         return command
 
-    release, strict = argparse.ArgumentParser(add_help=False), argparse.ArgumentParser(add_help=False)
+    release, strict, timed = (argparse.ArgumentParser(add_help=False) for _ in range(3))
     release.add_argument("release", help="the folder with the release's CSV files")
     strict.add_argument("--strict", action="store_true", help="stop on an unreadable number")
+    timed.add_argument("--timeout", type=float, metavar="SECONDS", help="give up on a statement that runs longer")
 
     add("refresh", _refresh, release, strict).add_argument("--run-id", help="give the same id to resume a stopped run")
     add("load", _load, release)
@@ -75,9 +76,9 @@ def _parser() -> argparse.ArgumentParser:
         "--years", type=int, nargs=2, required=True, metavar=("FIRST", "LAST"), help="both included"
     )
     add("revise", _revise).add_argument("revisions", help="a Parquet table of all revisions since the last load")
-    add("ask", _ask).add_argument("question")
+    add("ask", _ask, timed).add_argument("question")
 
-    sql = add("sql", _sql)
+    sql = add("sql", _sql, timed)
     sql.add_argument("statement")
     sql.add_argument("--limit", type=int, help=f"the rows to show, {MOST_ROWS} at most")
 
@@ -138,13 +139,13 @@ def _revise(warehouse: Warehouse, options: argparse.Namespace) -> bool:
 
 def _sql(warehouse: Warehouse, options: argparse.Namespace) -> bool:
     """Run one read-only query on the marts and the stored reports."""
-    return _show_answer(_desk(warehouse).run(options.statement, options.limit))
+    return _show_answer(_desk(warehouse, options).run(options.statement, options.limit))
 
 
 def _ask(warehouse: Warehouse, options: argparse.Namespace) -> bool:
     """Answer a question in plain language."""
     raw = warehouse.raw_tables()
-    sql_text, answer = ask(_desk(warehouse), options.question, KeywordTranslator(raw.country, raw.commodity))
+    sql_text, answer = ask(_desk(warehouse, options), options.question, KeywordTranslator(raw.country, raw.commodity))
     if sql_text:
         print(sql_text)
     return _show_answer(answer)
@@ -160,9 +161,10 @@ def _stream(warehouse: Warehouse, options: argparse.Namespace) -> bool:
     return True
 
 
-def _desk(warehouse: Warehouse) -> SqlDesk:
+def _desk(warehouse: Warehouse, options: argparse.Namespace) -> SqlDesk:
     reports = [table for table in map(warehouse.mart, REPORTS) if table.attach()]
-    return SqlDesk(*map(warehouse.mart, MARTS), *reports, warehouse.raw("ref_country"))
+    offered = [*map(warehouse.mart, MARTS), *reports, warehouse.raw("ref_country")]
+    return SqlDesk(*offered, seconds_per_statement=options.timeout)
 
 
 def _show(report: DataFrame) -> bool:

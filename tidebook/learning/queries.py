@@ -9,7 +9,7 @@ from tidebook.analytics.exports import LINE_KEY, export_values
 from tidebook.functions.columns import present
 from tidebook.learning import forecast, opportunities, segments, species, tonnes
 from tidebook.models.queries import exports, trusted_rows
-from tidebook.revisions.rules import trusted_exports
+from tidebook.models.staging import trusted_exports
 from tidebook.schema import TRADE_KEY
 from tidebook.sources.folders import materialize
 from tidebook.sources.snapshot import Snapshot

@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidebook.functions.columns import is_export, is_trusted
 from tidebook.schema import ESTIMATED, NOT_SIGNIFICANT, OFFICIAL, RAW_FIGURES, SERIES_KEY
 
 YEAR = "try_cast(period AS BIGINT)"
@@ -94,6 +95,11 @@ QUANTITIES = StagingModel(
 MODELS = (VALUES, QUANTITIES)
 
 
+def trusted_exports(raw: DataFrame, *carried: str) -> DataFrame:
+    """Stage raw values or revisions of them, and keep the official and estimated exports."""
+    return VALUES.rows(raw, *carried).where(is_export() & is_trusted())
+
+
 def with_numbers(raw: DataFrame) -> DataFrame:
     """Add `amount`, the value if it is a decimal number, and `is_year`. `OUTCOME` and the models refer to them."""
     return raw.selectExpr("*", _NUMBERS)

@@ -11,7 +11,7 @@ from tidebook.functions.dates import utc_date
 from tidebook.models import staging
 from tidebook.operators.ordering import with_running_totals
 from tidebook.operators.skew import HOT_GROUP_ROWS, join_summary, split_hot_groups
-from tidebook.revisions.rules import FIGURE_KEY, PRECEDENCE, is_set, trusted_exports, usable, winners
+from tidebook.revisions.rules import FIGURE_KEY, PRECEDENCE, is_set, usable, winners
 from tidebook.schema import RAW_KEY
 
 _VERSION_COLUMNS = ["revision_id", *FIGURE_KEY, "change_kind", "status", "value"]
@@ -59,7 +59,7 @@ def exports_known_on(raw_values: DataFrame, revisions: DataFrame, days: Collecti
     corrections = usable(revisions, staging.VALUES).where(is_export()).withColumn("arrived_on", utc_date("received_at"))
     first_arrivals = corrections.groupBy(RAW_KEY).agg(F.min("arrived_on").alias("arrived_on"))
     still_loaded = (
-        join_summary(trusted_exports(raw_values, "period"), first_arrivals, RAW_KEY, "left")
+        join_summary(staging.trusted_exports(raw_values, "period"), first_arrivals, RAW_KEY, "left")
         .groupBy("trade_year", "arrived_on")
         .agg(*totals)
         .withColumn("known_on", each_day)
@@ -67,7 +67,7 @@ def exports_known_on(raw_values: DataFrame, revisions: DataFrame, days: Collecti
         .drop("arrived_on")
     )
     in_force = winners(corrections.withColumn("known_on", each_day).where(has_arrived), "known_on").where(is_set())
-    corrected = trusted_exports(in_force, "known_on").groupBy("known_on", "trade_year").agg(*totals)
+    corrected = staging.trusted_exports(in_force, "known_on").groupBy("known_on", "trade_year").agg(*totals)
     return (
         corrected.unionByName(still_loaded)
         .groupBy("known_on", "trade_year")

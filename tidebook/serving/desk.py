@@ -9,6 +9,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Row
 from pyspark.sql.types import StructType
 
+from tidebook.session import time_limit
 from tidebook.sources.tables import Table
 
 DEFAULT_ROWS = 100
@@ -58,8 +59,9 @@ class SqlDesk:
     A desk reads the files that its tables had when it was made; make a new one after a job has changed them.
     """
 
-    def __init__(self, *tables: Table):
+    def __init__(self, *tables: Table, seconds_per_statement: float | None = None):
         spark = tables[0].spark
+        self._seconds = seconds_per_statement
         self._session = spark.newSession()
         inherited = {key: value for key, value in spark.conf.getAll.items() if spark.conf.isModifiable(key)}
         for key, value in {**inherited, **_SESSION_SETTINGS}.items():
@@ -73,7 +75,8 @@ class SqlDesk:
         limit = applied_limit(row_limit)
         try:
             query = self._checked_query(sql_text or "")
-            return Answer(limit, query.schema, query.limit(limit).collect())
+            with time_limit(self._session, self._seconds):
+                return Answer(limit, query.schema, query.limit(limit).collect())
         except (ValueError, OverflowError, PySparkException, Py4JJavaError) as error:
             reason = error.java_exception.toString() if isinstance(error, Py4JJavaError) else str(error)
             return Answer(limit, message=reason.strip().partition("\n")[0])

@@ -1,5 +1,7 @@
 """Session set-up and small helpers for running several Spark jobs from one process."""
 
+import threading
+import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -72,6 +74,27 @@ def run_concurrently(spark: SparkSession, job: Callable[[Item], Result], items:
         return [result.result() for result in pending]
 
 
+@contextmanager
+def time_limit(spark: SparkSession, seconds: float | None) -> Iterator[None]:
+    """Cancel the Spark jobs that this thread runs in the block once `seconds` have passed; None sets no limit."""
+    context, tag, finished = spark.sparkContext, f"time-limit-{uuid.uuid4().hex}", threading.Event()
+
+    def watch() -> None:
+        wait = seconds
+        # A query is several jobs in a row, and the limit may pass between two of them.
+        while not finished.wait(wait):
+            context.cancelJobsWithTag(tag)
+            wait = 1
+
+    context.addJobTag(tag)
+    threading.Thread(target=watch, daemon=True).start()
+    try:
+        yield
+    finally:
+        finished.set()
+        context.removeJobTag(tag)
+
+
 def report_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """Turn a job's few report lines into a DataFrame that needs no Python worker to be read."""
     struct = StructType.fromDDL(schema)

@@ -64,7 +64,7 @@ class ExportTotals(LoadedValuesJob):
 
     def _loaded(self) -> DataFrame:
         """The loaded exports as of the first start. They are stored then, so that all totals rest on one load."""
-        exports = rules.trusted_exports(self.raw_values, "period").select(*RAW_KEY, "trade_year", "value_usd")
+        exports = staging.trusted_exports(self.raw_values, "period").select(*RAW_KEY, "trade_year", "value_usd")
         folder = f"{self.folder}/loaded"
         if not finished_writes(self.spark, folder):
             # In year order, Parquet's statistics let a batch skip the years that it does not touch.
@@ -83,8 +83,9 @@ class ExportTotals(LoadedValuesJob):
         in_force = join_summary(dated(latest.read()), touched, _GROUP, "left_semi")
         before = join_summary(loaded.where(in_touched_year), touched, _GROUP, "left_semi")
         unrevised = join_summary(before, in_force.select(RAW_KEY), RAW_KEY, "left_anti")
+        revised = staging.trusted_exports(in_force.where(rules.is_set()))
         # The touched groups are stacked on too, so that one that lost its last row is stored with a count of 0.
-        self._store_totals(stack([unrevised, rules.trusted_exports(in_force.where(rules.is_set())), touched]), batch_id)
+        self._store_totals(stack([unrevised, revised, touched]), batch_id)
 
     def _store_totals(self, exports: DataFrame, batch_id: int) -> None:
         totals = exports.groupBy(_GROUP).agg(
