@@ -12,6 +12,8 @@ from tidebook.functions.csv_text import ends_in_quotes
 from tidebook.sources.folders import materialize
 
 _BLOCK = ["file", "block"]
+# Blocks are few and large. With this many times the usual shuffle partitions, two of them seldom share a task.
+_SPREAD = 8
 
 
 def records_and_headers(scan: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -96,6 +98,7 @@ def _with_quote_state(lines: DataFrame) -> DataFrame:
     )
     reset = F.when(F.col("from_outside") == F.col("from_inside"), 0)
     steps = outcomes.select(*lines.columns, reset.alias("reset"), F.col("from_outside").alias("flips"))
+    steps = steps.repartition(_SPREAD * int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions")), *_BLOCK)
     before = F.lag(effect).over(Window.partitionBy(*_BLOCK).orderBy("place"))
     in_block = materialize(_accumulate(steps, _so_far(_BLOCK, "place")).withColumn("before", before))
 
