@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidebook.operators.skew import join_summary
-from tidebook.sources.folders import materialize
+from tidebook.sources.folders import Passes
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -18,9 +18,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Roots themselves, and nodes that are linked to nothing else, get no row.
     """
     links = edges.select(F.greatest(*edges.columns).alias("node"), F.least(*edges.columns).alias("root"))
-    links = materialize(links.where(F.col("node") != F.col("root")).distinct())
+    passes = Passes()
+    links = passes.store(links.where(F.col("node") != F.col("root")).distinct())
     while not _are_stars(links):
-        links = materialize(_small_star(_large_star(links)))
+        links = passes.store(_small_star(_large_star(links)))
     return links
 
 

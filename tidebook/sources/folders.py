@@ -2,13 +2,16 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
-from tidebook.session import default_settings
+from tidebook.session import JOB_SETTINGS, default_settings
+
+# Nothing reads the shuffles behind a stored result again. Left alone, they stay until the next garbage collection.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -92,8 +95,34 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage in a way that survives lost executors, computes the rows once however often they are
     read, and tells the optimizer their true size.
     """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, "rows")
-    with default_settings(spark):
+    return _store(rows, scratch_folder(rows.sparkSession, "rows"))
+
+
+@contextmanager
+def workspace() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A `materialize` for intermediate results, which are removed at the end of the block."""
+    with ExitStack() as made:
+        yield lambda rows: _store(rows, made.enter_context(temporary_folder(rows.sparkSession, "rows")))
+
+
+class Passes:
+    """A `materialize` for loops: once a pass is stored, the one before it is removed."""
+
+    def __init__(self) -> None:
+        self._latest: str | None = None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Store the next pass, which may be computed from the last."""
+        folder = scratch_folder(rows.sparkSession, "pass")
+        stored = _store(rows, folder)
+        if self._latest:
+            files, location = _locate(rows.sparkSession, self._latest)
+            files.delete(location, True)
+        self._latest = folder
+        return stored
+
+
+def _store(rows: DataFrame, folder: str) -> DataFrame:
+    with default_settings(rows.sparkSession, JOB_SETTINGS | _FREE_SHUFFLES):
         rows.write.mode("append").parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
