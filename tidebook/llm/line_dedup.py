@@ -44,7 +44,7 @@ def dedup_lines(docs: DataFrame, least: RunSize = RunSize()) -> DataFrame:
 
     Adds `n_lines` (before the deletion), `n_removed_lines` and `removed_runs` (`first_line` and `last_line`, from 1).
     Lines end at LF and compare without the white space around them. Blank lines neither count nor break a run, and
-    go with the run that they lie in. The first occurrence of every line stays.
+    go with the line before them. The first occurrence of every line stays.
 
     Earlier means in a smaller `doc_id`, or higher up in the same text. Null ids come last, and different texts with
     the same id in the order of their hashes. Rows equal in id and text are one document, and each gets its result.
@@ -78,10 +78,10 @@ def fingerprints(text: bytes, least: RunSize) -> list[tuple]:
     for start, end in sorted({*_shortest_runs(words, least), *backwards}):
         chosen_by[min(range(start, end), key=hashes.__getitem__)].append((start, end))
 
-    chosen = []
+    chosen, numbers = [], [*(number for number, _ in lines), text.count(b"\n") + 2]
     for minimum, windows in chosen_by.items():
         first, last = windows[0][0], windows[-1][1]
-        places = [(start - first, end - start, lines[start][0], lines[end - 1][0]) for start, end in windows]
+        places = [(start - first, end - start, numbers[start], numbers[end] - 1) for start, end in windows]
         chosen.append((int.from_bytes(hashes[minimum][8:], signed=True), b"".join(hashes[first:last]), places))
     return chosen
 
