@@ -158,7 +158,8 @@ class Densities:
     def _goes_with(self, core: Element, scope: Element, part: Element) -> bool:
         """Whether a dense part may continue the core: in a declared main part, or if it is marked up as the core is."""
         alike = part.tag == core.tag and part.attributes.get("class") == core.attributes.get("class")
-        return (alike or scope.index > 0) and 2 * self.link_chars[part.index] < self.chars[part.index]
+        is_prose = self._prose(part) > max(self.link_chars[part.index], self._prose(core) / 10)
+        return is_prose and (alike or scope.index > 0)
 
     def _is_link_list(self, element: Element, threshold: float) -> bool:
         i = element.index
