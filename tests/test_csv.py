@@ -14,7 +14,7 @@ from tests.made_up import HEADER, frame, write_files
 from tests.settings import scoped_settings
 from tidebook import schema
 from tidebook.functions.csv_text import NULL_TOKENS
-from tidebook.sources import archive, csv_files, layouts
+from tidebook.sources import archive, csv_files, folders, layouts
 
 
 def loaded(spark, text, layout=layouts.COMMODITIES):
@@ -34,6 +34,8 @@ def loaded(spark, text, layout=layouts.COMMODITIES):
         ('"","NA",""""', [(None, None, '"')]),
         ('""\n" "', [(None, None, None), (" ", None, None)]),
         ('5" fillet,2,3\n4,5,6', [('5" fillet', "2", "3"), ("4", "5", "6")]),
+        ('1,"open,3\n4,5,6\n7,"8,9"', [("1", '"open', "3"), ("4", "5", "6"), ("7", "8,9", None)]),
+        ("1,2,3\r4,5,6", [("1", "2", "3"), ("4", "5", "6")]),
         ("a,b,c\n#1,\\N,\u2028é", [("a", "b", "c"), ("#1", "\\N", "\u2028é")]),
     ],
 )
@@ -108,6 +110,43 @@ def test_random_files_read_as_pandas_reads_them(spark, tmp_path, whole_file_byte
     assert sorted(file for file, is_header, _ in found if is_header) == sorted(texts)
 
 
+def test_the_same_bytes_give_the_same_records_whole_and_in_blocks(spark, tmp_path):
+    chance, good = random.Random(7), "1,2,3\n" * 100
+    pieces = ['"', '"', '""', ",", ",", ',"', '",', "x", " ", "\n", "\n", "\r\n", "\r"]
+    texts = {
+        "never closed.csv": f'a,b,c\n1,"2,3\n{good}',
+        "closed wrongly.csv": f'a,b,c\n1,"2,3\n{good}4,"five\nlines",6\n{good}',
+        "cr.csv": f"a,b,c\n{good}".replace("\n", "\r"),
+        "cr in quotes.csv": f'a,b,c\n{good}1,"two\nlines",3\n'.replace("\n", "\r"),
+        "blank start.csv": " \n" * 400 + f"a,b,c\n{good}a,b,c",
+        **{f"noise {number}.csv": "a,b,c\n" + "".join(chance.choices(pieces, k=400)) for number in range(12)},
+    }
+    archived = csv_files.parse_files(frame(spark, "file string, content string", texts.items()), layouts.COMMODITIES)
+    folder = write_files(tmp_path, texts)
+    with scoped_settings(spark, {"spark.sql.files.maxPartitionBytes": "101", "spark.sql.files.maxPartitionNum": "6"}):
+        whole, in_blocks = (csv_files.read_records(spark, folder, layouts.COMMODITIES, size) for size in (10**6, 1))
+        assert bag(in_blocks) == bag(whole) == bag(archived)
+    loaded_rows = bag(whole.where(csv_files.is_loadable()).select("file"))
+    assert [loaded_rows[name,] for name in list(texts)[:5]] == [101, 202, 100, 101, 101]
+
+
+def test_an_unclosed_quote_in_a_file_of_real_size_spoils_one_line(spark, tmp_path):
+    line = f"1,{'x' * 200},3\n"
+    text = "a,b,c\n" + line * 10 + '1,"2,3\n' + line * 170_000
+    assert len(text) > csv_files.WHOLE_FILE_BYTES
+    records = csv_files.read_records(spark, write_files(tmp_path, {"big.csv": text}), layouts.COMMODITIES)
+    names = csv_files.loadable_rows(records).groupBy("commodity_name_en").count()
+    assert dict(names.collect()) == {"x" * 200: 170_010, '"2': 1}
+
+
+def test_rows_that_spark_writes_as_csv_come_back_but_for_null_tokens(spark, tmp_path):
+    rows = [(" 1 ", 'say "hi",\r\nbye', None), ("NA", "é", "\\")]
+    writer = frame(spark, "a string, b string, c string", rows).write.options(header=True, escape='"')
+    writer.options(ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(str(tmp_path / "out"))
+    records = csv_files.read_records(spark, str(tmp_path / "out"), layouts.COMMODITIES)
+    assert bag(csv_files.loadable_rows(records)) == {rows[0]: 1, (None, "é", "\\"): 1}
+
+
 def test_a_large_file_is_shared_among_tasks(spark, tmp_path):
     folder = write_files(tmp_path, {"big.csv": "\n\nname,code,Group\n" + '"n,1",c,g\n' * 1000})
     with scoped_settings(spark, {"spark.sql.files.maxPartitionBytes": "3000"}):
@@ -139,9 +178,9 @@ def test_a_large_blank_file_is_reported_as_refused(spark, tmp_path):
 
 def test_files_that_are_not_named_are_not_opened(spark, tmp_path):
     # The last file only claims to be compressed, so opening it would fail.
-    texts = {"it's.csv": "a,b,c\n1,2,3", "large.csv": "a,b,c" + "\n4,5,6" * 9, "broken.gz": "a,b,c"}
-    folder, named = write_files(tmp_path, texts), list(texts)[:2]
-    records = csv_files.read_records(spark, folder, layouts.COMMODITIES, whole_file_bytes=20, only=named)
+    texts = {"it's [1]{*}.csv": "a,b,c\n1,2,3", "large 100%?.csv": "a,b,c" + "\n4,5,6" * 9, "broken.gz": "a,b,c"}
+    named = [folders.without_wildcards(f"{write_files(tmp_path, texts)}/{name}") for name in list(texts)[:2]]
+    records = csv_files.read_records(spark, named, layouts.COMMODITIES, whole_file_bytes=20)
     assert bag(csv_files.loadable_rows(records)) == {("1", "2", "3"): 1, ("4", "5", "6"): 9}
 
 

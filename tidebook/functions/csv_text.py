@@ -3,6 +3,9 @@
 Spark's CSV reader applies one header to all files and cannot tell an empty field from a missing one. A release
 has a header per file, and a record with one empty field too many is malformed, so the load cuts the text with
 regular expressions instead. All their repeats are possessive: matching needs no stack, however long a field is.
+
+A record ends at LF, CRLF or a lone CR. A field is quoted only if its closing quote is followed by a comma or by the
+end of a line. Any other quote is an ordinary character, so one that never closes spoils no line but its own.
 """
 
 from pyspark.sql import Column
@@ -35,15 +38,16 @@ NULL_TOKENS = (
 
 _IN_QUOTES = r'(?:[^"]++|"")*+'
 _UNQUOTED = r"[^,\r\n]*+"
-_FIELD = rf'(?:"{_IN_QUOTES}")?+{_UNQUOTED}'
+_CLOSING = rf'{_IN_QUOTES}"(?![^,\r\n])'
+_FIELD = rf'(?>"{_CLOSING}|{_UNQUOTED})'
 
 _LINE_START = r"(?:\A\uFEFF?+|[\r\n])"
 _NOT_BLANK = r"(?![ \t]*+(?:[\r\n]|\z))"
 _LINE_WITHOUT_QUOTES = r'[^"\r\n]*+(?!")'
 _RECORD = rf"{_LINE_START}{_NOT_BLANK}({_LINE_WITHOUT_QUOTES}|{_FIELD}(?:,{_FIELD})*+)"
 
-_CLOSED_FIELD = rf'(?:"{_IN_QUOTES}"|(?!")){_UNQUOTED}'
-_ENDS_IN_QUOTES = rf'\A(?:{_CLOSED_FIELD},)*+"{_IN_QUOTES}\z'
+_STILL_OPEN = rf'"{_IN_QUOTES}\z'
+_ENDS_IN_QUOTES = rf"\A(?:(?!{_STILL_OPEN}){_FIELD},)*+{_STILL_OPEN}"
 
 
 def records(text: Column) -> Column:
@@ -77,3 +81,8 @@ def null_if_missing(column: str) -> Column:
 def ends_in_quotes(line: Column, starts_in_quotes: bool = False) -> Column:
     """True if a quoted field is still open at the end of the line."""
     return (F.concat(F.lit('"'), line) if starts_in_quotes else line).rlike(_ENDS_IN_QUOTES)
+
+
+def closes_quotes(line: Column) -> Column:
+    """For a line that starts inside quotes: whether they close, or turn out stray; null if they stay open."""
+    return F.when(~line.rlike(rf"\A{_IN_QUOTES}\z"), line.rlike(rf"\A{_CLOSING}"))

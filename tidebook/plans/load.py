@@ -46,6 +46,11 @@ def summary(spark: SparkSession, reports: Iterable[LoadReport]) -> DataFrame:
     )
 
 
+def succeeded(reports: Iterable[LoadReport]) -> bool:
+    """Whether every table got at least one file. Otherwise the load has emptied it."""
+    return all(report.files_loaded for report in reports)
+
+
 def extract_path(spark: SparkSession, release: str, extract: Extract) -> str:
     """Where one part of a release lies."""
     candidates = [f"{release}/{extract.name}", f"{release}/{extract.file_name}"]
@@ -80,16 +85,19 @@ def load_extract(warehouse: Warehouse, release: str, extract: Extract, label: st
     table.replace(csv_files.loadable_rows(records), label)
 
     counts = seen.get
+    empty_files = folders.empty_files(spark, path, filled=counts["files_loaded"] + len(counts["refused_files"]))
     report = LoadReport(
         table_name=table.name,
         files_loaded=counts["files_loaded"],
-        refused_files=tuple(sorted({*counts["refused_files"], *folders.empty_files(spark, path)})),
+        refused_files=tuple(sorted({*counts["refused_files"], *empty_files})),
         records_skipped=counts["records_skipped"],
         rows_before=rows_before,
         rows_loaded=table.read().count(),
     )
     for name in report.refused_files:
         log.warning("%s: refused %s, which has no usable header", table.name, name)
+    if not report.files_loaded:
+        log.error("%s: no file could be loaded, so the table is now empty", table.name)
     log.info("%s: %d rows stored, %d records skipped", table.name, report.rows_loaded, report.records_skipped)
     return report
 
@@ -97,9 +105,11 @@ def load_extract(warehouse: Warehouse, release: str, extract: Extract, label: st
 def load_release(warehouse: Warehouse, release: str, label: str = "") -> list[LoadReport]:
     """Load value, quantity, commodity and country. Nothing is replaced if one of them is missing.
 
-    Tables that an earlier attempt stored under the same `label` are kept and get no report.
+    Tables that an earlier attempt stored under the same `label` are kept and get no report. An empty one is loaded
+    again, so that a second attempt cannot hide a first one's failure.
     """
     for extract in EXTRACTS:
         extract_path(warehouse.spark, release, extract)
-    pending = [extract for extract in EXTRACTS if not warehouse.raw(extract.table).resume(label)]
+    tables = {extract: warehouse.raw(extract.table) for extract in EXTRACTS}
+    pending = [extract for extract, table in tables.items() if not table.resume(label) or table.read().isEmpty()]
     return run_concurrently(warehouse.spark, lambda extract: load_extract(warehouse, release, extract, label), pending)

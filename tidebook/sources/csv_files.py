@@ -12,41 +12,44 @@ and its report alike:
     row            a struct of the layout's raw columns
 """
 
-from collections.abc import Collection
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidebook.functions import csv_text
 from tidebook.functions.columns import computed_once
-from tidebook.functions.sql_text import literal
-from tidebook.sources import large_csv
+from tidebook.session import report_frame
+from tidebook.sources import folders, large_csv
 from tidebook.sources.layouts import Layout
 
 # Files up to this size are cut up by the task that reads them, without any shuffle. Larger ones are split.
+# The records are the same either way.
 WHOLE_FILE_BYTES = 32 * 1024 * 1024
 
 
 def read_records(
     spark: SparkSession,
-    path: str,
+    paths: str | list[str],
     layout: Layout,
     whole_file_bytes: int = WHOLE_FILE_BYTES,
-    only: Collection[str] = (),
+    store: large_csv.Store = folders.materialize,
 ) -> DataFrame:
-    """The records of one CSV file or of a folder's files. Files of zero bytes give no row.
+    """The records of some CSV files or of a folder's files. Files of zero bytes give no row.
 
-    `only` chooses some of the files, by their names as a scan's `_metadata.file_name` gives them. Spark applies
-    conditions on a file's name and size to the listing, so it never opens the others.
+    `store` keeps what has to be worked out about large files, for as long as the records are read.
     """
-    is_chosen = F.expr(f"_metadata.file_name IN ({', '.join(map(literal, only))})" if only else "true")
-    is_large = F.col("_metadata.file_size") > whole_file_bytes
-    whole = spark.read.text(path, wholetext=True).where(is_chosen & ~is_large)
-    records = parse_files(whole.select(_decoded("_metadata.file_name"), "value").toDF("file", "content"), layout)
-    lines = spark.read.text(path, lineSep="\n").where(is_chosen & is_large)
-    if lines.isEmpty():
-        return records
-    return records.unionByName(_parse_large_files(lines, layout))
+    whole = spark.read.text(paths, wholetext=True).where(F.col("_metadata.file_size") <= whole_file_bytes)
+    records = parse_files(whole.select(_name_in("_metadata.file_path"), "value").toDF("file", "content"), layout)
+    if large := folders.files_over(spark, paths, whole_file_bytes):
+        return records.unionByName(_parse_large_files(*large_csv.records_and_headers(spark, large, store), layout))
+    return records
+
+
+def refused_files(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
+    """Each `file` that has no usable header, and what is `missing` in it."""
+    headers = read_records(spark, path, layout).where("is_header AND NOT accepted").select("file", "record")
+    empty = report_frame(spark, [(name, None) for name in folders.empty_files(spark, path)], "file string, record string")
+    missing = F.array_join(layout.missing(_names_in(F.col("record"))), ", ")
+    return headers.union(empty).select("file", missing.alias("missing"))
 
 
 def parse_files(files: DataFrame, layout: Layout) -> DataFrame:
@@ -72,21 +75,24 @@ def loadable_rows(records: DataFrame) -> DataFrame:
     return records.where(is_loadable()).select(computed_once(F.col("row")).alias("row")).select("row.*")
 
 
-def _decoded(file_name: str) -> Column:
-    """A file's name as a folder listing shows it; a scan reports it percent-encoded."""
-    return F.url_decode(F.replace(F.col(file_name), F.lit("+"), F.lit("%2B")))
+def _name_in(path: str) -> Column:
+    """A file's name as a folder listing shows it; a scan reports its path percent-encoded."""
+    return F.url_decode(F.replace(F.substring_index(path, "/", -1), F.lit("+"), F.lit("%2B")))
+
+
+def _names_in(header_record: Column) -> Column:
+    return F.coalesce(F.transform(csv_text.fields(header_record), csv_text.unquote), F.array())
 
 
-def _parse_large_files(lines: DataFrame, layout: Layout) -> DataFrame:
-    records, headers = large_csv.records_and_headers(lines)
-    facts = _with_header_facts(headers, F.col("header"), layout).withColumn("decoded_name", _decoded("file"))
-    return _with_fields(records.join(facts, "file").withColumn("file", F.col("decoded_name")))
+def _parse_large_files(records: DataFrame, headers: DataFrame, layout: Layout) -> DataFrame:
+    facts = _with_header_facts(headers, F.col("header"), layout).withColumn("name", _name_in("file"))
+    return _with_fields(records.join(facts, "file").withColumn("file", F.col("name")))
 
 
 def _with_header_facts(files: DataFrame, header_record: Column, layout: Layout) -> DataFrame:
     """Work out, once per file, what its header means for its records."""
     header = F.col("header")
-    names = F.coalesce(F.transform(csv_text.fields(header), csv_text.unquote), F.array())
+    names = _names_in(header)
     positions = [(place - 1).cast("int").alias(column) for column, place in layout.positions(header).items()]
     facts = {"accepted": layout.accepts(header), "header_fields": F.size(header), "positions": F.struct(positions)}
     return files.withColumn("header", header_record).withColumn("header", names).withColumns(facts).drop("header")

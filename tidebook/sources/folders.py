@@ -1,9 +1,11 @@
 """File-system helpers for any store that Spark can read, and scratch space that all executors share."""
 
+import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
+from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -38,12 +40,39 @@ def qualified(spark: SparkSession, path: str) -> str:
     return files.makeQualified(location).toString()
 
 
-def empty_files(spark: SparkSession, folder: str) -> list[str]:
-    """Names of the folder's files of zero bytes, which Spark's readers pass over without a trace."""
-    files, location = _locate(spark, folder)
-    entries = (entry for entry in files.listStatus(location) if entry.getLen() == 0 and entry.isFile())
-    names = (entry.getPath().getName() for entry in entries)
-    return sorted(name for name in names if not name.startswith(("_", ".")))
+def without_wildcards(path: str) -> str:
+    """The path of one file, written so that a reader takes no part of it for a pattern."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
+def listed_files(spark: SparkSession, path: str) -> set[str]:
+    """The percent-encoded paths in Spark's listing of a file or folder."""
+    return set(_as_text(spark, spark.read.format("binaryFile").load(path)._jdf.inputFiles()).split(", ")) - {""}
+
+
+def files_over(spark: SparkSession, paths: str | list[str], size: int) -> set[str]:
+    """Those of the listed paths whose files have more than `size` bytes. No file is opened."""
+    files = spark.read.format("binaryFile").load(paths).where(f"_metadata.file_size > {size}")
+    return {path for (path,) in files.select("_metadata.file_path").collect()}
+
+
+def empty_files(spark: SparkSession, folder: str, filled: int | None = None) -> list[str]:
+    """Names of the folder's files of zero bytes, which Spark's readers pass over without a trace.
+
+    If the number of `filled` files is known and accounts for the listing, this takes no job.
+    """
+    listed = listed_files(spark, folder)
+    empty = () if len(listed) == filled else set(map(_name, listed)) - set(map(_name, files_over(spark, folder, 0)))
+    return sorted(empty)
+
+
+def _name(encoded_path: str) -> str:
+    return unquote(encoded_path.rpartition("/")[2])
+
+
+def _as_text(spark: SparkSession, array: JavaObject) -> str:
+    """A Java array's items, joined by commas. Iterating over it would take a call to the JVM for each."""
+    return getattr(spark._jvm, "scala.runtime.ScalaRunTime").stringOf(array).removeprefix("Array(").removesuffix(")")
 
 
 def write_marked(rows: DataFrame, folder: str, partition_by: str | None = None) -> None:
@@ -56,7 +85,7 @@ def write_marked(rows: DataFrame, folder: str, partition_by: str | None = None)
 def finished_writes(spark: SparkSession, folder: str, prefix: str = "") -> list[str]:
     """Names of the subfolders that `write_marked` wrote to the end, in name order."""
     files, markers = _locate(spark, f"{folder}/{prefix}*/_SUCCESS")
-    return sorted(marker.getPath().getParent().getName() for marker in files.globStatus(markers) or ())
+    return sorted(re.findall(r"/([^/]+)/_SUCCESS\b", _as_text(spark, files.globStatus(markers))))
 
 
 def _scratch_root(spark: SparkSession) -> str:

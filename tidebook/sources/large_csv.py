@@ -1,60 +1,87 @@
-"""Find the records of CSV files that are too large for one task.
+"""Find the records of CSV files that are too large for one task, by the rule of `csv_text`.
 
 Spark splits such a file into blocks of lines. A quoted field may hold line breaks, so whether a line starts a
-record depends on everything before it. That is settled in two levels, first along the lines of each block and
+record depends on the lines around it. That is settled in two levels, first along the lines of each block and
 then along the blocks of each file, so no task ever holds more than one block of text.
 """
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from collections.abc import Callable, Collection
+from urllib.parse import unquote
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tidebook.functions.csv_text import ends_in_quotes
-from tidebook.sources.folders import materialize
+from tidebook.functions.csv_text import closes_quotes, ends_in_quotes
+from tidebook.operators.combine import stack
+from tidebook.sources.folders import without_wildcards
+
+Store = Callable[[DataFrame], DataFrame]
 
 _BLOCK = ["file", "block"]
 # Blocks are few and large. With this many times the usual shuffle partitions, two of them seldom share a task.
 _SPREAD = 8
+# A scan with this option passes over longer lines without holding them.
+_SHORT_LINES_ONLY = {"mapreduce.input.linerecordreader.line.maxlength": "1000000"}
 
 
-def records_and_headers(scan: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """From a scan of text lines: `file`, `record` and `is_header` of every record, and each `file`'s `header`.
+def records_and_headers(spark: SparkSession, paths: Collection[str], store: Store) -> tuple[DataFrame, DataFrame]:
+    """`file`, `record` and `is_header` of every record, and each `file`'s `header`. Paths are percent-encoded.
 
-    A first pass finds the headers and tells whether any line ends inside quotes. If none does, each line is a
-    record and goes on without a shuffle. A file whose whole first block is blank gets a null header.
+    A first pass finds the headers and the files in which some line ends inside quotes. In all others each line
+    is a record, and goes on without a shuffle.
     """
-    block = F.col("_metadata.file_block_start")
-    lines = scan.select(
-        F.col("_metadata.file_name").alias("file"),
-        block.alias("block"),
-        F.struct(block.alias("block"), F.monotonically_increasing_id().alias("line")).alias("place"),
-        F.col("value").alias("text"),
-    )
-    headers = _headers(lines)
-    if not headers.where("has_open_quotes").isEmpty():
-        lines = _join_quoted_lines(_with_quote_state(lines))
-        if not headers.where(ends_in_quotes(F.col("header"))).isEmpty():
-            headers = _headers(lines)
+    lines = _lines(spark, paths)
+    headers = store(_headers(lines, F.col("block") == 0))
+    if tangled := {path for (path,) in headers.where("has_open_quotes").select("file").collect()}:
+        joined = _join_quoted_lines(_with_quote_state(_lines_with_ends(spark, tangled), store), store)
+        joined = joined.withColumn("text", F.regexp_replace("text", r"\r?\n\z|\r\z", ""))
+        plain = set(paths) - tangled
+        lines = stack([joined, _lines(spark, plain)]) if plain else joined
+    if headers.where(~ends_in_quotes(F.col("header"))).count() < len(paths):
+        headers = store(_headers(lines, F.lit(True)))
     headers = headers.select("file", "header")
-    records = lines.where(_is_filled()).select(*_BLOCK, _without_line_end().alias("record"))
+    records = lines.where(_is_filled()).select(*_BLOCK, F.col("text").alias("record"))
     missing_headers = headers.where(F.isnull("header")).withColumn("is_header", F.lit(True))
     return _with_header_marked(records.join(headers, "file")).union(missing_headers), headers
 
 
-def _is_filled() -> Column:
-    """True unless the line is blank. The comparison settles nearly all lines by their first character."""
-    return (F.col("text") >= "!") | F.col("text").rlike(r"[^ \t\r]")
+def _scan(spark: SparkSession, paths: Collection[str], **options: str) -> DataFrame:
+    lines = spark.read.options(**options).text([without_wildcards(unquote(path)) for path in paths])
+    numbered = lines.select("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id(), "value")
+    return numbered.toDF(*_BLOCK, "line", "text")
+
+
+def _lines(spark: SparkSession, paths: Collection[str]) -> DataFrame:
+    return _placed(_scan(spark, paths).withColumn("part", F.lit(0)))
+
+
+def _placed(lines: DataFrame) -> DataFrame:
+    return lines.select(*_BLOCK, F.struct("block", "line", "part").alias("place"), "text")
 
 
-def _without_line_end() -> Column:
-    text = F.col("text")
-    return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+def _lines_with_ends(spark: SparkSession, paths: set[str]) -> DataFrame:
+    """A scan drops the line ends, which are data inside quotes. So it cuts at one kind alone, which is put back."""
+    cut_at_lf = _scan(spark, paths, lineSep="\n", **_SHORT_LINES_ONLY).select("file").distinct()
+    with_lf = {path for (path,) in cut_at_lf.collect()}
+    stretches = stack(
+        _scan(spark, chosen, lineSep=end).withColumn("text", F.concat("text", F.lit(end)))
+        for end, chosen in (("\n", with_lf), ("\r", paths - with_lf))
+        if chosen
+    )
+    lines = F.posexplode(F.regexp_extract_all("text", F.lit(r"[^\r\n]*+(?:\r\n?|\n)"), 0)).alias("part", "text")
+    return _placed(stretches.select(*_BLOCK, "line", lines))
+
+
+def _is_filled() -> Column:
+    """True unless the line is blank. The comparison settles nearly all lines by their first character."""
+    return (F.col("text") >= "!") | F.col("text").rlike(r"[^ \t]")
 
 
-def _headers(lines: DataFrame) -> DataFrame:
-    in_first_block, is_open = F.col("block") == 0, F.col("text").contains('"') & ends_in_quotes(F.col("text"))
-    candidate = F.when(in_first_block & _is_filled(), F.struct("place", _without_line_end().alias("record")))
-    facts = F.min(candidate)["record"].alias("header"), F.bool_or(is_open).alias("has_open_quotes")
-    return materialize(lines.where(in_first_block | is_open).groupBy("file").agg(*facts))
+def _headers(lines: DataFrame, may_be_header: Column) -> DataFrame:
+    is_open = F.col("text").contains('"') & ends_in_quotes(F.col("text"))
+    candidate = F.when(may_be_header & _is_filled(), F.struct("place", "text"))
+    facts = F.min(candidate)["text"].alias("header"), F.bool_or(is_open).alias("has_open_quotes")
+    return lines.where(may_be_header | is_open).groupBy("file").agg(*facts)
 
 
 def _with_header_marked(records: DataFrame) -> DataFrame:
@@ -63,15 +90,22 @@ def _with_header_marked(records: DataFrame) -> DataFrame:
     The header is not recognised by its `place`, since two scans split a file differently if executors come or go.
     """
     has_header_text = F.col("record").eqNullSafe(F.col("header"))
-    is_first = (F.col("block") == 0) & (F.row_number().over(Window.partitionBy(_BLOCK).orderBy("record")) == 1)
+    is_first = F.row_number().over(Window.partitionBy(_BLOCK).orderBy("record")) == 1
+    finalists_together = records.where(has_header_text).withColumn("block", F.when(~is_first, F.col("block")))
     others = records.where(~has_header_text).select("file", "record", F.lit(False).alias("is_header"))
-    return others.union(records.where(has_header_text).select("file", "record", is_first))
+    return others.union(finalists_together.select("file", "record", F.isnull("block") & is_first))
 
 
 def _so_far(partition: list[str], order: str) -> WindowSpec:
     return Window.partitionBy(*partition).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
 
 
+def _next(column: str, partition: list[str], order: str) -> Column:
+    """The column's nearest later value that is not null. The window runs backwards, which takes linear time."""
+    later = Window.partitionBy(*partition).orderBy(F.desc(order)).rowsBetween(Window.unboundedPreceding, -1)
+    return F.last(column, ignorenulls=True).over(later)
+
+
 def _accumulate(steps: DataFrame, so_far: WindowSpec) -> DataFrame:
     """Combine each step's effect on the quote state (1 inside quotes, 0 outside) with that of the steps before it.
 
@@ -86,36 +120,41 @@ def _state_after(start: Column, effect: Column) -> Column:
     return F.pmod(F.coalesce(effect["reset"], start) + F.coalesce(effect["flips"], F.lit(0)), F.lit(2))
 
 
-def _with_quote_state(lines: DataFrame) -> DataFrame:
-    """Add `continues` and `continued`: whether the line starts and ends inside quotes."""
-    text, effect = F.col("text"), F.struct("reset", "flips")
+def _with_quote_state(lines: DataFrame, store: Store) -> DataFrame:
+    """Add `continues` and `continued`: whether the line starts and ends inside quotes that will close.
+
+    A line that shows an open quote to be a stray one is read as if no quote were open.
+    """
+    text, closes, effect = F.col("text"), F.col("closes"), F.struct("reset", "flips")
     has_quote = text.contains('"')
     outcomes = lines.withColumns(
-        {
-            "from_outside": (has_quote & ends_in_quotes(text)).cast("int"),
-            "from_inside": (~has_quote | ends_in_quotes(text, starts_in_quotes=True)).cast("int"),
-        }
+        {"closes": F.when(has_quote, closes_quotes(text)), "flips": (has_quote & ends_in_quotes(text)).cast("int")}
     )
-    reset = F.when(F.col("from_outside") == F.col("from_inside"), 0)
-    steps = outcomes.select(*lines.columns, reset.alias("reset"), F.col("from_outside").alias("flips"))
+    reopens = ends_in_quotes(text, starts_in_quotes=True).cast("int")
+    from_inside = F.when(closes, reopens).when(~closes, F.col("flips")).otherwise(1)
+    steps = outcomes.withColumn("reset", F.when(F.col("flips") == from_inside, 0))
     steps = steps.repartition(_SPREAD * int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions")), *_BLOCK)
+    steps = steps.withColumn("will_close", _next("closes", _BLOCK, "place"))
     before = F.lag(effect).over(Window.partitionBy(*_BLOCK).orderBy("place"))
-    in_block = materialize(_accumulate(steps, _so_far(_BLOCK, "place")).withColumn("before", before))
+    in_block = store(_accumulate(steps, _so_far(_BLOCK, "place")).withColumn("before", before))
 
-    last_line = [F.max_by(name, "place.line").alias(name) for name in ("reset", "flips")]
-    blocks = _accumulate(in_block.groupBy(_BLOCK).agg(*last_line), _so_far(["file"], "block"))
+    last_line = [F.max_by(name, "place").alias(name) for name in ("reset", "flips")]
+    first_verdict = F.min_by(closes, F.when(closes.isNotNull(), F.col("place"))).alias("closes")
+    blocks = _accumulate(in_block.groupBy(_BLOCK).agg(*last_line, first_verdict), _so_far(["file"], "block"))
     start = _state_after(F.lit(0), F.lag(effect).over(Window.partitionBy("file").orderBy("block")))
-    return in_block.join(materialize(blocks.select(*_BLOCK, start.alias("start"))), _BLOCK).select(
+    around = blocks.select(*_BLOCK, start.alias("start"), _next("closes", ["file"], "block").alias("closes_later"))
+    will_close = F.coalesce("will_close", "closes_later", F.lit(False))
+    return in_block.join(store(around), _BLOCK).select(
         *lines.columns,
-        (_state_after(F.col("start"), F.col("before")) == 1).alias("continues"),
-        (_state_after(F.col("start"), effect) == 1).alias("continued"),
+        ((_state_after(F.col("start"), F.col("before")) == 1) & F.coalesce(closes, will_close)).alias("continues"),
+        ((_state_after(F.col("start"), effect) == 1) & will_close).alias("continued"),
     )
 
 
-def _join_quoted_lines(lines: DataFrame) -> DataFrame:
+def _join_quoted_lines(lines: DataFrame, store: Store) -> DataFrame:
     """Join the lines of each record: within blocks, and then the one or two loose ends that a block may leave."""
     is_part = F.col("continues") | F.col("continued")
-    within_blocks = materialize(_join_parts(lines.where(is_part), _BLOCK))
+    within_blocks = store(_join_parts(lines.where(is_part), _BLOCK))
     across_blocks = _join_parts(within_blocks.where(is_part), ["file"])
     whole = lines.where(~is_part).unionByName(within_blocks.where(~is_part))
     return whole.unionByName(across_blocks.withColumn("block", F.col("place.block")))
@@ -125,7 +164,7 @@ def _join_parts(parts: DataFrame, partition: list[str]) -> DataFrame:
     numbered = parts.withColumn("record_no", F.count_if(~F.col("continues")).over(_so_far(partition, "place")))
     joined = numbered.groupBy(*partition, "record_no").agg(
         F.min("place").alias("place"),
-        F.array_join(F.sort_array(F.collect_list(F.struct("place", "text")))["text"], "\n").alias("text"),
+        F.array_join(F.sort_array(F.collect_list(F.struct("place", "text")))["text"], "").alias("text"),
         F.bool_and("continues").alias("continues"),
         F.bool_and("continued").alias("continued"),
     )

@@ -6,8 +6,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tidebook.functions.columns import all_of
-
 # The publisher's header for each column of the raw value and quantity tables.
 FIGURE_HEADERS = {
     "trade_flow_code": "TRADE_FLOW.ALPHA_CODE",
@@ -41,13 +39,21 @@ class Layout:
     """Rules for one kind of file, as expressions over a header given as an array of names.
 
     Attributes:
-        accepts: Whether a file with this header can be loaded.
+        missing: What a file with this header lacks to be loaded, as an array of texts.
         positions: Where each raw column stands, counted from 1; 0 if the file lacks it.
     """
 
-    accepts: Callable[[Column], Column]
+    missing: Callable[[Column], Column]
     positions: Callable[[Column], dict[str, Column]]
 
+    def accepts(self, header: Column) -> Column:
+        """Whether a file with this header can be loaded."""
+        return F.size(self.missing(header)) == 0
+
+
+def _unless(condition: Column, lack: str) -> Column:
+    return F.when(condition, F.array()).otherwise(F.array(F.lit(lack)))
+
 
 def _exact_positions(header: Column, headers: Mapping[str, str]) -> dict[str, Column]:
     return {column: F.array_position(header, name) for column, name in headers.items()}
@@ -65,15 +71,15 @@ def _guessed_positions(header: Column) -> dict[str, Column]:
 
 
 FIGURES = Layout(
-    accepts=lambda header: all_of(F.array_contains(header, name) for name in FIGURE_HEADERS.values()),
+    missing=lambda header: F.array_except(F.lit(list(FIGURE_HEADERS.values())), header),
     positions=lambda header: _exact_positions(header, FIGURE_HEADERS),
 )
 COMMODITIES = Layout(
-    accepts=lambda header: F.size(header) >= len(COMMODITY_HEADER_PATTERNS),
+    missing=lambda header: _unless(F.size(header) >= len(COMMODITY_HEADER_PATTERNS), "one of code, name and group"),
     positions=_guessed_positions,
 )
 COUNTRIES = Layout(
-    accepts=lambda header: F.size(header) > 0,
+    missing=lambda header: _unless(F.size(header) > 0, "a header"),
     positions=lambda header: _exact_positions(header, COUNTRY_HEADERS),
 )
 

@@ -41,19 +41,18 @@ class ValueFiles(StreamJob):
     def _writer(self) -> DataStreamWriter:
         listing = self.spark.readStream.format("binaryFile").schema(_LISTING)
         arrivals = listing.options(maxFilesPerTrigger=self.files_per_batch, maxFileAge=NEVER_TOO_OLD).load(self.source)
-        return arrivals.select("_metadata.file_name").writeStream.foreachBatch(self._append)
+        return arrivals.select("path").writeStream.foreachBatch(self._append)
 
     def _append(self, arrivals: DataFrame, batch_id: int) -> None:
         """Write staged and set-aside rows in one go, so that they cannot fall out of step."""
-        names = {name for (name,) in arrivals.collect()}
-        if not names or self._table().has_batch(batch_id):
+        paths = [folders.without_wildcards(path) for (path,) in arrivals.collect()]
+        if not paths or self._table().has_batch(batch_id):
             return
-        seen = Observation()
-        rows = _sorted_out(csv_files.read_records(self.spark, self.source, layouts.FIGURES, only=names)).observe(
-            seen, F.collect_list(F.when(F.col("outcome") == REFUSED_FILE, F.col("file"))).alias("refused_files")
-        )
-        self._table().append(rows, batch_id)
-        log.info("batch %d: read %d files", batch_id, len(names))
+        seen, refused = Observation(), F.collect_list(F.when(F.col("outcome") == REFUSED_FILE, F.col("file")))
+        with folders.workspace() as store:
+            rows = _sorted_out(csv_files.read_records(self.spark, paths, layouts.FIGURES, store=store))
+            self._table().append(rows.observe(seen, refused.alias("refused_files")), batch_id)
+        log.info("batch %d: read %d files", batch_id, len(paths))
         for name in seen.get["refused_files"]:
             log.warning("batch %d: refused %s, which has no usable header", batch_id, name)
 
