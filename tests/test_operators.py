@@ -15,6 +15,7 @@ from tests.made_up import frame
 from tests.settings import scoped_settings
 from tidebook.operators import components, country_matrix, ordering, ranking, sampling, skew
 from tidebook.operators.median import with_group_median
+from tidebook.sources.folders import Passes, exists, materialize, workspace
 
 
 @pytest.fixture
@@ -38,9 +39,38 @@ def test_a_left_join_spreads_the_matches_of_a_hot_key_and_loses_none(spark, merg
     assert max(Counter(row.task for row in joined).values()) < 0.6 * len(expected)
 
 
-def test_a_small_input_is_not_searched_for_hot_groups(spark):
-    rows = frame(spark, "key string", [("a",)] * 10)
-    assert skew.split_hot_groups(rows, ["key"]) == (rows, None)
+@pytest.mark.parametrize(("m", "n"), [(4000, 4000), (3, 1_500_000)])
+def test_the_pairs_of_one_key_are_spread_at_the_default_thresholds(spark, m, n):
+    def side(size: int, name: str):
+        key = F.when(F.col("id") < size, "hot").otherwise("plain").alias("key")
+        return materialize(spark.range(0, size + 1, numPartitions=1).select(key, (F.col("id") % 2).alias(name)))
+
+    joined = skew.left_join(side(m, "a"), side(n, "b"), ["key"], merge=True)
+    per_task, per_row = Counter(), Counter()
+    for task, *row, count in joined.groupBy(F.spark_partition_id(), "key", "a", "b").count().collect():
+        per_task[task] += count
+        per_row[tuple(row)] += count
+    hot = {("hot", a, b): len(range(a, m, 2)) * len(range(b, n, 2)) for a in (0, 1) for b in (0, 1)}
+    assert per_row == hot | {("plain", m % 2, n % 2): 1}
+    assert max(per_task.values()) < 0.5 * m * n
+
+
+def test_a_hot_group_is_found_however_few_bytes_it_takes(spark):
+    rows = materialize(spark.range(1_000_001).select(F.least("id", F.lit(1)).alias("key")))
+    assert [part.count() for part in skew.split_hot_groups(rows, ["key"])] == [1, 1_000_000]
+
+
+def test_a_loop_keeps_only_its_latest_pass_and_a_workspace_nothing(spark):
+    def is_on_disk(rows):
+        return all(exists(spark, path) for path in rows.inputFiles())
+
+    passes = Passes()
+    with workspace() as store:
+        start = store(spark.range(3))
+        first = passes.store(start)
+        second = passes.store(first)
+    assert [is_on_disk(rows) for rows in (start, first, second)] == [False, False, True]
+    assert second.count() == 3
 
 
 @pytest.mark.usefixtures("many_tasks")

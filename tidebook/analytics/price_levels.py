@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tidebook.analytics.exports import LINE_KEY, export_prices
 from tidebook.operators.country_matrix import Tiling, country_pairs
-from tidebook.sources.folders import materialize
+from tidebook.sources.folders import Passes, materialize
 
 ITERATIONS = 20
 
@@ -57,7 +57,8 @@ def _by_joins(cells: DataFrame, iterations: int) -> DataFrame:
     world_price = F.sum(F.col("usd") / F.col("price_level")).over(market) / F.sum("tonnes").over(market)
     usd, level = F.sum("usd").alias("export_value_usd"), F.sum("usd") / F.sum(F.col("tonnes") * F.col("world_price"))
     levels = cells.groupBy(_EXPORTER).agg(usd, F.lit(1.0).alias("price_level"))
+    passes = Passes()
     for _ in range(iterations):
-        priced = cells.join(materialize(levels), _EXPORTER).withColumn("world_price", world_price)
+        priced = cells.join(passes.store(levels), _EXPORTER).withColumn("world_price", world_price)
         levels = priced.groupBy(_EXPORTER).agg(usd, level.alias("price_level"))
     return levels

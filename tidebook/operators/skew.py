@@ -2,16 +2,17 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidebook.operators.combine import stack
 from tidebook.sources.folders import materialize
 
 # Groups with more rows than this are spread over several tasks.
 HOT_GROUP_ROWS = 500_000
 
-# An input that is stored in this many bytes per row of one hot group is little work for a single task.
-_STORED_BYTES_PER_ROW = 8
+# Up to so many matches per key, a join's output follows its left side, which adaptive execution splits by itself.
+_FEW_MATCHES = 32
 # How often a group of just that size shows up in the probe that looks for hot groups.
 _SIGHTINGS = 100
 
@@ -34,20 +35,19 @@ def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how:
 def left_join(
     rows: DataFrame, matches: DataFrame, keys: Sequence[str], merge: bool = False, hot_rows: int = HOT_GROUP_ROWS
 ) -> DataFrame:
-    """A left join that stays parallel whichever side has a hot key.
+    """A left join that stays parallel whichever side has a hot key, and also if both have.
 
-    Adaptive execution splits only the left side of such a join. So the matches of a hot key are salted here, and
-    the rows with that key are repeated for each salt in use. `merge` is for two fact tables: neither is broadcast.
+    Adaptive execution splits only the left side, and judges it by its bytes. But a key with m rows and n matches
+    gives m x n rows. So both are counted for every key with many matches, and a key with more than `hot_rows` pairs
+    is joined in tiles of that size. `merge` is for two fact tables: neither is broadcast.
     """
-    join = _merge_join if merge else DataFrame.join
-    ordinary, hot = split_hot_groups(matches, keys, hot_rows)
-    if hot is None:
-        return join(rows, matches, list(keys), "left")
-    # Storing the salts fixes them, so a repeated task cannot deal the rows out differently.
-    salted = materialize(hot.withColumn("salt", F.floor(F.monotonically_increasing_id() / hot_rows)))
-    repeated = rows.join(materialize(salted.select(*keys, "salt").distinct()), list(keys), "left")
-    sides = (side.fillna({"salt": 0}) for side in (repeated, ordinary.unionByName(salted, allowMissingColumns=True)))
-    return join(*sides, [*keys, "salt"], "left").drop("salt")
+    join, keys = _merge_join if merge else DataFrame.join, list(keys)
+    grids = _grids(rows, matches, keys, hot_rows)
+    if grids is None:
+        return join(rows, matches, keys, "left")
+    ordinary = join(*(side.join(grids, keys, "left_anti") for side in (rows, matches)), keys, "left")
+    left, right = _in_tiles(rows, grids, keys, "down", "across"), _in_tiles(matches, grids, keys, "across", "down")
+    return ordinary.unionByName(left.join(right, [*keys, "down", "across"]).drop("down", "across"))
 
 
 def split_hot_groups(
@@ -58,8 +58,6 @@ def split_hot_groups(
     Every row is in exactly one of the two, with its whole group. Only the choice between them rests on an
     estimate of the group's size, which takes a scan of the key columns and hardly any shuffle.
     """
-    if _estimated_bytes(rows) <= hot_rows * _STORED_BYTES_PER_ROW:
-        return rows, None
     share = min(1.0, _SIGHTINGS / hot_rows)
     sightings = rows.select(*keys).dropna().sample(share, seed=0).groupBy(*keys).count()
     hot_keys = materialize(sightings.where(F.col("count") > hot_rows * share).select(*keys))
@@ -68,6 +66,39 @@ def split_hot_groups(
     return rows.join(hot_keys, list(keys), "left_anti"), rows.join(hot_keys, list(keys), "left_semi")
 
 
+def _grids(rows: DataFrame, matches: DataFrame, keys: list[str], hot_rows: int) -> DataFrame | None:
+    """The hot keys, with the number of tiles `down` their rows and `across` their matches; None if there are none.
+
+    Tiles are as square as can be, which copies the fewest rows. The first count shuffles only hashes of the keys.
+    """
+    key_hash = F.xxhash64(*keys).alias("key_hash")
+    crowded = matches.dropna(subset=keys).groupBy(key_hash).count().where(F.col("count") > min(_FEW_MATCHES, hot_rows))
+    if crowded.isEmpty():
+        return None
+    sides = stack(side.select(*keys, key_hash, F.lit(1).alias(name)) for name, side in (("m", rows), ("n", matches)))
+    sides = sides.join(materialize(crowded), "key_hash", "left_semi").dropna(subset=keys)
+    m, n = F.greatest(F.count("m"), F.lit(1)).cast("double"), F.count("n")
+    tiles = F.ceil(m * n / hot_rows)
+    down = F.least(F.ceil(F.sqrt(F.try_divide(tiles * m, n))), tiles)
+    grids = sides.groupBy(keys).agg(down.alias("down"), F.ceil(F.try_divide(tiles, down)).alias("across"))
+    grids = materialize(grids.where("down * across > 1"))
+    return None if grids.isEmpty() else grids
+
+
+def _in_tiles(side: DataFrame, grids: DataFrame, keys: list[str], dealt: str, repeated: str) -> DataFrame:
+    """Deal the rows of hot keys along one side of their grid, and repeat them along the other."""
+
+    def every(count: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+
+    # Equal rows differ only in their place. Storing them fixes it, so a repeated task deals them out the same way.
+    stored = materialize(side.join(grids, keys))
+    place = F.hash("_metadata.file_name") + F.col("_metadata.row_index")
+    tiled = stored.withColumn(dealt, F.pmod(place, F.col(dealt))).withColumn(repeated, every(repeated))
+    # With a stated number of partitions, Spark does not merge them again for having few bytes.
+    return tiled.repartition(int(side.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys, "down", "across")
+
+
 def _merge_join(left: DataFrame, right: DataFrame, keys: list[str], how: str) -> DataFrame:
     """A sort-merge join that sorts by a hash of the keys first, so that most comparisons never look at the text."""
     left, right = (side.withColumn("key_hash", F.hash(*keys)) for side in (left, right))
