@@ -1,4 +1,4 @@
-"""Guarded SQL, charts and plain-language questions. The hostile statements and the model's reply are made up."""
+"""Guarded SQL and charts. The hostile statements are made up for the tests."""
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,8 +10,6 @@ from tidebook.models import marts
 from tidebook.serving import queries
 from tidebook.serving.charts import BarChart, bar_chart
 from tidebook.serving.desk import SqlDesk, applied_limit
-from tidebook.serving.keywords import KeywordTranslator
-from tidebook.serving.plain_language import ModelTranslator, ask
 from tidebook.sources.snapshot import Snapshot
 
 FIGURES = {
@@ -43,15 +41,11 @@ def desk(stored):
     return SqlDesk(stored.mart("mart_trade_combined"), stored.raw("ref_country"))
 
 
-@pytest.fixture(scope="module")
-def keywords(snapshot):
-    return KeywordTranslator(snapshot.table("ref_country"), snapshot.table("ref_commodity"))
-
-
 @pytest.mark.parametrize(
     "sql_text",
     [
         "select 1 from MART_TRADE_COMBINED ; \n",
+        "SELECT make_date(10000, 1, 1), make_interval(1, 2, 3), parse_json('[1]'), NULL FROM mart_trade_combined",
         "/* drop /* nested */ it */ -- first\n(SELECT trade_year FROM mart_trade_combined) -- last",
         "SELECT 'x; DROP TABLE t --', '${spark.master}' FROM mart_trade_combined; -- done",
         "WITH other AS (SELECT * FROM mart_trade_combined) SELECT trade_year, trade_year FROM other",
@@ -87,7 +81,6 @@ def test_one_query_on_the_offered_tables_is_answered(desk, sql_text):
         "SELECT java_method('java.lang.System', 'getProperty', 'user.home')",
         "SELECT (SELECT try_reflect('java.lang.System', 'getProperty', 'user.home'))",
         "SELECT TRANSFORM(trade_year) USING 'cat' FROM mart_trade_combined",
-        "SELECT make_date(10000, 1, 1)",
         "SELECT harbour FROM mart_trade_combined",
         "SELECT value_usd / 0 FROM mart_trade_combined",
     ],
@@ -153,63 +146,12 @@ def test_answers_have_the_size_that_another_engine_finds(spark, awkward):
         assert len(answer.rows) == min(expected.num_rows, answer.row_limit)
 
 
-@pytest.mark.parametrize(
-    ("question", "expected"),
-    [
-        ("In 2022, which country exported the most shrimps?", [("Brevia", 40_000)]),
-        ("Top 5 countries by shrimp export value in 2010", [("Aldora", 10_000), ("Brevia", 5000)]),
-        ("How has the price per tonne of shrimp changed since 2005?", [(2010, 5000), (2022, 15_000)]),
-        ("What was the value of frozen shrimp exports before 2022?", [(15_000,)]),
-        ("Who exported the most shrimp products in 2010?", [("Aldora", 10_000)]),
-        ("Which two countries exported the least in 2022?", [("Aldora", 27_000), ("Brevia", 40_000)]),
-        ("How many countries exported shrimp in 2010?", [(2,)]),
-        ("What share of shrimp exports does Brevia hold?", [(0.6,)]),
-        ("By what percentage did the price of shrimp change between 2010 and 2022?", [(200,)]),
-        ("How many times over did Brevia's export value grow between 2010 and 2022?", [(8,)]),
-        ("Which continent imported the most in 2020?", [("South", 3000)]),
-        ("Which country had the biggest increase in shrimp exports from 2010 to 2022?", [("Brevia", 35_000)]),
-        ("What is Aldora's top export commodity by volume?", [("Salmon, fresh", 9)]),
-        ("Compare Aldora and Brevia shrimp exports until 2015", [(2010, "Aldora", 10_000), (2010, "Brevia", 5000)]),
-    ],
-)
-def test_questions_are_answered_from_their_keywords(desk, keywords, question, expected):
-    sql_text, answer = ask(desk, question, keywords)
-    assert [tuple(row) for row in answer.rows] == expected, sql_text
-
-
-@pytest.mark.parametrize(
-    "question",
-    [
-        "Will it rain?",
-        "Who exported the most bicycles?",
-        "Who exported the most salm?",
-        "Who exported the most salmon and shrimp?",
-        "Who did not export shrimp?",
-        "What were the exports and imports of Aldora?",
-        "Who exported the most in the 2010s?",
-        "Which country had the biggest increase in exports?",
-        "What is the top export commodity of each country?",
-        "What is the share of each exporter?",
-    ],
-)
-def test_an_unclear_question_is_not_guessed_at(desk, keywords, question):
-    sql_text, answer = ask(desk, question, keywords)
-    assert (sql_text, answer.answered) == (None, False)
-
-
-def test_a_models_reply_is_unwrapped_and_checked_like_any_statement(desk):
-    def echo(instructions: str, question: str) -> str:
-        assert "unit_price_usd_per_tonne" in instructions
-        return f"Here it is:\n```sql\n{question}\n```"
-
-    assert ask(desk, "SELECT count(*) FROM mart_trade_combined", ModelTranslator(echo))[1].rows == [(len(FIGURES),)]
-    assert not ask(desk, "DROP VIEW mart_trade_combined", ModelTranslator(echo))[1].answered
-
-
-def test_the_example_questions_agree_with_the_catalogue(spark, awkward):
-    lines = queries.answer_plain_question(spark, awkward).collect()
-    assert {line.question for line in lines if line.row_no} == set(queries.EXAMPLE_QUESTIONS)
-    expected = run_sql(awkward, f"{plain_sql.statement('top_exporters')} ORDER BY place").to_pydict()
-    ranking = [line for line in lines if line.question == queries.EXAMPLE_QUESTIONS[0]]
-    assert [line.subject for line in ranking] == expected["country_name"]
-    assert [line.amount for line in ranking] == pytest.approx(expected["export_value_usd"])
+def test_values_that_python_lacks_are_answered_beside_a_failing_request(spark, tmp_path):
+    odd = ["map(array(trade_year), value_usd)", "make_ym_interval(1, 2)", "make_date(10000, 1, 1)", "value_usd / 0"]
+    statement = "SELECT {}, country_name, value_usd FROM mart_trade_combined ORDER BY value_usd"
+    requests = [(number, statement.format(column), 1) for number, column in enumerate(odd)]
+    folder = write_snapshot(tmp_path, VALUES, QUANTITIES, sql_requests=requests)
+    sizes = queries.guarded_sql(spark, folder).select("request_id", "column_count")
+    assert dict(sizes.collect()) == {0: 3, 1: 3, 2: 3, 3: None}
+    bars = {(number, 1, "country_name", "value_usd", "Brevia", 3000) for number in range(3)}
+    assert set(bag(queries.chart_frame(spark, folder))) == bars

@@ -97,6 +97,11 @@ MARTS = {
     "mart_price_trends": PRICE_TRENDS,
 }
 
+TRADE_FACTS = _table(**_CODES, trade_year=_LONG, value_usd=_DOUBLE, quantity_tonnes=_DOUBLE)
+
+# The tables of the marts database that have a partition per year.
+YEARLY_TABLES = {**MARTS, "fact_trade": TRADE_FACTS}
+
 REVISIONS = _table(
     revision_id=_LONG,
     dataset=_TEXT,
@@ -107,3 +112,4 @@ REVISIONS = _table(
 )
 FILE_ARCHIVE = _table(file_id=_LONG, file_name=_TEXT, content=_TEXT)
 SQL_REQUESTS = _table(request_id=_LONG, sql_text=_TEXT, row_limit=IntegerType())
+PLAIN_QUESTIONS = _table(question_id=_LONG, question_text=_TEXT)

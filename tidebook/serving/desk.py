@@ -5,15 +5,16 @@ from dataclasses import dataclass, field, replace
 
 from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Row
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, BooleanType, NumericType, StructType
 
 from tidebook.session import time_limit
 from tidebook.sources.tables import Table
 
 DEFAULT_ROWS = 100
 MOST_ROWS = 500
+DEFAULT_SECONDS = 300
 
 _SESSION_SETTINGS = {
     "spark.sql.runSQLOnFiles": "false",
@@ -34,7 +35,11 @@ class RefusedStatement(ValueError):
 
 @dataclass(frozen=True)
 class Answer:
-    """The capped result of a statement in the query's own order, or else a `message` on why there is none."""
+    """The capped result of a statement in the query's own order, or else a `message` on why there is none.
+
+    `schema` is the query's own. In `rows`, all but numbers, truth values and bytes are text, as Python has no
+    counterpart for some of Spark's values: intervals of months, dates after 9999, maps whose keys are arrays.
+    """
 
     row_limit: int
     schema: StructType | None = None
@@ -52,6 +57,12 @@ def applied_limit(row_limit: int | None) -> int:
     return DEFAULT_ROWS if row_limit is None or row_limit < 1 else min(row_limit, MOST_ROWS)
 
 
+def reason_for(error: Exception) -> str:
+    """One line on why a statement failed."""
+    reason = error.java_exception.toString() if isinstance(error, Py4JJavaError) else str(error)
+    return reason.strip().partition("\n")[0] or type(error).__name__
+
+
 class SqlDesk:
     """Offers stored tables under their bare names in a session of its own, apart from the caller's views.
 
@@ -74,14 +85,14 @@ class SqlDesk:
         """Answer one statement. One that is refused or fails gives a message and raises nothing."""
         limit = applied_limit(row_limit)
         try:
-            query = self._checked_query(sql_text or "")
+            query = self.query(sql_text or "")
             with time_limit(self._session, self._seconds):
-                return Answer(limit, query.schema, query.limit(limit).collect())
-        except (ValueError, OverflowError, PySparkException, Py4JJavaError) as error:
-            reason = error.java_exception.toString() if isinstance(error, Py4JJavaError) else str(error)
-            return Answer(limit, message=reason.strip().partition("\n")[0])
+                return Answer(limit, query.schema, _fetchable(query).limit(limit).collect())
+        except Exception as error:
+            return Answer(limit, message=reason_for(error))
 
-    def _checked_query(self, sql_text: str) -> DataFrame:
+    def query(self, sql_text: str) -> DataFrame:
+        """The whole result of a statement, not yet run. Raises an error unless the statement passes all checks."""
         if not _STARTS_A_QUERY.match(sql_text):
             raise RefusedStatement("Only a SELECT query is answered.")
         # Spark runs a writing statement as soon as it is given one. DESCRIBE QUERY parses nothing but one query.
@@ -96,6 +107,14 @@ class SqlDesk:
         return query
 
 
+def _fetchable(query: DataFrame) -> DataFrame:
+    """Columns are taken by position, since a query may give two of them one name."""
+    numbered = query.toDF(*[f"column_{position}" for position in range(len(query.columns))])
+    plain = (NumericType, BooleanType, BinaryType)
+    as_text = {c.name: F.col(c.name).cast("string") for c in numbered.schema if not isinstance(c.dataType, plain)}
+    return numbered.withColumns(as_text).toDF(*query.columns)
+
+
 def _items(sequence: JavaObject) -> list[JavaObject]:
     return [sequence.apply(index) for index in range(sequence.size())]
 

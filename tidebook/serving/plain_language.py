@@ -9,9 +9,11 @@ import re
 from collections.abc import Callable
 from dataclasses import dataclass
 
+from pyspark.sql import DataFrame
+
 from tidebook import schema
 from tidebook.models.descriptions import COLUMNS
-from tidebook.serving.desk import DEFAULT_ROWS, MOST_ROWS, Answer, SqlDesk
+from tidebook.serving.desk import SqlDesk, reason_for
 
 Translator = Callable[[str], str]
 
@@ -20,13 +22,23 @@ class UnclearQuestion(ValueError):
     """The translator cannot tell what is asked."""
 
 
-def ask(desk: SqlDesk, question: str, translate: Translator) -> tuple[str | None, Answer]:
-    """The statement for a question, to show to the user, and its answer."""
+@dataclass(frozen=True)
+class Reply:
+    """The statement for a question, to show to the user, and all its `rows`; or a `message` on why there are none."""
+
+    sql_text: str | None
+    rows: DataFrame | None = None
+    message: str | None = None
+
+
+def ask(desk: SqlDesk, question: str | None, translate: Translator) -> Reply:
+    """Translate a question and check its statement. One that is unclear or refused raises nothing."""
+    sql_text = None
     try:
-        sql_text = translate(question)
-    except UnclearQuestion as error:
-        return None, Answer(MOST_ROWS, message=str(error))
-    return sql_text, desk.run(sql_text, MOST_ROWS)
+        sql_text = translate(question or "")
+        return Reply(sql_text, desk.query(sql_text))
+    except Exception as error:
+        return Reply(sql_text, message=reason_for(error))
 
 
 @dataclass(frozen=True)
@@ -42,7 +54,7 @@ class ModelTranslator:
             *columns,
             f"Keep to data_quality_flag IN {schema.TRUSTED_FLAGS} unless the question names other flags.",
             "Add up value_usd for value and quantity_tonnes for volume. A price is the ratio of those two sums.",
-            f"Return at most {DEFAULT_ROWS} rows unless more are asked for, and never more than {MOST_ROWS}.",
+            "Write a LIMIT only if the question asks for a number of rows.",
         ]
         reply = self.complete("\n".join(instructions), question)
         fenced = re.search(r"```(?:sql)?(.*?)```", reply, re.DOTALL | re.IGNORECASE)

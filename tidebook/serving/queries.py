@@ -4,33 +4,27 @@ from collections.abc import Iterator, Sequence
 from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidebook.models import marts
 from tidebook.models.queries import exports, trade, trusted_rows
+from tidebook.operators.combine import stack
 from tidebook.serving import dashboard, questions
 from tidebook.serving.charts import bar_chart
-from tidebook.serving.desk import Answer, SqlDesk
+from tidebook.serving.desk import DEFAULT_SECONDS, Answer, SqlDesk
 from tidebook.serving.keywords import KeywordTranslator
-from tidebook.serving.plain_language import ask
+from tidebook.serving.plain_language import Reply, ask
 from tidebook.session import report_frame, run_concurrently
+from tidebook.sources.folders import scratch_folder
 from tidebook.sources.snapshot import Snapshot
 from tidebook.sources.warehouse import Warehouse
 
 SALMON_EXPORTERS = ("Kelvarra", "Tusmenia")
-EXAMPLE_QUESTIONS = (
-    "Who were the top 5 exporters of shrimp in 2022?",
-    "What is the trend of the salmon price since 2000?",
-    "Which continent had the greatest imports in 2020?",
-    "Which 10 products had the highest export value in 2023?",
-    "Which countries had the largest rise in tuna exports from 2010 to 2022?",
-    "Of which commodity did Ombrakia export the most tonnes?",
-    "Compare the salmon exports of Kelvarra and Tusmenia between 2010 and 2023",
-    "What share of the world's salmon exports since 2000 do Kelvarra and Tusmenia have?",
-    "By how many percent did the shrimp price rise from 2010 to 2022?",
-    "By what factor did the exports of Ombrakia grow from 1990 to 2023?",
-)
 
 _REQUESTS_IN_MEMORY = 256
+_QUESTIONS_PER_JOB = 64
+_ASKED = "question_id bigint, question_text string, answered boolean, sql_text string, message string"
+_FIGURES = "question_id bigint, subject string, trade_year bigint, amount double"
 
 
 def top_exporters(
@@ -111,25 +105,25 @@ def growth_multiple(spark: SparkSession, folder: str, start_year: int = 1990, en
     return questions.growth_multiple(exports(spark, folder, "country_name"), start_year, end_year)
 
 
-def _desk(snapshot: Snapshot, *lookups: str) -> SqlDesk:
+def _desk(snapshot: Snapshot, *lookups: str, seconds: float | None = None) -> SqlDesk:
     """Store the wide mart once, so that no statement has to repeat its joins."""
     warehouse = snapshot.sandbox(*lookups)
     mart = warehouse.mart("mart_trade_combined").replace(marts.trade_combined(snapshot.raw_tables()))
-    return SqlDesk(mart, *map(warehouse.raw, lookups))
+    return SqlDesk(mart, *map(warehouse.raw, lookups), seconds_per_statement=seconds)
 
 
-def answers(spark: SparkSession, folder: str) -> Iterator[tuple[int, Answer]]:
-    """The id and the capped answer of each of the snapshot's SQL requests."""
+def answers(spark: SparkSession, folder: str, seconds: float | None = DEFAULT_SECONDS) -> Iterator[tuple[int, Answer]]:
+    """The id and the capped answer of each of the snapshot's SQL requests, which may run for `seconds` each."""
     snapshot = Snapshot(spark, folder)
-    desk = _desk(snapshot)
+    desk = _desk(snapshot, seconds=seconds)
     for requests in batched(snapshot.table("sql_requests").toLocalIterator(), _REQUESTS_IN_MEMORY):
         yield from run_concurrently(spark, lambda r: (r.request_id, desk.run(r.sql_text, r.row_limit)), requests)
 
 
-def guarded_sql(spark: SparkSession, folder: str) -> DataFrame:
+def guarded_sql(spark: SparkSession, folder: str, seconds: float | None = DEFAULT_SECONDS) -> DataFrame:
     """Run the users' statements on the wide mart, read-only and capped, and report the size of each result."""
     lines = []
-    for request_id, answer in answers(spark, folder):
+    for request_id, answer in answers(spark, folder, seconds):
         size = (len(answer.rows), len(answer.schema)) if answer.answered else (None, None)
         lines.append((request_id, answer.answered, answer.row_limit, *size, answer.message))
     return report_frame(
@@ -139,11 +133,11 @@ def guarded_sql(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def chart_frame(spark: SparkSession, folder: str) -> DataFrame:
+def chart_frame(spark: SparkSession, folder: str, seconds: float | None = DEFAULT_SECONDS) -> DataFrame:
     """Turn each answered statement into bar-chart data: its first text column against its first numeric one."""
     bars = [
         (request_id, bar_no, chart.x_column, chart.y_column, *bar)
-        for request_id, answer in answers(spark, folder)
+        for request_id, answer in answers(spark, folder, seconds)
         if (chart := bar_chart(answer))
         for bar_no, bar in enumerate(chart.bars, start=1)
     ]
@@ -152,26 +146,28 @@ def chart_frame(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def answer_plain_question(spark: SparkSession, folder: str, asked: Sequence[str] = EXAMPLE_QUESTIONS) -> DataFrame:
-    """Answer questions in plain language: their SQL and a row per result row, or one row if there is no result."""
-    snapshot = Snapshot(spark, folder)
+def answer_plain_question(spark: SparkSession, folder: str) -> DataFrame:
+    """Answer the users' questions in full: a row per figure, with the `subject` and the year that it is about.
+
+    A question without figures has one row of nulls. If it is not `answered`, the `message` says why.
+    """
+    snapshot, stored = Snapshot(spark, folder), scratch_folder(spark, "answers")
     desk = _desk(snapshot, "ref_country")
     translate = KeywordTranslator(snapshot.table("ref_country"), snapshot.table("ref_commodity"))
-
-    def lines_for(question: str) -> list[tuple]:
-        sql_text, answer = ask(desk, question, translate)
-        results = []
-        for row_no, row in enumerate(answer.rows, start=1):
-            subject = next((field for field in row if isinstance(field, str)), None)
-            results.append((row_no, subject, row.asDict().get("trade_year"), row.amount))
-        return [(question, sql_text, *result, answer.message) for result in results or [(None,) * 4]]
-
-    return report_frame(
-        spark,
-        [line for lines in run_concurrently(spark, lines_for, asked) for line in lines],
-        "question string, sql_text string, row_no int, subject string, trade_year bigint, "
-        "amount double, message string",
-    )
+    asked = []
+    for batch in batched(snapshot.table("plain_questions").toLocalIterator(), _QUESTIONS_PER_JOB):
+        replies = run_concurrently(spark, lambda row: (row, ask(desk, row.question_text, translate)), batch)
+        asked += [(*row, reply.message is None, reply.sql_text, reply.message) for row, reply in replies]
+        if figures := [_figures(row.question_id, reply) for row, reply in replies if reply.message is None]:
+            stack(figures).write.mode("append").parquet(stored)
+    return report_frame(spark, asked, _ASKED).join(spark.read.schema(_FIGURES).parquet(stored), "question_id", "left")
+
+
+def _figures(question_id: int, reply: Reply) -> DataFrame:
+    subject = next((name for name, kind in reply.rows.dtypes if kind == "string"), F.lit(None).cast("string"))
+    year = "trade_year" if "trade_year" in reply.rows.columns else F.lit(None).cast("bigint")
+    figures = reply.rows.select(F.lit(question_id).cast("bigint"), subject, year, F.col("amount").cast("double"))
+    return figures.toDF("question_id", "subject", "trade_year", "amount")
 
 
 def dashboard_cube(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,7 +2,8 @@
 
 It holds the last load (the four raw tables), the publisher's next release (`value_files`, `quantity_files`,
 `commodity_files` and `country_files`, one CSV file per row), the corrections sent in between (`trade_revisions`)
-and users' statements (`sql_requests`). Jobs only read it; those that store tables do so in a sandbox.
+and users' statements and questions (`sql_requests`, `plain_questions`). Jobs only read it; those that store tables
+do so in a sandbox.
 """
 
 from collections.abc import Iterator
@@ -23,6 +24,7 @@ SCHEMAS = {
     **{f"{extract.name}_files": schema.FILE_ARCHIVE for extract in EXTRACTS},
     "trade_revisions": schema.REVISIONS,
     "sql_requests": schema.SQL_REQUESTS,
+    "plain_questions": schema.PLAIN_QUESTIONS,
 }
 
 
