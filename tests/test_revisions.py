@@ -6,7 +6,7 @@ from tests.compare import assert_same_rows, bag, stated
 from tests.made_up import figure, figures, frame, revision, write_snapshot
 from tests.settings import scoped_settings
 from tidebook import schema
-from tidebook.models.totals import unstored_marts
+from tidebook.models import marts
 from tidebook.plans.build import build_all
 from tidebook.revisions import history, merge
 from tidebook.sources.snapshot import Snapshot
@@ -22,8 +22,11 @@ def test_the_winner_replaces_all_rows_of_its_key_however_often_it_is_merged(spar
         revision(4, "value", "E 002 F2 2020 A -", issued=1),
         revision(5, "value", "E - F1 2020", issued=1),
         revision(6, "quantity", "E 001 F1 _2020", issued=1),
+        revision(7, "value", "E 001 F1 FY10", issued=1),
     ]
-    warehouse = Snapshot(spark, write_snapshot(tmp_path, loaded)).sandbox("raw_trade_value", "raw_trade_quantity")
+    loaded += ["E 001 F1 1999 A 6", "E 001 F1 - A 7", "E 001 F1 FY11 A 8"]
+    folder = write_snapshot(tmp_path, [*loaded, "E 001 F1 FY10 A 9"])
+    warehouse = Snapshot(spark, folder).sandbox("raw_trade_value", "raw_trade_quantity")
     expected = ["E 001 F1 2020 E 20", "E 002 F2 2020 A -", *loaded[3:]]
     for _ in range(2):
         merge.merge_into_raw(warehouse, frame(spark, schema.REVISIONS, revisions))
@@ -47,8 +50,10 @@ def test_updating_the_touched_years_equals_a_full_rebuild(spark, tmp_path):
     assert merge.update_marts(warehouse, frame(spark, schema.REVISIONS, revisions)) == [2019, 2020, 2021]
     assert len(before) == len(schema.MARTS)
     assert untouched_files() == before
-    for name, rebuilt in unstored_marts(warehouse.raw_tables()).items():
-        assert_same_rows(warehouse.mart(name).read(), rebuilt)
+    combined = marts.trade_combined(warehouse.raw_tables())
+    assert_same_rows(warehouse.mart("mart_trade_combined").read(), combined)
+    for name, summarise in marts.SUMMARIES.items():
+        assert_same_rows(warehouse.mart(name).read(), summarise(marts.trusted(combined)))
 
 
 def test_retired_commodity_codes_stay_in_the_stored_list(spark, warehouse):

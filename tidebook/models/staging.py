@@ -4,10 +4,10 @@ The rules are SQL expressions, so that the DataFrame functions, the streams and
 Every job runs them on every raw row, so they are written to be cheap.
 """
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidebook.functions.columns import is_export, is_trusted
@@ -100,6 +100,16 @@ def trusted_exports(raw: DataFrame, *carried: str) -> DataFrame:
     return VALUES.rows(raw, *carried).where(is_export() & is_trusted())
 
 
+def in_years(years: Collection[int]) -> Column:
+    """True for raw rows of these years, and never null.
+
+    However a year is spelled, it contains its digits. Unlike the cast, that test reaches Parquet's dictionaries,
+    so a scan skips the row groups of other years.
+    """
+    has_digits = " OR ".join(f"contains(period, '{abs(year)}')" for year in years) or "false"
+    return F.expr(has_digits) & F.expr(YEAR).isin(list(years)).eqNullSafe(True)
+
+
 def with_numbers(raw: DataFrame) -> DataFrame:
     """Add `amount`, the value if it is a decimal number, and `is_year`. `OUTCOME` and the models refer to them."""
     return raw.selectExpr("*", _NUMBERS)

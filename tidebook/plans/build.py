@@ -5,7 +5,6 @@ from collections.abc import Callable, Collection
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tidebook.functions.sql_text import identifier
 from tidebook.models import marts, staging
@@ -61,7 +60,7 @@ def rebuild_years(warehouse: Warehouse, years: Collection[int]) -> None:
     def rebuild(name: str) -> None:
         warehouse.mart(name).replace_years(_summary(warehouse, name), years)
 
-    raw = warehouse.raw_tables().where(F.expr(staging.YEAR).isin(list(years)))
+    raw = warehouse.raw_tables().where(staging.in_years(years))
     warehouse.mart("mart_trade_combined").replace_years(marts.trade_combined(raw), years)
     run_concurrently(warehouse.spark, rebuild, marts.SUMMARIES)
 

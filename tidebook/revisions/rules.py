@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tidebook.functions.columns import present
 from tidebook.models import staging
+from tidebook.operators.combine import stack
 from tidebook.operators.ranking import greatest_per_key
 from tidebook.operators.skew import join_summary
 from tidebook.schema import RAW_FIGURES, RAW_KEY
@@ -35,9 +36,14 @@ def winners(revisions: DataFrame, *within: str) -> DataFrame:
 
 
 def revised(raw: DataFrame, revisions: DataFrame) -> DataFrame:
-    """A raw table after its usable revisions: a winner removes all rows of its key, and a 'set' adds itself."""
-    untouched = join_summary(raw, revisions.select(RAW_KEY).distinct(), RAW_KEY, "left_anti")
-    return winners(revisions).where(is_set()).select(RAW_FIGURES.names).unionByName(untouched)
+    """A raw table after its usable revisions: a winner removes all rows of its key, and a 'set' adds itself.
+
+    Only the revised years, and rows without a readable year, are joined. The other years pass by without a
+    shuffle and into files of their own, which a rebuild of the revised years can then skip.
+    """
+    is_concerned = staging.in_years(touched_years(revisions)) | F.expr(staging.YEAR).isNull()
+    untouched = join_summary(raw.where(is_concerned), revisions.select(RAW_KEY).distinct(), RAW_KEY, "left_anti")
+    return stack([raw.where(~is_concerned), untouched, winners(revisions).where(is_set()).select(RAW_FIGURES.names)])
 
 
 def touched_years(revisions: DataFrame) -> list[int]:

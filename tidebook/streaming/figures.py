@@ -1,7 +1,5 @@
 """Keep the latest revision of every figure, and the export totals that follow from them."""
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -12,7 +10,6 @@ from tidebook.operators.combine import stack
 from tidebook.operators.skew import join_summary
 from tidebook.revisions import rules
 from tidebook.schema import RAW_KEY
-from tidebook.sources.folders import finished_writes, write_marked
 from tidebook.streaming.job import LoadedValuesJob, RevisionJob
 from tidebook.streaming.sinks import UpsertTable
 
@@ -65,11 +62,7 @@ class ExportTotals(LoadedValuesJob):
     def _loaded(self) -> DataFrame:
         """The loaded exports as of the first start. They are stored then, so that all totals rest on one load."""
         exports = staging.trusted_exports(self.raw_values, "period").select(*RAW_KEY, "trade_year", "value_usd")
-        folder = f"{self.folder}/loaded"
-        if not finished_writes(self.spark, folder):
-            # In year order, Parquet's statistics let a batch skip the years that it does not touch.
-            write_marked(exports.sortWithinPartitions("trade_year"), f"{folder}/{uuid.uuid4().hex[:8]}")
-        return self.spark.read.schema(exports.schema).parquet(f"{folder}/{finished_writes(self.spark, folder)[0]}")
+        return self._stored_once("loaded", exports)
 
     def _update(self, loaded: DataFrame, batch: DataFrame, batch_id: int) -> None:
         latest = _latest_table(self.spark, self.folder)

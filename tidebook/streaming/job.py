@@ -1,5 +1,6 @@
 """What all streaming jobs share: one folder for their checkpoint and tables, and one way to be run."""
 
+import uuid
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tidebook.schema import REVISIONS
 from tidebook.session import JOB_SETTINGS, default_settings
+from tidebook.sources.folders import finished_writes, write_marked
 
 FILES_PER_BATCH = 10_000
 
@@ -77,3 +79,11 @@ class LoadedValuesJob(RevisionJob):
     ):
         super().__init__(spark, source, folder, files_per_batch)
         self.raw_values = raw_values
+
+    def _stored_once(self, name: str, rows: DataFrame) -> DataFrame:
+        """Rows derived from the loaded values, computed at the first call and kept with a partition per year."""
+        folder = f"{self.folder}/{name}"
+        if not finished_writes(self.spark, folder):
+            write_marked(rows.hint("rebalance", "trade_year"), f"{folder}/{uuid.uuid4().hex}", "trade_year")
+        with default_settings(self.spark):
+            return self.spark.read.schema(rows.schema).parquet(f"{folder}/{finished_writes(self.spark, folder)[0]}")

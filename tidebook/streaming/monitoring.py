@@ -8,9 +8,9 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tidebook.functions.dates import utc_week_start
 from tidebook.models import staging
-from tidebook.operators.skew import join_summary
 from tidebook.revisions import rules
 from tidebook.schema import TRADE_KEY
+from tidebook.sources.folders import workspace
 from tidebook.streaming.job import LoadedValuesJob, RevisionJob
 from tidebook.streaming.sinks import AppendTable, UpsertTable
 
@@ -96,31 +96,36 @@ class UnitPrices(RevisionJob):
 class RevisionAlerts(LoadedValuesJob):
     """One alert for each revision that at least doubles or halves the greatest loaded value of its key.
 
-    Each batch is joined as a batch query: only the loaded rows of its keys are shuffled, and a much-revised key
-    can be split. The stored alerts themselves tell which deliveries are repeats, so the job needs no state.
+    Those values are stored once, by year, and a batch is joined with its own years only. That is a batch query, in
+    which a much-revised key can be split. Repeated deliveries are known by their id, so no earlier alert is read.
     """
 
     def read(self) -> DataFrame:
         return self._table().read()
 
-    def _writer(self) -> DataStreamWriter:
-        return _new_figures(self._revisions(), staging.VALUES).writeStream.foreachBatch(self._append)
-
-    def _append(self, batch: DataFrame, batch_id: int) -> None:
-        table = self._table()
-        if table.has_batch(batch_id):
-            return
-        revised_keys = batch.select(TRADE_KEY).distinct()
-        concerned = join_summary(staging.VALUES.rows(self.raw_values), revised_keys, TRADE_KEY, "left_semi")
-        greatest = concerned.groupBy(TRADE_KEY).agg(F.max("value_usd").alias("loaded_value_usd"))
+    def alerts_for(self, revisions: DataFrame) -> DataFrame:
+        """The alerts that some staged value revisions raise."""
+        years = [year for (year,) in revisions.select("trade_year").dropna().distinct().collect()]
+        per_key = staging.VALUES.rows(self.raw_values).groupBy(TRADE_KEY)
+        greatest = self._stored_once("greatest", per_key.agg(F.max("value_usd").alias("loaded_value_usd")))
         loaded, revised = F.col("loaded_value_usd"), F.col("revised_value_usd")
-        alerts = (
-            join_summary(batch.withColumnRenamed("value_usd", "revised_value_usd"), greatest, TRADE_KEY)
+        return (
+            revisions.withColumnRenamed("value_usd", "revised_value_usd")
+            .join(greatest.where(F.col("trade_year").isin(years)), TRADE_KEY)
             .where((revised >= loaded * ALERT_FACTOR) | (revised * ALERT_FACTOR <= loaded))
-            .select("revision_id", *TRADE_KEY, loaded, revised, (revised / loaded).alias("value_ratio"))
-            .distinct()
+            .withColumn("value_ratio", revised / loaded)
         )
-        table.append(alerts.join(table.read(), "revision_id", "left_anti"), batch_id)
+
+    def _writer(self) -> DataStreamWriter:
+        revisions = _new_figures(self._revisions(), staging.VALUES).select("revision_id", *TRADE_KEY, "value_usd")
+        return revisions.dropDuplicates(["revision_id"]).writeStream.foreachBatch(self._append)
+
+    def _append(self, batch: DataFrame, batch_id: int) -> None:
+        with workspace() as store:
+            # A batch that is offered again must be read too, or its ids would be missing from the state.
+            revisions = store(batch)
+            if not self._table().has_batch(batch_id):
+                self._table().append(self.alerts_for(revisions), batch_id)
 
     def _table(self) -> AppendTable:
         return AppendTable(self.spark, f"{self.folder}/alerts", _ALERTS)
