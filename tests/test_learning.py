@@ -75,10 +75,24 @@ def test_a_much_repeated_key_does_not_tilt_the_estimates_of_other_commodities(sp
 def test_segments_are_tight_and_their_distances_are_to_the_true_means(spark, medium):
     key = ["country_un_code", "trade_year"]
     exports = stated(medium, "trusted_exports").to_pandas().dropna(subset=key).astype({"trade_year": int})
+    assert_tight(queries.exporter_segments(spark, medium), exports)
+
+
+def test_any_number_of_species_groups_can_be_segmented(spark):
+    rows = [("E", f"{n % 60:03d}", 2020, f"rare {n}", 1.0 + n % 7) for n in range(1494)]
+    rows += [("E", f"{n:03d}", 2020, f"staple {n % 6}", 100.0 + n) for n in range(60)]
+    exports = frame(spark, PROFILES, rows)
+    segmentation = segments.segment(exports, count=6, seed=1)
+    assert_tight(segmentation.members, exports.toPandas())
+    assert segmentation.means.count() == 6 * 1500
+
+
+def assert_tight(members, exports):
+    key = ["country_un_code", "trade_year"]
     usd = exports.pivot_table("value_usd", key, "isscaap_group", "sum", fill_value=0)
     shares = usd.div(usd.sum(axis=1), axis=0)
 
-    found = queries.exporter_segments(spark, medium).toPandas().set_index(key).sort_index()
+    found = members.toPandas().set_index(key).sort_index()
     assert found.index.equals(shares.index)
     assert set(found.segment) == set(range(6))
     distances = np.linalg.norm(shares.values[:, None] - shares.groupby(found.segment).mean().values, axis=2)
@@ -128,8 +142,22 @@ def test_recommendations_recover_held_back_lines_however_the_work_is_tiled(spark
     assert_same_rows(opportunities.recommend(known, count=3, tiling=Tiling(slices=20, bands=4)), recommended)
 
 
+def test_recommendations_beat_popularity_on_the_lines_that_begin_later(spark, snapshots):
+    folder, last_year = f"{snapshots}/sf0.1", 2005
+    named = stated(folder, "trusted_exports").to_pandas().dropna(subset=["country_name", "commodity_name"])
+    began = named.groupby(LINE_KEY).trade_year.min()
+    known, later = began[began <= last_year].index, set(began[began > last_year].index)
+    sold = pd.crosstab(known.get_level_values(0), known.get_level_values(1))
+    popular = (sold.sum() * (1 - sold)).stack().groupby(level=0, group_keys=False).nlargest(10)
+
+    found = queries.export_opportunities(spark, folder, last_year=last_year).toPandas()
+    assert len(later.intersection(found.set_index(LINE_KEY).index)) > len(later.intersection(popular.index))
+    for pair in (["country_un_code", "country_name"], ["commodity_fao_code", "commodity_name"]):
+        assert found.set_index(pair).index.isin(named.set_index(pair).index).all()
+
+
 def test_recommendations_are_the_best_by_their_definition(spark, awkward):
-    exports = stated(awkward, "trusted_exports").to_pandas()
+    exports = stated(awkward, "trusted_exports").to_pandas().dropna(subset=["country_name", "commodity_name"])
     sold = pd.crosstab(exports.country_un_code, exports.commodity_fao_code).clip(upper=1)
     unit = sold.div(np.sqrt(sold.sum(axis=1)), axis=0)
     likeness = (unit @ unit.T) ** 4 * (1 - np.eye(len(sold)))

@@ -4,12 +4,15 @@ import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidebook.analytics.exports import LINE_KEY, export_values
 from tidebook.functions.columns import present
 from tidebook.learning import forecast, opportunities, segments, species, tonnes
+from tidebook.models.marts import commodity_names, country_names
 from tidebook.models.queries import exports, trusted_rows
 from tidebook.models.staging import trusted_exports
+from tidebook.operators.skew import join_summary
 from tidebook.schema import TRADE_KEY
 from tidebook.sources.folders import materialize
 from tidebook.sources.snapshot import Snapshot
@@ -59,7 +62,25 @@ def species_group_classifier(spark: SparkSession, folder: str) -> DataFrame:
     return _store_with_accuracy(Warehouse.sandbox(spark), "predicted_groups", predictions, species.accuracy)
 
 
-def export_opportunities(spark: SparkSession, folder: str, count: int = 10) -> DataFrame:
-    """Recommend to each country commodities that it never exported, but that similar exporters sell."""
-    exports = trusted_exports(Snapshot(spark, folder).table("raw_trade_value"))
-    return opportunities.recommend(exports.where(present(*LINE_KEY)), count)
+def export_opportunities(spark: SparkSession, folder: str, count: int = 10, last_year: int | None = None) -> DataFrame:
+    """Recommend to each listed country listed commodities that it never exported, but that similar exporters sell.
+
+    With `last_year`, later exports are left out, so that the advice can be held against them.
+    """
+    raw = Snapshot(spark, folder).raw_tables()
+    lines = trusted_exports(raw.value)
+    if last_year is not None:
+        lines = lines.where(F.col("trade_year") <= last_year)
+    names = {
+        code: lookup.where(present(code, name)).groupBy(code).agg(F.min(name).alias(name))
+        for code, name, lookup in (
+            ("country_un_code", "country_name", country_names(raw.country)),
+            ("commodity_fao_code", "commodity_name", commodity_names(raw.commodity)),
+        )
+    }
+    for code, listed in names.items():
+        lines = join_summary(lines, listed, [code], "left_semi")
+    advice = opportunities.recommend(lines, count)
+    for code, listed in names.items():
+        advice = advice.join(listed, code)
+    return advice.select(*LINE_KEY, "country_name", "commodity_name", "score", "exporter_count", "place")

@@ -1,22 +1,25 @@
-"""Cluster the countries' yearly export profiles into segments of similar exporters, with k-means."""
+"""Cluster the countries' yearly export profiles into segments of similar exporters, with k-means.
+
+A profile holds only the groups that it has, as `places` in the numbered list of all groups with their `shares`.
+Only the model, one mean per segment and group, is dense.
+"""
 
 import json
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tidebook.analytics.exports import export_values
-from tidebook.functions.columns import or_zero
+from tidebook.operators.ordering import with_running_totals
 from tidebook.session import report_frame, run_concurrently
 from tidebook.sources.folders import materialize
 
-# Species groups are a code list of some dozens. Far more means that the column holds something else.
-MOST_GROUPS = 1000
-
 _PROFILE_KEY = ["country_un_code", "trade_year"]
 _MEMBERS = "country_un_code string, trade_year bigint, export_value_usd double, segment int, distance double"
 _MEANS = "segment int, isscaap_group string, share double"
@@ -43,35 +46,39 @@ def segment(trade: DataFrame, count: int, seed: int) -> Segmentation:
     """
     spark = trade.sparkSession
     cells = materialize(export_values(trade, *_PROFILE_KEY, "isscaap_group"))
-    groups = sorted(group for (group,) in cells.select("isscaap_group").distinct().take(MOST_GROUPS + 1))
-    if len(groups) > MOST_GROUPS:
-        raise ValueError(f"There are more than {MOST_GROUPS} species groups; check the commodity list.")
-    if not groups:
+    if cells.isEmpty():
         return Segmentation(report_frame(spark, [], _MEMBERS), report_frame(spark, [], _MEANS))
+    numbered = with_running_totals(cells.select("isscaap_group").distinct(), ["isscaap_group"], {"groups": F.lit(1)})
+    groups = materialize(numbered.select("isscaap_group", F.col("groups_before").cast("int").alias("place")))
 
-    profiles = materialize(_profiles(cells, groups))
-    centres, means = _with_every_segment_used(profiles, _best_centres(profiles, count, seed), count)
+    profiles = materialize(_profiles(cells.join(groups, "isscaap_group")))
+    centres = _with_every_segment_used(profiles, _best_centres(profiles, groups.count(), count, seed), count)
+    assigned = _assigned(profiles, centres)
+    means = _means(assigned, len(centres), len(centres[0]))
     distance = F.sqrt(_squared_distance(_as_literal(means)[F.col("segment")])).alias("distance")
-    members = _assigned(profiles, centres).select(*_PROFILE_KEY, "export_value_usd", "segment", distance)
-    shares = [(number, *share) for number, mean in enumerate(means) for share in zip(groups, mean, strict=True)]
-    return Segmentation(members, report_frame(spark, shares, _MEANS))
+    per_segment = F.transform(_as_literal(means), lambda mean: mean["shares"][F.col("place")])
+    shares = groups.select("isscaap_group", F.posexplode(per_segment).alias("segment", "share"))
+    return Segmentation(
+        assigned.select(*_PROFILE_KEY, "export_value_usd", "segment", distance),
+        shares.select("segment", "isscaap_group", "share"),
+    )
 
 
-def _profiles(cells: DataFrame, groups: Sequence[str]) -> DataFrame:
-    """Each profile's total and its `shares` in the order of `groups`."""
+def _profiles(cells: DataFrame) -> DataFrame:
+    """Each profile's total, and its `places` in order with their `shares`."""
     profiles = cells.groupBy(_PROFILE_KEY).agg(
-        F.map_from_entries(F.collect_list(F.struct("isscaap_group", "export_value_usd"))).alias("usd"),
+        F.sort_array(F.collect_list(F.struct("place", F.col("export_value_usd").alias("usd")))).alias("cells"),
         F.sum("export_value_usd").alias("export_value_usd"),
     )
-
-    def share(group: Column) -> Column:
-        return F.round(or_zero(F.col("usd")[group]) / F.col("export_value_usd"), _SHARE_DECIMALS)
-
-    return profiles.withColumn("shares", F.transform(F.lit(list(groups)), share)).drop("usd")
+    shares = F.transform("cells.usd", lambda usd: F.round(usd / F.col("export_value_usd"), _SHARE_DECIMALS))
+    return profiles.withColumns({"places": F.col("cells.place"), "shares": shares}).drop("cells")
 
 
-def _best_centres(profiles: DataFrame, count: int, seed: int) -> Centres:
-    vectors = profiles.select(array_to_vector("shares").alias("features"))
+def _best_centres(profiles: DataFrame, groups: int, count: int, seed: int) -> Centres:
+    # No built-in function makes a sparse vector, but Spark reads one from JSON.
+    sparse = F.expr(f"named_struct('type', 0, 'size', {groups}, 'indices', places, 'values', shares) AS features")
+    parsed = F.from_json(F.to_json(F.struct(sparse)), StructType().add("features", VectorUDT()))
+    vectors = profiles.select(parsed["features"].alias("features"))
     models = run_concurrently(
         profiles.sparkSession,
         lambda start: KMeans(k=count, maxIter=_MOST_ITERATIONS, seed=seed + start).fit(vectors),
@@ -81,16 +88,25 @@ def _best_centres(profiles: DataFrame, count: int, seed: int) -> Centres:
     return [centre.tolist() for centre in best.clusterCenters()]
 
 
-def _with_every_segment_used(profiles: DataFrame, centres: Centres, count: int) -> tuple[Centres, Centres]:
-    """The centres in use and their members' means. While there are too few, the worst-fitting profile adds one."""
+def _with_every_segment_used(profiles: DataFrame, centres: Centres, count: int) -> Centres:
+    """The centres in use. While there are too few, the worst-fitting profile adds one."""
     while True:
-        mean = F.array([F.avg(F.col("shares")[place]) for place in range(len(centres[0]))])
         per_segment = _assigned(profiles, centres).groupBy("segment")
-        used = sorted(per_segment.agg(mean.alias("mean"), F.max(F.struct("misfit", "shares")).alias("worst")).collect())
+        used = sorted(per_segment.agg(F.max(F.struct("misfit", "places", "shares")).alias("worst")).collect())
         centres, worst = [centres[row.segment] for row in used], max(row.worst for row in used)
         if len(used) == count or worst.misfit == 0:
-            return centres, [row.mean for row in used]
-        centres.append(worst.shares)
+            return centres
+        shares = dict(zip(worst.places, worst.shares, strict=True))
+        centres.append([shares.get(place, 0.0) for place in range(len(centres[0]))])
+
+
+def _means(assigned: DataFrame, segments: int, groups: int) -> Centres:
+    members = dict(assigned.groupBy("segment").count().collect())
+    cells = assigned.select("segment", F.inline(F.arrays_zip("places", "shares")))
+    means = [[0.0] * groups for _ in range(segments)]
+    for number, place, total in cells.groupBy("segment", "places").sum("shares").collect():
+        means[number][place] = total / members[number]
+    return means
 
 
 def _assigned(profiles: DataFrame, centres: Centres) -> DataFrame:
@@ -103,9 +119,17 @@ def _assigned(profiles: DataFrame, centres: Centres) -> DataFrame:
 
 
 def _as_literal(centres: Centres) -> Column:
-    return F.from_json(F.lit(json.dumps(centres)), "array<array<double>>")
+    """Each centre with the sum of its squares, added in Spark's order so that equal profiles are at distance 0."""
+    described = [{"shares": c, "squares": reduce(lambda total, x: total + x * x, c, 0.0)} for c in centres]
+    return F.from_json(F.lit(json.dumps(described)), "array<struct<shares: array<double>, squares: double>>")
 
 
 def _squared_distance(centre: Column) -> Column:
-    squares = F.zip_with("shares", centre, lambda share, other: (share - other) * (share - other))
-    return F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
+    """Over the profile's own groups, plus the centre's squares in all the others."""
+
+    def squares(values: Column) -> Column:
+        return F.aggregate(values, F.lit(0.0), lambda total, value: total + value * value)
+
+    at_places = F.transform("places", lambda place: centre["shares"][place])
+    elsewhere = F.greatest(centre["squares"] - squares(at_places), F.lit(0.0))
+    return squares(F.zip_with("shares", at_places, lambda share, other: share - other)) + elsewhere
