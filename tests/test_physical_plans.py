@@ -7,18 +7,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, stated
-from tests.made_up import write_snapshot
+from tests.made_up import frame, revision, write_snapshot
 from tests.settings import scoped_settings
+from tidebook import schema
 from tidebook.analytics import queries as analytics
 from tidebook.analytics.exports import LINE_KEY, export_values
 from tidebook.models import marts
 from tidebook.models import queries as models
+from tidebook.models.staging import VALUES, in_years
+from tidebook.models.totals import folded_models, matched_values
 from tidebook.operators.skew import join_summary
 from tidebook.quality import queries as quality
 from tidebook.revisions import queries as revisions
+from tidebook.revisions.rules import revised
 from tidebook.serving import dashboard, questions
 from tidebook.serving import queries as serving
 from tidebook.sources.snapshot import Snapshot
+from tidebook.streaming.monitoring import RevisionAlerts
 
 
 @pytest.fixture
@@ -64,6 +69,31 @@ def test_a_question_on_the_stored_mart_reads_only_its_year(spark, tmp_path, plan
     assert re.search(r"PartitionFilters: \[[^]]*= 2020", plan)
 
 
+def test_the_quality_reports_scan_each_fact_table_once(spark, awkward, plan_of):
+    raw = Snapshot(spark, awkward).raw_tables()
+    assert sorted(re.findall(r"raw_trade_(\w+)", plan_of(matched_values(raw)))) == ["quantity", "value"]
+    reports = [quality.mart_dictionary(spark, awkward), quality.mart_reconciliation(spark, awkward)]
+    assert not any("raw_trade" in plan_of(rows) for rows in [*folded_models(raw).values(), *reports])
+
+
+def test_revisions_join_and_rebuild_only_their_own_years(spark, awkward, plan_of):
+    raw = Snapshot(spark, awkward).raw_tables()
+    revisions = frame(spark, schema.REVISIONS, [revision(1, "value", "E 001 F1 2020 A 5", issued=1)])
+    passed_by, joined = plan_of(revised(raw.value, revisions)).split("LeftAnti")
+    assert "NOT Contains(period" in passed_by and "Exchange" not in passed_by
+    assert "Contains(period" in joined
+    rebuild = plan_of(marts.trade_combined(raw.where(in_years([2020]))))
+    assert len(re.findall(r"PushedFilters: \[[^]]*StringContains\(period,2020\)", rebuild)) == 2
+
+
+def test_a_batch_of_alerts_reads_only_its_years_of_the_stored_values(spark, awkward, tmp_path, plan_of):
+    job = RevisionAlerts(spark, "unused", str(tmp_path), Snapshot(spark, awkward).table("raw_trade_value"))
+    revisions = frame(spark, schema.REVISIONS, [revision(1, "value", "E 001 F1 2020 A 5", issued=1)])
+    plan = plan_of(job.alerts_for(VALUES.rows(revisions, "revision_id")))
+    assert re.search(r"PartitionFilters: \[[^]]*= 2020", plan)
+    assert plan.count("FileScan") == 1
+
+
 @pytest.mark.parametrize(
     "query",
     [

@@ -4,7 +4,7 @@ from collections.abc import Iterable
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tidebook.schema import EXPORT, FLOW_LABELS, TRUSTED_FLAGS
@@ -74,6 +74,16 @@ def sum_where(condition: Column, amount: str = "value_usd") -> Column:
     return F.sum(F.when(condition, F.col(amount)))
 
 
+def copies(rows: DataFrame) -> Column:
+    """How many rows of a mart a row stands for: its `row_count` if it has one, and else 1."""
+    return F.col("row_count") if "row_count" in rows.columns else F.lit(1).cast("bigint")
+
+
+def count_copies(rows: DataFrame, condition: Column) -> Column:
+    """The number of mart rows that meet the condition."""
+    return F.coalesce(F.sum(F.when(condition, copies(rows))), F.lit(0))
+
+
 def or_zero(amount: Column) -> Column:
     """The amount, with 0 for null."""
     return F.coalesce(amount, F.lit(0.0))

@@ -15,7 +15,7 @@ from tidebook.functions.columns import flow_is, flow_label, is_trusted, names_pr
 from tidebook.models import marts, staging
 from tidebook.operators.combine import stack
 from tidebook.operators.skew import is_broadcast, join_summary
-from tidebook.schema import TRADE_KEY
+from tidebook.schema import STAGED_VALUE, TRADE_COMBINED, TRADE_KEY
 from tidebook.sources.folders import materialize
 from tidebook.sources.raw import RawTables
 
@@ -63,11 +63,29 @@ def narrowed_to_product(raw: RawTables, word: str) -> RawTables:
     return replace(raw, value=value, quantity=quantity)
 
 
-def unstored_marts(raw: RawTables) -> dict[str, DataFrame]:
-    """The three marts by name, as queries on the raw tables."""
-    trade = trade_totals(raw, *NAMES)
+def matched_values(raw: RawTables) -> DataFrame:
+    """Each staged value once, with the `row_count` that its quantities give it and their mean tonnes and price."""
+    quantities = staging.QUANTITIES.rows(raw.quantity).where(present(*TRADE_KEY)).groupBy(TRADE_KEY)
+    tonnes = F.col("quantity_tonnes")
+    means = quantities.agg(F.count("*"), F.avg(tonnes), F.avg(1 / tonnes))
+    means = means.toDF(*TRADE_KEY, "row_count", "quantity_tonnes", "per_tonne")
+    matched = join_summary(staging.VALUES.rows(raw.value), means, TRADE_KEY, "left").fillna({"row_count": 1})
+    return matched.withColumn("unit_price_usd_per_tonne", F.col("value_usd") * F.col("per_tonne")).drop("per_tonne")
+
+
+def folded_models(raw: RawTables) -> dict[str, DataFrame]:
+    """`stg_trade_value` and the three marts by name, from one stored pass over the raw figures.
+
+    The wide mart is folded: one row stands for the `row_count` rows that differ only in their quantity.
+    """
+    values = materialize(matched_values(raw))
+    named = _look_up(values, marts.country_names(raw.country), NAMES, ["row_count"])
+    named = _look_up(named, marts.commodity_names(raw.commodity), NAMES, ["row_count"])
+    combined = named.withColumn("trade_flow_label", flow_label()).select(*TRADE_COMBINED.names, "row_count")
+    sums = {name: F.col(name) * F.col("row_count") for name in ("value_usd", "quantity_tonnes")}
+    trade = combined.where(is_trusted()).withColumns(sums)
     summaries = {name: summarise(trade) for name, summarise in marts.SUMMARIES.items()}
-    return {"mart_trade_combined": marts.trade_combined(raw), **summaries}
+    return {"stg_trade_value": values.select(STAGED_VALUE.names), "mart_trade_combined": combined, **summaries}
 
 
 def _matched_totals(raw: RawTables, flow: str | None) -> DataFrame:
@@ -87,13 +105,15 @@ def _matched_totals(raw: RawTables, flow: str | None) -> DataFrame:
     )
 
 
-def _look_up(totals: DataFrame, lookup: DataFrame, names: Collection[str]) -> DataFrame:
+def _look_up(
+    totals: DataFrame, lookup: DataFrame, names: Collection[str], additive: Collection[str] = _ADDITIVE
+) -> DataFrame:
     """Join a lookup whose first column is the code. Entries alike in the wanted names become one factor."""
     code = lookup.columns[0]
     wanted = [name for name in lookup.columns if name in names]
     entries = lookup.groupBy(code, *wanted).count()
     if not wanted:
         entries = entries.where("count > 1")
-    scaled = [f"{name} * coalesce(count, 1) AS {name}" for name in _ADDITIVE]
-    others = [name for name in totals.columns if name not in _ADDITIVE]
+    scaled = [f"{name} * coalesce(count, 1) AS {name}" for name in additive]
+    others = [name for name in totals.columns if name not in additive]
     return join_summary(totals, entries, [code], "left").selectExpr(*others, *wanted, *scaled)

@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidebook.functions.columns import count_copies
 from tidebook.models import descriptions
 from tidebook.operators.combine import stack
 from tidebook.quality.rules import MART_TESTS, QualityTest
@@ -25,12 +26,12 @@ def data_dictionary(marts: Mapping[str, DataFrame], tests: Sequence[QualityTest]
         }
         return F.struct(
             *[F.lit(text).alias(name) for name, text in facts.items()],
-            F.count("*").alias("row_count"),
-            F.count_if(F.isnull(column)).alias("null_count"),
+            count_copies(marts[model], F.lit(True)).alias("row_count"),
+            count_copies(marts[model], F.isnull(column)).alias("null_count"),
         )
 
     def entries(model: str, rows: DataFrame) -> DataFrame:
-        described = F.array([entry(model, *column) for column in rows.dtypes])
+        described = F.array([entry(model, *column) for column in rows.drop("row_count").dtypes])
         return rows.agg(described.alias("entries")).select(F.inline("entries"))
 
     return stack(entries(model, rows) for model, rows in marts.items())

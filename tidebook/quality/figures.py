@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidebook.functions.columns import is_export, is_trusted, or_zero, present, sum_where, year_by_year
+from tidebook.functions.columns import copies, is_export, is_trusted, or_zero, present, sum_where, year_by_year
 from tidebook.operators.combine import stack
 from tidebook.schema import ESTIMATED, EXPORT, FLOW_LABELS, OFFICIAL, SERIES_KEY, TRADE_KEY
 
@@ -137,6 +137,7 @@ def reconciliation(values: DataFrame, marts: Mapping[str, DataFrame]) -> DataFra
     """Each year's export dollars in staging and in the three marts, to show where repeats add and filters remove."""
     usd = F.col("value_usd")
     combined = marts["mart_trade_combined"].where(is_export())
+    combined = combined.withColumn("value_usd", usd * copies(combined))
     priced = marts["mart_price_trends"].where(F.col("trade_flow_label") == FLOW_LABELS[EXPORT])
     layers = stack(
         [

@@ -1,12 +1,14 @@
 """The quality tests and reports on a snapshot folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidebook.models import staging
-from tidebook.models.totals import unstored_marts
+from tidebook.models.totals import folded_models
+from tidebook.operators.combine import stack
 from tidebook.plans.load import read_extract
-from tidebook.quality import dictionary, figures, intake, rules
-from tidebook.schema import RAW_TABLES
+from tidebook.quality import dictionary, figures, intake, repair, rules
+from tidebook.schema import MARTS, RAW_TABLES
 from tidebook.sources import layouts
 from tidebook.sources.folders import materialize
 from tidebook.sources.snapshot import Snapshot
@@ -21,20 +23,25 @@ def _quantities(spark: SparkSession, folder: str) -> DataFrame:
     return staging.QUANTITIES.rows(Snapshot(spark, folder).table("raw_trade_quantity"))
 
 
+def _marts(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    models = folded_models(Snapshot(spark, folder).raw_tables())
+    return {name: models[name] for name in MARTS}
+
+
 def dq_report(spark: SparkSession, folder: str) -> DataFrame:
     """Run the declared tests on the three marts and count the failing rows of each."""
-    return rules.run_tests(unstored_marts(Snapshot(spark, folder).raw_tables())).to_frame(spark)
+    return rules.run_tests(_marts(spark, folder)).to_frame(spark)
 
 
 def dq_failing_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Store the mart rows behind every failed test, so that they can be traced and fixed."""
-    rows = rules.failing_rows(unstored_marts(Snapshot(spark, folder).raw_tables()))
+    rows = rules.failing_rows(_marts(spark, folder))
     return Warehouse.sandbox(spark).mart("failing_rows").replace(rows).read()
 
 
 def mart_dictionary(spark: SparkSession, folder: str) -> DataFrame:
     """Document every mart column: its type, meaning, lineage and tests, and how many rows leave it empty."""
-    return dictionary.data_dictionary(unstored_marts(Snapshot(spark, folder).raw_tables()))
+    return dictionary.data_dictionary(_marts(spark, folder))
 
 
 def ingest_file_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -56,6 +63,12 @@ def staging_drop_report(spark: SparkSession, folder: str) -> DataFrame:
     return intake.audit_staging(raw, Warehouse.sandbox(spark).staging("quarantined_figures"))
 
 
+def repair_raw_figures(spark: SparkSession, folder: str) -> DataFrame:
+    """Store copies of both raw trade tables in which misspelled codes and numbers are repaired, and return them."""
+    stored = repair.store_repaired(Snapshot(spark, folder).sandbox(*RAW_TABLES))
+    return stack(table.read().select(F.lit(dataset).alias("dataset"), "*") for dataset, table in stored.items())
+
+
 def duplicate_key_fanout(spark: SparkSession, folder: str) -> DataFrame:
     """Find the trade keys that are reported more than once and measure how far they inflate the marts."""
     return figures.duplicate_keys(_values(spark, folder), _quantities(spark, folder))
@@ -74,7 +87,8 @@ def value_quantity_coverage(spark: SparkSession, folder: str) -> DataFrame:
 
 def mart_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Trace each year's export value from staging through the three marts."""
-    return figures.reconciliation(_values(spark, folder), unstored_marts(Snapshot(spark, folder).raw_tables()))
+    models = folded_models(Snapshot(spark, folder).raw_tables())
+    return figures.reconciliation(models[staging.VALUES.name], models)
 
 
 def quality_flag_mix(spark: SparkSession, folder: str) -> DataFrame:

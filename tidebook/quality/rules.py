@@ -10,6 +10,7 @@ from typing import ClassVar
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidebook.functions.columns import copies, count_copies
 from tidebook.models.marts import VALUE_COLUMNS
 from tidebook.operators.combine import stack
 from tidebook.schema import FLOW_LABELS
@@ -97,7 +98,7 @@ def run_tests(models: Mapping[str, DataFrame], tests: Sequence[QualityTest] = MA
 
     def count_failures(model: str) -> DataFrame:
         counts = [
-            F.struct(F.lit(number).alias("test_no"), F.count_if(test.broken()).alias("failures"))
+            F.struct(F.lit(number).alias("test_no"), count_copies(models[model], test.broken()).alias("failures"))
             for number, test in enumerate(tests)
             if test.model == model
         ]
@@ -136,7 +137,11 @@ def _failing_rows_of(model: str, rows: DataFrame, tests: Sequence[QualityTest])
         F.when(test.broken(), F.struct(F.lit(test.column).alias("column_name"), F.lit(test.name).alias("test_name")))
         for test in tests
     ]
-    return rows.where(_breaks_any(tests)).select(
+    broken = rows.where(_breaks_any(tests))
+    if "row_count" in rows.columns:
+        spread = broken.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+        broken = spread.withColumn("copy", F.explode(F.sequence(F.lit(1), copies(rows))))
+    return broken.select(
         F.lit(model).alias("model"),
         F.inline(F.array_compact(F.array(verdicts))),
         *[shown(name, kind).alias(name) for name, kind in _TRACE_COLUMNS.items()],
