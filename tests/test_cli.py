@@ -42,6 +42,19 @@ def test_the_steps_one_by_one_end_in_failure_on_bad_figures(run, tmp_path):
     assert "2020" in run("backfill", release, "--years", "2020", "2020")[1]
 
 
+def test_a_release_with_a_renamed_column_fails_visibly(run, tmp_path):
+    release = write_release(tmp_path / "release", ["E 1 F1 2020 A 5"], [])
+    assert run("load", release, "--checked")[0] == 0
+    write_files(tmp_path / "release", {"TRADE_VALUE.csv": figure_file("E 001 F1 2020 A 5").replace("PERIOD", "YEAR")})
+    status, output = run("load", release, "--checked")
+    assert (status, "TRADE_VALUE.csv lacks PERIOD" in output) == (1, True)
+    assert run("star") == (0, "fact_trade: 1 rows\ndim_country: 3 rows\ndim_commodity: 2 rows\n")
+    assert "raw_trade_value_repaired: 1 rows" in run("repair")[1]
+
+    assert run("load", release)[0] == 1
+    assert [run("refresh", release, "--run-id", "same")[0] for _ in range(2)] == [1, 1]
+
+
 def test_a_stream_works_off_what_has_arrived(run, tmp_path):
     source = write_files(tmp_path / "arrivals", {"a.csv": figure_file("E 001 F1 2020 A 5", "E 001 F1 2021 A 6")})
     status, output = run("stream", "value-files", source)

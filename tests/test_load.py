@@ -3,9 +3,9 @@
 import pytest
 
 from tests.compare import bag
-from tests.made_up import HEADER, figure, figure_file, figures, write_files, write_release
+from tests.made_up import HEADER, figure, figure_file, figures, write_files, write_release, write_snapshot
 from tidebook import schema
-from tidebook.plans import load
+from tidebook.plans import load, queries
 from tidebook.sources import layouts
 
 
@@ -45,3 +45,27 @@ def test_nothing_is_replaced_if_a_part_of_the_release_is_missing(warehouse, tmp_
     with pytest.raises(FileNotFoundError, match="quantity"):
         load.load_release(warehouse, write_files(tmp_path, {"value/a.csv": figure_file("E 001 F1 2020 A 5")}))
     assert not warehouse.raw("raw_trade_value").attach()
+
+
+def test_a_checked_load_stops_at_the_first_table_with_a_bad_file_or_with_none(spark, tmp_path):
+    good = figure_file("E 001 F1 2020 A 5", "E 001 F1 2021 A 5") + "\n1,2,3,4,5,6,7,8"
+    files = {
+        "value_files": [(1, "v.csv", good)],
+        "quantity_files": [(1, "z.csv", HEADER.replace("PERIOD", "YEAR")), (2, "a/é.csv", ""), (3, "a/é.csv", good)],
+        "commodity_files": [(1, "narrow.csv", "Code,Name\nF1,Cod")],
+        "country_files": [(1, "c.csv", "UN_Code\n001")],
+    }
+    folder = write_snapshot(tmp_path, ["I 002 F2 1999 A 1"], ["I 002 F2 1999 A 1"], **files)
+    report = queries.checked_load(spark, folder).collect()
+    assert [row[:6] for row in report] == [
+        (1, "raw_trade_value", "replaced", 0, None, 2),
+        (1, "raw_trade_quantity", "failed", 2, "a/é.csv", 1),
+        (1, "ref_commodity", "not_run", None, None, 2),
+        (1, "ref_country", "not_run", None, None, 2),
+        (2, "raw_trade_value", "replaced", 0, None, 2),
+        (2, "raw_trade_quantity", "replaced", 0, None, 2),
+        (2, "ref_commodity", "failed", 0, None, 2),
+        (2, "ref_country", "not_run", None, None, 2),
+    ]
+    assert [bool(row.message) for row in report] == [row.outcome == "failed" for row in report]
+    assert "z.csv lacks PERIOD" in report[1].message

@@ -1,11 +1,13 @@
 """Declared tests, quarantine tables and the data dictionary."""
 
+import pytest
+
 from tests.compare import bag, stated
-from tests.made_up import figures, frame
+from tests.made_up import COUNTRIES, figure, figures, frame
 from tidebook import schema
-from tidebook.models import staging
+from tidebook.models import staging, star
 from tidebook.quality import figures as reports
-from tidebook.quality import intake, queries, rules
+from tidebook.quality import intake, queries, repair, rules
 from tidebook.sources import csv_files, layouts
 
 TESTS = (
@@ -74,3 +76,22 @@ def test_the_dictionary_describes_and_measures_every_mart_column(spark, awkward)
     }
     assert all(row.description and row.built_from for row in entries.values())
     assert entries["mart_trade_combined", "trade_flow_code"].tests == "not_null, accepted_values"
+
+
+def test_only_spellings_beyond_doubt_are_repaired_and_only_once(spark):
+    codes = [(code, None, None) for code in ("034.1", "034.1", "07", "7")]
+    lookups = frame(spark, schema.REF_COUNTRY, COUNTRIES), frame(spark, schema.REF_COMMODITY, codes)
+    repairs = {
+        "_e 1_ _34.1 _2010.0 a_ -1,234.5_": ("E 001 034.1 2010 A -1234.5", 6),
+        "é 9 007 FY10 - 12,34": ("é 9 007 FY10 - 12,34", 0),
+        "- - 07 2010.00 N ...": ("- - 07 2010.00 N ...", 0),
+    }
+    once = repair.repaired(figures(spark, *repairs, *repairs), *lookups)
+    assert bag(once) == {(*figure(line), changed): 2 for line, changed in repairs.values()}
+    assert bag(repair.repaired(once, *lookups).select("repaired_fields")) == {(0,): 6}
+
+
+@pytest.mark.parametrize("listed", [["a", "a", "b"], ["a"]], ids=["repeated", "absent"])
+def test_a_dimension_must_have_each_used_code_once(spark, listed):
+    with pytest.raises(ValueError, match="rows for code"):
+        star.check_dimension(frame(spark, "code string", zip(listed)), frame(spark, "code string", zip("ab")), "code")

@@ -1,19 +1,23 @@
 """The command line: run the jobs on a warehouse and ask it questions.
 
-The exit status is 0 on success, and 1 if a quality test fails or a statement is not answered.
+The exit status is 0 on success, and 1 if a load is refused or leaves a table without any file, if a quality test
+fails or if a statement is not answered.
 """
 
 import argparse
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 import pandas as pd
 from pyspark.sql import DataFrame
 
+from tidebook.models.star import DIMENSIONS, FACTS, build_star
 from tidebook.plans import backfill, build, load, refresh
+from tidebook.plans.checked_load import RefusedRelease, load_checked
 from tidebook.plans.inventory import inventory
 from tidebook.plans.reports import REPORTS, store_reports
 from tidebook.quality.dictionary import data_dictionary
+from tidebook.quality.repair import store_repaired
 from tidebook.quality.rules import QualityReport, run_tests
 from tidebook.revisions.merge import update_marts
 from tidebook.schema import MARTS, REVISIONS
@@ -21,6 +25,7 @@ from tidebook.serving.desk import MOST_ROWS, Answer, SqlDesk
 from tidebook.serving.keywords import KeywordTranslator
 from tidebook.serving.plain_language import ask
 from tidebook.session import build_session
+from tidebook.sources.tables import Table
 from tidebook.sources.warehouse import DEFAULT_DATABASES, Warehouse
 from tidebook.streaming.figures import ExportTotals, LatestFigures
 from tidebook.streaming.files import ValueFiles
@@ -67,8 +72,12 @@ def _parser() -> argparse.ArgumentParser:
     timed.add_argument("--timeout", type=float, metavar="SECONDS", help="give up on a statement that runs longer")
 
     add("refresh", _refresh, release, strict).add_argument("--run-id", help="give the same id to resume a stopped run")
-    add("load", _load, release)
+    add("load", _load, release).add_argument(
+        "--checked", action="store_true", help="stop at a file that lacks a column, and keep its table as it is"
+    )
     add("build", _build, strict)
+    add("star", _star)
+    add("repair", _repair)
     add("test", _test)
     add("docs", _docs)
     add("report", _report).add_argument("names", nargs="+", choices=REPORTS, metavar="name", help=", ".join(REPORTS))
@@ -93,12 +102,17 @@ def _refresh(warehouse: Warehouse, options: argparse.Namespace) -> bool:
     """Load a release, rebuild all models and test them."""
     report = refresh.refresh(warehouse, options.release, options.run_id, options.strict)
     _show(load.summary(warehouse.spark, report.loads))
-    return _show_quality(warehouse, report.quality)
+    return _show_quality(warehouse, report.quality) and load.succeeded(report.loads)
 
 
 def _load(warehouse: Warehouse, options: argparse.Namespace) -> bool:
     """Replace the four raw tables with a release."""
-    return _show(load.summary(warehouse.spark, load.load_release(warehouse, options.release)))
+    try:
+        reports = (load_checked if options.checked else load.load_release)(warehouse, options.release)
+    except RefusedRelease as refusal:
+        print(f"Not loaded: {refusal}")
+        return False
+    return _show(load.summary(warehouse.spark, reports)) and load.succeeded(reports)
 
 
 def _build(warehouse: Warehouse, options: argparse.Namespace) -> bool:
@@ -107,6 +121,17 @@ def _build(warehouse: Warehouse, options: argparse.Namespace) -> bool:
     return _show(inventory(warehouse, "staging", "marts"))
 
 
+def _star(warehouse: Warehouse, _: argparse.Namespace) -> bool:
+    """Build the star schema, in which no figure counts twice, from the raw tables."""
+    build_star(warehouse)
+    return _show_sizes(map(warehouse.mart, [FACTS, *DIMENSIONS]))
+
+
+def _repair(warehouse: Warehouse, _: argparse.Namespace) -> bool:
+    """Store copies of the raw trade tables in which misspelled codes and numbers are repaired."""
+    return _show_sizes(store_repaired(warehouse).values())
+
+
 def _test(warehouse: Warehouse, _: argparse.Namespace) -> bool:
     """Run the quality tests on the stored marts."""
     return _show_quality(warehouse, run_tests(warehouse.marts()))
@@ -119,9 +144,7 @@ def _docs(warehouse: Warehouse, _: argparse.Namespace) -> bool:
 
 def _report(warehouse: Warehouse, options: argparse.Namespace) -> bool:
     """Store quality reports, dashboard tables or analyses beside the marts."""
-    for table in store_reports(warehouse, options.names):
-        print(f"{table.name}: {table.read().count()} rows")
-    return True
+    return _show_sizes(store_reports(warehouse, options.names))
 
 
 def _backfill(warehouse: Warehouse, options: argparse.Namespace) -> bool:
@@ -144,11 +167,16 @@ def _sql(warehouse: Warehouse, options: argparse.Namespace) -> bool:
 
 def _ask(warehouse: Warehouse, options: argparse.Namespace) -> bool:
     """Answer a question in plain language."""
-    raw = warehouse.raw_tables()
-    sql_text, answer = ask(_desk(warehouse, options), options.question, KeywordTranslator(raw.country, raw.commodity))
-    if sql_text:
-        print(sql_text)
-    return _show_answer(answer)
+    raw, desk = warehouse.raw_tables(), _desk(warehouse, options)
+    reply = ask(desk, options.question, KeywordTranslator(raw.country, raw.commodity))
+    if reply.message:
+        print(f"Not answered: {reply.message}")
+        return False
+    print(reply.sql_text)
+    shown = desk.run(reply.sql_text, MOST_ROWS)
+    if _show_answer(shown) and len(shown.rows) == MOST_ROWS:
+        print(f"No more are shown. The whole answer has {reply.rows.count()} rows.")
+    return shown.answered
 
 
 def _stream(warehouse: Warehouse, options: argparse.Namespace) -> bool:
@@ -162,7 +190,7 @@ def _stream(warehouse: Warehouse, options: argparse.Namespace) -> bool:
 
 
 def _desk(warehouse: Warehouse, options: argparse.Namespace) -> SqlDesk:
-    reports = [table for table in map(warehouse.mart, REPORTS) if table.attach()]
+    reports = [table for table in map(warehouse.mart, [*REPORTS, FACTS, *DIMENSIONS]) if table.attach()]
     offered = [*map(warehouse.mart, MARTS), *reports, warehouse.raw("ref_country")]
     return SqlDesk(*offered, seconds_per_statement=options.timeout)
 
@@ -172,6 +200,12 @@ def _show(report: DataFrame) -> bool:
     return True
 
 
+def _show_sizes(tables: Iterable[Table]) -> bool:
+    for table in tables:
+        print(f"{table.name}: {table.read().count()} rows")
+    return True
+
+
 def _show_quality(warehouse: Warehouse, quality: QualityReport) -> bool:
     _show(quality.to_frame(warehouse.spark))
     return quality.passed

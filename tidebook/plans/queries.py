@@ -5,11 +5,13 @@ from contextlib import suppress
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidebook.models import staging
+from tidebook.models import staging, star
 from tidebook.plans import backfill, build, load, refresh
+from tidebook.plans.checked_load import RefusedRelease, load_checked
 from tidebook.plans.inventory import inventory
 from tidebook.schema import RAW_TABLES
-from tidebook.sources import layouts
+from tidebook.session import report_frame, run_concurrently
+from tidebook.sources import archive, csv_files, folders, layouts
 from tidebook.sources.snapshot import Snapshot
 from tidebook.sources.warehouse import Warehouse
 
@@ -57,6 +59,43 @@ def load_raw_tables(spark: SparkSession, folder: str) -> DataFrame:
         return load.summary(spark, load.load_release(snapshot.sandbox(*RAW_TABLES), release))
 
 
+def checked_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Try a checked load of the release, and then of the release without its unusable files; a row per try and table."""
+    snapshot = Snapshot(spark, folder)
+    warehouse = snapshot.sandbox(*RAW_TABLES, copy=True)
+    with snapshot.release(*layouts.EXTRACTS) as release, folders.temporary_folder(spark, "mended") as mended:
+
+        def mend(extract: layouts.Extract) -> None:
+            refused = csv_files.refused_files(spark, load.extract_path(spark, release, extract), extract.layout)
+            bad_ids = folders.materialize(refused.select(archive.file_id("file")))
+            archive.unpack(snapshot.files(extract).join(bad_ids, "file_id", "left_anti"), f"{mended}/{extract.name}")
+
+        lines = [(1, *line) for line in _attempt(snapshot, warehouse, release)]
+        run_concurrently(spark, mend, layouts.EXTRACTS)
+        lines += [(2, *line) for line in _attempt(snapshot, warehouse, mended)]
+    return report_frame(
+        spark,
+        lines,
+        "attempt int, table_name string, outcome string, bad_files bigint, first_bad_file string, "
+        "stored_rows bigint, message string",
+    )
+
+
+def _attempt(snapshot: Snapshot, warehouse: Warehouse, release: str) -> list[tuple]:
+    outcomes = dict.fromkeys(layouts.EXTRACTS, ("replaced", 0, None, None))
+    try:
+        load_checked(warehouse, release)
+    except RefusedRelease as refusal:
+        failed = refusal.extract
+        bad = snapshot.files(failed).join(refusal.bad_files.select(archive.file_id("file")), "file_id", "left_semi")
+        outcomes |= dict.fromkeys(layouts.EXTRACTS[layouts.EXTRACTS.index(failed) :], ("not_run", None, None, None))
+        outcomes[failed] = "failed", *bad.agg(F.count("*"), F.min("file_name")).first(), str(refusal)
+    return [
+        (extract.table, *outcome, warehouse.raw(extract.table).read().count(), message)
+        for extract, (*outcome, message) in outcomes.items()
+    ]
+
+
 def first_load_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Load the release into an empty warehouse, and count the rows of the four tables that this creates."""
     warehouse = Warehouse.sandbox(spark)
@@ -82,6 +121,13 @@ def build_models(spark: SparkSession, folder: str) -> DataFrame:
     return inventory(warehouse, "staging", "marts").withColumnRenamed("name", "model")
 
 
+def build_star_schema(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the dashboard's facts and its two dimensions, and read them back together."""
+    warehouse = Snapshot(spark, folder).sandbox(*RAW_TABLES)
+    star.build_star(warehouse)
+    return star.named_facts(warehouse)
+
+
 def weekly_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Run the weekly refresh over the last load, and give each table's rows, dollars and failed tests."""
     snapshot = Snapshot(spark, folder)

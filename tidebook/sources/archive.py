@@ -6,7 +6,7 @@ from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidebook.sources import folders
@@ -37,3 +37,8 @@ def unpack(archive: DataFrame, folder: str) -> None:
     name = F.format_string(f"%d_%.{_LONGEST_NAME}s.csv", "file_id", stem)
     written = archive.select(name.alias("name"), "content").mapInArrow(write_files, "name string")
     written.write.format("noop").mode("append").save()
+
+
+def file_id(unpacked_name: str) -> Column:
+    """The id of the archived file that was unpacked under the name in this column."""
+    return F.substring_index(unpacked_name, "_", 1).cast("bigint").alias("file_id")

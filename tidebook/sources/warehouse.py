@@ -76,8 +76,9 @@ class Warehouse:
         return self._table(self.staging_database, name, columns, by_year)
 
     def mart(self, name: str) -> Table:
-        """A table of the marts database. The three marts proper have a fixed schema and a partition per year."""
-        return self._table(self.marts_database, name, schema.MARTS.get(name), by_year=name in schema.MARTS)
+        """A table of the marts database. The large ones have a fixed schema and a partition per year."""
+        columns = schema.YEARLY_TABLES.get(name)
+        return self._table(self.marts_database, name, columns, by_year=columns is not None)
 
     def staging_view(self, name: str) -> DataFrame:
         """The rows of a published staging view."""
