@@ -55,7 +55,8 @@ def dedup_lines(docs: DataFrame, least: RunSize = RunSize()) -> DataFrame:
         chosen = docs.select(*_identity(), winnow(bytes_of()).alias("chosen"))
         runs = materialize(_later_runs(store(chosen.select(*_DOCUMENT, F.inline("chosen")))))
 
-    rows = docs.select(F.struct("*").alias("doc"), *_identity()).join(runs, _DOCUMENT, "left")
+    # The runs grow with the corpus, so they are never broadcast. A hash join spares the texts a sort.
+    rows = docs.select(F.struct("*").alias("doc"), *_identity()).join(runs.hint("shuffle_hash"), _DOCUMENT, "left")
     text, removed = text_of("doc.text"), F.coalesce("runs", F.array())
     figures = F.struct(
         F.when(text == "", 0).otherwise(F.size(F.split(text, "\n"))).cast("long").alias("n_lines"),
