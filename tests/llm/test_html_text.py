@@ -2,6 +2,7 @@
 
 import html
 import math
+import random
 import re
 from collections import Counter
 
@@ -30,6 +31,8 @@ LAYOUTS = {
     "link_box_inside": "{links}<article>{first}{links}{second}<form><p>{noise}<input></form></article>",
     "hidden": '<div>{text}<p hidden>{noise}</p><p style="display: none">{noise}</p><noscript><p>{noise}</noscript></div>',
     "in_a_form": "<form>{links}<main>{text}</main></form>",
+    "sections": "<div>{links}</div><div><section>{first}</section><section>{second}</section></div>",
+    "replies_inside": "<article>{text}<div><h3>6 Comments</h3>{comments}</div><article>{noise}</article></article>",
     "teasers": "<div>{text}</div><div><article><p>Read on</p></article><article>{links}</article></div>",
 }
 
@@ -45,6 +48,34 @@ def test_the_article_is_all_that_comes_back(layout):
     assert text_of(LAYOUTS[layout].format(text=first + second, **parts)) == "\n\n".join(PARAGRAPHS)
 
 
+def anonymous_page(seed: int) -> tuple[str, list[str]]:
+    """A page whose tags and names give nothing away, and the blocks of its article."""
+    chance = random.Random(seed)
+
+    def words(least: int, most: int) -> str:
+        return prose(chance.getrandbits(32), chance.randint(least, most))
+
+    def box(*parts: str) -> str:
+        return (f'<div class="c{chance.getrandbits(16)}">' if seed % 2 else "<div>") + "\n".join(parts) + "</div>"
+
+    def marked_up(text: str) -> str:
+        inline = chance.choices(["{}", '<a href="/">{}</a>', "<em>{}</em>"], [40, 1, 1], k=len(text.split()))
+        block = "<div>{}</div>" if seed % 5 == 0 else chance.choice(["<p>{}</p>"] * 5 + ["<ul><li>{}</ul>"])
+        return block.format(" ".join(inline).format(*text.split()))
+
+    headline, blocks = words(5, 9), [words(3, 120) for _ in range(chance.randint(3, 12))]
+    body = "".join(map(marked_up, blocks))
+    article = box(f"<h1>{headline}</h1>", box(body) if seed % 3 else body)
+    comments = box(*(box(f"<b>{words(1, 2)}</b><p>{words(10, 90)}</p>") for _ in range(chance.randint(0, 12))))
+    top, notice, side = box(f"<h1>{words(1, 1)}</h1>", LINKS), box(f"<p>{words(20, 40)}</p>"), box(words(20, 50), LINKS)
+    return f"<title>{headline}</title>{top}{notice}{box(article, comments, side)}{box(words(10, 30))}", [headline, *blocks]
+
+
+def test_density_alone_finds_nearly_every_article_exactly():
+    pages = list(map(anonymous_page, range(300)))
+    assert sum(text_of(page) == "\n\n".join(blocks) for page, blocks in pages) >= 0.95 * len(pages)
+
+
 @pytest.mark.parametrize(
     ("body", "expected"),
     [
@@ -53,6 +84,7 @@ def test_the_article_is_all_that_comes_back(layout):
         ("<h1>Title</h2><p><b>open<p>second</b> bold<ul><li>x<li>y</ul>end", "Title\n\nopen\n\nsecond bold\n\nx\n\ny\n\nend"),
         ("<header><h1>Own</h1></header><p>1 < 2</div></p><![odd]><p>cut <a hre", "Own\n\n1 < 2\n\ncut"),
         ("<p>cut in a reference &am", "cut in a reference &am"),
+        pytest.param(f"<p>a&#{'9' * 5000};b", "a\ufffdb", id="endless_reference"),
     ],
 )
 def test_blocks_references_and_broken_markup(body, expected):
@@ -64,7 +96,7 @@ def test_density_follows_the_formula_and_sums_over_children():
     densities, link_share = Densities(page), 5 / 21
     base = math.log(20 / 16 * 4 + link_share * 20 + math.e)
     assert densities.density[1] == pytest.approx(20 / 3 * math.log(21 / 5 * 3, base))
-    assert densities.density_sum[1] == pytest.approx(densities.density[2] + densities.density[4])
+    assert densities.sum[1] == pytest.approx(densities.density[2] + densities.density[4])
 
 
 @settings(deadline=None)
@@ -76,7 +108,7 @@ def test_no_markup_makes_it_fail(pieces):
 def test_odd_pages_each_keep_their_row(spark):
     long = [prose(n, 10) for n in range(20_000)]
     pages = {None: "", "": "", "<nav>menu</nav>": "", "plain 🐟": "plain 🐟", "<div>" * 20_000 + "deep": "deep"}
-    pages["<p>".join(long)] = "\n\n".join(long)
+    pages |= {tag + tag.join(long): "\n\n".join(long) for tag in ("<p>", "<div>")}
     table = frame(spark, "page_id bigint, text int, html string", [(None, 7, page) for page in [*pages, ""]])
     found = extract_text(with_clashing_columns(table)).collect()
     assert Counter((row.text, row.n_chars) for row in found) == Counter((t, len(t)) for t in [*pages.values(), ""])

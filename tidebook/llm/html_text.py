@@ -4,41 +4,25 @@ The method is that of Sun, Song and Liao, "DOM Based Content Extraction via Text
 characters per tag and few of them in links. The element whose children's densities have the greatest sum is the
 core of the article, and the lowest density on the path from it to the body is the threshold for all other parts.
 
-Density cannot tell a long comment or cookie notice from prose. So what a page itself declares to be furniture is left
-out beforehand, and if it declares an article, the search stays within that.
+Density cannot tell a long comment or cookie notice from prose. So what a page declares to be furniture is left out
+beforehand, and sums count more inside a declared article and around the headline.
 """
 
 import math
-import re
 from collections.abc import Iterator
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidebook.llm.frames import bytes_of, row_function
-from tidebook.llm.html_tree import BLOCKS, Element, Page
-
-# Elements and ARIA roles that show no prose, or that hold a site's furniture.
-_FURNITURE_TAGS = frozenset(
-    """aside audio button canvas dialog footer iframe label menu nav noframes noscript object script select style svg
-    template textarea title video""".split()
-)
-_FURNITURE_ROLES = frozenset(
-    "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search toolbar".split()
-)
-# Words by which classes and ids commonly name furniture, and words that turn a name into a mere property.
-_FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies
-    disqus footer gdpr masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo related
-    replies reply share sharing sidebar signup social sponsor sponsored subscribe widget""".split()
-)
-_PROPERTY_WORDS = frozenset("category has no tag with".split())
-_NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-
-# Elements that are a part of running text, and never the whole of it.
-_TEXT_PARTS = frozenset("blockquote dd dl dt figure h1 h2 h3 h4 h5 h6 li ol p pre table tbody thead tr ul".split())
-_GROUPS = frozenset("div dl ol section table ul".split())
+from tidebook.llm.html_furniture import is_declared_main, outside_furniture
+from tidebook.llm.html_tree import BLOCKS, GROUPS, HEADINGS, Element, Page
+
+# Elements that are a part of running text, and those that can hold the whole of it.
+_TEXT_PARTS = HEADINGS | frozenset("blockquote dd dl dt figure li ol p pre table tbody thead tr ul".split())
+_CONTAINERS = BLOCKS - _TEXT_PARTS
+_HINT_FACTOR = 8
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
@@ -55,19 +39,18 @@ def extract_text(pages: DataFrame) -> DataFrame:
 def main_text(html: bytes) -> str:
     """The main text of one page."""
     page = Page(html.decode("utf-8-sig", errors="replace"))
-    densities = Densities(page)
-    content = densities.content()
-    return "\n\n".join(filter(None, (" ".join(block.split()) for block in _blocks(page, content))))
+    blocks = _blocks(page, _content(page, Densities(page)))
+    return "\n\n".join(filter(None, (" ".join(block.split()) for block in blocks)))
 
 
 class Densities:
-    """The counts, the composite density and the sum of its children's densities for each element, by index."""
+    """For each element by index: whether it is `shown`, its characters, its `density` and its children's `sum`."""
 
     def __init__(self, page: Page) -> None:
-        self._elements = elements = page.elements
-        self._shown = _shown(elements)
+        elements = page.elements
+        self.shown = outside_furniture(page)
         self.chars, self.link_chars, tags, link_tags = ([0] * len(elements) for _ in range(4))
-        self.density, self.density_sum = [0.0] * len(elements), [0.0] * len(elements)
+        self.density, self.sum = [0.0] * len(elements), [0.0] * len(elements)
 
         in_link = [False] * len(elements)
         for element in elements[1:]:
@@ -78,46 +61,33 @@ class Densities:
                 size = len(text.strip())
                 page_chars += size
                 page_link_chars += size * in_link[element.index]
-                self.chars[element.index] += size * self._shown[element.index]
+                self.chars[element.index] += size * self.shown[element.index]
         self._link_share = page_link_chars / page_chars
 
-        own_chars = self.chars[:]
+        self.own_chars = self.chars[:]
         for element in reversed(elements):
             i = element.index
             if in_link[i]:
                 self.link_chars[i] = self.chars[i]
-            elif element.tag in BLOCKS and element.tag not in _TEXT_PARTS:
+            elif element.tag in _CONTAINERS:
                 # Text that lies directly in a container counts as one more child.
-                self.density_sum[i] += self._composite(own_chars[i], 0, 0, 0)
+                self.sum[i] += self._composite(self.own_chars[i], 0, 0, 0)
             self.density[i] = self._composite(self.chars[i], self.link_chars[i], tags[i], link_tags[i])
-            if element.parent and self._shown[i]:
+            if element.parent and self.shown[i]:
                 up = element.parent.index
                 self.chars[up] += self.chars[i]
                 self.link_chars[up] += self.link_chars[i]
                 tags[up] += tags[i] + 1
                 link_tags[up] += link_tags[i] + _is_link(element)
-                self.density_sum[up] += self.density[i]
-
-    def content(self) -> list[bool]:
-        """Whether each element belongs to the main text."""
-        core, scope = self._core()
-        threshold = min(self.density[element.index] for element in _path_up(core))
-        densest = self._densest_below()
-        roots = {scope if scope.tag == "article" else core}
-        above_core, reached = set(_path_up(core.parent)), {scope}
-        for element in self._elements[scope.index + 1 : scope.end]:
-            if element.parent in reached and self.density[element.index] >= threshold:
-                reached.add(element)
-                if element not in above_core and self._goes_with(core, scope, element):
-                    roots.add(densest[element.index])
-            if element.tag == "h1" and element.index < core.index and (scope.parent or element.parent is core.parent):
-                roots.add(element)
-
-        chosen = [False] * len(self._elements)
-        for element in self._elements:
-            inherits = element.parent and chosen[element.parent.index] and not self._is_link_list(element, threshold)
-            chosen[element.index] = self._shown[element.index] and bool(element in roots or inherits)
-        return chosen
+                self.sum[up] += self.density[i]
+
+    def prose(self, element: Element) -> int:
+        """The characters of an element that are not in links."""
+        return self.chars[element.index] - self.link_chars[element.index]
+
+    def is_mostly_links(self, element: Element) -> bool:
+        """Whether most of an element's characters are in links."""
+        return self.link_chars[element.index] > self.prose(element)
 
     def _composite(self, chars: int, link_chars: int, tags: int, link_tags: int) -> float:
         if not chars:
@@ -126,93 +96,94 @@ class Densities:
         base = math.log(chars / max(chars - link_chars, 1) * link_chars + self._link_share * chars + math.e)
         return chars / tags * math.log((chars + 1) / (link_chars + 1) * tags / max(link_tags, 1), base)
 
-    def _core(self) -> tuple[Element, Element]:
-        """The container with the greatest sum, and the declared article or main part around it, or else the body."""
-        elements, scopes = self._elements, [self._elements[0]] * len(self._elements)
-        for element in elements[1:]:
-            outer = scopes[element.parent.index]
-            # A teaser may be declared an article too, but it has only a small part of the text around it.
-            declared = _is_declared_main(element) and 10 * self._prose(element) > self._prose(outer)
-            scopes[element.index] = element if declared and outer.tag != "article" else outer
-
-        def rank(element: Element) -> tuple:
-            scope = scopes[element.index]
-            return scope.tag == "article", scope.index > 0, self.density_sum[element.index]
-
-        core = max(elements, key=rank)
-        scope = scopes[core.index]
-        while core is not scope and (core.tag in _TEXT_PARTS or core.tag not in BLOCKS):
-            core = core.parent
-        return core, scope
-
-    def _densest_below(self) -> list[Element]:
-        """For each element, the container with the greatest sum in its subtree, or else itself."""
-        densest = self._elements[:]
-        for element in reversed(self._elements[1:]):
-            best, up = densest[element.index], element.parent.index
-            is_container = best.tag in BLOCKS and best.tag not in _TEXT_PARTS
-            if is_container and self.density_sum[best.index] > self.density_sum[densest[up].index]:
-                densest[up] = best
-        return densest
-
-    def _goes_with(self, core: Element, scope: Element, part: Element) -> bool:
-        """Whether a dense part may continue the core: in a declared main part, or if it is marked up as the core is."""
-        alike = part.tag == core.tag and part.attributes.get("class") == core.attributes.get("class")
-        is_prose = self._prose(part) > max(self.link_chars[part.index], self._prose(core) / 10)
-        return is_prose and (alike or scope.index > 0)
-
-    def _is_link_list(self, element: Element, threshold: float) -> bool:
-        i = element.index
-        return element.tag in _GROUPS and self.density[i] < threshold and 2 * self.link_chars[i] > self.chars[i]
-
-    def _prose(self, element: Element) -> int:
-        return self.chars[element.index] - self.link_chars[element.index]
-
 
-def _shown(elements: list[Element]) -> list[bool]:
-    """Whether each element lies outside all furniture."""
-    wraps_main, in_main = [False] * len(elements), [False] * len(elements)
-    for element in reversed(elements[1:]):
-        if wraps_main[element.index] or element.tag in ("main", "h1") or element.attributes.get("role") == "main":
-            wraps_main[element.index] = wraps_main[element.parent.index] = True
-    shown = [True] * len(elements)
-    for element in elements[1:]:
-        i, up = element.index, element.parent.index
-        in_main[i] = in_main[up] or _is_declared_main(element)
-        shown[i] = shown[up] and not _is_furniture(element, in_main[i], wraps_main[i])
-    return shown
-
-
-def _is_furniture(element: Element, in_main: bool, wraps_main: bool) -> bool:
-    """An article has a header of its own, and some sites wrap all their content in a form or an ill-named box."""
-    tag, given = element.tag, element.attributes
-    if tag in _FURNITURE_TAGS or (tag == "header" and not in_main) or (tag == "form" and not wraps_main):
-        return True
-    if not given:
-        return False
-    if "hidden" in given or given.get("role") in _FURNITURE_ROLES or _HIDING_STYLE.search(given.get("style") or ""):
-        return True
-    names = (given.get("class") or "").split()
-    if tag in _GROUPS:
-        names.append(given.get("id") or "")
-    worded = ({word.lower() for word in _NAME_WORDS.findall(name)} for name in names)
-    return not wraps_main and any(words & _FURNITURE_WORDS and not words & _PROPERTY_WORDS for words in worded)
-
-
-def _is_declared_main(element: Element) -> bool:
-    return element.tag in ("article", "main") or element.attributes.get("role") == "main"
+def _content(page: Page, densities: Densities) -> list[bool]:
+    """Whether each element belongs to the main text: to a chosen subtree, but not to a list of links within it."""
+    headline, home = _headline_and_home(page, densities)
+    core = _core(page, densities, home)
+    threshold = min(densities.density[element.index] for element in core.path_up())
+    article = next((element for element in core.path_up() if element.tag == "article"), None)
+    roots = {article} if article else {core, *_continuations(page, densities, core, home, threshold)}
+    if headline and home.holds(core) and (home.parent or core.parent is headline.parent):
+        roots.add(headline)
+
+    chosen = [False] * len(page.elements)
+    for element in page.elements:
+        is_thin = element.tag in GROUPS and densities.density[element.index] < threshold
+        inherits = element.parent and chosen[element.parent.index]
+        is_part = element in roots or (inherits and not (is_thin and densities.is_mostly_links(element)))
+        chosen[element.index] = densities.shown[element.index] and bool(is_part)
+    return chosen
+
+
+def _headline_and_home(page: Page, densities: Densities) -> tuple[Element | None, Element]:
+    """The longest heading that is a main one or in the page's title, and the first box around it with more to read."""
+    title = next((page.text_of(element) for element in page.elements if element.tag == "title"), "")
+    headings = [element for element in page.elements if element.tag in HEADINGS and densities.chars[element.index]]
+    named = (heading for heading in headings if heading.tag == "h1" or page.text_of(heading) in title)
+    headline = max(named, key=lambda heading: densities.chars[heading.index], default=None)
+    around = headline.path_up() if headline else ()
+    homes = (up for up in around if up.tag == "article" or densities.prose(up) > 2 * densities.chars[headline.index])
+    return headline, next(homes, page.elements[0])
+
+
+def _core(page: Page, densities: Densities, home: Element) -> Element:
+    """The container with the greatest sum. One that is a mere paragraph among its like gives way to its parent."""
+    declared = set()
+    for element in page.elements:
+        if element.parent in declared or is_declared_main(element):
+            declared.add(element)
+
+    def weighted_sum(element: Element) -> float:
+        hints = (element in declared) + home.holds(element)
+        return densities.sum[element.index] * _HINT_FACTOR**hints
+
+    core = next(up for up in max(page.elements, key=weighted_sum).path_up() if up.tag in _CONTAINERS)
+    # Paragraphs that were never closed lie one inside the other.
+    while all(box.tag == "div" and densities.own_chars[box.index] for box in (core, core.parent)):
+        core = core.parent
+    markup = _markup(page, densities, core)
+    siblings = page.children(core.parent) if core.tag == "div" and markup.main_block is None else ()
+    return core.parent if sum(_markup(page, densities, other) == markup for other in siblings) > 2 else core
+
+
+def _continuations(page: Page, densities: Densities, core: Element, home: Element, least: float) -> Iterator[Element]:
+    """Running text beside the core, and parts marked up like it, as far as the threshold lets the body reach."""
+    reached, markup = {page.elements[0]}, _markup(page, densities, core)
+    # Boxes without a class all look alike, so it takes more to believe in one.
+    is_telling = core.tag == "section" or markup.name
+    for element in page.elements[1:]:
+        if element.parent not in reached or densities.is_mostly_links(element):
+            continue
+        is_beside = element.parent is core.parent and core.parent.parent is not None
+        if densities.density[element.index] >= least:
+            reached.add(element)
+        if is_beside and element.tag in _TEXT_PARTS:
+            yield element
+        elif element.tag == core.tag and not element.holds(core) and (is_telling or home.holds(element)):
+            is_large = densities.prose(element) > densities.prose(core) * (0.1 if is_telling else 0.4)
+            is_near = is_beside and (is_telling or markup.main_block is None)
+            if (is_near or (is_large and element in reached)) and _markup(page, densities, element) == markup:
+                yield element
+
+
+class _Markup(NamedTuple):
+    """A box's tag and class, and the tag of the block in it that has the most text."""
+
+    tag: str
+    name: str | None
+    main_block: str | None
+
+
+def _markup(page: Page, densities: Densities, box: Element) -> _Markup:
+    longest = max((child for child in page.children(box) if child.tag in BLOCKS), key=densities.prose, default=None)
+    return _Markup(box.tag, box.attributes.get("class"), longest and longest.tag)
 
 
 def _is_link(element: Element) -> bool:
     return element.tag == "a" and "href" in element.attributes
 
 
-def _path_up(element: Element | None) -> Iterator[Element]:
-    while element:
-        yield element
-        element = element.parent
-
-
 def _blocks(page: Page, content: list[bool]) -> Iterator[str]:
     block, after_break = [], False
     for element, text in page.pieces:

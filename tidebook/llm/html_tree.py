@@ -1,17 +1,21 @@
 """A forgiving element tree for web pages, kept as a flat list so that no depth of nesting needs recursion."""
 
+import re
 from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
 # Kinds of elements, as the HTML standard has them.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-BLOCKS = _HEADINGS | frozenset(
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+BLOCKS = HEADINGS | frozenset(
     """address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure
     footer form header hgroup hr legend li main menu nav ol p pre section summary table tbody td tfoot th thead tr
     ul""".split()
 )
+GROUPS = frozenset("div dl ol section table ul".split())
+
 # A start tag ends an open element of the first set, unless one of the second was opened inside that.
 _ENDS = {
     "a": ({"a"}, BLOCKS),
@@ -20,16 +24,18 @@ _ENDS = {
     **dict.fromkeys(("dd", "dt"), ({"dd", "dt"}, {"dl"})),
     **dict.fromkeys(("td", "th"), ({"td", "th"}, {"table"})),
     **dict.fromkeys(("tbody", "tfoot"), ({"thead", "tbody"}, {"table"})),
-    **dict.fromkeys(_HEADINGS, (_HEADINGS, ())),
+    **dict.fromkeys(HEADINGS, (HEADINGS, ())),
 }
 _PARAGRAPH_SCOPES = ("button", "iframe", "noscript", "object", "svg", "template")
 # The root stands for all of these, wherever and however often a page has them.
 _IMPLIED = frozenset(("html", "head", "body"))
+# Such a reference names no character, and Python refuses to read a number of thousands of digits.
+_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
 
 @dataclass(eq=False)
 class Element:
-    """An element. The elements `index` up to `end` are its subtree, the pieces `first_piece` up to `end_piece` its text."""
+    """Its subtree is the elements from `index` up to `end`, and the pieces from `first_piece` up to `end_piece`."""
 
     tag: str
     attributes: dict[str, str | None]
@@ -39,9 +45,20 @@ class Element:
     end: int = 0
     end_piece: int = 0
 
+    def holds(self, other: "Element") -> bool:
+        """Whether another element lies in this one's subtree."""
+        return self.index <= other.index < self.end
+
+    def path_up(self) -> Iterator["Element"]:
+        """This element and all around it, up to the body."""
+        element = self
+        while element:
+            yield element
+            element = element.parent
+
 
 class Page(HTMLParser):
-    """A page's `elements` in document order, and its `pieces`: each text with its element, or None at a block's edge."""
+    """A page's `elements` in order, and its `pieces`: each text with its element, or None at a block's edge."""
 
     CDATA_CONTENT_ELEMENTS = ("script", "style", "textarea")
 
@@ -51,13 +68,24 @@ class Page(HTMLParser):
         self.pieces: list[tuple[Element, str | None]] = []
         self._path = self.elements[:]
         self._depths: dict[str, list[int]] = defaultdict(list)
-        self.feed(html)
+        self.feed(_ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html))
         # What is left is a tag or a comment that the page's end cuts short, or else text.
-        if not self.rawdata.startswith("<"):
+        if self.rawdata == "<" or not self.rawdata.startswith("<"):
             self.close()
         self._close_from(1)
         self.elements[0].end, self.elements[0].end_piece = len(self.elements), len(self.pieces)
 
+    def children(self, element: Element) -> Iterator[Element]:
+        """The elements directly inside one."""
+        index = element.index + 1
+        while index < element.end:
+            yield self.elements[index]
+            index = self.elements[index].end
+
+    def text_of(self, element: Element) -> str:
+        """All text inside an element."""
+        return "".join(text or " " for _, text in self.pieces[element.first_piece : element.end_piece]).strip()
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if self._depths["title"] and (tag in BLOCKS or tag in _IMPLIED):
             self._close(("title",))
@@ -77,8 +105,8 @@ class Page(HTMLParser):
             self._close_from(len(self._path) - 1)
 
     def handle_endtag(self, tag: str) -> None:
-        if tag in _HEADINGS:
-            self._close(_HEADINGS)
+        if tag in HEADINGS:
+            self._close(HEADINGS)
         elif tag in ("b", "big", "em", "font", "i", "small", "span", "strong", "u") and tag != self._path[-1].tag:
             self._close((tag,), BLOCKS)
         else:
@@ -91,11 +119,11 @@ class Page(HTMLParser):
         """Read `<![` as browsers do. The base class raises an error unless it knows the keyword that follows."""
         return self.parse_bogus_comment(i, report)
 
-    def _close(self, tags, unless_inside=()) -> None:
+    def _close(self, tags: Iterable[str], unless_inside: Iterable[str] = ()) -> None:
         if (depth := self._innermost(tags)) and depth > self._innermost(unless_inside):
             self._close_from(depth)
 
-    def _innermost(self, tags) -> int:
+    def _innermost(self, tags: Iterable[str]) -> int:
         return max([depths[-1] for tag in tags if (depths := self._depths.get(tag))], default=0)
 
     def _close_from(self, depth: int) -> None:
