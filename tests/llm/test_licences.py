@@ -9,9 +9,8 @@ from tests.made_up import frame
 from tidebook.llm import queries
 from tidebook.llm.licences import scan_licences
 
-MIT, BSD = (
-    resources.files("tidebook.llm").joinpath(f"licence_texts/{name}.txt").read_text() for name in ("MIT", "BSD-3-Clause")
-)
+TEXTS = resources.files("tidebook.llm").joinpath("licence_texts")
+MIT, BSD = (TEXTS.joinpath(name).read_text() for name in ("MIT.txt", "BSD-3-Clause.txt"))
 NOTICES = {
     "Released under the MIT License.": "MIT",
     "Licensed under the Apache License, Version 2.0.": "Apache-2.0",
@@ -29,6 +28,7 @@ def test_only_the_wording_decides(spark):
         f"© 1999 Brevia\nAll rights reserved.\n{BSD.replace('1.', '(a)').replace('2.', '*')}": ["BSD-3-Clause"],
         BSD.replace("HOLDER", "OWNER"): ["BSD-3-Clause"],
         "// SPDX-License-Identifier: Apache-2.0\nint main() {}": ["Apache-2.0"],
+        f"{prose(1, 9)}\n{MIT}{BSD}{prose(2, 9)}": ["BSD-3-Clause", "MIT"],
         MIT.replace("free of charge", "for a fee"): [],
         MIT[: len(MIT) // 2]: [],
         "Not released under the MIT License.": [],
@@ -37,13 +37,13 @@ def test_only_the_wording_decides(spark):
     found = scan_licences(documents(spark, enumerate(expected))).orderBy("doc_id").collect()
     assert [row.licences for row in found] == list(expected.values())
     assert found[2].text_digest == found[3].text_digest
-    assert found[0].matches[0].scope == "text"
+    assert found[0].matches[0].is_entire
 
 
 def test_notices_are_placed_and_the_strictest_category_counts(spark):
     text = f"{prose(1, 9)}\nReleased under the MIT licence\n\nThis work is licensed\nunder CC BY-NC 4.0.\n\nThe end"
     (row,) = scan_licences(documents(spark, [(1, text)])).collect()
-    assert row.matches == [(2, 2, "line", "MIT"), (4, 5, "paragraph", "CC-BY-NC-4.0")]
+    assert row.matches == [(2, 2, False, "MIT"), (4, 5, False, "CC-BY-NC-4.0")]
     assert row.category == "non-commercial"
 
 
@@ -53,7 +53,7 @@ def test_odd_rows_and_an_odd_catalogue(spark):
     rows = [(None, "SHARE ALIKE!")] * 2 + odd_rows()
     found = scan_licences(with_clashing_columns(documents(spark, rows)), catalogue).collect()
     assert Counter(row.doc_id for row in found) == Counter(doc_id for doc_id, _ in set(rows))
-    assert [(row.doc_id, row.licences, row.category) for row in found if row.matches] == [(None, ["A", "B"], "copyleft")]
+    assert [(r.doc_id, r.licences, r.category) for r in found if r.matches] == [(None, ["A", "B"], "copyleft")]
     assert scan_licences(documents(spark, []), catalogue).collect() == []
 
 

@@ -7,10 +7,13 @@ Texts are reduced to digests where they are read, and only those are joined with
 
 import re
 import unicodedata
+from bisect import bisect_right
 from collections.abc import Iterator
+from dataclasses import dataclass
 from hashlib import sha256
 from importlib import resources
-from itertools import groupby, product
+from itertools import accumulate, product
+from zlib import crc32
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -80,7 +83,8 @@ _SPELLINGS = {
 _WORD = re.compile(r"[^\W_]+|&")
 _COPYRIGHT_LINE = re.compile(r"\W*?(?:copyright\W{0,3}(?:\(c\)|©|\d|[<\[{])|\(c\) ?\d|©)")
 _LIST_MARKER = re.compile(r"\W*+(?:\d{1,2}|[a-z]|[ivx]{2,4})[.)]\s+(?=\S)")
-_PARTS = "text_digest string, parts array<struct<scope: string, first_line: int, last_line: int, digest: binary>>"
+_PARTS = "text_digest string, parts array<struct<first_line: int, last_line: int, is_entire: boolean, digest: binary>>"
+_SIEVE_HOLES = 1 << 18
 
 
 def known_licences(spark: SparkSession) -> DataFrame:
@@ -98,26 +102,28 @@ def known_licences(spark: SparkSession) -> DataFrame:
 
 
 def scan_licences(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFrame:
-    """Look up each entire text in the catalogue, and also each of its paragraphs and lines as a whole.
+    """Look up each entire text in the catalogue, and also every run of its lines as a whole.
 
     Each document gives `doc_id`, `text_digest` (SHA-256 of its canonical text), `licences`, the most restrictive
-    `category` among them, and `matches`: `first_line` and `last_line` from 1, `scope` and `licence`. A wording that
-    the catalogue has under several licences matches them all.
+    `category` among them, and `matches`: `first_line` and `last_line` from 1, `is_entire` and `licence`. A wording
+    that the catalogue has under several licences matches them all.
 
     A text that is null or has no canonical words matches nothing, and neither does such a catalogue entry. Without a
     match the category is null. Rows that are equal in id and text are one document; the id may be null.
     """
     catalogue = known_licences(docs.sparkSession) if catalogue is None else catalogue
-    digested = row_function(lambda: digests, _PARTS)(bytes_of()).alias("digested")
-    known = catalogue.select("licence", "category", digested).where(F.size("digested.parts") > 0)
-    known = materialize(known.select("licence", "category", F.unhex("digested.text_digest").alias("digest")).distinct())
+    canonical = row_function(lambda: lambda text: b"".join(_canonical_lines(text)), "binary")(bytes_of())
+    wordings = materialize(catalogue.select("licence", "category", canonical.alias("text")).where(F.length("text") > 0))
+    known = materialize(wordings.withColumn("digest", F.unhex(F.sha2("text", 256))).drop("text").distinct())
 
+    sieve = _Sieve.of(wordings)
+    digested = row_function(lambda: sieve.digests, _PARTS)(bytes_of()).alias("digested")
     texts = docs.select("doc_id", F.xxhash64(text_of()).alias("text_hash"), digested)
     parts = texts.select("doc_id", "text_hash", "digested.text_digest", F.inline_outer("digested.parts"))
     matched = F.col("licence").isNotNull()
     # The entire text stays also without a match, so that every document keeps a row.
-    found = parts.join(known, "digest", "left").where(matched | F.col("scope").isNull() | (F.col("scope") == "text"))
-    match = F.when(matched, F.struct("first_line", "last_line", "scope", "licence"))
+    found = parts.join(known, "digest", "left").where(matched | F.coalesce("is_entire", F.lit(True)))
+    match = F.when(matched, F.struct("first_line", "last_line", "is_entire", "licence"))
     restriction = F.struct(F.array_position(F.lit(list(CATEGORIES)), F.col("category")), "category")
     return (
         found.groupBy("doc_id", "text_hash", "text_digest")
@@ -130,27 +136,46 @@ def scan_licences(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFr
     )
 
 
-def digests(text: bytes) -> tuple[str, list[tuple[str, int, int, bytes]]]:
-    """The digest of a text, and those of its parts. A part that is all of a wider one is listed as that alone."""
-    numbered = enumerate(_canonical_lines(text.decode(errors="replace")), 1)
-    runs = (run for _, run in groupby(numbered, key=lambda line: line[1] is None))
-    paragraphs = [lines for run in runs if (lines := [line for line in run if line[1]])]
-    lines = [line for paragraph in paragraphs for line in paragraph]
-    parts = {}
-    for scope, units in (("text", [lines]), ("paragraph", paragraphs), ("line", ([line] for line in lines))):
-        for unit in units:
-            if unit and (span := (unit[0][0], unit[-1][0])) not in parts:
-                parts[span] = scope, *span, sha256(b"".join(words for _, words in unit)).digest()
-    listed = list(parts.values())
-    return (listed[0][-1] if listed else sha256().digest()).hex(), listed
-
-
-def _canonical_lines(text: str) -> Iterator[bytes | None]:
-    """Each line's canonical words, joined by nothing. A copyright line is empty, and a line without words None."""
-    after_copyright = False
-    for line in unicodedata.normalize("NFKC", text).casefold().split("\n"):
+@dataclass(frozen=True)
+class _Sieve:
+    """Passes the runs of lines that begin like a known wording and have its length, so that few need a digest.
+
+    Both are known by short hashes. A sieve thus has a bounded size, and a huge catalogue only makes it pass more.
+    """
+
+    opening_bytes: int
+    longest: int
+    openings: frozenset[int]
+    lengths: frozenset[int]
+
+    @classmethod
+    def of(cls, wordings: DataFrame) -> "_Sieve":
+        shortest, longest = (n or 0 for n in wordings.agg(F.min(F.length("text")), F.max(F.length("text"))).first())
+        opening = F.crc32(F.substring("text", 1, shortest))
+        holes = (F.collect_set(value % _SIEVE_HOLES) for value in (opening, opening + F.length("text")))
+        return cls(shortest, longest, *map(frozenset, wordings.agg(*holes).first()))
+
+    def digests(self, text: bytes) -> tuple[str, list[tuple[int, int, bool, bytes]]]:
+        """The digest of a text, and its parts to look up: the entire text and the runs that pass."""
+        lines = {number: line for number, line in enumerate(_canonical_lines(text), 1) if line}
+        numbers, whole, edges = list(lines), b"".join(lines.values()), [0, *accumulate(map(len, lines.values()))]
+        runs = {(0, len(lines))} if lines else set()
+        for first, start in enumerate(edges):
+            if (opening := crc32(whole[start : start + self.opening_bytes]) % _SIEVE_HOLES) in self.openings:
+                ends = range(first + 1, bisect_right(edges, start + self.longest))
+                runs |= {(first, end) for end in ends if (opening + edges[end] - start) % _SIEVE_HOLES in self.lengths}
+        return sha256(whole).hexdigest(), [
+            (numbers[a], numbers[b - 1], b - a == len(lines), sha256(whole[edges[a] : edges[b]]).digest())
+            for a, b in runs
+        ]
+
+
+def _canonical_lines(text: bytes) -> Iterator[bytes]:
+    """Each line's canonical words, joined by nothing. A copyright notice has none."""
+    is_notice = False
+    for line in unicodedata.normalize("NFKC", text.decode(errors="replace")).casefold().split("\n"):
         marker = _LIST_MARKER.match(line)
         words = _WORD.findall(line, marker.end() if marker else 0)
         canonical = "".join(map(_SPELLINGS.get, words, words)).encode()
-        after_copyright = bool(_COPYRIGHT_LINE.match(line)) or (after_copyright and canonical == b"allrightsreserved")
-        yield b"" if after_copyright else canonical or None
+        is_notice = bool(_COPYRIGHT_LINE.match(line)) or (is_notice and canonical == b"allrightsreserved")
+        yield b"" if is_notice else canonical
