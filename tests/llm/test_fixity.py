@@ -89,6 +89,12 @@ def test_each_kind_of_damage_is_located_in_its_replica(spark):
     assert sum(row.finding == "intact" for row in report) == 2 * len(roots) + 1
 
 
+def test_a_copy_is_intact_although_both_others_are_shifted(spark):
+    rows = [("a", "one", archive()), ("b", "one", archive({1: b""})), ("c", "one", archive({2: b""}))]
+    report = audit(frame(spark, FILES, rows), "abc").select("replica", "finding", "record_id")
+    assert set(bag(report)) == {("a", "intact", None), ("b", "missing", "<1>"), ("c", "missing", "<2>")}
+
+
 def test_two_replicas_on_disk_can_only_dispute_unless_a_digest_decides(spark, tmp_path):
     changes = {1: record(1).replace(b"resource", b"metadata"), 2: record(2)[:-5] + b"!\r\n\r\n"}
     for replica, content in (("here", archive()), ("there", archive(changes))):

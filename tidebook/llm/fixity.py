@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tidebook.llm.frames import whole_quotient
 from tidebook.llm.warc import hash_records
+from tidebook.operators.skew import join_summary
 from tidebook.sources.folders import materialize, workspace
 
 _COPY = ["archive", "replica"]
@@ -36,7 +37,8 @@ def audit(files: DataFrame, replicas: Sequence[str], shape: TreeShape = TreeShap
     - `corrupt` contradicts its own digest, and `unreadable` bytes are no record at all.
     - `altered` is outvoted by other replicas, and `disputed` ties with them.
     - `missing` is held by at least half of the replicas; the offset is theirs. `extra` is held by fewer.
-    - `moved` lies elsewhere than in as many replicas or more. It is left out where another finding explains it.
+    - `moved` lies elsewhere than in as many replicas or more. It is left out where damage explains the shift:
+      damage to this copy or, if the vote is a tie, to any.
     - `intact` is the one row of a copy without findings.
 
     A copy that is absent or empty has a null root, and its records are missing. Damage that all replicas share
@@ -53,11 +55,13 @@ def audit(files: DataFrame, replicas: Sequence[str], shape: TreeShape = TreeShap
             suspects = _differing(_below(level, "node", shape.fan_out, suspects), len(replicas))
         findings = store(_findings(_below(records, "offset", shape.range_bytes, suspects).distinct(), replicas))
         damage = findings.where("finding != 'moved'")
-        unexplained = findings.where("finding = 'moved'").join(damage.select(*_COPY).distinct(), _COPY, "left_anti")
+        damaged = damage.groupBy("archive").agg(F.collect_set("replica").alias("damaged"))
+        is_explained = F.col("damaged").isNotNull() & (F.col("is_tie") | F.array_contains("damaged", F.col("replica")))
+        moved = join_summary(findings.where("finding = 'moved'"), damaged, ["archive"], "left").where(~is_explained)
 
         roots = levels[-1].select(*_COPY, F.lower(F.hex("hash")).alias("root"), "n_records")
         copies = roots.select("archive").distinct().withColumn("replica", _each(replicas)).join(roots, _COPY, "left")
-        found = store(damage.unionByName(unexplained))
+        found = store(damage.unionByName(moved.drop("damaged")).drop("is_tie"))
         intact = copies.join(found.select(*_COPY).distinct(), _COPY, "left_anti")
         report = copies.join(found, _COPY).unionByName(intact, allowMissingColumns=True)
         return materialize(report.fillna({"n_records": 0, "finding": "intact"}))
@@ -113,7 +117,8 @@ def _findings(records: DataFrame, replicas: Sequence[str]) -> DataFrame:
     # If a copy has an id several times, they are judged together, and a damaged one speaks for them.
     shown = F.max(F.struct((~is_sound).alias("damaged"), "offset", "length", "state", "record_id", "target_uri"))
     version = F.sum(F.xxhash64("sha256").cast("decimal(28, 0)"))
-    held = records.groupBy(*_COPY, F.coalesce("record_id", F.hex("sha256")).alias("record")).agg(
+    stretch = F.when(F.col("state") == "unreadable", F.format_string("unreadable at %d", "offset"))
+    held = records.groupBy(*_COPY, F.coalesce(stretch, "record_id", F.hex("sha256")).alias("record")).agg(
         shown.withField("version", version).withField("replica", F.col("replica")).alias("copy")
     )
     ballots = held.groupBy("archive", "record").agg(F.sort_array(F.collect_list("copy")).alias("copies"))
@@ -141,6 +146,6 @@ def _findings(records: DataFrame, replicas: Sequence[str]) -> DataFrame:
         .when(lead("version") == 0, "disputed")
         .when(lead("offset") <= 0, "moved")
     )
-    judged = by_replica.select(*_COPY, finding.alias("finding"), F.coalesce(own, copies[0]).alias("copy"))
+    verdicts = {"finding": finding, "is_tie": lead("offset") == 0, "copy": F.coalesce(own, copies[0])}
     details = [f"copy.{name}" for name in ("record_id", "target_uri", "offset", "length")]
-    return judged.where(F.col("finding").isNotNull()).select(*_COPY, "finding", *details)
+    return by_replica.withColumns(verdicts).dropna(subset="finding").select(*_COPY, "finding", "is_tie", *details)
