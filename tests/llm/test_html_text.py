@@ -29,7 +29,7 @@ LAYOUTS = {
     "split": '<div>{links}</div><div><div class="x">{first}</div>{links}<div class="x">{second}</div></div>',
     "bare": "<head><title>Title</title><style>p {{}}</style></head>{text}<script>a = '</p>'</script><!-- {noise} -->",
     "link_box_inside": "{links}<article>{first}{links}{second}<form><p>{noise}<input></form></article>",
-    "hidden": '<div>{text}<p hidden>{noise}</p><p style="display: none">{noise}</p><noscript><p>{noise}</noscript></div>',
+    "hidden": '<div>{text}<p hidden>{noise}</p><p style="display: none">{noise}</p><noscript><p>{noise}</noscript>',
     "in_a_form": "<form>{links}<main>{text}</main></form>",
     "sections": "<div>{links}</div><div><section>{first}</section><section>{second}</section></div>",
     "replies_inside": "<article>{text}<div><h3>6 Comments</h3>{comments}</div><article>{noise}</article></article>",
@@ -68,7 +68,8 @@ def anonymous_page(seed: int) -> tuple[str, list[str]]:
     article = box(f"<h1>{headline}</h1>", box(body) if seed % 3 else body)
     comments = box(*(box(f"<b>{words(1, 2)}</b><p>{words(10, 90)}</p>") for _ in range(chance.randint(0, 12))))
     top, notice, side = box(f"<h1>{words(1, 1)}</h1>", LINKS), box(f"<p>{words(20, 40)}</p>"), box(words(20, 50), LINKS)
-    return f"<title>{headline}</title>{top}{notice}{box(article, comments, side)}{box(words(10, 30))}", [headline, *blocks]
+    page = f"<title>{headline}</title>{top}{notice}{box(article, comments, side)}{box(words(10, 30))}"
+    return page, [headline, *blocks]
 
 
 def test_density_alone_finds_nearly_every_article_exactly():
@@ -81,7 +82,8 @@ def test_density_alone_finds_nearly_every_article_exactly():
     [
         ("<p> a \n\t b&nbsp;&amp;lt; &#x1F41F;&eacute; </p>", "a b &lt; 🐟é"),
         ('<p>in<b>li</b>ne <a href="/">link</a><br>same<br> <br>next', "inline link same\n\nnext"),
-        ("<h1>Title</h2><p><b>open<p>second</b> bold<ul><li>x<li>y</ul>end", "Title\n\nopen\n\nsecond bold\n\nx\n\ny\n\nend"),
+        ("<h1>Title</h2><p><b>open<p>second</b> bold", "Title\n\nopen\n\nsecond bold"),
+        ("<p>start<ul><li>x<li>y</ul>end", "start\n\nx\n\ny\n\nend"),
         ("<header><h1>Own</h1></header><p>1 < 2</div></p><![odd]><p>cut <a hre", "Own\n\n1 < 2\n\ncut"),
         ("<p>cut in a reference &am", "cut in a reference &am"),
         pytest.param(f"<p>a&#{'9' * 5000};b", "a\ufffdb", id="endless_reference"),
@@ -122,5 +124,5 @@ def test_a_snapshots_pages_give_their_articles(spark, corpus):
         blocks = (html.unescape(re.sub("<[^>]*>", " ", block)) for block in re.split("</?(?:p|h1)>", inside))
         return "\n\n".join(" ".join(block.split()) for block in blocks if block.strip())
 
-    expected = {(page_id, url, article(page)) for page_id, url, page in stored(corpus, "pages", "page_id", "url", "html")}
+    expected = {(*key, article(page)) for *key, page in stored(corpus, "pages", "page_id", "url", "html")}
     assert {row[:3] for row in queries.page_texts(spark, corpus).collect()} == expected

@@ -29,7 +29,8 @@ def test_the_stream_is_the_pfair_schedule_and_never_a_block_off(spark, weights):
     mixture = Mixture(weights, period=180, block_size=1, by_documents=True, slots=500)
     stream = mix_sources(documents(spark, rows), mixture).where("in_mix").orderBy("slot").collect()
     shares = {source: Fraction(weight, sum(weights.values())) for source, weight in weights.items()}
-    assert [(r.slot, r.source, r.block, r.release, r.deadline) for r in stream] == [*earliest_deadline_first(shares, 500)]
+    expected = list(earliest_deadline_first(shares, 500))
+    assert [(row.slot, row.source, row.block, row.release, row.deadline) for row in stream] == expected
 
     served = Counter()
     for slots, row in enumerate(stream, 1):
@@ -41,7 +42,8 @@ def test_the_stream_is_the_pfair_schedule_and_never_a_block_off(spark, weights):
 def test_characters_meet_the_weights_and_every_row_has_a_place(spark):
     rows = [(n, prose(n, 5 + n % 20), None, "hot" if n % 10 else "small") for n in range(3000)]
     rows += [row for row in odd_rows() if len(row[1] or "") < 1000] * 4
-    placed = mix_sources(with_clashing_columns(documents(spark, rows)), Mixture(block_size=200, most_epochs=9)).collect()
+    docs = with_clashing_columns(documents(spark, rows))
+    placed = mix_sources(docs, Mixture(block_size=200, most_epochs=9)).collect()
     assert Counter((row.doc_id, row.text) for row in placed if row.epoch == 0) == Counter(row[:2] for row in rows)
     assert keeps_clashing_columns(placed)
 
@@ -53,7 +55,8 @@ def test_characters_meet_the_weights_and_every_row_has_a_place(spark):
         places[row.source].append((200 * row.block + row.block_offset, size))
         assert row.release <= row.slot < row.deadline
     for source, size in sizes.items():
-        assert mixed[source] / mixed.total() == pytest.approx(size**0.5 / sum(n**0.5 for n in sizes.values()), abs=0.002)
+        target = size**0.5 / sum(other**0.5 for other in sizes.values())
+        assert mixed[source] / mixed.total() == pytest.approx(target, abs=0.002)
         assert all(start + length == following for (start, length), (following, _) in pairwise(sorted(places[source])))
 
 

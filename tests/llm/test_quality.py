@@ -1,4 +1,4 @@
-"""Counts against their definitions, and verdicts against labels. The junk and the mojibake are made up for the tests."""
+"""Counts against their definitions, and verdicts against labels. The junk is made up for the tests."""
 
 import base64
 import random
@@ -51,9 +51,10 @@ def test_odd_rows_are_counted_by_the_definitions(spark):
 
 def test_prose_in_any_script_is_kept_and_junk_misses_a_band(spark):
     chance = random.Random(1)
+    decorated = (word + chr(0x1D400 + number % 80) for number, word in enumerate(prose(1, 300).split()))
     junk = {
         " ".join(chance.randbytes(20).hex() for _ in range(50)): "chars_per_token",
-        " ".join(f"{word}{chr(0x1D400 + n % 80)}" for n, word in enumerate(prose(1, 300).split())): "byte_fallback_share",
+        " ".join(decorated): "byte_fallback_share",
         " | ".join(prose(2, 300).split()): "token_entropy",
         " ".join(base64.b64encode(chance.randbytes(30)).decode() for _ in range(50)): "chars_per_token",
         " ".join(map(str, range(50))): "chars_per_token",

@@ -82,7 +82,7 @@ def test_the_three_statistics_are_the_textbook_ones(spark):
     correlation = sum((a - 7.5) * (b - 7.5) for a, b in pairwise(values)) / (n - 1) / (255 / 12)
     (found,) = spark.range(1).select(randomness.examine(F.lit(string), 0.002)).first()
     assert found.encoding == "hex"
-    assert found.chi_squared == pytest.approx(tail(((chi_squared / 15) ** (1 / 3) - 133 / 135) / (2 / 135) ** 0.5), 1e-4)
+    assert found.chi_squared == pytest.approx(tail((math.cbrt(chi_squared / 15) - 133 / 135) * math.sqrt(67.5)), 1e-4)
     assert found.runs == pytest.approx(2 * tail(abs(moves - (n - 1) / 2) / math.sqrt((n - 1) / 4)), 1e-4)
     assert found.serial == pytest.approx(2 * tail(abs(correlation) * math.sqrt(n - 1)), 1e-4)
 

@@ -36,7 +36,7 @@ class Smoothing:
 
 @dataclass(frozen=True)
 class Grams:
-    """Different n-grams of one length: each one's last `token`, and its `context` and `suffix` among the shorter ones."""
+    """N-grams of one length: each one's last `token`, and its `context` and `suffix` among the shorter ones."""
 
     token: np.ndarray
     context: np.ndarray

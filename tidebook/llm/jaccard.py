@@ -69,7 +69,7 @@ def drop_near_copies(
 def _keyed(docs: DataFrame) -> DataFrame:
     """Each document once, as `doc`, with a unique `key`: its id, or a hash with its text if the id is not unique."""
     rows = docs.select(F.col("doc_id").cast("long").alias("key"), F.struct("*").alias("doc"))
-    unusable = materialize(rows.groupBy("key").count().where("count > 1 OR key IS NULL").select(F.col("key").alias("id")))
+    unusable = materialize(rows.groupBy(F.col("key").alias("id")).count().where("count > 1 OR id IS NULL").select("id"))
     if unusable.isEmpty():
         return rows
     is_listed = F.col("key").eqNullSafe(F.col("id"))

@@ -122,8 +122,8 @@ def _shares(sources: DataFrame, mixture: Mixture) -> DataFrame:
     if mixture.weights is None:
         weight = F.pow("total", mixture.exponent)
     else:
-        label = F.col("origin.label")
-        weight = F.coalesce(*[F.when(label.eqNullSafe(name), float(w)) for name, w in mixture.weights.items()], F.lit(0))
+        given = (F.when(F.col("origin.label").eqNullSafe(name), float(w)) for name, w in mixture.weights.items())
+        weight = F.coalesce(*given, F.lit(0.0))
     everything = Window.partitionBy()
     share = F.col("weight") / F.sum("weight").over(everything)
     filled = F.sum(_rounded_up(F.col("total"), mixture.block_size)).over(everything)

@@ -63,9 +63,12 @@ def _overlaps(rows: pa.Table, in_left: np.ndarray, in_right: np.ndarray) -> np.n
     _, first, column = np.unique(lists.flatten().to_numpy()[order], return_index=True, return_inverse=True)
     weights = pc.list_flatten(rows["weights"]).to_numpy()[order[first]]
     row = pc.list_parent_indices(lists).to_numpy()[order]
-    left, right = (
-        _Entries(int(side.sum()), (side.cumsum() - 1)[row[side[row]]], column[side[row]]) for side in (in_left, in_right)
-    )
+
+    def block(has_row: np.ndarray) -> _Entries:
+        inside = has_row[row]
+        return _Entries(int(has_row.sum()), (has_row.cumsum() - 1)[row[inside]], column[inside])
+
+    left, right = block(in_left), block(in_right)
     cells = np.bincount(left.column, minlength=len(first)) * np.bincount(right.column, minlength=len(first))
     full = cells * _DENSE_FROM > left.height * right.height
     dense = _dense_product(left.where(full), right.where(full), weights[full])
