@@ -43,11 +43,13 @@ def test_survival_leaves_out_old_spells_and_does_not_end_unfinished_ones(spark,
 def test_volatility_takes_steps_between_adjacent_years_only(spark, tmp_path):
     prices = {"F1": {2000: 1, 2001: 2, 2002: 1, 2004: 50, 2005: 50}, "F2": {2000: 1, 2001: 9}}
     folder = snapshot(tmp_path, {f"E 001 {c} {year}": (p, 1) for c in prices for year, p in prices[c].items()})
-    assert_rows(analytics.price_volatility(spark, folder), [("Shrimps, frozen", "45", "Export", 3, math.log(2), 0.5, 2)])
+    expected = [("Shrimps, frozen", "45", "Export", 3, math.log(2), 0.5, 2)]
+    assert_rows(analytics.price_volatility(spark, folder), expected)
 
 
 def test_the_core_commodities_end_with_the_one_that_reaches_four_fifths(spark, tmp_path):
-    figures = {"E 001 D 2000": (1,), "E 001 C -": (1,), "E 001 B 2000": (3,), "E 001 A 2000": (2,), "E 002 A 2001": (3,)}
+    figures = {"E 001 D 2000": (1,), "E 001 C -": (1,), "E 001 B 2000": (3,)}
+    figures |= {"E 001 A 2000": (2,), "E 002 A 2001": (3,)}
     assert_rows(
         analytics.commodity_pareto(spark, snapshot(tmp_path, figures)),
         [("A", 5000, 1, 0.5, True), ("B", 3000, 2, 0.8, True), ("C", 1000, 3, 0.9, False), ("D", 1000, 4, 1, False)],
@@ -66,7 +68,7 @@ def test_the_cube_tells_a_real_null_from_a_total(spark, tmp_path):
 
 
 def test_sums_that_differ_only_by_rounding_tie_and_go_by_name(spark, tmp_path):
-    figures = {"E 001 F1 2000": (0.0003,), "E 002 F1 2000": (0.0001,), "E 002 F2 2000": (0.0002,), "E 002 F1 2001": (1,)}
+    figures = {"E 001 F1 2000": (3e-4,), "E 002 F1 2000": (1e-4,), "E 002 F2 2000": (2e-4,), "E 002 F1 2001": (1,)}
     assert_rows(
         analytics.exporter_rankings(spark, snapshot(tmp_path, figures)),
         [(2000, "Aldora", 0.3, 0.5, 1, None), (2000, "Brevia", 0.3, 0.5, 2, None), (2001, "Brevia", 1000, 1, 1, 2)],
@@ -82,7 +84,7 @@ def test_sums_that_differ_only_by_rounding_tie_and_go_by_name(spark, tmp_path):
         (serving.top_commodities, (1985, 1), [("Salmon, fresh", 1, 12_000)]),
         (serving.export_increase, ("salmon", 1980, 1985, 5), [("Brevia", 1, 4000, 6000, 2000)]),
         (serving.top_commodity_by_volume, ("Aldora",), [("Aldora", "Shrimps, frozen", 3)]),
-        (serving.compare_countries, ("fresh", "Brevia", "Aldora", 1980, 1985), [(1980, 4000, None), (1985, 6000, 6000)]),
+        (serving.compare_countries, ("fresh", "Brevia", "Aldora", 1980, 1985), [(1980, 4e3, None), (1985, 6e3, 6e3)]),
         (serving.share_of_total, ("fresh", ["Brevia"], 1980), [(10_000, 16_000, 0.625)]),
         (serving.price_change, ("salmon", 1980, 1985), [(1000, 3000, 200)]),
         (serving.growth_multiple, (1980, 1985), [("Aldora", 2000, 14_000, 7), ("Brevia", 4000, 6000, 1.5)]),

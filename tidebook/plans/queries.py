@@ -60,7 +60,7 @@ def load_raw_tables(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def checked_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Try a checked load of the release, and then of the release without its unusable files; a row per try and table."""
+    """Try a checked load of the release, and then one without its unusable files; a row per try and table."""
     snapshot = Snapshot(spark, folder)
     warehouse = snapshot.sandbox(*RAW_TABLES, copy=True)
     with snapshot.release(*layouts.EXTRACTS) as release, folders.temporary_folder(spark, "mended") as mended:

@@ -1,6 +1,8 @@
 WITH spellings AS (
   SELECT kind, ltrim(trim(code, ' '), '0') AS bare, min(code) AS code
-  FROM (SELECT 'country' AS kind, un_code AS code FROM ref_country UNION SELECT 'commodity', fao_code FROM ref_commodity)
+  FROM (
+    SELECT 'country' AS kind, un_code AS code FROM ref_country UNION SELECT 'commodity', fao_code FROM ref_commodity
+  )
   GROUP BY ALL HAVING count(*) = 1
 ), respelled AS (
   SELECT f.*,

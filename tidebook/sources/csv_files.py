@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tidebook.functions import csv_text
 from tidebook.functions.columns import computed_once
+from tidebook.operators.combine import stack
 from tidebook.session import report_frame
 from tidebook.sources import folders, large_csv
 from tidebook.sources.layouts import Layout
@@ -47,9 +48,9 @@ def read_records(
 def refused_files(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
     """Each `file` that has no usable header, and what is `missing` in it."""
     headers = read_records(spark, path, layout).where("is_header AND NOT accepted").select("file", "record")
-    empty = report_frame(spark, [(name, None) for name in folders.empty_files(spark, path)], "file string, record string")
+    empty = report_frame(spark, zip(folders.empty_files(spark, path)), "file string")
     missing = F.array_join(layout.missing(_names_in(F.col("record"))), ", ")
-    return headers.union(empty).select("file", missing.alias("missing"))
+    return stack([headers, empty]).select("file", missing.alias("missing"))
 
 
 def parse_files(files: DataFrame, layout: Layout) -> DataFrame:

@@ -47,8 +47,8 @@ def records_and_headers(spark: SparkSession, paths: Collection[str], store: Stor
 
 def _scan(spark: SparkSession, paths: Collection[str], **options: str) -> DataFrame:
     lines = spark.read.options(**options).text([without_wildcards(unquote(path)) for path in paths])
-    numbered = lines.select("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id(), "value")
-    return numbered.toDF(*_BLOCK, "line", "text")
+    block = "_metadata.file_path", "_metadata.file_block_start"
+    return lines.select(*block, F.monotonically_increasing_id(), "value").toDF(*_BLOCK, "line", "text")
 
 
 def _lines(spark: SparkSession, paths: Collection[str]) -> DataFrame:
