@@ -45,7 +45,8 @@ class ValueFiles(StreamJob):
 
     def _append(self, arrivals: DataFrame, batch_id: int) -> None:
         """Write staged and set-aside rows in one go, so that they cannot fall out of step."""
-        paths = [folders.without_wildcards(path) for (path,) in arrivals.collect()]
+        # Spark names a batch's files more than once if one of them has a wildcard character in its name.
+        paths = sorted({folders.without_wildcards(path) for (path,) in arrivals.collect()})
         if not paths or self._table().has_batch(batch_id):
             return
         seen, refused = Observation(), F.collect_list(F.when(F.col("outcome") == REFUSED_FILE, F.col("file")))
