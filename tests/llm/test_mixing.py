@@ -71,6 +71,12 @@ def test_unweighted_absent_and_exhausted_sources(spark):
     }
 
 
+def test_thousands_of_sources_take_turns(spark):
+    rows = [(n, "text", None, f"site {n % 9000:04d}") for n in range(18_000)]
+    stream = mix_sources(documents(spark, rows), Mixture(block_size=1, by_documents=True), keep=["source"])
+    assert dict(stream.select("slot", "source").collect()) == {n: source for n, _, _, source in rows}
+
+
 def test_the_schedule_does_not_depend_on_the_partitioning(spark, corpus):
     with scoped_settings(spark, {"spark.sql.shuffle.partitions": "3"}):
         with_few_ranges = bag(queries.source_schedule(spark, corpus))

@@ -6,7 +6,8 @@ block with the earliest deadline. After any number of slots, every source is the
 share (Baruah et al., "Proportionate Progress", 1996).
 
 Weights are whole numbers of slots per period, and the schedule repeats with that period. So one period is worked
-out, and every block looks its slot up in it. Only built-in functions are used.
+out, and every block looks its slot up in it. Sources of equal weight simply take turns, so the period is worked out
+for the few different weights, however many sources there are. Only built-in functions are used.
 """
 
 from collections.abc import Mapping, Sequence
@@ -54,7 +55,7 @@ def mix_sources(docs: DataFrame, mixture: Mixture = Mixture(), keep: Sequence[st
     for each repeat that is in the mix. Rows of a source without weight have no place and are not in the mix.
 
     A null source is a source of its own, and weights of absent sources are ignored. Null and empty texts count as
-    one character. Repeated rows get a place each. Equal deadlines go to the first source by name.
+    one character. Repeated rows get a place each. Equal deadlines go to the heavier source, then by name.
     """
     ranges = _RANGES_PER_PARTITION * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     lot = F.shiftrightunsigned(F.xxhash64(F.lit(mixture.seed), "doc_id", text_of()), 1)
@@ -82,8 +83,8 @@ def mix_sources(docs: DataFrame, mixture: Mixture = Mixture(), keep: Sequence[st
     block, tickets, period = F.col("block"), F.col("tickets"), F.col("period")
     scheduled = (
         repeated.withColumn("block", whole_quotient(position, mixture.block_size))
-        .withColumn("turn", block % tickets)
-        .join(turns, ["origin", "turn"], "left")
+        .withColumn("turn", block % tickets * F.col("peers") + F.col("seat"))
+        .join(turns, ["tickets", "turn"], "left")
         .withColumn("slot", whole_quotient(block, tickets) * period + F.col("slot_in_period"))
         .withColumn("in_mix", F.coalesce(F.col("slot") < F.col("slots"), F.lit(False)))
     )
@@ -118,13 +119,16 @@ def _size_before(group: list[str], order: str) -> Column:
 
 
 def _shares(sources: DataFrame, mixture: Mixture) -> DataFrame:
-    """Each weighted source's `tickets` (slots per `period`), and the `epochs` that it needs to fill its `slots`."""
+    """Each weighted source's `tickets` (slots per `period`), and the `epochs` that it needs to fill its `slots`.
+
+    `peers` is the number of sources with as many tickets, and `seat` its place among them.
+    """
     if mixture.weights is None:
         weight = F.pow("total", mixture.exponent)
     else:
         given = (F.when(F.col("origin.label").eqNullSafe(name), float(w)) for name, w in mixture.weights.items())
         weight = F.coalesce(*given, F.lit(0.0))
-    everything = Window.partitionBy()
+    everything, equals = Window.partitionBy(), Window.partitionBy("tickets")
     share = F.col("weight") / F.sum("weight").over(everything)
     filled = F.sum(_rounded_up(F.col("total"), mixture.block_size)).over(everything)
     granted = _rounded_up(F.col("slots") * F.col("tickets"), F.col("period")) * mixture.block_size
@@ -133,6 +137,7 @@ def _shares(sources: DataFrame, mixture: Mixture) -> DataFrame:
         .where("weight > 0")
         .select("origin", "total", F.greatest(F.round(share * mixture.period), F.lit(1)).cast("long").alias("tickets"))
         .withColumn("period", F.sum("tickets").over(everything))
+        .withColumns({"peers": F.count("*").over(equals), "seat": F.row_number().over(equals.orderBy("origin")) - 1})
         .withColumn("slots", filled if mixture.slots is None else F.lit(mixture.slots))
         .withColumn("epochs", F.least(_rounded_up(granted, F.col("total")), F.lit(mixture.most_epochs)))
         .withColumn("epochs", F.greatest("epochs", F.lit(1)).cast("int"))
@@ -140,27 +145,28 @@ def _shares(sources: DataFrame, mixture: Mixture) -> DataFrame:
 
 
 def _one_period(shares: DataFrame) -> DataFrame:
-    """Earliest deadline first: the `slot_in_period` of each `turn` of each source."""
-    sources, period = F.col("sources"), F.col("period")
+    """Earliest deadline first: the `slot_in_period` of each `turn` that the sources with so many `tickets` get."""
+    ranks, period = F.col("ranks"), F.col("period")
 
     def state(served: Column, order: Column) -> Column:
         return F.struct(served.alias("served"), order.alias("order"))
 
     def fill(so_far: Column, slot: Column) -> Column:
         def claim(served: Column, index: Column) -> Column:
-            tickets = sources[index].tickets
-            urgency = _deadline(served, tickets, period) * F.size(sources) + index
-            return F.when(_release(served, tickets, period) <= slot, urgency)
+            block, tickets = whole_quotient(served, ranks[index].peers), ranks[index].tickets
+            urgency = _deadline(block, tickets, period) * F.size(ranks) + index
+            return F.when(_release(block, tickets, period) <= slot, urgency)
 
         def serve(winner: Column) -> Column:
             served = F.transform(so_far.served, lambda n, index: n + (index == winner).cast("int"))
             return state(served, F.concat(so_far.order, F.array(winner)))
 
-        return let((F.array_min(F.transform(so_far.served, claim)) % F.size(sources)).cast("int"), serve)
+        return let((F.array_min(F.transform(so_far.served, claim)) % F.size(ranks)).cast("int"), serve)
 
-    listed = shares.groupBy("period").agg(F.sort_array(F.collect_list(F.struct("origin", "tickets"))).alias("sources"))
-    start = state(F.array_repeat(F.lit(0), F.size(sources)), F.array().cast("array<int>"))
+    heaviest_first = F.sort_array(F.collect_set(F.struct("tickets", "peers")), asc=False)
+    listed = shares.groupBy("period").agg(heaviest_first.alias("ranks"))
+    start = state(F.array_repeat(F.lit(0), F.size(ranks)), F.array().cast("array<int>"))
     order = F.aggregate(F.sequence(F.lit(0), period - 1), start, fill, lambda done: done.order)
-    origins = F.transform(order, lambda index: sources[index].origin)
-    slots = listed.select(F.posexplode(origins).alias("slot_in_period", "origin"))
-    return slots.withColumn("turn", F.row_number().over(Window.partitionBy("origin").orderBy("slot_in_period")) - 1)
+    winners = F.transform(order, lambda index: ranks[index].tickets)
+    slots = listed.select(F.posexplode(winners).alias("slot_in_period", "tickets"))
+    return slots.withColumn("turn", F.row_number().over(Window.partitionBy("tickets").orderBy("slot_in_period")) - 1)
