@@ -48,7 +48,7 @@ def by_brute_force(rows, items, limits=Limits()):
 @given(st.lists(st.text("abc", max_size=12), max_size=6), st.text("abcd"), st.integers(1, 6), st.floats(0.3, 1))
 def test_the_automaton_finds_every_window_and_its_items(items, text, words, coverage):
     named, limits = [(str(number), item) for number, item in enumerate(items)], Limits(words, coverage)
-    ranges, names = SuffixAutomaton(named, limits.window).search(text)
+    ranges, names = SuffixAutomaton([(name, item, limits.window(len(item))) for name, item in named]).search(text)
     assert (set(ranges), names) == window_finder(named, limits)(text)
 
 
@@ -57,6 +57,8 @@ def test_odd_rows_and_items_are_matched_exactly(spark, shard_bytes):
     long, other = prose(1, 30), prose(2, 30)
     items = [(2, long), (10, long), (10, other), (3, "Ünder_score 7"), (None, prose(3, 12)), (4, None), (5, "?!")]
     texts = [long.upper(), prose(1, 9), prose(1, 10), f"{other}, {long}", "Ünder, SCORE-7", "ünder score 7"]
+    items.append((6, book := prose(6, 1500)))
+    texts += [" ".join(book.split()[start : start + 10]) for start in (*range(985, 1005), 1490, 1491)]
     rows = [*enumerate(texts), (None, prose(3, 11)), *odd_rows()]
     docs = with_clashing_columns(documents(spark, rows)).withColumnRenamed("lang", "n_hit")
     found = find_contamination(docs, frame(spark, ITEMS, items), shard_bytes=shard_bytes).collect()

@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 
 from tidebook.llm.frames import bytes_of, row_function, with_fields, with_text
 from tidebook.llm.packets import batched
-from tidebook.llm.suffix_automaton import SuffixAutomaton
+from tidebook.llm.suffix_automaton import Item, SuffixAutomaton
 from tidebook.sources.folders import Passes, materialize
 
 # The automaton of this much item text takes about 150 MB in a task.
 SHARD_BYTES = 1_000_000
+_WINDOWS_PER_PIECE = 1000
 
 # Words consist of ASCII letters and digits and of anything beyond ASCII. The table does the same for bytes.
 _WORD_AND_PUNCTUATION = re.compile(r"[0-9A-Za-z\x80-\U0010ffff]+[!-/:-@\[-`{-~]*")
@@ -54,10 +55,10 @@ def find_contamination(
     """
     passes, found = Passes(), docs
     earlier = [F.array().cast("array<string>").alias("item_ids"), F.array().cast(_RANGES).alias("hit_words")]
-    for number, shard in enumerate(_shards(benchmark, shard_bytes)):
+    for number, shard in enumerate(_shards(benchmark, limits, shard_bytes)):
         if number:
             found, earlier = passes.store(found), ["item_ids", "hit_words"]
-        found = with_fields(found, _scanner(shard, limits)(F.struct(bytes_of().alias("text"), *earlier)))
+        found = with_fields(found, _scanner(shard)(F.struct(bytes_of().alias("text"), *earlier)))
     return found
 
 
@@ -76,17 +77,25 @@ def decontaminate(
     return untouched.union(with_text(mended.where("n_hit = 0"), "doc", F.col("text")))
 
 
-def _shards(benchmark: DataFrame, shard_bytes: int) -> Iterator[list[tuple[str, bytes]]]:
-    """The items, fetched a partition at a time. There is at least one shard."""
+def _shards(benchmark: DataFrame, limits: Limits, shard_bytes: int) -> Iterator[list[Item]]:
+    """The items, fetched a partition at a time, a long one in overlapping pieces. There is at least one shard."""
+
+    def pieces(name: str, text: bytes) -> Iterator[Item]:
+        words = _words(text)
+        window = limits.window(len(words))
+        for start in range(0, len(words) - window + 1, _WINDOWS_PER_PIECE):
+            yield name, words[start : start + _WINDOWS_PER_PIECE + window - 1], window
+
     rows = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")), bytes_of()).toLocalIterator()
-    shards = batched(map(tuple, rows), lambda item: len(item[0]) + len(item[1]) + 1, shard_bytes)
+    items = (piece for row in rows for piece in pieces(*row))
+    shards = batched(items, lambda item: len(item[0]) + len(b" ".join(item[1])), shard_bytes)
     yield next(shards, [])
     yield from shards
 
 
-def _scanner(shard: list[tuple[str, bytes]], limits: Limits) -> Callable[[Column], Column]:
+def _scanner(shard: list[Item]) -> Callable[[Column], Column]:
     def prepare() -> Callable[[dict], tuple]:
-        automaton = SuffixAutomaton([(name, _words(text)) for name, text in shard], limits.window)
+        automaton = SuffixAutomaton(shard)
 
         def scan(doc: dict) -> tuple:
             words = _words(doc["text"])

@@ -4,26 +4,28 @@ A state stands for the passages that end at the same places in the items. `longe
 passage, and `link` leads to the state of the longest suffix that ends at more places.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 
 Words = Sequence[bytes]
+# A name, some words, and how many of them in a row make a window.
+Item = tuple[str, Words, int]
 
 
 class SuffixAutomaton:
-    """Finds the windows of items in a text. An item of n words has windows of `window_of(n)` words."""
+    """Finds the windows of items in a text."""
 
-    def __init__(self, items: Sequence[tuple[str, Words]], window_of: Callable[[int], int]) -> None:
+    def __init__(self, items: Sequence[Item]) -> None:
         self._arcs: list[dict[bytes, int]] = [{}]
         self._link, self._longest = [-1], [0]
-        for _, words in items:
+        for _, words, _ in items:
             state = 0
             for word in words:
                 state = self._extend(state, word)
 
         # Which items have a window of which length in a state, and the first such state on each chain of links.
         self._windows: dict[int, dict[int, set[str]]] = {}
-        for name, words in items:
-            self._mark(name, words, window_of(len(words)))
+        for item in items:
+            self._mark(*item)
         self._marked = [0] * len(self._link)
         for state in sorted(range(1, len(self._link)), key=self._longest.__getitem__):
             self._marked[state] = state if state in self._windows else self._marked[self._link[state]]
