@@ -64,12 +64,16 @@ def test_a_loop_keeps_only_its_latest_pass_and_a_workspace_nothing(spark):
     def is_on_disk(rows):
         return all(exists(spark, path) for path in rows.inputFiles())
 
-    passes = Passes()
+    def step():
+        on_the_way.append(materialize(first))
+        return on_the_way[0]
+
+    passes, on_the_way = Passes(), []
     with workspace() as store:
         start = store(spark.range(3))
         first = passes.store(start)
-        second = passes.store(first)
-    assert [is_on_disk(rows) for rows in (start, first, second)] == [False, False, True]
+        second = passes.run(spark, step)
+    assert [is_on_disk(rows) for rows in (start, first, *on_the_way, second)] == [False, False, False, True]
     assert second.count() == 3
 
 

@@ -5,6 +5,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar, copy_context
 from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
@@ -15,6 +16,9 @@ from tidebook.session import JOB_SETTINGS, default_settings
 # Nothing reads the shuffles behind a stored result again. Left alone, they stay until the next garbage collection.
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+# The scratch folders that were made on the way to the current pass of a loop.
+_made_for_pass: ContextVar[list[str]] = ContextVar("made_for_pass")
+
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """Hadoop's file system and path objects for a path."""
@@ -104,7 +108,14 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     files, location = _locate(spark, f"{_scratch_root(spark)}/tidebook-{purpose}-{uuid.uuid4().hex}")
     files.mkdirs(location)
     files.deleteOnExit(location)
-    return files.makeQualified(location).toString()
+    folder = files.makeQualified(location).toString()
+    _made_for_pass.get([]).append(folder)
+    return folder
+
+
+def _remove_scratch(spark: SparkSession, folder: str) -> None:
+    files, location = _locate(spark, folder)
+    files.delete(location, True)
 
 
 @contextmanager
@@ -114,8 +125,7 @@ def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
     try:
         yield folder
     finally:
-        files, location = _locate(spark, folder)
-        files.delete(location, True)
+        _remove_scratch(spark, folder)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -138,16 +148,20 @@ class Passes:
     """A `materialize` for loops: once a pass is stored, the one before it is removed."""
 
     def __init__(self) -> None:
-        self._latest: str | None = None
+        self._latest: list[str] = []
 
     def store(self, rows: DataFrame) -> DataFrame:
         """Store the next pass, which may be computed from the last."""
-        folder = scratch_folder(rows.sparkSession, "pass")
-        stored = _store(rows, folder)
-        if self._latest:
-            files, location = _locate(rows.sparkSession, self._latest)
-            files.delete(location, True)
-        self._latest = folder
+        return self.run(rows.sparkSession, lambda: rows)
+
+    def run(self, spark: SparkSession, step: Callable[[], DataFrame]) -> DataFrame:
+        """Store what a step returns as the next pass, and also remove whatever that step has materialized."""
+        folder, spent, context = scratch_folder(spark, "pass"), self._latest[:], copy_context()
+        context.run(_made_for_pass.set, spent)
+        stored = _store(context.run(step), folder)
+        for earlier in spent:
+            _remove_scratch(spark, earlier)
+        self._latest = [folder]
         return stored
 
 
