@@ -4,6 +4,8 @@ Each stage takes a session, the documents that the stage before it kept, and the
 last return the columns that they were given.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,12 +61,13 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents, each to the stored Parquet output of the one before.
 
-    Null and empty texts go in the first stage, repeated rows in the third. Nulls in other columns and further
-    columns pass through, and an empty table gives an empty stream.
+    Only the latest stage's output stays in scratch space. Null and empty texts go in the first stage,
+    repeated rows in the third. Nulls in other columns and further columns pass through, and an empty table gives an
+    empty stream.
     """
     docs, passes = table(spark, sf_dir, "documents"), Passes()
     for _, stage in STAGES:
-        docs = passes.store(stage(spark, docs, sf_dir))
+        docs = passes.run(spark, partial(stage, spark, docs, sf_dir))
     return docs
 
 
