@@ -30,7 +30,8 @@ LAYOUTS = {
     "bare": "<head><title>Title</title><style>p {{}}</style></head>{text}<script>a = '</p>'</script><!-- {noise} -->",
     "link_box_inside": "{links}<article>{first}{links}{second}<form><p>{noise}<input></form></article>",
     "hidden": '<div>{text}<p hidden>{noise}</p><p style="display: none">{noise}</p><noscript><p>{noise}</noscript>',
-    "in_a_form": "<form>{links}<main>{text}</main></form>",
+    "in_a_form": "<form>{links}<article>{text}</article></form>",
+    "hashed_names": '<div><div id="header"><h1>Site</h1>{noise}</div><div class="c3ad9f xAd7">{text}</div></div>',
     "sections": "<div>{links}</div><div><section>{first}</section><section>{second}</section></div>",
     "replies_inside": "<article>{text}<div><h3>6 Comments</h3>{comments}</div><article>{noise}</article></article>",
     "teasers": "<div>{text}</div><div><article><p>Read on</p></article><article>{links}</article></div>",

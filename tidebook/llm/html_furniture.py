@@ -1,6 +1,8 @@
 """What a page itself declares not to be its article: by tags, roles, names and headings."""
 
 import re
+from collections.abc import Iterable
+from itertools import takewhile
 
 from tidebook.llm.html_tree import GROUPS, HEADINGS, Element, Page
 
@@ -25,7 +27,9 @@ _HEADING = re.compile(
     r"|comentarios|related (?:articles|posts|stories)|advertisement)[\W\d]*",
     re.IGNORECASE,
 )
-_NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# A box of this name is the site's header, although it may hold a main heading.
+_SITE_HEADER = re.compile(r"(?:(?:site|global|top)[-_]?)?(?:header|masthead)|branding|logo|top-?bar", re.IGNORECASE)
+_WORD_EDGE = re.compile(r"[\W_]+|(?<=[a-z]{2})(?=[A-Z][a-z])|(?<=[a-z])\d$")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -41,24 +45,30 @@ def outside_furniture(page: Page) -> list[bool]:
     heading is trusted whatever its name. An article's own header stays, and an article inside another is a comment.
     """
     elements = page.elements
-    wraps_main, announced = set(), set()
-    for element in reversed(elements[1:]):
-        if element in wraps_main or element.tag in ("main", "h1") or element.attributes.get("role") == "main":
-            wraps_main |= {element, element.parent}
-        elif _announces_furniture(page, element):
-            announced.add(element.parent)
-
-    shown, around = [True] * len(elements), [None] * len(elements)
+    wraps_main = _around(e for e in elements if e.tag in ("main", "h1") or e.attributes.get("role") == "main")
+    wraps_article = _around(element for element in elements if element.tag == "article")
+    announced = {element.parent for element in elements if _announces_furniture(page, element)}
+
+    shown, declared = [True] * len(elements), [None] * len(elements)
     for element in elements[1:]:
-        tag, outer = element.tag, around[element.parent.index]
-        around[element.index] = tag if is_declared_main(element) else outer
-        is_certain = tag in _TAGS or (tag == "header" and not outer) or _is_hidden_or_has_role(element)
-        is_likely = tag == "form" or tag == outer == "article" or element in announced or _has_name(element)
+        tag, names, outer = element.tag, _names(element), declared[element.parent.index]
+        declared[element.index] = tag if is_declared_main(element) else outer
+        is_header = tag == "header" or any(map(_SITE_HEADER.fullmatch, names))
+        is_certain = tag in _TAGS or (is_header and not outer) or _is_hidden_or_has_role(element)
+        is_form = tag == "form" and element not in wraps_article
+        is_likely = is_form or tag == outer == "article" or element in announced or any(map(_names_furniture, names))
         is_furniture = is_certain or (is_likely and element not in wraps_main)
         shown[element.index] = shown[element.parent.index] and not is_furniture
     return shown
 
 
+def _around(elements: Iterable[Element]) -> set[Element]:
+    found = set()
+    for element in elements:
+        found.update(takewhile(lambda outer: outer not in found, element.path_up()))
+    return found
+
+
 def _announces_furniture(page: Page, element: Element) -> bool:
     opens_box = element.tag in HEADINGS and element.parent.tag in GROUPS and element.index == element.parent.index + 1
     return opens_box and bool(_HEADING.fullmatch(page.text_of(element)))
@@ -69,10 +79,12 @@ def _is_hidden_or_has_role(element: Element) -> bool:
     return "hidden" in given or given.get("role") in _ROLES or bool(_HIDING_STYLE.search(given.get("style") or ""))
 
 
-def _has_name(element: Element) -> bool:
+def _names(element: Element) -> list[str]:
     """The id of a heading or paragraph is an anchor made of its own words, so only a box's id counts."""
-    names = (element.attributes.get("class") or "").split()
-    if element.tag in GROUPS:
-        names.append(element.attributes.get("id") or "")
-    worded = ({word.lower() for word in _NAME_WORDS.findall(name)} for name in names)
-    return any(words & _NAMES and not words & _PROPERTIES for words in worded)
+    kinds = ("class", "id") if element.tag in GROUPS else ("class",)
+    return [name for kind in kinds for name in (element.attributes.get(kind) or "").split()]
+
+
+def _names_furniture(name: str) -> bool:
+    words = {word.lower() for word in _WORD_EDGE.split(name)}
+    return bool(words & _NAMES) and not words & _PROPERTIES

@@ -144,7 +144,8 @@ def _core(page: Page, densities: Densities, home: Element) -> Element:
         core = core.parent
     markup = _markup(page, densities, core)
     siblings = page.children(core.parent) if core.tag == "div" and markup.main_block is None else ()
-    return core.parent if sum(_markup(page, densities, other) == markup for other in siblings) > 2 else core
+    is_paragraph = sum(_markup(page, densities, other) == markup for other in siblings) > 2
+    return core.parent if is_paragraph else core
 
 
 def _continuations(page: Page, densities: Densities, core: Element, home: Element, least: float) -> Iterator[Element]:
