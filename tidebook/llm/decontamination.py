@@ -70,9 +70,10 @@ def decontaminate(
     A document goes altogether if more than `most_hit_share` of its words were hit, or if the two sides of a cut
     join up to another match.
     """
-    found = materialize(find_contamination(docs.select(F.struct("*").alias("doc"), "text"), benchmark, limits))
+    found = find_contamination(docs.select(F.struct("*").alias("doc"), "text"), benchmark, limits)
     cut = found.where((F.col("n_hit") > 0) & (F.col("n_hit") <= most_hit_share * F.col("n_words")))
-    mended = find_contamination(cut.select("doc", F.col("clean_text").alias("text")), benchmark, limits)
+    # Only the few cut documents are stored. The others are scanned again, which spares a copy of the corpus.
+    mended = find_contamination(materialize(cut.select("doc", F.col("clean_text").alias("text"))), benchmark, limits)
     untouched = found.where("n_hit = 0").select("doc.*")
     return untouched.union(with_text(mended.where("n_hit = 0"), "doc", F.col("text")))
 
