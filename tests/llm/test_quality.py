@@ -81,7 +81,7 @@ def test_tokenising_word_by_word_gives_the_tokens_of_the_whole_text():
     pieces, text = default_vocabularies()[0], " ".join(SENTENCES.values()) + " 𓆟"
     model = sentencepiece.SentencePieceProcessor(model_proto=pieces.content)
     tokens = model.encode(text)
-    *_, n_tokens, chars_per_token, fallback_share, _ = Meter([pieces])(text.encode())
+    *_, n_tokens, chars_per_token, fallback_share, _ = next(Meter([pieces])([text.encode()]))
     assert (n_tokens, chars_per_token) == (len(tokens), (len(text) + 1) / len(tokens))
     assert fallback_share == sum(map(model.is_byte, tokens)) / len(tokens) > 0
 

@@ -1,19 +1,22 @@
 """What public tokenizers make of a text, and the plain counts that go with it."""
 
 import base64
-import math
 import os
-from array import array
-from collections import Counter
-from collections.abc import Callable, Sequence
+import re
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import chain, count, islice
 from pathlib import Path
 
 import numpy as np
+import pandas as pd
 import regex
 import sentencepiece
 import tiktoken
 
+from tidebook.llm import packets
+
 FIGURES = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
     "script string, n_tokens long, chars_per_token double, byte_fallback_share double, token_entropy double"
@@ -40,10 +43,12 @@ _SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]
 _SYMBOLS = b"#*$%&|<>"
 _WHITE_SPACE = b" \t\n\v\f\r"
 _REPEAT_WINDOW = 5
-# Merging takes more than linear time in the length of a word, so a longer one is tokenised in parts.
-_LONGEST_PART = 256
-_CACHE_BYTES = 64_000_000
-_BYTES_PER_CACHE_ENTRY = 120
+# Tokenizers would take these for the start of a word.
+_OTHER_SPACE = re.compile("[^\\S ]|\N{LOWER ONE EIGHTH BLOCK}")
+# Merging takes more than linear time in the length of a word, so a longer one gets line breaks.
+_LONGEST_STRETCH = 256
+_BYTES_AT_A_TIME = 500_000
+_MOST_KNOWN_WORDS, _MOST_KNOWN_BYTES = 600_000, 10_000_000
 
 
 @dataclass(frozen=True)
@@ -60,18 +65,6 @@ class Vocabulary:
             raise ValueError(f"{path} is neither a .model nor a .tiktoken file.")
         return cls(Path(path).suffix, Path(path).read_bytes())
 
-    def load(self) -> tuple[Callable[[str], list[int]], list[bool]]:
-        """A function from a word to its tokens, and for each token whether it is raw bytes and no whole character."""
-        if self.suffix == ".model":
-            model = sentencepiece.SentencePieceProcessor(model_proto=self.content)
-            return model.encode, model.is_byte(list(range(model.vocab_size())))
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, self.content.splitlines())}
-        model = tiktoken.Encoding("ranks", pat_str=_SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-        is_bytes = [False] * (max(ranks.values()) + 1)
-        for token, rank in ranks.items():
-            is_bytes[rank] = token.decode(errors="ignore").encode() != token
-        return lambda word: model.encode_ordinary(" " + word), is_bytes
-
 
 def default_vocabularies(folder: str | None = None) -> list[Vocabulary]:
     """One vocabulary of each kind from a folder, which defaults to the environment's TOKENIZER_DIR."""
@@ -81,39 +74,57 @@ def default_vocabularies(folder: str | None = None) -> list[Vocabulary]:
     return [Vocabulary.read(Path(folder, name)) for name in DEFAULT_VOCABULARIES]
 
 
-class _WordTokens(dict):
-    """Each word's tokens in all vocabularies, numbered through and packed. Forgets all words when it is full."""
-
-    def __init__(self, vocabularies: Sequence[Vocabulary]) -> None:
-        self._encoders, flags = zip(*(vocabulary.load() for vocabulary in vocabularies), strict=True)
-        self.first_ids = np.cumsum([0, *map(len, flags)]).tolist()
-        self.is_bytes = np.concatenate(flags)
-        self._bytes = 0
-
-    def __missing__(self, word: bytes) -> bytes:
-        text, tokens = word.decode(errors="replace"), array("I")
-        for start in range(0, len(text), _LONGEST_PART):
-            for first_id, encode in zip(self.first_ids, self._encoders, strict=False):
-                tokens.extend([first_id + token for token in encode(text[start : start + _LONGEST_PART])])
-        if self._bytes > _CACHE_BYTES:
-            self.clear()
-            self._bytes = 0
-        packed = self[word] = tokens.tobytes()
-        self._bytes += len(word) + len(packed) + _BYTES_PER_CACHE_ENTRY
-        return packed
+class _Tokenizer:
+    """A vocabulary, and the tokens of the words that it has learned, by their numbers."""
+
+    def __init__(self, vocabulary: Vocabulary) -> None:
+        if vocabulary.suffix == ".model":
+            self._model = sentencepiece.SentencePieceProcessor(model_proto=vocabulary.content)
+            self._is_bytes = np.array(self._model.is_byte(list(range(self._model.vocab_size()))))
+        else:
+            ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, vocabulary.content.splitlines())}
+            self._model = tiktoken.Encoding("ranks", pat_str=_SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+            self._is_bytes, self._opens_word = np.zeros((2, max(ranks.values()) + 1), bool)
+            self._is_bytes[list(ranks.values())] = [token.decode(errors="ignore").encode() != token for token in ranks]
+            self._opens_word[list(ranks.values())] = [token.startswith(b" ") for token in ranks]
+        self.forget()
+
+    def forget(self) -> None:
+        self._tokens, self._ends = np.zeros(0, np.int32), np.zeros(1, np.int64)
+
+    def learn(self, words: str) -> None:
+        """Tokenise the next words, which are joined by spaces."""
+        if isinstance(self._model, tiktoken.Encoding):
+            tokens = np.array(self._model.encode_ordinary(" " + words), np.int32)
+            ends = np.append(np.flatnonzero(self._opens_word[tokens])[1:], len(tokens))
+        else:
+            lists = self._model.encode(words.split(" "), num_threads=1)
+            tokens, ends = np.fromiter(chain.from_iterable(lists), np.int32), np.cumsum(list(map(len, lists)))
+        self._tokens, self._ends = np.append(self._tokens, tokens), np.append(self._ends, ends + len(self._tokens))
+
+    def figures(self, words: np.ndarray, owners: np.ndarray, texts: int) -> list[np.ndarray]:
+        """For each text: its tokens, those that are raw bytes and no whole character, and their entropy."""
+        ends = self._ends[words + 1]
+        lengths = ends - self._ends[words]
+        tokens = self._tokens[np.arange(lengths.sum()) + (ends - lengths.cumsum()).repeat(lengths)]
+        cells, times = np.unique(owners.repeat(lengths) * len(self._is_bytes) + tokens, return_counts=True)
+        owner, token = np.divmod(cells, len(self._is_bytes))
+        n, raw, pairs = (np.bincount(owner, times * each, texts) for each in (1, self._is_bytes[token], times - 1))
+        return [n, raw, np.log2((n * (n - 1) + 1) / (pairs + 1))]
 
 
 class Meter:
-    """Turns a text into its `FIGURES`.
+    """Turns texts into their `FIGURES`.
 
-    Words are tokenised one by one, each with a space before it, so the layout of a text has no effect. The figures
-    are means over the vocabularies, so that no single one's blind spot decides. The entropy, in bits, is that of
-    order 2: minus the logarithm of the chance that two tokens of the text are equal. Unlike Shannon's it can be
-    estimated without a bias from the length of the text.
+    Words are tokenised apart, each with a space before it, so the layout of a text has no effect and a word needs
+    tokenising only once. The figures are means over the vocabularies, so that no single one's blind spot decides.
+    The entropy, in bits, is that of order 2: minus the logarithm of the chance that two tokens of the text are
+    equal. Unlike Shannon's it can be estimated without a bias from the length of the text.
     """
 
     def __init__(self, vocabularies: Sequence[Vocabulary]) -> None:
-        self._tokens = _WordTokens(vocabularies)
+        self._tokenizers = list(map(_Tokenizer, vocabularies))
+        self._forget_words()
         self._script_names = [None, *SCRIPTS]
         self._script_of = np.zeros(0x110000, np.uint8)
         characters = "".join(map(chr, range(0x34000)))
@@ -121,42 +132,60 @@ class Meter:
             for run in regex.finditer(f"[{letters}]+", characters):
                 self._script_of[run.start() : run.end()] = number
 
-    def __call__(self, text: bytes) -> tuple:
-        words = text.split()
+    def __call__(self, texts: Iterable[bytes]) -> Iterator[tuple]:
+        for some in packets.batched(texts, len, _BYTES_AT_A_TIME):
+            words, sizes = self._numbered_words(some)
+            owners = np.arange(len(some)).repeat(sizes)
+            repeated = np.bincount(owners[_is_repeated(words, owners)], minlength=len(some)).tolist()
+            means = np.mean([tokenizer.figures(words, owners, len(some)) for tokenizer in self._tokenizers], axis=0)
+            yield from map(self._row, some, sizes, repeated, *means.tolist())
+
+    def _row(self, text: bytes, words: int, repeated: int, tokens: float, raw: float, entropy: float) -> tuple:
         if not words:
             return 0, 0, 0, 0, 0, None, 0, None, None, None
         code_points = np.frombuffer(text.decode(errors="replace").encode("utf-32-le"), np.uint32)
-        word_chars = len(code_points) - _count(text, _WHITE_SPACE)
-        lines = [line for line in text.split(b"\n") if line.strip()]
-        counts = len(words), word_chars, _count(text, _SYMBOLS), len(lines) - len(set(lines)), _repeated_words(words)
-        return *counts, self._main_script(code_points), *self._token_figures(words, word_chars + len(words))
-
-    def _main_script(self, code_points: np.ndarray) -> str | None:
         letters = np.bincount(self._script_of.take(code_points))
         letters[0] = 0
-        return self._script_names[letters.argmax()]
-
-    def _token_figures(self, words: list[bytes], chars: int) -> tuple[int, float, float, float]:
-        tokens = np.frombuffer(b"".join(map(self._tokens.__getitem__, words)), np.uint32)
-        ids, counts = np.unique(tokens, return_counts=True)
-        entropies = []
-        for own in np.split(counts, ids.searchsorted(self._tokens.first_ids[1:-1])):
-            n = int(own.sum())
-            entropies.append(math.log2((n * (n - 1) + 1) / (int(own @ own) - n + 1)))
-        mean_tokens = max(len(tokens) / len(entropies), 1)
-        fallback_share = int(counts @ self._tokens.is_bytes[ids]) / max(len(tokens), 1)
-        return round(mean_tokens), chars / mean_tokens, fallback_share, sum(entropies) / len(entropies)
+        chars, tokens = len(code_points) - _count(text, _WHITE_SPACE), max(tokens, 1)
+        lines = [line for line in text.split(b"\n") if line.strip()]
+        counts = words, chars, _count(text, _SYMBOLS), len(lines) - len(set(lines)), repeated
+        measures = (chars + words) / tokens, raw / tokens, entropy
+        return *counts, self._script_names[letters.argmax()], round(tokens), *measures
+
+    def _numbered_words(self, texts: list[bytes]) -> tuple[np.ndarray, list[int]]:
+        """The words of all texts as numbers that the tokenizers know, and how many each text has."""
+        if len(self._numbers) > _MOST_KNOWN_WORDS or self._known_bytes > _MOST_KNOWN_BYTES:
+            self._forget_words()
+        known = len(self._numbers)
+        numbered = [np.fromiter(map(self._numbers.__getitem__, text.split()), np.int64) for text in texts]
+        if new := list(islice(reversed(self._numbers), len(self._numbers) - known))[::-1]:
+            self._known_bytes += sum(map(len, new))
+            joined = _OTHER_SPACE.sub("_", b" ".join(new).decode(errors="replace"))
+            if max(map(len, new)) > _LONGEST_STRETCH:
+                joined = re.sub(rf"\S{{{_LONGEST_STRETCH}}}(?=\S)", "\\g<0>\n", joined)
+            for tokenizer in self._tokenizers:
+                tokenizer.learn(joined)
+        return np.concatenate(numbered), list(map(len, numbered))
+
+    def _forget_words(self) -> None:
+        self._numbers, self._known_bytes = defaultdict(count().__next__), 0
+        for tokenizer in self._tokenizers:
+            tokenizer.forget()
 
 
 def _count(text: bytes, characters: bytes) -> int:
     return len(text) - len(text.translate(None, characters))
 
 
-def _repeated_words(words: list[bytes]) -> int:
-    """How many words lie in a window that the text has more than once."""
-    windows = list(zip(*(words[shift:] for shift in range(_REPEAT_WINDOW)), strict=False))
-    times = Counter(windows)
-    if len(times) == len(windows):
-        return 0
-    starts = np.flatnonzero(np.fromiter(map(times.__getitem__, windows), np.int64, len(windows)) > 1)
-    return int(np.minimum(np.diff(starts), _REPEAT_WINDOW).sum()) + _REPEAT_WINDOW
+def _is_repeated(words: np.ndarray, owners: np.ndarray) -> np.ndarray:
+    """Whether each word lies in a window that its text has more than once."""
+    starts = np.flatnonzero(owners[: 1 - _REPEAT_WINDOW] == owners[_REPEAT_WINDOW - 1 :])
+    hashes = windows = packets.scramble((owners << 40 | words).view(np.uint64))
+    for shift in range(1, _REPEAT_WINDOW):
+        windows = packets.extend(windows[:-1], hashes[shift:])
+    ordered = np.sort(windows[starts])
+    repeated = starts[pd.Index(windows[starts]).isin(ordered[1:][ordered[1:] == ordered[:-1]])]
+    covered = np.zeros(len(words), bool)
+    for shift in range(_REPEAT_WINDOW):
+        covered[repeated + shift] = True
+    return covered

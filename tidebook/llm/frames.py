@@ -1,7 +1,8 @@
 """Column helpers that the text operators share."""
 
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 from typing import Any
 
 import pyarrow as pa
@@ -23,6 +24,11 @@ def bytes_of(column: str = "text") -> Column:
 
 def row_function(prepare: Callable[[], Callable[[Any], Any]], result: str) -> Callable[[Column], Column]:
     """An Arrow UDF that applies a function to each value of a batch. `prepare` makes that function once per task."""
+    return batch_function(lambda: partial(map, prepare()), result)
+
+
+def batch_function(prepare: Callable[[], Callable[[Iterable], Iterable]], result: str) -> Callable[[Column], Column]:
+    """The same for a function from all values of a batch to their results."""
     spark_type = DataType.fromDDL(result)
     arrow_type = to_arrow_type(spark_type)
 
@@ -30,7 +36,7 @@ def row_function(prepare: Callable[[], Callable[[Any], Any]], result: str) -> Ca
         function = None
         for batch in batches:
             function = function or prepare()
-            yield pa.array([function(value.as_py()) for value in batch], arrow_type)
+            yield pa.array(list(function(value.as_py() for value in batch)), arrow_type)
 
     # The optimizer would otherwise copy the call into every filter on its result.
     return F.arrow_udf(apply, spark_type).asNondeterministic()

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidebook.llm.fertility import FIGURES, Meter, Vocabulary, default_vocabularies
-from tidebook.llm.frames import bytes_of, row_function, text_of, with_fields
+from tidebook.llm.frames import batch_function, bytes_of, text_of, with_fields
 from tidebook.sources.folders import materialize
 
 MEASURES = ("chars_per_token", "byte_fallback_share", "token_entropy")
@@ -60,7 +60,7 @@ def measure(docs: DataFrame, vocabularies: Sequence[Vocabulary] | None = None) -
     `script` (that of most letters), `n_tokens` and the `MEASURES`. Without words the counts are 0 and the rest null.
     """
     vocabularies = vocabularies or default_vocabularies()
-    return with_fields(docs, row_function(lambda: Meter(vocabularies), FIGURES)(bytes_of()))
+    return with_fields(docs, batch_function(lambda: Meter(vocabularies), FIGURES)(bytes_of()))
 
 
 def fit_bands(measured: DataFrame, rules: Rules = Rules()) -> DataFrame:
