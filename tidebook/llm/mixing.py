@@ -53,6 +53,7 @@ def mix_sources(docs: DataFrame, mixture: Mixture = Mixture(), keep: Sequence[st
     Also adds the source's `weight`, the row's `epoch`, the `block` in which it begins with its `release` and
     `deadline`, and `in_mix`: whether the slot lies within the stream. Every row is returned with epoch 0, and again
     for each repeat that is in the mix. Rows of a source without weight have no place and are not in the mix.
+    A document is never cut, so in characters a source can be ahead by one block and the rest of one document.
 
     A null source is a source of its own, and weights of absent sources are ignored. Null and empty texts count as
     one character. Repeated rows get a place each. Equal deadlines go to the heavier source, then by name.
