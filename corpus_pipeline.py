@@ -4,6 +4,7 @@ Each stage takes a session, the documents that the stage before it kept, and the
 last return the columns that they were given.
 """
 
+import argparse
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,7 @@ from tidebook.llm.jaccard import drop_near_copies
 from tidebook.llm.line_dedup import dedup_lines
 from tidebook.llm.mixing import mix_sources
 from tidebook.llm.queries import table
+from tidebook.session import build_session
 from tidebook.sources.folders import Passes
 
 
@@ -74,3 +76,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 def _set_aside(docs: DataFrame, *needed: str) -> DataFrame:
     """The columns that an operator needs, and the whole row as `given`, where the operator's columns cannot hit it."""
     return docs.select(F.struct("*").alias("given"), *needed)
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("tables", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("stream", help="a new folder for the result")
+    options = parser.parse_args()
+    run(build_session(), options.tables).orderBy("slot", "block_offset").write.parquet(options.stream)
