@@ -78,6 +78,7 @@ def keywords(snapshot):
         ("What were Brevia's exports, using official figures only?", [(5000,)]),
         ("What was the import value, counting figures of every quality flag?", [(903_000,)]),
         ("What was the export value in 1950?", []),
+        ("Which countries decreased shrimp exports between 2010 and 2022?", []),
     ],
 )
 def test_questions_are_answered_from_their_keywords(desk, keywords, question, expected):
@@ -101,6 +102,7 @@ def test_questions_are_answered_from_their_keywords(desk, keywords, question, ex
         "What is the share of each exporter?",
         "How much did Aldora export to Brevia in 2020?",
         "How much was imported from Brevia?",
+        "Who is the top importer of Aldora's shrimp?",
         "How much did Aldora export in 2010 and Brevia in 2022?",
         "Which countries exported over 500?",
         "Which countries exported more than Aldora?",

@@ -8,6 +8,7 @@ from tidebook.functions.sql_text import literal
 from tidebook.serving.plain_language import UnclearQuestion
 
 YEAR = "trade_year"
+NO_PARTNERS = "The statistics do not record with whom a country trades."
 
 # The measures. Each aggregate has a place for a filter.
 VALUE = "sum(value_usd){only}"
@@ -78,7 +79,9 @@ class Intent:
         derived = sum(map(bool, [self.counted, self.share_of, self.change, self.is_yearly_mean]))
         is_one_span = len(self.years) < 2 or sorted(test[0] for test in self.years) == ["<", ">"]
         is_part_named = self._parts().get(self.share_of) and not _SPLITS_PART[self.share_of] & set(groups)
+        asks_for_partners = len(self.countries) == 1 and _SPLITS_PART["countries"] & {*groups, self.counted}
         problems = {
+            NO_PARTNERS: asks_for_partners,
             "Ask about one flow at a time.": len(self.flows) > 1,
             "Name one span or list of years.": not is_one_span,
             "Ask for one kind of figure at a time.": len(self.measures) > 1 or derived > 1,
