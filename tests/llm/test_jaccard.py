@@ -19,7 +19,7 @@ from tests.llm.corpus import (
     with_clashing_columns,
     words_of,
 )
-from tidebook.llm import queries, tiles
+from tidebook.llm import jaccard, queries, tiles
 from tidebook.llm.jaccard import Blocking, Similarity, drop_near_copies, jaccard_join
 
 
@@ -73,6 +73,59 @@ def test_components_and_link_counts_are_those_of_all_pairs(spark, similarity, bl
     assert bag(found) == by_brute_force(rows, similarity)
 
 
+def edited_copies(copies: int, length: int, most_edits: int, seed: int = 0) -> list[str]:
+    """A text, and copies of it in which up to so many words are replaced."""
+    chance, texts = random.Random(seed), [prose(seed, length)]
+    for copy in range(copies):
+        words = texts[0].split()
+        for place in chance.sample(range(length), chance.randint(1, most_edits)):
+            words[place] = f"edit{copy}"
+        texts.append(" ".join(words))
+    return texts
+
+
+def test_copies_inside_and_outside_circles_have_the_links_of_all_pairs(spark):
+    texts = edited_copies(150, 200, 7) + edited_copies(60, 120, 3, seed=1)
+    rows = list(enumerate(texts[::-1] + texts[::9]))
+    docs, blocking, expected = documents(spark, rows), Blocking(rows=16), by_brute_force(rows)
+    assert bag(jaccard_join(docs, blocking=blocking)) == expected
+    firsts = sorted({component for _, _, component, _ in expected})
+    assert sorted(row.doc_id for row in drop_near_copies(docs, blocking=blocking).collect()) == firsts
+    assert len(firsts) > 2
+
+
+@pytest.fixture
+def tile_counts(monkeypatch) -> list[int]:
+    """How many pairs of blocks each join has multiplied."""
+    counts, find = [], jaccard._meetings
+
+    def counted(*arguments):
+        meetings = find(*arguments)
+        counts.append(meetings.count())
+        return meetings
+
+    monkeypatch.setattr(jaccard, "_meetings", counted)
+    return counts
+
+
+def test_the_links_of_thousands_of_close_copies_are_counted_without_a_tile(spark, tile_counts):
+    found = jaccard_join(documents(spark, enumerate(edited_copies(3000, 300, 3))))
+    assert bag(found) == Counter((doc_id, 296, 0, 3000) for doc_id in range(3001))
+    assert tile_counts == [0]
+
+
+def test_thousands_of_looser_copies_are_dropped_without_a_tile(spark, tile_counts):
+    kept = drop_near_copies(documents(spark, enumerate(edited_copies(3000, 300, 6))))
+    assert [row.doc_id for row in kept.collect()] == [0]
+    assert tile_counts == [0]
+
+
+@pytest.mark.parametrize("block", [0, 1])
+def test_a_tile_with_rows_from_only_one_of_its_blocks_has_no_links(block):
+    row = {"size": 5, "copies": 1, "block": block, "low": 0, "high": 1, "columns": [7], "weights": [5]}
+    assert not tiles.links_in_tile(pa.Table.from_pylist([row | {"key": key} for key in (1, 2)]), 80).num_rows
+
+
 def test_the_groups_of_a_snapshot_are_those_of_all_pairs(spark, corpus):
     assert bag(queries.near_copy_groups(spark, corpus)) == by_brute_force(stored(corpus, "documents", "doc_id", "text"))
 

@@ -9,8 +9,8 @@ the sizes of the sets keep nearly all of that product from being computed, and l
 
 Rows with the same size and the same entries are *twins*: exact copies, or one template with different fillings. One
 stands for all. The remaining rows are dealt into blocks of bounded size, with similar rows together. Two blocks
-whose prefixes meet make a tile, which a task multiplies. Every pair of rows lies in one tile at most, and a large
-group of near copies is spread over many.
+whose prefixes meet make a tile, which a task multiplies. Every pair of rows lies in one tile at most. Within a large
+group of near copies, a lower bound on the overlaps proves most links, and those need no tile (see `circles`).
 """
 
 from collections.abc import Callable
@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidebook.llm import tiles
+from tidebook.llm.circles import find_circles
 from tidebook.llm.frames import bytes_of, let, text_of, whole_quotient
 from tidebook.llm.incidence import SHARD_ENTRIES, incidence
 from tidebook.operators.components import connected_components
@@ -54,7 +55,8 @@ def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity(), blockin
     Rows that are equal in id and text are one document, with one result. Other rows with a repeated or null id are
     documents of their own. A component without any id has a null `component_id`.
     """
-    return _join(_keyed(docs), similarity, blocking).select("doc_id", "n_shingles", "component_id", "n_links")
+    joined = _join(_keyed(docs), similarity, blocking, count_links=True)
+    return joined.select("doc_id", "n_shingles", "component_id", "n_links")
 
 
 def drop_near_copies(
@@ -62,7 +64,7 @@ def drop_near_copies(
 ) -> DataFrame:
     """Keep one row of each component of `jaccard_join`, that with the smallest id, under its own columns."""
     keyed = _keyed(docs)
-    later = materialize(_join(keyed, similarity, blocking).where("NOT is_first").select("key"))
+    later = materialize(_join(keyed, similarity, blocking, count_links=False).where("NOT is_first").select("key"))
     return keyed.join(later, "key", "left_anti").select("doc.*")
 
 
@@ -78,7 +80,8 @@ def _keyed(docs: DataFrame) -> DataFrame:
     return rows.join(unusable, is_listed, "left_anti").unionByName(renamed)
 
 
-def _join(keyed: DataFrame, similarity: Similarity, blocking: Blocking) -> DataFrame:
+def _join(keyed: DataFrame, similarity: Similarity, blocking: Blocking, count_links: bool) -> DataFrame:
+    """Every document's component. Without `count_links`, its `n_links` only tells whether it has any."""
     percent, size, shared = similarity.percent, F.col("size"), F.col("shared")
     texts = keyed.select("key", F.col("doc.doc_id").cast("long").alias("doc_id"), bytes_of("doc.text").alias("text"))
     with workspace() as store:
@@ -95,7 +98,8 @@ def _join(keyed: DataFrame, similarity: Similarity, blocking: Blocking) -> DataF
             F.min("key").alias("key"), F.min(_seniority()).alias("first"), F.count("*").alias("copies"), *alike
         )
         twins = store(_with_prefixes(twins, percent))
-        links = store(_multiply(store(_in_blocks(twins, blocking)), percent))
+        circles = find_circles(twins, percent, blocking.rows, count_links, store)
+        links = store(_multiply(store(_in_blocks(twins, circles, blocking)), percent)).unionByName(circles)
         groups = store(_groups(twins, links, percent, store))
 
         linked = members.select("key", "twin").join(groups, "twin")
@@ -145,32 +149,53 @@ def _with_prefixes(rows: DataFrame, percent: int) -> DataFrame:
     ).drop("entries")
 
 
-def _in_blocks(twins: DataFrame, blocking: Blocking) -> DataFrame:
-    """Deal the rows of each anchor into as many blocks as they fill."""
+def _in_blocks(twins: DataFrame, circles: DataFrame, blocking: Blocking) -> DataFrame:
+    """Deal the rows of each circle, and the other rows of each anchor, into as many blocks as they fill.
+
+    Tiles are looked for by `party`, which has `n_blocks` blocks: all those of a circle, or else a single one.
+    """
+    in_circle = F.col("root").isNotNull()
+    rows = twins.join(circles.select("key", "root"), "key", "left")
+    rows = rows.withColumn("anchor", F.when(in_circle, F.xxhash64("root")).otherwise(F.col("anchor")))
     room = F.greatest(F.size("columns"), F.lit(blocking.entries // blocking.rows))
-    parts = twins.groupBy("anchor").agg(F.ceil(F.sum(room) / blocking.entries).alias("parts"))
-    block = F.xxhash64("anchor", F.pmod(F.xxhash64("key"), F.col("parts"))).alias("block")
-    return join_summary(twins, parts, ["anchor"]).select(block, "key", "size", "copies", "columns", "weights", "prefix")
+    parts = rows.groupBy("anchor").agg(F.ceil(F.sum(room) / blocking.entries).alias("parts"))
+    part = F.pmod(F.xxhash64("key"), F.col("parts"))
+    party = F.when(in_circle, F.col("anchor")).otherwise(F.xxhash64("anchor", part))
+    n_blocks = F.when(in_circle, F.col("parts")).otherwise(1)
+    places = {"party": party, "n_blocks": n_blocks, "in_circle": in_circle, "block": F.xxhash64(party, part % n_blocks)}
+    placed = join_summary(rows, parts, ["anchor"]).withColumns(places)
+    return placed.select(*places, "key", "size", "copies", "columns", "weights", "prefix")
 
 
-def _multiply(rows: DataFrame, percent: int) -> DataFrame:
-    """Find the tiles that can hold a link, send each only the rows that it needs, and multiply them."""
-    in_prefix = rows.select("block", "size", F.explode("prefix").alias("column"))
-    held = in_prefix.groupBy("column", "block").agg(
+def _meetings(rows: DataFrame, percent: int) -> DataFrame:
+    """Each `block` and `other` block that can hold an unsettled link, and the columns that their prefixes `met_in`."""
+
+    def blocks_of(side: str) -> Column:
+        numbers = F.sequence(F.lit(0).cast("long"), F.col(f"{side}.n_blocks") - 1)
+        return F.explode(F.transform(numbers, lambda number: F.xxhash64(f"{side}.party", number)))
+
+    in_prefix = rows.select("party", "n_blocks", "in_circle", "size", F.explode("prefix").alias("column"))
+    held = in_prefix.groupBy("column", "party", "n_blocks", "in_circle").agg(
         F.count("*").alias("rows"), F.min("size").alias("least"), F.max("size").alias("most")
     )
-    two_rows = (F.col("a.block") != F.col("b.block")) | (F.col("a.rows") > 1)
+    unsettled = (F.col("a.party") != F.col("b.party")) | ((F.col("a.rows") > 1) & ~F.col("a.in_circle"))
     sizes_fit = 100 * F.least("a.most", "b.most") >= percent * F.greatest("a.least", "b.least")
-    meetings = (
+    return (
         held.alias("a")
         .join(held.alias("b"), "column")
-        .where(two_rows & sizes_fit)
-        .groupBy(F.col("a.block").alias("block"), F.col("b.block").alias("other"))
+        .where(unsettled & sizes_fit)
+        .groupBy(F.struct("a.party", "a.n_blocks").alias("ours"), F.struct("b.party", "b.n_blocks").alias("theirs"))
         .agg(F.collect_list("column").alias("met_in"))
+        .withColumn("block", blocks_of("ours"))
+        .select("block", blocks_of("theirs").alias("other"), "met_in")
     )
-    needed = rows.join(meetings, "block").where(F.arrays_overlap("prefix", "met_in"))
+
+
+def _multiply(rows: DataFrame, percent: int) -> DataFrame:
+    """Find the tiles that can hold a link, send each only the rows that it needs, and multiply them."""
+    needed = rows.join(_meetings(rows, percent), "block").where(F.arrays_overlap("prefix", "met_in"))
     tiled = needed.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-    by_tile = tiled.drop("prefix", "met_in", "other").groupBy("low", "high")
+    by_tile = tiled.select("low", "high", "block", "key", "size", "copies", "columns", "weights").groupBy("low", "high")
     return by_tile.applyInArrow(lambda tile: tiles.links_in_tile(tile, percent), tiles.LINKS)
 
 
