@@ -8,11 +8,13 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tests.compare import bag
 from tests.llm.corpus import documents, keeps_clashing_columns, lower, odd_rows, prose, stored, with_clashing_columns
 from tests.made_up import frame
 from tidebook.llm import queries
 from tidebook.llm.decontamination import Limits, decontaminate, find_contamination
 from tidebook.llm.suffix_automaton import SuffixAutomaton
+from tidebook.llm.window_filter import MOST_PAGES, WindowFilter, window_hashes
 
 ITEMS = "item_id bigint, text string"
 
@@ -68,6 +70,26 @@ def test_odd_rows_and_items_are_matched_exactly(spark, shard_bytes):
     assert keeps_clashing_columns(found)
 
 
+def test_only_documents_with_a_match_take_a_pass_per_shard(spark, corpus):
+    docs, benchmark = (queries.table(spark, corpus, name) for name in ("documents", "benchmark"))
+    whole, sharded = find_contamination(docs, benchmark), find_contamination(docs, benchmark, shard_bytes=5000)
+    assert sharded.dtypes == whole.dtypes
+    assert sorted(sharded.collect()) == sorted(whole.collect())
+    last_pass = spark.read.parquet(*set(sharded.inputFiles()) - set(docs.inputFiles()))
+    assert bag(last_pass.select("doc_id")) == bag(whole.where("n_hit > 0").select("doc_id"))
+
+
+@pytest.mark.parametrize("most_pages", [MOST_PAGES, 1], ids=["roomy", "overfull"])
+def test_the_filter_misses_no_window_however_full_it_is(spark, most_pages):
+    book = prose(1, 200_000)
+    windows = [(10, value) for value in window_hashes(book.encode(), [10]).tolist()]
+    known, words = WindowFilter.of(frame(spark, "width int, hash bigint", windows), most_pages), book.split()
+    assert len(known.pages) <= most_pages
+    assert all(known.may_match(" ".join(words[start : start + 10]).encode()) for start in range(0, 199_991, 70))
+    assert not any(known.may_match(" ".join(words[:length]).encode()) for length in (0, 1, 9))
+    assert any(known.may_match(prose(seed, 500).encode()) for seed in range(2, 100)) == (most_pages == 1)
+
+
 def test_matches_are_cut_out_and_hopeless_documents_dropped(spark):
     item, before, after = prose(1, 20), prose(2, 30), prose(3, 30)
     split_item = prose(4, 12).split()

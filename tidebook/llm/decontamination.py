@@ -2,13 +2,15 @@
 
 Each task streams its documents through a suffix automaton of the items, so the corpus is never shuffled and a passage
 that leaked a million times costs no more than any other text. Items are sent to the tasks in shards of bounded size.
-A larger benchmark takes a pass per shard, with the same result.
+If there are several, a Bloom filter first clears the documents without any window, and only the others take a pass
+per shard. So the corpus is read twice at most, with the same result.
 """
 
 import math
 import re
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from itertools import chain, islice
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +18,8 @@ from pyspark.sql import functions as F
 from tidebook.llm.frames import bytes_of, row_function, with_fields, with_text
 from tidebook.llm.packets import batched
 from tidebook.llm.suffix_automaton import Item, SuffixAutomaton
-from tidebook.sources.folders import Passes, materialize
+from tidebook.llm.window_filter import WindowFilter, window_hashes
+from tidebook.sources.folders import Passes, materialize, workspace
 
 # The automaton of this much item text takes about 150 MB in a task.
 SHARD_BYTES = 1_000_000
@@ -53,13 +56,15 @@ def find_contamination(
     Every row is judged on its own, so repeated rows and null ids need no care. A null text has no words. An item
     without words matches nothing, items with the same id are listed once, and a null item id is listed as "".
     """
-    passes, found = Passes(), docs
-    earlier = [F.array().cast("array<string>").alias("item_ids"), F.array().cast(_RANGES).alias("hit_words")]
-    for number, shard in enumerate(_shards(benchmark, limits, shard_bytes)):
-        if number:
-            found, earlier = passes.store(found), ["item_ids", "hit_words"]
-        found = with_fields(found, _scanner(shard)(F.struct(bytes_of().alias("text"), *earlier)))
-    return found
+    shards = _shards(benchmark, limits, shard_bytes)
+    leading = list(islice(shards, 2))
+    if len(leading) == 1:
+        return _scanned(docs, leading)
+    screened = docs.select(F.struct("*").alias("doc"), _screen(benchmark, limits)(bytes_of()).alias("screen"))
+    no_text = F.lit(None).cast("string").alias("clean_text")
+    nothing = F.struct("screen.n_words", F.lit(0).cast("long").alias("n_hit"), *_no_hits(), no_text)
+    cleared = with_fields(screened.where("NOT screen.suspect"), nothing, keep="doc.*")
+    return cleared.union(_scanned(screened.where("screen.suspect").select("doc.*"), chain(leading, shards)))
 
 
 def decontaminate(
@@ -94,6 +99,39 @@ def _shards(benchmark: DataFrame, limits: Limits, shard_bytes: int) -> Iterator[
     yield from shards
 
 
+def _screen(benchmark: DataFrame, limits: Limits) -> Callable[[Column], Column]:
+    """Gives a text's `n_words`, and whether it is a `suspect`. Every text with a match is one."""
+
+    def windows_of(item: bytes) -> tuple:
+        width = limits.window(len(_words(item)))
+        return width, window_hashes(item.translate(_NORMAL_BYTES), [width])
+
+    hashed = row_function(lambda: windows_of, "width int, hashes array<long>")
+    items = benchmark.select(hashed(bytes_of()).alias("item"))
+    with workspace() as store:
+        known = WindowFilter.of(store(items.select("item.width", F.explode("item.hashes").alias("hash")).distinct()))
+
+    def screen(text: bytes) -> tuple[int, bool]:
+        normal = text.translate(_NORMAL_BYTES)
+        return len(normal.split()), known.may_match(normal)
+
+    return row_function(lambda: screen, "n_words long, suspect boolean")
+
+
+def _no_hits() -> list[Column]:
+    return [F.array().cast("array<string>").alias("item_ids"), F.array().cast(_RANGES).alias("hit_words")]
+
+
+def _scanned(docs: DataFrame, shards: Iterable[list[Item]]) -> DataFrame:
+    """Stream the documents through the automaton of one shard after the other, and gather their findings."""
+    passes, found, earlier = Passes(), docs, _no_hits()
+    for number, shard in enumerate(shards):
+        if number:
+            found, earlier = passes.store(found), ["item_ids", "hit_words"]
+        found = with_fields(found, _scanner(shard)(F.struct(bytes_of().alias("text"), *earlier)))
+    return found
+
+
 def _scanner(shard: list[Item]) -> Callable[[Column], Column]:
     def prepare() -> Callable[[dict], tuple]:
         automaton = SuffixAutomaton(shard)
