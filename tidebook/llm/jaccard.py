@@ -193,7 +193,8 @@ def _meetings(rows: DataFrame, percent: int) -> DataFrame:
 
 def _multiply(rows: DataFrame, percent: int) -> DataFrame:
     """Find the tiles that can hold a link, send each only the rows that it needs, and multiply them."""
-    needed = rows.join(_meetings(rows, percent), "block").where(F.arrays_overlap("prefix", "met_in"))
+    # Spark would judge the meetings by their size before a circle's blocks are listed, and might broadcast them.
+    needed = rows.join(_meetings(rows, percent).hint("merge"), "block").where(F.arrays_overlap("prefix", "met_in"))
     tiled = needed.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
     by_tile = tiled.select("low", "high", "block", "key", "size", "copies", "columns", "weights").groupBy("low", "high")
     return by_tile.applyInArrow(lambda tile: tiles.links_in_tile(tile, percent), tiles.LINKS)
