@@ -19,6 +19,7 @@ from tidebook.llm.html_tree import Page
 PARAGRAPHS = [prose(1, 60), "Short.", prose(2, 45), prose(3, 80)]
 LINKS = "<ul>" + "".join(f'<li><a href="/{n}">{prose(n, 3)}</a>' for n in range(12)) + "</ul>"
 COMMENTS = "".join(f"<div><p>{prose(n, 150)}</p></div>" for n in range(20, 26))
+REPLIES = "".join(f'<div><b>Reader</b><p>{prose(n, 80)}</p><div><a href="#">Reply</a></div></div>' for n in (30, 31))
 LAYOUTS = {
     "declared": "<header><h1>Site</h1></header><nav>{links}</nav><main><article>{text}<aside>{noise}</aside></article>"
     '<section id="comments">{comments}</section></main><footer>{noise}</footer>',
@@ -35,6 +36,11 @@ LAYOUTS = {
     "sections": "<div>{links}</div><div><section>{first}</section><section>{second}</section></div>",
     "replies_inside": "<article>{text}<div><h3>6 Comments</h3>{comments}</div><article>{noise}</article></article>",
     "teasers": "<div>{text}</div><div><article><p>Read on</p></article><article>{links}</article></div>",
+    "comments_after_a_heading": "<main>{first}<h2>Comments</h2>{comments}{second}</main>",
+    "comments_under_a_main_heading": '<article>{text}<div class="comments"><h1>Comments</h1>{comments}</div></article>',
+    "reply_links": '<div class="a">{text}<button>Reply</button><div class="b">' + REPLIES + "</div></div>",
+    "labelled": '<article>{first}<div aria-label="Advertisement">{noise}</div><div aria-hidden="true">{noise}</div>'
+    '{second}<div itemprop="comment">{noise}</div></article>',
 }
 
 
@@ -49,6 +55,21 @@ def test_the_article_is_all_that_comes_back(layout):
     assert text_of(LAYOUTS[layout].format(text=first + second, **parts)) == "\n\n".join(PARAGRAPHS)
 
 
+@pytest.mark.parametrize(
+    "wrapper", ['<div class="content-sidebar-wrap">', '<div class="post comments-open">', '<form id="page">']
+)
+def test_a_wrapper_named_like_furniture_is_trusted_around_the_headline(wrapper):
+    headline, text = prose(8, 5), "".join(f"<p>{paragraph}</p>" for paragraph in PARAGRAPHS)
+    side = f'<div class="sidebar"><h3>Site</h3><p>{prose(9, 300)}</p></div>'
+    page = f"<title>{headline} | Site</title>{wrapper}<div><h2>{headline}</h2>{text}</div>{side}"
+    assert text_of(page) == "\n\n".join([headline, *PARAGRAPHS])
+
+
+def test_a_section_of_the_article_may_be_called_comments():
+    blocks = [PARAGRAPHS[0], "Comments", PARAGRAPHS[2]]
+    assert text_of("<article><p>{}</p><h2>{}</h2><p>{}</p></article>".format(*blocks)) == "\n\n".join(blocks)
+
+
 def anonymous_page(seed: int) -> tuple[str, list[str]]:
     """A page whose tags and names give nothing away, and the blocks of its article."""
     chance = random.Random(seed)

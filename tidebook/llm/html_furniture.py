@@ -1,8 +1,9 @@
 """What a page itself declares not to be its article: by tags, roles, names and headings."""
 
 import re
-from collections.abc import Iterable
-from itertools import takewhile
+from collections import Counter
+from collections.abc import Iterable, Iterator
+from itertools import islice, takewhile
 
 from tidebook.llm.html_tree import GROUPS, HEADINGS, Element, Page
 
@@ -16,17 +17,22 @@ _ROLES = frozenset(
 )
 # Words by which classes and ids commonly name furniture, and words that turn a name into a mere property.
 _NAMES = frozenset(
-    """ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies
-    copyright disqus foot footer gdpr masthead menu modal nav navbar navigation newsletter notice pager pagination popup
-    promo related replies reply share sharing side sidebar signup social sponsor sponsored subscribe widget""".split()
+    """ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments
+    consent cookie cookies copyright disqus foot footer gdpr masthead menu modal nav navbar navigation newsletter notice
+    pager pagination popup promo related replies reply share sharing side sidebar signup social sponsor sponsored
+    subscribe widget""".split()
 )
 _PROPERTIES = frozenset("category has no tag with".split())
-# Headings that open a box of furniture.
+# Headings and labels that announce furniture.
 _HEADING = re.compile(
     r"[\W\d]*(?:(?:readers?'? )?comments?|responses|replies|leave a (?:comment|reply)|kommentare|commentaires"
     r"|comentarios|related (?:articles|posts|stories)|advertisement)[\W\d]*",
     re.IGNORECASE,
 )
+# What the link or button under a reader's comment says.
+_REPLY = frozenset(("reply", "antworten", "répondre", "responder"))
+# A shorter heading that is in the page's title is more likely the site's name than the headline.
+_HEADLINE_WORDS = 3
 # A box of this name is the site's header, although it may hold a main heading.
 _SITE_HEADER = re.compile(r"(?:(?:site|global|top)[-_]?)?(?:header|masthead)|branding|logo|top-?bar", re.IGNORECASE)
 _WORD_EDGE = re.compile(r"[\W_]+|(?<=[a-z]{2})(?=[A-Z][a-z])|(?<=[a-z])\d$")
@@ -41,13 +47,14 @@ def is_declared_main(element: Element) -> bool:
 def outside_furniture(page: Page) -> list[bool]:
     """Whether each element lies outside all furniture.
 
-    Some sites wrap all their content in a form or in an ill-named box, so a box around the main part or a main
-    heading is trusted whatever its name. An article's own header stays, and an article inside another is a comment.
+    Some sites wrap all their content in a form or in an ill-named box, so a box around the main part or a headline
+    is trusted whatever its name. An article's own header stays, and an article inside another is a comment.
     """
     elements = page.elements
-    wraps_main = _around(e for e in elements if e.tag in ("main", "h1") or e.attributes.get("role") == "main")
+    main_parts = [element for element in elements if "main" in (element.tag, element.attributes.get("role"))]
+    wraps_main = _around([*main_parts, *_headlines(page)])
     wraps_article = _around(element for element in elements if element.tag == "article")
-    announced = {element.parent for element in elements if _announces_furniture(page, element)}
+    announced = {*_under_headings(page), *_with_reply_links(page), *filter(_is_labelled_furniture, elements)}
 
     shown, declared = [True] * len(elements), [None] * len(elements)
     for element in elements[1:]:
@@ -69,9 +76,45 @@ def _around(elements: Iterable[Element]) -> set[Element]:
     return found
 
 
-def _announces_furniture(page: Page, element: Element) -> bool:
-    opens_box = element.tag in HEADINGS and element.parent.tag in GROUPS and element.index == element.parent.index + 1
-    return opens_box and bool(_HEADING.fullmatch(page.text_of(element)))
+def _headlines(page: Page) -> list[Element]:
+    """The main headings that announce no furniture, and a longer heading of any rank that is in the page's title."""
+    title = page.title()
+    texts = {element: page.text_of(element) for element in page.elements if element.tag in HEADINGS}
+    main = [heading for heading, text in texts.items() if heading.tag == "h1" and not _HEADING.fullmatch(text)]
+    titled = [heading for heading, text in texts.items() if text in title and len(text.split()) >= _HEADLINE_WORDS]
+    return main + sorted(main + titled, key=lambda heading: -len(texts[heading]))[:1]
+
+
+def _under_headings(page: Page) -> Iterator[Element]:
+    """The box that a heading of furniture opens, or else the heading and the boxes of one kind that follow it."""
+    for heading in page.elements:
+        if heading.tag not in HEADINGS or not _HEADING.fullmatch(page.text_of(heading)):
+            continue
+        if heading.parent.tag in GROUPS and heading.index == heading.parent.index + 1:
+            yield heading.parent
+        elif (first := next(page.after(heading), None)) and first.tag in GROUPS:
+            yield heading
+            yield from takewhile(lambda box: _kind(box) == _kind(first), page.after(heading))
+
+
+def _with_reply_links(page: Page) -> set[Element]:
+    """The innermost boxes that hold a link to reply and more. The only one of its kind may be the article itself."""
+    boxes = set()
+    for link, text in page.pieces:
+        if link.tag in ("a", "button") and text.strip().lower() in _REPLY:
+            around = (up for up in link.path_up() if up.tag in GROUPS or up.tag in ("article", "li"))
+            boxes.update(islice((box for box in around if box.end - box.index > link.end - link.index + 1), 1))
+    kinds = Counter(map(_kind, boxes))
+    return {box for box in boxes if kinds[_kind(box)] > 1}
+
+
+def _kind(box: Element) -> tuple[str, str | None]:
+    return box.tag, box.attributes.get("class")
+
+
+def _is_labelled_furniture(element: Element) -> bool:
+    given = element.attributes
+    return given.get("aria-hidden") == "true" or bool(_HEADING.fullmatch(given.get("aria-label") or ""))
 
 
 def _is_hidden_or_has_role(element: Element) -> bool:
@@ -81,7 +124,7 @@ def _is_hidden_or_has_role(element: Element) -> bool:
 
 def _names(element: Element) -> list[str]:
     """The id of a heading or paragraph is an anchor made of its own words, so only a box's id counts."""
-    kinds = ("class", "id") if element.tag in GROUPS else ("class",)
+    kinds = ("class", "id", "itemprop") if element.tag in GROUPS else ("class",)
     return [name for kind in kinds for name in (element.attributes.get(kind) or "").split()]
 
 

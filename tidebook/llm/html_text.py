@@ -118,7 +118,7 @@ def _content(page: Page, densities: Densities) -> list[bool]:
 
 def _headline_and_home(page: Page, densities: Densities) -> tuple[Element | None, Element]:
     """The longest heading that is a main one or in the page's title, and the first box around it with more to read."""
-    title = next((page.text_of(element) for element in page.elements if element.tag == "title"), "")
+    title = page.title()
     headings = [element for element in page.elements if element.tag in HEADINGS and densities.chars[element.index]]
     named = (heading for heading in headings if heading.tag == "h1" or page.text_of(heading) in title)
     headline = max(named, key=lambda heading: densities.chars[heading.index], default=None)

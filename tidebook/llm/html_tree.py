@@ -77,10 +77,15 @@ class Page(HTMLParser):
 
     def children(self, element: Element) -> Iterator[Element]:
         """The elements directly inside one."""
-        index = element.index + 1
-        while index < element.end:
-            yield self.elements[index]
-            index = self.elements[index].end
+        return self._side_by_side(element.index + 1, element.end)
+
+    def after(self, element: Element) -> Iterator[Element]:
+        """The later children of an element's parent."""
+        return self._side_by_side(element.end, element.parent.end)
+
+    def title(self) -> str:
+        """The text of the page's title, if it has one."""
+        return next((self.text_of(element) for element in self.elements if element.tag == "title"), "")
 
     def text_of(self, element: Element) -> str:
         """All text inside an element."""
@@ -119,6 +124,11 @@ class Page(HTMLParser):
         """Read `<![` as browsers do. The base class raises an error unless it knows the keyword that follows."""
         return self.parse_bogus_comment(i, report)
 
+    def _side_by_side(self, index: int, end: int) -> Iterator[Element]:
+        while index < end:
+            yield self.elements[index]
+            index = self.elements[index].end
+
     def _close(self, tags: Iterable[str], unless_inside: Iterable[str] = ()) -> None:
         if (depth := self._innermost(tags)) and depth > self._innermost(unless_inside):
             self._close_from(depth)
