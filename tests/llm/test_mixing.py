@@ -77,6 +77,12 @@ def test_thousands_of_sources_take_turns(spark):
     assert dict(stream.select("slot", "source").collect()) == {n: source for n, _, _, source in rows}
 
 
+def test_a_source_per_host_fills_every_slot_once(spark):
+    hosts = spark.range(300_000).selectExpr("id AS doc_id", "'text' AS text", "format_string('%06d', id) AS source")
+    stream = mix_sources(hosts, Mixture(block_size=1, by_documents=True), keep=["doc_id"])
+    assert stream.selectExpr("count(*)", "count_if(slot = doc_id)").first() == (300_000, 300_000)
+
+
 def test_the_schedule_does_not_depend_on_the_partitioning(spark, corpus):
     with scoped_settings(spark, {"spark.sql.shuffle.partitions": "3"}):
         with_few_ranges = bag(queries.source_schedule(spark, corpus))

@@ -17,10 +17,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidebook.llm.frames import let, text_of, whole_quotient, with_fields
+from tidebook.operators.ordering import with_running_totals
 from tidebook.sources.folders import materialize, workspace
 
 # A source is cut into ranges of its shuffled order, so that one that holds most of the corpus fills all tasks evenly.
 _RANGES_PER_PARTITION = 8
+# Appending to an array copies it, so a period is filled in stretches of this many slots.
+_STRETCH = 1024
 
 
 @dataclass(frozen=True)
@@ -129,17 +132,16 @@ def _shares(sources: DataFrame, mixture: Mixture) -> DataFrame:
     else:
         given = (F.when(F.col("origin.label").eqNullSafe(name), float(w)) for name, w in mixture.weights.items())
         weight = F.coalesce(*given, F.lit(0.0))
-    everything, equals = Window.partitionBy(), Window.partitionBy("tickets")
-    share = F.col("weight") / F.sum("weight").over(everything)
-    filled = F.sum(_rounded_up(F.col("total"), mixture.block_size)).over(everything)
+    weighted = sources.withColumn("weight", weight).where("weight > 0")
+    whole, filled = weighted.agg(F.sum("weight"), F.sum(_rounded_up(F.col("total"), mixture.block_size))).first()
+    tickets = F.greatest(F.round(F.col("weight") / whole * mixture.period), F.lit(1)).cast("long")
+    holders = weighted.select("origin", "total", tickets.alias("tickets"))
+    period, slots = holders.agg(F.sum("tickets")).first()[0], filled if mixture.slots is None else mixture.slots
     granted = _rounded_up(F.col("slots") * F.col("tickets"), F.col("period")) * mixture.block_size
     return (
-        sources.withColumn("weight", weight)
-        .where("weight > 0")
-        .select("origin", "total", F.greatest(F.round(share * mixture.period), F.lit(1)).cast("long").alias("tickets"))
-        .withColumn("period", F.sum("tickets").over(everything))
-        .withColumns({"peers": F.count("*").over(equals), "seat": F.row_number().over(equals.orderBy("origin")) - 1})
-        .withColumn("slots", filled if mixture.slots is None else F.lit(mixture.slots))
+        with_running_totals(holders, ["origin"], {"peers": F.lit(1)}, ["tickets"])
+        .withColumnsRenamed({"peers_total": "peers", "peers_before": "seat"})
+        .withColumns({"period": F.lit(period).cast("long"), "slots": F.lit(slots).cast("long")})
         .withColumn("epochs", F.least(_rounded_up(granted, F.col("total")), F.lit(mixture.most_epochs)))
         .withColumn("epochs", F.greatest("epochs", F.lit(1)).cast("int"))
     )
@@ -147,7 +149,7 @@ def _shares(sources: DataFrame, mixture: Mixture) -> DataFrame:
 
 def _one_period(shares: DataFrame) -> DataFrame:
     """Earliest deadline first: the `slot_in_period` of each `turn` that the sources with so many `tickets` get."""
-    ranks, period = F.col("ranks"), F.col("period")
+    ranks, period, nobody = F.col("ranks"), F.col("period"), F.array().cast("array<int>")
 
     def state(served: Column, order: Column) -> Column:
         return F.struct(served.alias("served"), order.alias("order"))
@@ -164,10 +166,15 @@ def _one_period(shares: DataFrame) -> DataFrame:
 
         return let((F.array_min(F.transform(so_far.served, claim)) % F.size(ranks)).cast("int"), serve)
 
+    def fill_stretch(so_far: Column, first: Column) -> Column:
+        slots = F.sequence(first, F.least(first + _STRETCH, period) - 1)
+        anew = state(so_far.served, nobody)
+        return F.aggregate(slots, anew, fill, lambda done: state(done.served, F.concat(so_far.order, done.order)))
+
     heaviest_first = F.sort_array(F.collect_set(F.struct("tickets", "peers")), asc=False)
     listed = shares.groupBy("period").agg(heaviest_first.alias("ranks"))
-    start = state(F.array_repeat(F.lit(0), F.size(ranks)), F.array().cast("array<int>"))
-    order = F.aggregate(F.sequence(F.lit(0), period - 1), start, fill, lambda done: done.order)
+    start = state(F.array_repeat(F.lit(0), F.size(ranks)), nobody)
+    order = F.aggregate(F.sequence(F.lit(0), period - 1, F.lit(_STRETCH)), start, fill_stretch, lambda done: done.order)
     winners = F.transform(order, lambda index: ranks[index].tickets)
     slots = listed.select(F.posexplode(winners).alias("slot_in_period", "tickets"))
     return slots.withColumn("turn", F.row_number().over(Window.partitionBy("tickets").orderBy("slot_in_period")) - 1)
