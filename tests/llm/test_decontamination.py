@@ -90,7 +90,8 @@ def test_the_filter_misses_no_window_however_full_it_is(spark, most_pages):
     assert any(known.may_match(prose(seed, 500).encode()) for seed in range(2, 100)) == (most_pages == 1)
 
 
-def test_matches_are_cut_out_and_hopeless_documents_dropped(spark):
+@pytest.mark.parametrize("shard_bytes", [10**6, 50], ids=["one_shard", "several"])
+def test_matches_are_cut_out_and_hopeless_documents_dropped(spark, shard_bytes):
     item, before, after = prose(1, 20), prose(2, 30), prose(3, 30)
     split_item = prose(4, 12).split()
     rows = [
@@ -101,7 +102,7 @@ def test_matches_are_cut_out_and_hopeless_documents_dropped(spark):
         (5, None),
     ]
     benchmark = frame(spark, ITEMS, [(1, item), (2, " ".join(split_item))])
-    kept = decontaminate(with_clashing_columns(documents(spark, rows)), benchmark).collect()
+    kept = decontaminate(with_clashing_columns(documents(spark, rows)), benchmark, shard_bytes=shard_bytes).collect()
     cut = f"🐟 {before}. \n{after}"
     assert {(row.doc_id, row.text, row.n_chars) for row in kept} == {
         (1, cut, len(cut)),

@@ -10,6 +10,7 @@ import math
 import re
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import chain, islice
 
 from pyspark.sql import Column, DataFrame
@@ -68,17 +69,22 @@ def find_contamination(
 
 
 def decontaminate(
-    docs: DataFrame, benchmark: DataFrame, limits: Limits = Limits(), most_hit_share: float = 0.5
+    docs: DataFrame,
+    benchmark: DataFrame,
+    limits: Limits = Limits(),
+    most_hit_share: float = 0.5,
+    shard_bytes: int = SHARD_BYTES,
 ) -> DataFrame:
     """The documents, under their own columns, with every match cut out. Clean ones pass unchanged.
 
     A document goes altogether if more than `most_hit_share` of its words were hit, or if the two sides of a cut
     join up to another match.
     """
-    found = find_contamination(docs.select(F.struct("*").alias("doc"), "text"), benchmark, limits)
+    find = partial(find_contamination, benchmark=benchmark, limits=limits, shard_bytes=shard_bytes)
+    found = find(docs.select(F.struct("*").alias("doc"), "text"))
     cut = found.where((F.col("n_hit") > 0) & (F.col("n_hit") <= most_hit_share * F.col("n_words")))
     # Only the few cut documents are stored. The others are scanned again, which spares a copy of the corpus.
-    mended = find_contamination(materialize(cut.select("doc", F.col("clean_text").alias("text"))), benchmark, limits)
+    mended = find(materialize(cut.select("doc", F.col("clean_text").alias("text"))))
     untouched = found.where("n_hit = 0").select("doc.*")
     return untouched.union(with_text(mended.where("n_hit = 0"), "doc", F.col("text")))
 
