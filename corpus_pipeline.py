@@ -14,7 +14,7 @@ from tidebook.llm import quality
 from tidebook.llm.decontamination import decontaminate
 from tidebook.llm.frames import rewritten
 from tidebook.llm.jaccard import drop_near_copies
-from tidebook.llm.line_dedup import dedup_lines
+from tidebook.llm.line_dedup import EVERY_LINE, dedup_lines
 from tidebook.llm.mixing import mix_sources
 from tidebook.llm.queries import table
 from tidebook.session import build_session
@@ -28,8 +28,9 @@ def keep_prose(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete runs of lines that came before, and drop the documents of which that leaves no word."""
-    rows = dedup_lines(docs.select(F.struct("*").withField("text", F.lit("")).alias("given"), "doc_id", "text"))
+    """Delete every line that came before, and drop the documents of which that leaves no word."""
+    texts = docs.select(F.struct("*").withField("text", F.lit("")).alias("given"), "doc_id", "text")
+    rows = dedup_lines(texts, EVERY_LINE)
     untouched = F.col("n_removed_lines") == 0
     doc = F.when(untouched, F.col("given").withField("text", F.col("text")))
     doc = doc.otherwise(rewritten(rows, "given", F.col("text")))

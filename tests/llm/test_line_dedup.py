@@ -5,6 +5,7 @@ from collections import Counter
 
 import pytest
 
+import corpus_pipeline
 from tests.llm.corpus import documents, keeps_clashing_columns, odd_rows, prose, stored, with_clashing_columns, words_of
 from tidebook.llm import queries
 from tidebook.llm.line_dedup import RunSize, dedup_lines, fingerprints
@@ -55,10 +56,20 @@ def test_a_match_is_extended_to_the_whole_run_and_the_first_copy_stays(spark):
 
 
 def test_a_snapshot_is_deduplicated_exactly(spark, corpus):
-    expected = by_brute_force(stored(corpus, "documents", "doc_id", "text"))
+    expected = by_brute_force(stored(corpus, "documents", "doc_id", "text"), RunSize(lines=1))
     assert outcomes(queries.deduplicated_lines(spark, corpus).collect()) == expected
 
 
+def test_a_one_line_footer_in_a_third_of_the_rows_stays_only_once(spark, tmp_path):
+    # The footer is made up for the test.
+    rows = [(n, prose(n, 20) + "\nThanks for reading." * (n % 3 == 0)) for n in range(90)]
+    docs, folder = documents(spark, rows), str(tmp_path)
+    docs.write.parquet(f"{folder}/documents.parquet")
+    expected = {n: prose(n, 20) for n in range(1, 90)} | dict(rows[:1])
+    for found in queries.deduplicated_lines(spark, folder), corpus_pipeline.remove_repeated_lines(spark, docs, folder):
+        assert dict(found.select("doc_id", "text").collect()) == expected
+
+
 def test_winnowing_chooses_about_two_lines_in_a_window_plus_one():
     text = "\n".join(f"line {number}" for number in range(5000)).encode()
     assert len(fingerprints(text, RunSize(lines=9))) == pytest.approx(1000, rel=0.1)

@@ -33,12 +33,16 @@ _FINGERPRINTS = (
 
 @dataclass(frozen=True)
 class RunSize:
-    """A run counts once it has `lines` lines or `words` words. Shorter ones, such as headings, repeat by chance."""
+    """A run counts once it has `lines` lines or `words` words. Shorter ones stay, however often they repeat."""
 
     lines: int = 3
     words: int = 50
 
 
+# Boilerplate is mostly a single short line, such as a footer, which any larger size lets through.
+EVERY_LINE = RunSize(lines=1)
+
+
 def dedup_lines(docs: DataFrame, least: RunSize = RunSize()) -> DataFrame:
     """Delete from each `text` the lines of every run of at least that size that also begins at an earlier place.
 

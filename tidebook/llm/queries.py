@@ -9,7 +9,7 @@ from tidebook.llm.html_text import extract_text
 from tidebook.llm.jaccard import jaccard_join
 from tidebook.llm.language_model import score_documents
 from tidebook.llm.licences import scan_licences
-from tidebook.llm.line_dedup import dedup_lines
+from tidebook.llm.line_dedup import EVERY_LINE, dedup_lines
 from tidebook.llm.mixing import mix_sources
 from tidebook.llm.secret_scan import scan_secrets
 
@@ -31,8 +31,8 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document without the runs of lines that came before."""
-    return dedup_lines(table(spark, folder, "documents"))
+    """Each document without the lines that came before."""
+    return dedup_lines(table(spark, folder, "documents"), EVERY_LINE)
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
