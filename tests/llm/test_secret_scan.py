@@ -74,6 +74,15 @@ def test_the_cut_off_is_that_of_benjamini_and_hochberg_within_a_length_class(spa
     assert flagged(spark, [*short, long]) == {long, *(row.s for row in ranked[:last])}
 
 
+def test_a_few_keys_are_found_among_very_many_identifiers_of_their_family(spark):
+    chance, letters = random.Random(4), randomness.ENCODINGS[3].spellings[0]
+    keys = ["".join(chance.choices(letters, k=64)) for _ in range(5)]
+    name = F.format_string("getUserSetUser" * 4 + "%08d", "id")
+    names = spark.range(len(keys), 300_000).select(F.col("id").alias("doc_id"), name.alias("text"))
+    found = scan_secrets(names.union(documents(spark, enumerate(keys)).select("doc_id", "text")))
+    assert dict(found.where("size(spans) > 0").collect()) == {n: [("random", 0, 64)] for n in range(len(keys))}
+
+
 def test_the_three_statistics_are_the_textbook_ones(spark):
     string = hashlib.sha256(b"made up").hexdigest()
     values, n, tail = [int(digit, 16) for digit in string], len(string), lambda z: 1 - NormalDist().cdf(z)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tidebook.llm import randomness
 from tidebook.llm.frames import let, text_of
+from tidebook.operators.ordering import with_running_totals
 from tidebook.sources.folders import materialize
 
 # The kinds of spans, in the order in which those with the same start are listed.
@@ -22,9 +23,6 @@ _ACCESS_KEY = r"AKIA[A-Z0-9]{14,}"
 _HEX = r"[0-9a-f]{16,}"
 _STRING_CHARACTER = r"[A-Za-z0-9+/_-]"
 
-# P-values are rounded up to this many steps below the rate. That makes the procedure a small histogram per class.
-_STEPS = 1000
-
 
 def scan_secrets(
     docs: DataFrame, false_discovery_rate: float = 0.05, battery_level: float = 0.002, shortest: int = 20
@@ -47,9 +45,8 @@ def scan_secrets(
     def examined(match: Column) -> Column:
         def candidate(tests: Column) -> Column:
             length_class = F.floor(2 * F.log2(match.end - match.start))
-            step = F.least(F.ceil(tests.ordinary / false_discovery_rate * _STEPS), F.lit(_STEPS + 1))
             family = F.concat_ws(" ", tests.encoding, length_class)
-            return F.when(tests.isNotNull(), match.withField("family", family).withField("step", step))
+            return F.when(tests.isNotNull(), match.withField("family", family).withField("p_value", tests.ordinary))
 
         return let(randomness.examine(match.string, battery_level), candidate)
 
@@ -58,8 +55,8 @@ def scan_secrets(
     patterned = F.concat(*[_spans(matches, kind) for kind, matches in by_pattern.items()])
     found = materialize(docs.select("doc_id", patterned.alias("patterned"), candidates.alias("candidates")))
 
-    cut_offs = _cut_offs(found.select(F.inline("candidates")))
-    flagged = F.filter("candidates", lambda one: one.step <= F.try_element_at(cut_offs, one.family))
+    cut_offs = _cut_offs(found.select(F.inline("candidates")), false_discovery_rate)
+    flagged = F.filter("candidates", lambda one: one.p_value <= F.try_element_at(cut_offs, one.family))
     in_order = F.sort_array(F.concat("patterned", _spans(flagged, "random")))
 
     def named(span: Column) -> Column:
@@ -97,10 +94,13 @@ def _spans(matches: Column, kind: str) -> Column:
     return F.transform(matches, lambda match: F.struct(match.start.alias("start"), rank, match.end.alias("end")))
 
 
-def _cut_offs(candidates: DataFrame) -> Column:
-    """A map from each family to its last step that is flagged. There are 5 encodings and under 64 length classes."""
-    family = Window.partitionBy("family")
-    so_far, total = F.sum("count").over(family.orderBy("step")), F.sum("count").over(family)
-    steps = candidates.groupBy("family", "step").count().withColumn("holds", F.col("step") * total <= _STEPS * so_far)
-    last_steps = steps.where("holds").groupBy("family").agg(F.max("step")).collect()
-    return F.create_map(*[F.lit(part) for row in last_steps for part in row]).cast("map<string, long>")
+def _cut_offs(candidates: DataFrame, rate: float) -> Column:
+    """A map from each family to its largest flagged p-value. There are 5 encodings and under 64 length classes.
+
+    P-values are ranked as they are, since a lone key has to pass the rate divided by the size of its family.
+    """
+    counts = candidates.groupBy("family", "p_value").count()
+    ranked = with_running_totals(counts, ["p_value"], {"strings": F.col("count")}, ["family"])
+    holds = F.col("p_value") * F.col("strings_total") <= rate * (F.col("strings_before") + F.col("count"))
+    largest = ranked.where(holds).groupBy("family").agg(F.max("p_value")).collect()
+    return F.create_map(*[F.lit(part) for row in largest for part in row]).cast("map<string, double>")
