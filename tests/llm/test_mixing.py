@@ -71,6 +71,22 @@ def test_unweighted_absent_and_exhausted_sources(spark):
     }
 
 
+@pytest.mark.parametrize("counts", [(9800, 100, 100), (3330, 3330, 3330, 10)])
+def test_small_sources_repeat_until_the_stream_ends(spark, counts):
+    sources = [str(source) for source, count in enumerate(counts) for _ in range(count)]
+    docs = documents(spark, [(n, "x" * 1024, None, source) for n, source in enumerate(sources)])
+    stream = mix_sources(docs, keep=["source"]).where("in_mix")
+    blocks = stream.groupBy("slot", "source", "weight").count().orderBy("slot").collect()
+    filled = sum(math.ceil(count / 16) for count in counts)
+    assert [(row.slot, row["count"]) for row in blocks] == [(slot, 16) for slot in range(filled)]
+
+    served, weights = Counter(), {row.source: row.weight for row in blocks}
+    assert len(weights) == len(counts)
+    for slots, row in enumerate(blocks, 1):
+        served[row.source] += 1
+        assert all(abs(served[source] - weight * slots) < 1 for source, weight in weights.items())
+
+
 def test_thousands_of_sources_take_turns(spark):
     rows = [(n, "text", None, f"site {n % 9000:04d}") for n in range(18_000)]
     stream = mix_sources(documents(spark, rows), Mixture(block_size=1, by_documents=True), keep=["source"])

@@ -34,8 +34,8 @@ class Mixture:
     `exponent`, which lifts the small ones. Weights are rounded to about 1 in `period`, but never down to 0.
 
     Sizes are in characters, or in documents if `by_documents` is set. The stream has `slots` blocks, by default as
-    many as the weighted sources fill. A source with too little text is repeated, up to `most_epochs` times in all;
-    after that its slots stay empty.
+    many as the weighted sources fill. A source with too little text is repeated as often as its slots need. Only if
+    `most_epochs` is given does it stop after so many passes; its later slots then stay empty, and it misses its weight.
     """
 
     weights: Mapping[str | None, float] | None = None
@@ -44,7 +44,7 @@ class Mixture:
     block_size: int = 16_384
     by_documents: bool = False
     slots: int | None = None
-    most_epochs: int = 4
+    most_epochs: int | None = None
     seed: int = 0
 
 
