@@ -1,4 +1,4 @@
-"""The periodic schedule against running earliest deadline first slot by slot."""
+"""The schedule against running earliest deadline first slot by slot."""
 
 import math
 from collections import Counter, defaultdict
@@ -87,6 +87,21 @@ def test_small_sources_repeat_until_the_stream_ends(spark, counts):
         assert all(abs(served[source] - weight * slots) < 1 for source, weight in weights.items())
 
 
+def test_a_hot_source_among_ten_thousand_small_ones_gets_its_unrounded_weight(spark):
+    rows = [(n, "text", None, f"site {n}" if n < 10_000 else "hot") for n in range(15_000)]
+    placed = mix_sources(documents(spark, rows), Mixture(block_size=1, by_documents=True), keep=["source"])
+    stream = placed.where("in_mix").orderBy("slot").collect()
+    assert [row.slot for row in stream] == list(range(15_000))
+
+    served, whole = Counter(), 10_000 + math.sqrt(5000)
+    assert abs(sum(row.source == "hot" for row in stream) - 15_000 * math.sqrt(5000) / whole) < 1
+    for row in stream:
+        target = (math.sqrt(5000) if row.source == "hot" else 1) / whole
+        assert math.isclose(row.weight, target, rel_tol=1e-12)
+        assert target * row.slot - 1 < served[row.source] < target * (row.slot + 1)
+        served[row.source] += 1
+
+
 def test_thousands_of_sources_take_turns(spark):
     rows = [(n, "text", None, f"site {n % 9000:04d}") for n in range(18_000)]
     stream = mix_sources(documents(spark, rows), Mixture(block_size=1, by_documents=True), keep=["source"])

@@ -5,25 +5,27 @@ with weight w is released at slot floor(j / w) and is due by slot ceil((j + 1) /
 block with the earliest deadline. After any number of slots, every source is then less than one block away from its
 share (Baruah et al., "Proportionate Progress", 1996).
 
-Weights are whole numbers of slots per period, and the schedule repeats with that period. So one period is worked
-out, and every block looks its slot up in it. Sources of equal weight simply take turns, so the period is worked out
-for the few different weights, however many sources there are. Only built-in functions are used.
+Releases and deadlines follow from the weights at the precision of a double, in whole-number arithmetic. The schedule
+has one row per block and is worked out across tasks, however many sources there are. Only built-in functions are used.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidebook.llm.frames import let, text_of, whole_quotient, with_fields
-from tidebook.operators.ordering import with_running_totals
+from tidebook.llm.deadlines import with_slots
+from tidebook.llm.frames import text_of, whole_quotient, with_fields
 from tidebook.sources.folders import materialize, workspace
 
 # A source is cut into ranges of its shuffled order, so that one that holds most of the corpus fills all tasks evenly.
 _RANGES_PER_PARTITION = 8
-# Appending to an array copies it, so a period is filled in stretches of this many slots.
-_STRETCH = 1024
+# Blocks and epochs are listed in pieces of this many, so that no array grows with the stream.
+_PIECE = 1024
+# The heaviest source's tickets have this many bits, which is more than a double has and fits a long.
+_TICKET_BITS = 62
 
 
 @dataclass(frozen=True)
@@ -31,7 +33,8 @@ class Mixture:
     """What to mix.
 
     `weights` maps sources to their targets, in any unit. Without it, a source's weight is its size to the power
-    `exponent`, which lifts the small ones. Weights are rounded to about 1 in `period`, but never down to 0.
+    `exponent`, which lifts the small ones. Only if `period` is given are weights rounded, to about 1 in `period`
+    but never down to 0, for a schedule that repeats.
 
     Sizes are in characters, or in documents if `by_documents` is set. The stream has `slots` blocks, by default as
     many as the weighted sources fill. A source with too little text is repeated as often as its slots need. Only if
@@ -40,7 +43,7 @@ class Mixture:
 
     weights: Mapping[str | None, float] | None = None
     exponent: float = 0.5
-    period: int = 3600
+    period: int | None = None
     block_size: int = 16_384
     by_documents: bool = False
     slots: int | None = None
@@ -76,45 +79,44 @@ def mix_sources(docs: DataFrame, mixture: Mixture = Mixture(), keep: Sequence[st
         sizes = store(rows.groupBy("origin", "range").agg(F.sum("size").alias("size")))
         shares = materialize(_shares(sizes.groupBy("origin").agg(F.sum("size").alias("total")), mixture))
         starts = materialize(sizes.select("origin", "range", _size_before(["origin"], "range").alias("range_start")))
-    turns = materialize(_one_period(shares))
+    schedule = with_slots(_blocks(shares), ["deadline", F.desc("tickets"), "origin"]).select("origin", "block", "slot")
+    in_mix = F.coalesce(F.col("slot") < F.col("slots"), F.lit(False))
+    granted = schedule.join(shares, "origin").groupBy(*shares.columns).agg(F.count_if(in_mix).alias("granted"))
 
     position = F.col("range_start") + _size_before(["origin", "range"], "lot")
     placed = rows.join(starts, ["origin", "range"]).select("doc", "origin", position.alias("position"))
-    repeated = placed.join(shares, "origin", "left").withColumn(
-        "epoch", F.explode(F.sequence(F.lit(0), F.coalesce("epochs", F.lit(1)) - 1))
-    )
+    repeated = _with_epochs(placed.join(materialize(granted), "origin", "left"), mixture)
     position = F.col("epoch") * F.col("total") + F.col("position")
     block, tickets, period = F.col("block"), F.col("tickets"), F.col("period")
-    scheduled = (
-        repeated.withColumn("block", whole_quotient(position, mixture.block_size))
-        .withColumn("turn", block % tickets * F.col("peers") + F.col("seat"))
-        .join(turns, ["tickets", "turn"], "left")
-        .withColumn("slot", whole_quotient(block, tickets) * period + F.col("slot_in_period"))
-        .withColumn("in_mix", F.coalesce(F.col("slot") < F.col("slots"), F.lit(False)))
-    )
+    in_blocks = repeated.withColumn("block", whole_quotient(position, mixture.block_size))
     place = F.struct(
-        F.coalesce(tickets / period, F.lit(0.0)).alias("weight"),
+        F.coalesce(tickets / period.cast("double"), F.lit(0.0)).alias("weight"),
         "epoch",
         "block",
         _release(block, tickets, period).alias("release"),
         _deadline(block, tickets, period).alias("deadline"),
         "slot",
         (position % mixture.block_size).alias("block_offset"),
-        "in_mix",
+        in_mix.alias("in_mix"),
     )
-    return with_fields(scheduled.where("in_mix OR epoch = 0"), place, keep="doc.*")
+    return with_fields(in_blocks.join(schedule, ["origin", "block"], "left"), place, keep="doc.*")
 
 
 def _release(block: Column, tickets: Column, period: Column) -> Column:
-    return whole_quotient(block * period, tickets)
+    return _rounded_down(block * period, tickets)
 
 
 def _deadline(block: Column, tickets: Column, period: Column) -> Column:
     return _rounded_up((block + 1) * period, tickets)
 
 
+def _rounded_down(dividend: Column, divisor: Column | int) -> Column:
+    """Unlike `whole_quotient`, this also takes decimals that are too large for a long."""
+    return F.call_function("div", dividend, F.lit(divisor))
+
+
 def _rounded_up(dividend: Column, divisor: Column | int) -> Column:
-    return whole_quotient(dividend + divisor - 1, divisor)
+    return _rounded_down(dividend + divisor - 1, divisor)
 
 
 def _size_before(group: list[str], order: str) -> Column:
@@ -123,58 +125,56 @@ def _size_before(group: list[str], order: str) -> Column:
 
 
 def _shares(sources: DataFrame, mixture: Mixture) -> DataFrame:
-    """Each weighted source's `tickets` (slots per `period`), and the `epochs` that it needs to fill its `slots`.
-
-    `peers` is the number of sources with as many tickets, and `seat` its place among them.
-    """
+    """Each weighted source's `tickets` (slots per `period`), the blocks `filled` by it, and the stream's `slots`."""
     if mixture.weights is None:
         weight = F.pow("total", mixture.exponent)
     else:
         given = (F.when(F.col("origin.label").eqNullSafe(name), float(w)) for name, w in mixture.weights.items())
         weight = F.coalesce(*given, F.lit(0.0))
     weighted = sources.withColumn("weight", weight).where("weight > 0")
-    whole, filled = weighted.agg(F.sum("weight"), F.sum(_rounded_up(F.col("total"), mixture.block_size))).first()
-    tickets = F.greatest(F.round(F.col("weight") / whole * mixture.period), F.lit(1)).cast("long")
-    holders = weighted.select("origin", "total", tickets.alias("tickets"))
-    period, slots = holders.agg(F.sum("tickets")).first()[0], filled if mixture.slots is None else mixture.slots
-    granted = _rounded_up(F.col("slots") * F.col("tickets"), F.col("period")) * mixture.block_size
-    return (
-        with_running_totals(holders, ["origin"], {"peers": F.lit(1)}, ["tickets"])
-        .withColumnsRenamed({"peers_total": "peers", "peers_before": "seat"})
-        .withColumns({"period": F.lit(period).cast("long"), "slots": F.lit(slots).cast("long")})
-        .withColumn("epochs", F.least(_rounded_up(granted, F.col("total")), F.lit(mixture.most_epochs)))
-        .withColumn("epochs", F.greatest("epochs", F.lit(1)).cast("int"))
-    )
+    weight, blocks = F.col("weight"), _rounded_up(F.col("total"), mixture.block_size)
+    whole, heaviest, filled = weighted.agg(F.sum(weight), F.max(weight), F.sum(blocks)).first()
+    if mixture.period is None:
+        # Scaling by powers of two keeps the ratios exact.
+        tickets = weight / 2.0 ** math.frexp(heaviest or 1)[1] * 2.0**_TICKET_BITS
+    else:
+        tickets = F.round(weight / whole * mixture.period)
+    tickets = F.greatest(tickets.cast("long"), F.lit(1))
+    holders = weighted.select("origin", "total", blocks.alias("filled"), tickets.alias("tickets"))
+    period = holders.agg(F.sum(F.col("tickets").cast("decimal(38, 0)"))).first()[0]
+    slots = filled if mixture.slots is None else mixture.slots
+    return holders.withColumns({"period": F.lit(period).cast("decimal(38, 0)"), "slots": F.lit(slots).cast("long")})
 
 
-def _one_period(shares: DataFrame) -> DataFrame:
-    """Earliest deadline first: the `slot_in_period` of each `turn` that the sources with so many `tickets` get."""
-    ranks, period, nobody = F.col("ranks"), F.col("period"), F.array().cast("array<int>")
+def _blocks(shares: DataFrame) -> DataFrame:
+    """The blocks to schedule: those that are released within the stream, and all that a source's first epoch fills."""
+    block, tickets, period = F.col("block"), F.col("tickets"), F.col("period")
+    count = F.greatest("filled", _rounded_up(F.col("slots").cast("decimal(38, 0)") * tickets, period))
+    too_light = F.raise_error(F.lit("A weight is so small that the source's slots cannot be numbered. Set it to 0."))
+    last = F.when(count * period.cast("double") / tickets < 2.0**63, count - 1).otherwise(too_light)
+    pieces = _in_pieces(shares, last).repartition("origin", "first")
+    return _spelled_out(pieces, "block").select(
+        "origin",
+        "tickets",
+        "block",
+        _release(block, tickets, period).alias("release"),
+        _deadline(block, tickets, period).alias("deadline"),
+    )
 
-    def state(served: Column, order: Column) -> Column:
-        return F.struct(served.alias("served"), order.alias("order"))
 
-    def fill(so_far: Column, slot: Column) -> Column:
-        def claim(served: Column, index: Column) -> Column:
-            block, tickets = whole_quotient(served, ranks[index].peers), ranks[index].tickets
-            urgency = _deadline(block, tickets, period) * F.size(ranks) + index
-            return F.when(_release(block, tickets, period) <= slot, urgency)
+def _with_epochs(placed: DataFrame, mixture: Mixture) -> DataFrame:
+    """Each row with `epoch` 0, and with each later one in which it begins within its source's `granted` blocks."""
+    last = whole_quotient(F.col("granted") * mixture.block_size - 1 - F.col("position"), F.col("total"))
+    if mixture.most_epochs is not None:
+        last = F.when(last >= mixture.most_epochs, mixture.most_epochs - 1).otherwise(last)
+    return _spelled_out(_in_pieces(placed, F.greatest(last, F.lit(0)).cast("int")), "epoch")
 
-        def serve(winner: Column) -> Column:
-            served = F.transform(so_far.served, lambda n, index: n + (index == winner).cast("int"))
-            return state(served, F.concat(so_far.order, F.array(winner)))
 
-        return let((F.array_min(F.transform(so_far.served, claim)) % F.size(ranks)).cast("int"), serve)
+def _in_pieces(rows: DataFrame, last: Column) -> DataFrame:
+    """A row for each piece of the numbers from 0 to `last`."""
+    return rows.withColumn("last", last).withColumn("first", F.explode(F.sequence(F.lit(0), "last", F.lit(_PIECE))))
 
-    def fill_stretch(so_far: Column, first: Column) -> Column:
-        slots = F.sequence(first, F.least(first + _STRETCH, period) - 1)
-        anew = state(so_far.served, nobody)
-        return F.aggregate(slots, anew, fill, lambda done: state(done.served, F.concat(so_far.order, done.order)))
 
-    heaviest_first = F.sort_array(F.collect_set(F.struct("tickets", "peers")), asc=False)
-    listed = shares.groupBy("period").agg(heaviest_first.alias("ranks"))
-    start = state(F.array_repeat(F.lit(0), F.size(ranks)), nobody)
-    order = F.aggregate(F.sequence(F.lit(0), period - 1, F.lit(_STRETCH)), start, fill_stretch, lambda done: done.order)
-    winners = F.transform(order, lambda index: ranks[index].tickets)
-    slots = listed.select(F.posexplode(winners).alias("slot_in_period", "tickets"))
-    return slots.withColumn("turn", F.row_number().over(Window.partitionBy("tickets").orderBy("slot_in_period")) - 1)
+def _spelled_out(pieces: DataFrame, name: str) -> DataFrame:
+    numbers = F.sequence("first", F.least(F.col("first") + _PIECE - 1, "last"))
+    return pieces.withColumn(name, F.explode(numbers)).drop("first", "last")
