@@ -40,6 +40,16 @@ def test_only_the_wording_decides(spark):
     assert found[0].matches[0].is_entire
 
 
+def test_long_licences_and_standard_headers_match_as_entire_texts(spark):
+    names = "Apache-2.0 CC0-1.0 GPL-2.0 GPL-3.0 LGPL-3.0 MPL-2.0 Unlicense".split()
+    names += ["AGPL-3.0.header", "GPL-2.0.header", "LGPL-3.0.header"]
+    texts = [(name.removesuffix(".header"), TEXTS.joinpath(f"{name}.txt").read_text()) for name in names]
+    texts.append(("Apache-2.0", texts[0][1].partition("APPENDIX:")[0]))
+    rows = [(n, textwrap.indent(text, "# ")) for n, (_, text) in enumerate(texts)]
+    for row, (licence, _) in zip(scan_licences(documents(spark, rows)).orderBy("doc_id").collect(), texts, strict=True):
+        assert row.licences == [match.licence for match in row.matches if match.is_entire] == [licence]
+
+
 def test_notices_are_placed_and_the_strictest_category_counts(spark):
     text = f"{prose(1, 9)}\nReleased under the MIT licence\n\nThis work is licensed\nunder CC BY-NC 4.0.\n\nThe end"
     (row,) = scan_licences(documents(spark, [(1, text)])).collect()

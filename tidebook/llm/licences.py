@@ -54,6 +54,9 @@ _NOTICE_PARTS = (
     ("under", "under a", "under the", "under the terms of the"),
 )
 
+# What follows this line only tells how to apply a licence, and is often left out.
+_END_OF_TERMS = "END OF TERMS AND CONDITIONS"
+
 # Spellings that count as the same word.
 _SPELLINGS = {
     "&": "and",
@@ -88,13 +91,14 @@ _SIEVE_HOLES = 1 << 18
 
 
 def known_licences(spark: SparkSession) -> DataFrame:
-    """The built-in catalogue (`licence`, `category`, `text`): short licences, standard headers and one-line notices."""
+    """The built-in catalogue (`licence`, `category`, `text`): entire texts, standard headers and one-line notices."""
     rows = [RESERVED]
     for file in resources.files(__package__).joinpath("licence_texts").iterdir():
         licence = file.name.removesuffix(".txt").removesuffix(".header")
         (category, names), text = LICENCES[licence], file.read_text(encoding="utf-8")
         titles = ["", f"{licence} License", f"The {licence} License", f"The {licence} License ({licence})", *names]
-        rows += [(licence, category, f"{title}\n{text}") for title in titles]
+        wordings = {text, "".join(text.partition(_END_OF_TERMS)[:2])}
+        rows += [(licence, category, f"{title}\n{wording}") for title, wording in product(titles, sorted(wordings))]
     for licence, (category, names) in LICENCES.items():
         notices = map(" ".join, product(*_NOTICE_PARTS, [licence, f"{licence} License", *names]))
         rows += [(licence, category, text) for text in (f"SPDX-License-Identifier: {licence}", *notices)]
