@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from tidebook import schema
 from tidebook.functions.columns import decade, flow_label, is_export, present, sum_where, weighted_price
 from tidebook.models import staging
+from tidebook.operators.combine import stack
 from tidebook.operators.skew import left_join
+from tidebook.operators.yearly import SHARE, SHARE_ROWS, plan_shares
 from tidebook.sources.raw import RawTables
 
 PRICE_TRENDS_KEY = ["trade_year", "commodity_name", "isscaap_group", "trade_flow_label"]
@@ -53,6 +55,10 @@ def continents(ref_country: DataFrame) -> DataFrame:
 def with_quantity(values: DataFrame, quantities: DataFrame) -> DataFrame:
     """Give each staged value the tonnes of every staged quantity with its key, and the unit price that follows."""
     matched = left_join(values, quantities.select(*schema.TRADE_KEY, "quantity_tonnes"), schema.TRADE_KEY, merge=True)
+    return _with_unit_price(matched)
+
+
+def _with_unit_price(matched: DataFrame) -> DataFrame:
     return matched.withColumn("unit_price_usd_per_tonne", F.try_divide("value_usd", "quantity_tonnes"))
 
 
@@ -68,7 +74,29 @@ def with_commodity(figures: DataFrame, ref_commodity: DataFrame) -> DataFrame:
 
 def combine(values: DataFrame, quantities: DataFrame, ref_country: DataFrame, ref_commodity: DataFrame) -> DataFrame:
     """`mart_trade_combined` from staged figures: each value with its quantity, unit price and names."""
-    named = with_commodity(with_country(with_quantity(values, quantities), ref_country), ref_commodity)
+    return _labelled(with_commodity(with_country(with_quantity(values, quantities), ref_country), ref_commodity))
+
+
+def combine_by_year(
+    values: DataFrame,
+    quantities: DataFrame,
+    ref_country: DataFrame,
+    ref_commodity: DataFrame,
+    share_rows: int = SHARE_ROWS,
+) -> DataFrame:
+    """The rows of `combine`, arranged for storing: the bare figures are shuffled once, and the wide rows not at all."""
+    quantities = quantities.select(*schema.TRADE_KEY, "quantity_tonnes")
+    shares = plan_shares(stack([values, quantities]), "commodity_fao_code", share_rows)
+    matched = left_join(shares.assign(values), shares.assign(quantities), [*schema.TRADE_KEY, SHARE], join=shares.join)
+    placed = with_country(_with_unit_price(staging.with_measures_anew(matched)), ref_country)
+    rows = _labelled(left_join(placed, commodity_names(ref_commodity), [shares.key], join=shares.look_up))
+    if shares.crowded is None:
+        return rows
+    crowded = combine(values.where(shares.crowded), quantities.where(shares.crowded), ref_country, ref_commodity)
+    return stack([rows, crowded.hint("rebalance", "trade_year")])
+
+
+def _labelled(named: DataFrame) -> DataFrame:
     return named.withColumn("trade_flow_label", flow_label()).select(schema.TRADE_COMBINED.names)
 
 
@@ -77,6 +105,12 @@ def trade_combined(raw: RawTables) -> DataFrame:
     return combine(staging.VALUES.rows(raw.value), staging.QUANTITIES.rows(raw.quantity), raw.country, raw.commodity)
 
 
+def trade_combined_by_year(raw: RawTables) -> DataFrame:
+    """The same rows, arranged for storing."""
+    values, quantities = staging.VALUES.rows(raw.value), staging.QUANTITIES.rows(raw.quantity)
+    return combine_by_year(values, quantities, raw.country, raw.commodity)
+
+
 def trusted(combined: DataFrame, flags: Sequence[str] = schema.TRUSTED_FLAGS) -> DataFrame:
     """The `trade` that summaries and reports take: the wide mart's official and estimated rows, or those of `flags`.
 
@@ -85,13 +119,13 @@ def trusted(combined: DataFrame, flags: Sequence[str] = schema.TRUSTED_FLAGS) ->
     return combined.where(F.col("data_quality_flag").isin(*flags)).withColumn("row_count", F.lit(1).cast("bigint"))
 
 
-def top_exporters(trade: DataFrame) -> DataFrame:
+def top_exporters(trade: DataFrame, *within: str) -> DataFrame:
     """`mart_top_exporters`: export value, tonnes and mean unit price per named country, commodity and year."""
     price_sum = F.sum(F.col("unit_price_usd_per_tonne") * F.col("row_count"))
     priced_rows = sum_where(present("unit_price_usd_per_tonne"), "row_count")
     return (
         trade.where(is_export() & present("country_name", "commodity_name"))
-        .groupBy("country_name", "country_iso3", "commodity_name", "isscaap_group", "trade_year")
+        .groupBy("country_name", "country_iso3", "commodity_name", "isscaap_group", "trade_year", *within)
         .agg(
             F.sum("value_usd").alias("total_export_value_usd"),
             F.sum("quantity_tonnes").alias("total_export_tonnes"),
@@ -103,18 +137,31 @@ def top_exporters(trade: DataFrame) -> DataFrame:
     )
 
 
-def price_trends(trade: DataFrame) -> DataFrame:
+def price_trends(trade: DataFrame, *within: str) -> DataFrame:
     """`mart_price_trends`: the volume-weighted world price per year, named commodity and flow."""
     return (
         trade.where(present("commodity_name", "quantity_tonnes"))
-        .groupBy(PRICE_TRENDS_KEY)
+        .groupBy(*PRICE_TRENDS_KEY, *within)
         .agg(
             weighted_price().alias("global_avg_price_usd_per_tonne"),
             F.sum("value_usd").alias("global_total_value_usd"),
             F.sum("quantity_tonnes").alias("global_total_tonnes"),
             F.count_distinct("country_un_code").alias("reporting_country_count"),
         )
+        .drop(*within)
     )
 
 
+# Each also takes the columns `within` which its groups already lie together, and then needs no shuffle.
 SUMMARIES = {"mart_top_exporters": top_exporters, "mart_price_trends": price_trends}
+
+
+def summary_by_year(name: str, combined: DataFrame, share_rows: int = SHARE_ROWS) -> DataFrame:
+    """One of the `SUMMARIES` of the stored wide mart, arranged for storing by the one shuffle that groups it."""
+    summarise, trade = SUMMARIES[name], trusted(combined).where(present("commodity_name"))
+    shares = plan_shares(trade, "commodity_name", share_rows)
+    # A quotient hardly compresses, so it costs less to divide again than to shuffle the unit price.
+    rows = summarise(_with_unit_price(shares.deal(shares.assign(trade))), SHARE)
+    if shares.crowded is None:
+        return rows
+    return stack([rows, summarise(trade.where(shares.crowded)).hint("rebalance", "trade_year")])

@@ -100,6 +100,12 @@ def trusted_exports(raw: DataFrame, *carried: str) -> DataFrame:
     return VALUES.rows(raw, *carried).where(is_export() & is_trusted())
 
 
+def with_measures_anew(values: DataFrame) -> DataFrame:
+    """Work out the dollars and the label of staged values again, so that no shuffle before has to carry them."""
+    given = values.withColumnRenamed("value_usd_thousands", "amount").withColumn("status", F.col("data_quality_flag"))
+    return given.drop("value_usd", "data_quality_label").selectExpr("*", *VALUES.measures).drop("amount", "status")
+
+
 def in_years(years: Collection[int]) -> Column:
     """True for raw rows of these years, and never null.
 

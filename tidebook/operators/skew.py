@@ -1,12 +1,13 @@
 """Keep one very common key from ending up in one task."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidebook.operators.combine import stack
-from tidebook.sources.folders import materialize
+from tidebook.session import default_settings
+from tidebook.sources.folders import SMALL_SCANS, materialize
 
 # Groups with more rows than this are spread over several tasks.
 HOT_GROUP_ROWS = 500_000
@@ -33,16 +34,23 @@ def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how:
 
 
 def left_join(
-    rows: DataFrame, matches: DataFrame, keys: Sequence[str], merge: bool = False, hot_rows: int = HOT_GROUP_ROWS
+    rows: DataFrame,
+    matches: DataFrame,
+    keys: Sequence[str],
+    merge: bool = False,
+    hot_rows: int = HOT_GROUP_ROWS,
+    join: Callable[[DataFrame, DataFrame, list[str], str], DataFrame] | None = None,
 ) -> DataFrame:
     """A left join that stays parallel whichever side has a hot key, and also if both have.
 
     Adaptive execution splits only the left side, and judges it by its bytes. But a key with m rows and n matches
     gives m x n rows. So both are counted for every key with many matches, and a key with more than `hot_rows` pairs
-    is joined in tiles of that size. `merge` is for two fact tables: neither is broadcast.
+    is joined in tiles of that size. `merge` is for two fact tables: neither is broadcast. If `join` is given,
+    it joins the keys that are not hot.
     """
-    join, keys = _merge_join if merge else DataFrame.join, list(keys)
-    grids = _grids(rows, matches, keys, hot_rows)
+    join, keys = join or (_merge_join if merge else DataFrame.join), list(keys)
+    with default_settings(rows.sparkSession, SMALL_SCANS):
+        grids = _grids(rows, matches, keys, hot_rows)
     if grids is None:
         return join(rows, matches, keys, "left")
     ordinary = join(*(side.join(grids, keys, "left_anti") for side in (rows, matches)), keys, "left")

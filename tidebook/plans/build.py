@@ -67,11 +67,12 @@ def rebuild_years(warehouse: Warehouse, years: Collection[int]) -> None:
 
 def _combined(warehouse: Warehouse) -> DataFrame:
     values, quantities = (warehouse.staging_view(model.name) for model in staging.MODELS)
-    return marts.combine(values, quantities, warehouse.raw("ref_country").read(), warehouse.raw("ref_commodity").read())
+    countries, commodities = (warehouse.raw(name).read() for name in ("ref_country", "ref_commodity"))
+    return marts.combine_by_year(values, quantities, countries, commodities)
 
 
 def _summary(warehouse: Warehouse, name: str) -> DataFrame:
-    return marts.SUMMARIES[name](marts.trusted(warehouse.mart("mart_trade_combined").read()))
+    return marts.summary_by_year(name, warehouse.mart("mart_trade_combined").read())
 
 
 def _store(warehouse: Warehouse, name: str, rows: Callable[[], DataFrame], label: str) -> None:
@@ -79,5 +80,5 @@ def _store(warehouse: Warehouse, name: str, rows: Callable[[], DataFrame], label
     if table.resume(label):
         log.info("%s: kept from an earlier attempt", name)
     else:
-        table.replace(rows(), label)
+        table.replace(rows(), label, arranged=True)
         log.info("%s: replaced", name)

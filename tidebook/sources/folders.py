@@ -13,6 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidebook.session import JOB_SETTINGS, default_settings
 
+# No scan can split a row group. One of this size holds some two million raw figures.
+_ROW_GROUP_BYTES = 16 * 1024 * 1024
+# For steps that hold a scan's rows in memory, where they take many times their stored size.
+SMALL_SCANS = {"spark.sql.files.maxPartitionBytes": str(_ROW_GROUP_BYTES)}
+
 # Nothing reads the shuffles behind a stored result again. Left alone, they stay until the next garbage collection.
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
@@ -79,11 +84,17 @@ def _as_text(spark: SparkSession, array: JavaObject) -> str:
     return getattr(spark._jvm, "scala.runtime.ScalaRunTime").stringOf(array).removeprefix("Array(").removesuffix(")")
 
 
+def table_codec(spark: SparkSession) -> str:
+    """How stored tables are compressed: with Zstandard, unless the session names a codec."""
+    return spark.conf.get("spark.sql.parquet.compression.codec", None) or "zstd"
+
+
 def write_marked(rows: DataFrame, folder: str, partition_by: str | None = None) -> None:
     """Write Parquet files to a new folder and mark it when they are complete, whatever the cluster's default is."""
     writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    writer = writer.option("parquet.block.size", _ROW_GROUP_BYTES)
     with default_settings(rows.sparkSession):
-        writer.parquet(folder, partitionBy=partition_by)
+        writer.parquet(folder, partitionBy=partition_by, compression=table_codec(rows.sparkSession))
 
 
 def finished_writes(spark: SparkSession, folder: str, prefix: str = "") -> list[str]:

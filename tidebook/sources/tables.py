@@ -67,12 +67,16 @@ class Table:
         rows = self._stored_rows()
         return rows.select(self.schema.names) if self.schema else rows
 
-    def replace(self, rows: DataFrame, label: str = "") -> "Table":
-        """Replace all rows. `label` marks the new version, so that a restarted job can recognise its own work."""
-        rows = self._laid_out(rows)
+    def replace(self, rows: DataFrame, label: str = "", arranged: bool = False) -> "Table":
+        """Replace all rows. `label` marks the new version, so that a restarted job can recognise its own work.
+
+        Rows that are already `arranged`, with few years in each task, are written without another shuffle.
+        """
+        rows = self._laid_out(rows, arranged)
         number = int((self.version() or "0").partition("-")[0]) + 1
         location = f"{self.folder}/{number:08d}-{uuid.uuid4().hex[:8]}" + (f"-{label}" if label else "")
-        folders.write_marked(rows, location, YEAR if self.by_year else None)
+        with default_settings(self.spark, folders.SMALL_SCANS if arranged else {}):
+            folders.write_marked(rows, location, YEAR if self.by_year else None)
         self.point_at(location, rows.schema)
         return self
 
@@ -84,7 +88,7 @@ class Table:
         self.point_at(f"{self.folder}/{version}")
         return True
 
-    def replace_years(self, rows: DataFrame, years: Collection[int]) -> None:
+    def replace_years(self, rows: DataFrame, years: Collection[int], arranged: bool = False) -> None:
         """Replace the given years by their share of the rows; a year without rows ends up empty.
 
         The files of other years are not touched. Years change one by one, so repeat a call that was cut short.
@@ -95,8 +99,9 @@ class Table:
             return
         others = [name for name in self.schema.names if name != YEAR]
         written = Observation()
-        chosen = self._laid_out(rows.where(F.col(YEAR).isin(*years))).select(*others, YEAR)
-        chosen.observe(written, F.collect_set(YEAR).alias("years")).write.insertInto(self.full_name, overwrite=True)
+        chosen = self._laid_out(rows.where(F.col(YEAR).isin(*years)), arranged).select(*others, YEAR)
+        with default_settings(self.spark, folders.SMALL_SCANS if arranged else {}):
+            chosen.observe(written, F.collect_set(YEAR).alias("years")).write.insertInto(self.full_name, overwrite=True)
         if without_rows := set(years) - set(written.get["years"]):
             self._empty_years(without_rows)
 
@@ -128,14 +133,15 @@ class Table:
             # Partitions must follow the table's location, so they are found by listing it and not in the catalog.
             session = self.spark.newSession()
             session.conf.set("spark.sql.hive.manageFilesourcePartitions", "false")
-            layout = f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({YEAR})"
+            codec = literal(folders.table_codec(self.spark))
+            layout = f"OPTIONS (partitionOverwriteMode 'dynamic', compression {codec}) PARTITIONED BY ({YEAR})"
         session.sql(f"CREATE TABLE {self.full_name} ({schema.toDDL()}) USING parquet {layout} LOCATION {location}")
 
-    def _laid_out(self, rows: DataFrame) -> DataFrame:
+    def _laid_out(self, rows: DataFrame, arranged: bool = False) -> DataFrame:
         """The rows under the declared schema. Rebalancing gives small years one file and splits large ones."""
         if self.schema:
             rows = rows.select(self.schema.names).to(self.schema)
-        return rows.hint("rebalance", YEAR) if self.by_year else rows
+        return rows.hint("rebalance", YEAR) if self.by_year and not arranged else rows
 
 
 def _column_types(schema: StructType) -> dict[str, str]:
