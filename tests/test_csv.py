@@ -157,6 +157,18 @@ def test_a_large_file_is_shared_among_tasks(spark, tmp_path):
     assert max(per_task.values()) < 400
 
 
+def test_the_header_of_a_large_file_is_found_without_sorting_its_lines(spark, tmp_path, capsys):
+    def explained(rows):
+        rows.explain()
+        return folders.materialize(rows)
+
+    folder = write_files(tmp_path, {"big.csv": "\nname,code,Group\n" + "a,b,c\n" * 100})
+    records = csv_files.read_records(spark, folder, layouts.COMMODITIES, 1, explained)
+    plan = capsys.readouterr().out
+    assert "FileScan text" in plan and "Sort" not in plan
+    assert bag(csv_files.loadable_rows(records)) == {("b", "a", "c"): 100}
+
+
 def test_a_repeated_header_is_data_even_if_the_file_is_split_anew_between_passes(spark, tmp_path):
     folder = write_files(tmp_path, {name: "a,b,c\r\n1,2,3\r\n" * 100 for name in ("one.csv", "two.csv")})
     rows = csv_files.loadable_rows(csv_files.read_records(spark, folder, layouts.COMMODITIES, 1))

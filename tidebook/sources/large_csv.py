@@ -80,7 +80,9 @@ def _is_filled() -> Column:
 def _headers(lines: DataFrame, may_be_header: Column) -> DataFrame:
     is_open = F.col("text").contains('"') & ends_in_quotes(F.col("text"))
     candidate = F.when(may_be_header & _is_filled(), F.struct("place", "text"))
-    facts = F.min(candidate)["text"].alias("header"), F.bool_or(is_open).alias("has_open_quotes")
+    # Beside a set, Spark keeps one running minimum per file. With `bool_or` it would sort all these lines first.
+    has_open_quotes = F.array_contains(F.collect_set(is_open), True)
+    facts = F.min(candidate)["text"].alias("header"), has_open_quotes.alias("has_open_quotes")
     return lines.where(may_be_header | is_open).groupBy("file").agg(*facts)
 
 
