@@ -58,10 +58,10 @@ def rebuild_years(warehouse: Warehouse, years: Collection[int]) -> None:
     """Rebuild some years of all three marts from the stored raw tables; no mart row depends on another year."""
 
     def rebuild(name: str) -> None:
-        warehouse.mart(name).replace_years(_summary(warehouse, name), years)
+        warehouse.mart(name).replace_years(_summary(warehouse, name), years, arranged=True)
 
     raw = warehouse.raw_tables().where(staging.in_years(years))
-    warehouse.mart("mart_trade_combined").replace_years(marts.trade_combined(raw), years)
+    warehouse.mart("mart_trade_combined").replace_years(marts.trade_combined_by_year(raw), years, arranged=True)
     run_concurrently(warehouse.spark, rebuild, marts.SUMMARIES)
 
 
