@@ -5,42 +5,61 @@ from pyspark.sql import functions as F
 
 from tidebook.functions.columns import decade, is_known_flow, present
 from tidebook.models.marts import continents
+from tidebook.operators.combine import stack
 from tidebook.operators.sampling import stratified_sample
 from tidebook.operators.skew import join_summary
 from tidebook.schema import TRADE_KEY
+from tidebook.sources.folders import materialize
 
 # 2**14 buckets: a sketch takes 16 kB at most, and its standard error is 0.8 percent.
 SKETCH_BITS = 14
 
 _CUBE_DIMENSIONS = {"by_continent": "continent", "by_group": "isscaap_group", "by_year": "trade_year"}
+_CUBE_TOTALS = {"value_usd": "total_value_usd", "quantity_tonnes": "total_tonnes"}
 
 
 def cube(trade: DataFrame, ref_country: DataFrame) -> DataFrame:
     """Totals per flow for every combination of continent, species group and year. Flags say which are grouped.
 
-    Countries are folded into continents first, so that only those rows are repeated for the eight combinations.
+    One pass folds the trade into two far smaller sets of rows: the sums of the finest cells, and the years in which
+    each commodity was traded, as the bits of a long per span of 64 years. Only these are repeated for the combinations.
     """
-    dimensions = list(_CUBE_DIMENSIONS.values())
-    totals = {"value_usd": "total_value_usd", "quantity_tonnes": "total_tonnes"}
-    per_commodity = (
-        join_summary(trade.where(is_known_flow()), continents(ref_country), ["country_un_code"], "left")
-        .groupBy("trade_flow_code", *dimensions, "commodity_fao_code")
-        .agg(*[F.sum(name).alias(name) for name in totals])
-    )
-    subsets = [["trade_flow_code"]]
-    for dimension in dimensions:
-        subsets += [[*subset, dimension] for subset in subsets]
+    placed = join_summary(trade.where(is_known_flow()), continents(ref_country), ["country_un_code"], "left")
+    year_bit = F.expr("shiftleft(1L, int(coalesce(trade_year & 63, 0)))")
+    marked = placed.withColumns({"span": F.shiftright("trade_year", 6), "years": year_bit})
+    cell, line = ["trade_flow_code", "continent", "isscaap_group"], ["commodity_fao_code", "span"]
+    sums = [F.sum(name).alias(name) for name in _CUBE_TOTALS]
+    both_sets = marked.groupingSets([[*cell, "trade_year"], [*cell, *line]], *cell, "trade_year", *line)
+    traded_years = F.bit_or("years").alias("years")
+    folded = materialize(both_sets.agg((F.grouping("trade_year") == 0).alias("is_cell"), *sums, traded_years))
+
+    totals = _per_subset(folded.where("is_cell"), list(_CUBE_DIMENSIONS), [], *sums)
+    lines = _per_subset(folded.where(present("commodity_fao_code")), ["by_continent", "by_group"], line, traded_years)
     return (
-        per_commodity.groupingSets(subsets, "trade_flow_code", *dimensions)
-        .agg(
-            *[(F.grouping(dimension) == 0).alias(flag) for flag, dimension in _CUBE_DIMENSIONS.items()],
-            *[F.sum(name).alias(total) for name, total in totals.items()],
-            F.count_distinct("commodity_fao_code").alias("commodity_count"),
-        )
-        .select("trade_flow_code", *_CUBE_DIMENSIONS, *dimensions, *totals.values(), "commodity_count")
+        stack([totals, _commodity_counts(lines, [*cell, "by_continent", "by_group"])])
+        .groupBy("trade_flow_code", *_CUBE_DIMENSIONS, *_CUBE_DIMENSIONS.values())
+        .agg(*sums, F.coalesce(F.sum("count"), F.lit(0)).alias("commodity_count"))
+        .withColumnsRenamed(_CUBE_TOTALS)
     )
 
 
+def _per_subset(rows: DataFrame, flags: list[str], within: list[str], *aggregates: Column) -> DataFrame:
+    """Aggregate per flow, the columns `within` and each subset of the dimensions that the flags stand for."""
+    subsets = [["trade_flow_code", *within]]
+    for flag in flags:
+        subsets += [[*subset, _CUBE_DIMENSIONS[flag]] for subset in subsets]
+    grouped = [(F.grouping(_CUBE_DIMENSIONS[flag]) == 0).alias(flag) for flag in flags]
+    return rows.groupingSets(subsets, *subsets[-1]).agg(*grouped, *aggregates)
+
+
+def _commodity_counts(lines: DataFrame, cell: list[str]) -> DataFrame:
+    """The exact `count` of each cell's commodities, per year and overall, from a row per cell, commodity and span."""
+    bits = lines.withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(63)))).where("bit_get(years, bit) = 1")
+    yearly = bits.groupBy(*cell, (F.shiftleft("span", 6) + F.col("bit")).alias("trade_year")).count()
+    overall = lines.groupBy(cell).agg(F.count_distinct("commodity_fao_code").alias("count"))
+    return stack([yearly.withColumn("by_year", F.lit(True)), overall.withColumn("by_year", F.lit(False))])
+
+
 def decade_totals(trade: DataFrame) -> DataFrame:
     """World dollars, tonnes and mart rows per flow and decade."""
     per_decade = trade.where(is_known_flow()).groupBy("trade_flow_label", decade().alias("decade"))
