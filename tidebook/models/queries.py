@@ -58,8 +58,8 @@ def stg_trade_quantity(spark: SparkSession, folder: str, strict: bool = False) -
 
 def mart_trade_combined(spark: SparkSession, folder: str) -> DataFrame:
     """Build and store the wide mart: each trade value with its quantity, unit price, country and commodity."""
-    rows = marts.trade_combined(Snapshot(spark, folder).raw_tables())
-    return Warehouse.sandbox(spark).mart("mart_trade_combined").replace(rows).read()
+    rows = marts.trade_combined_by_year(Snapshot(spark, folder).raw_tables())
+    return Warehouse.sandbox(spark).mart("mart_trade_combined").replace(rows, arranged=True).read()
 
 
 def mart_top_exporters(spark: SparkSession, folder: str) -> DataFrame:

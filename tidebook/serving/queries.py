@@ -108,7 +108,8 @@ def growth_multiple(spark: SparkSession, folder: str, start_year: int = 1990, en
 def _desk(snapshot: Snapshot, *lookups: str, seconds: float | None = None) -> SqlDesk:
     """Store the wide mart once, so that no statement has to repeat its joins."""
     warehouse = snapshot.sandbox(*lookups)
-    mart = warehouse.mart("mart_trade_combined").replace(marts.trade_combined(snapshot.raw_tables()))
+    rows = marts.trade_combined_by_year(snapshot.raw_tables())
+    mart = warehouse.mart("mart_trade_combined").replace(rows, arranged=True)
     return SqlDesk(mart, *map(warehouse.raw, lookups), seconds_per_statement=seconds)
 
 
