@@ -114,3 +114,8 @@ def test_the_wide_mart_takes_the_same_two_shuffles_in_the_model_run_and_alone(sp
     plans.build_models(spark, folder)
     models.mart_trade_combined(spark, folder)
     assert sorted(mart_writes) == [*ONE_PER_INPUT, ("mart_trade_combined", 2)]
+
+
+def test_the_weekly_refresh_shuffles_each_input_of_a_mart_once(warehouse, tmp_path, mart_writes):
+    refresh.refresh(warehouse, write_release(tmp_path, FIGURES, FIGURES))
+    assert sorted(mart_writes) == ONE_PER_INPUT
