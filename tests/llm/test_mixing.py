@@ -1,6 +1,7 @@
 """The schedule against running earliest deadline first slot by slot."""
 
 import math
+import re
 from collections import Counter, defaultdict
 from fractions import Fraction
 from itertools import pairwise
@@ -120,5 +121,13 @@ def test_the_schedule_does_not_depend_on_the_partitioning(spark, corpus):
     assert bag(queries.source_schedule(spark, corpus)) == with_few_ranges
 
 
+def test_texts_are_shuffled_once_on_the_way_to_their_places(spark, capsys):
+    docs = documents(spark, [(n, prose(n, 20), None, "aaab"[n % 4]) for n in range(40)])
+    with scoped_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        mix_sources(docs, Mixture(block_size=200)).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput.*", capsys.readouterr().out)
+    assert sum("doc#" in columns or "text#" in columns for columns in shuffled) == 1
+
+
 def test_an_empty_table_gives_an_empty_stream(spark):
     assert mix_sources(documents(spark, [])).collect() == []

@@ -10,7 +10,7 @@ has one row per block and is worked out across tasks, however many sources there
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -55,6 +55,7 @@ def mix_sources(docs: DataFrame, mixture: Mixture = Mixture(), keep: Sequence[st
     """Give every row its place in the stream, which is the order of `slot` and `block_offset`.
 
     Only the columns `keep` are shuffled and returned, so leave the text out if a schedule is all you need.
+    The places are worked out without them, so they are shuffled once at most, or twice if some row is repeated.
 
     Also adds the source's `weight`, the row's `epoch`, the `block` in which it begins with its `release` and
     `deadline`, and `in_mix`: whether the slot lies within the stream. Every row is returned with epoch 0, and again
@@ -64,7 +65,6 @@ def mix_sources(docs: DataFrame, mixture: Mixture = Mixture(), keep: Sequence[st
     A null source is a source of its own, and weights of absent sources are ignored. Null and empty texts count as
     one character. Repeated rows get a place each. Equal deadlines go to the heavier source, then by name.
     """
-    ranges = _RANGES_PER_PARTITION * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     lot = F.shiftrightunsigned(F.xxhash64(F.lit(mixture.seed), "doc_id", text_of()), 1)
     size = F.lit(1) if mixture.by_documents else F.greatest(F.length(text_of()), F.lit(1))
     rows = docs.select(
@@ -73,19 +73,30 @@ def mix_sources(docs: DataFrame, mixture: Mixture = Mixture(), keep: Sequence[st
         F.struct(F.col("source").cast("string").alias("label")).alias("origin"),
         lot.alias("lot"),
         size.alias("size"),
-    ).withColumn("range", whole_quotient(F.col("lot"), 2**63 // ranges))
-
+    )
     with workspace() as store:
-        sizes = store(rows.groupBy("origin", "range").agg(F.sum("size").alias("size")))
-        shares = materialize(_shares(sizes.groupBy("origin").agg(F.sum("size").alias("total")), mixture))
-        starts = materialize(sizes.select("origin", "range", _size_before(["origin"], "range").alias("range_start")))
+        places = materialize(_places(store(rows.drop("doc")), mixture, store))
+    keys = ["lot", "origin"]
+    if not places.where("copy > 1").isEmpty():
+        rows, keys = rows.withColumn("copy", _copy_number(keys)), [*keys, "copy"]
+    return with_fields(rows.join(places, keys), F.col("place"), keep="doc.*")
+
+
+def _places(lots: DataFrame, mixture: Mixture, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Every `place` of each `lot`, `origin` and `copy`, from the sizes of the documents alone."""
+    ranges = _RANGES_PER_PARTITION * int(lots.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = lots.withColumn("range", whole_quotient(F.col("lot"), 2**63 // ranges))
+    sizes = store(rows.groupBy("origin", "range").agg(F.sum("size").alias("size")))
+    shares = store(_shares(sizes.groupBy("origin").agg(F.sum("size").alias("total")), mixture))
+    starts = store(sizes.select("origin", "range", _size_before(["origin"], "range").alias("range_start")))
     schedule = with_slots(_blocks(shares), ["deadline", F.desc("tickets"), "origin"]).select("origin", "block", "slot")
     in_mix = F.coalesce(F.col("slot") < F.col("slots"), F.lit(False))
     granted = schedule.join(shares, "origin").groupBy(*shares.columns).agg(F.count_if(in_mix).alias("granted"))
 
-    position = F.col("range_start") + _size_before(["origin", "range"], "lot")
-    placed = rows.join(starts, ["origin", "range"]).select("doc", "origin", position.alias("position"))
-    repeated = _with_epochs(placed.join(materialize(granted), "origin", "left"), mixture)
+    position = F.col("range_start") + _size_before(["origin", "range"], "lot", "size")
+    copy = _copy_number(["origin", "range", "lot"]).alias("copy")
+    placed = rows.join(starts, ["origin", "range"]).select("lot", "origin", copy, position.alias("position"))
+    repeated = _with_epochs(placed.join(store(granted), "origin", "left"), mixture)
     position = F.col("epoch") * F.col("total") + F.col("position")
     block, tickets, period = F.col("block"), F.col("tickets"), F.col("period")
     in_blocks = repeated.withColumn("block", whole_quotient(position, mixture.block_size))
@@ -99,7 +110,12 @@ def mix_sources(docs: DataFrame, mixture: Mixture = Mixture(), keep: Sequence[st
         (position % mixture.block_size).alias("block_offset"),
         in_mix.alias("in_mix"),
     )
-    return with_fields(in_blocks.join(schedule, ["origin", "block"], "left"), place, keep="doc.*")
+    return in_blocks.join(schedule, ["origin", "block"], "left").select("lot", "origin", "copy", place.alias("place"))
+
+
+def _copy_number(same_lot: list[str]) -> Column:
+    """Tells apart the rows that drew the same lot. Those of equal size can take each other's places."""
+    return F.row_number().over(Window.partitionBy(*same_lot).orderBy("size"))
 
 
 def _release(block: Column, tickets: Column, period: Column) -> Column:
@@ -119,8 +135,8 @@ def _rounded_up(dividend: Column, divisor: Column | int) -> Column:
     return _rounded_down(dividend + divisor - 1, divisor)
 
 
-def _size_before(group: list[str], order: str) -> Column:
-    so_far = Window.partitionBy(*group).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+def _size_before(group: list[str], *order: str) -> Column:
+    so_far = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return F.sum("size").over(so_far) - F.col("size")
 
 
